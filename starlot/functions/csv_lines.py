@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.functions.text import matches
-from starlot.schemas import INT, TEXT
+from starlot.schemas import INT, TEXT, struct_of
 
 # How the header line of a sales file begins.
 HEADER_START = "Branch_ID,"
@@ -56,8 +56,11 @@ def fault(bad_line: Column, schema: StructType) -> Column:
 
 
 def parsed(good_line: Column, schema: StructType) -> Column:
-    """A good line as a struct. Quoting is undone, empty fields are null and nothing is trimmed."""
-    return F.from_csv(good_line, schema.simpleString(), {"escape": '"'})
+    """A struct with a good line's fields: unquoted, null where empty, and never trimmed."""
+    # The parser drops a byte order mark from the first line of each task. Behind an extra, empty
+    # field every line is read alike, however the lines are divided among tasks.
+    padded = struct_of(struct_of(_padding=TEXT), schema).simpleString()
+    return F.from_csv(F.concat(F.lit(","), good_line), padded, {"escape": '"'})
 
 
 def _fits(line: Column, schema: StructType) -> Column:

@@ -5,7 +5,7 @@ The logarithm of the price is the car model's median plus one small adjustment f
 model is a handful of tables, so it needs no more memory with a million dealers than with ten.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import unit_price
@@ -22,6 +22,8 @@ ADJUSTMENTS = {
 }
 FEATURES = ("model_id", "dealer_id", "sale_year", "sale_month", "units_sold")
 
+# Medians are taken to this precision in log price, which is half a percent.
+PRICE_STEP = 0.005
 # Orders of this many cars or more get the same discount.
 LARGEST_ORDER_SIZE = 8
 # A sale moves an adjustment by at most this much, in log price.
@@ -42,12 +44,14 @@ class PriceModel:
     def fit(self, sales: DataFrame) -> None:
         """Fit and save the model on sales with positive revenue and units; reads them often."""
         sales = _with_features(sales).withColumn("log_price", F.log(unit_price()))
-        self._save(["overall", "model"], sales, F.percentile_approx("log_price", 0.5, 1000))
+        overall = sales.agg(F.avg("log_price").alias("effect"))
+        self._save({"overall": overall, "model": _median_log_prices(sales)})
 
         residual = F.col("log_price") - F.col("_model")
         clipped = F.least(F.greatest(residual, F.lit(-LARGEST_RESIDUAL)), F.lit(LARGEST_RESIDUAL))
-        damped_mean = F.sum(clipped) / (F.count("*") + NEUTRAL_SALES)
-        self._save(list(ADJUSTMENTS), self._with_part(sales, "model", "inner"), damped_mean)
+        effect = (F.sum(clipped) / (F.count("*") + NEUTRAL_SALES)).alias("effect")
+        sales = self._with_part(sales, "model", "inner")
+        self._save({part: sales.groupBy(*by.names).agg(effect) for part, by in ADJUSTMENTS.items()})
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_revenue`. It is null only if the model was fitted on no sales."""
@@ -59,12 +63,10 @@ class PriceModel:
         price = F.exp(F.coalesce("_model", overall) + adjustments)
         return rows.select(*sales.columns, (price * F.col("units_sold")).alias("predicted_revenue"))
 
-    def _save(self, parts: list[str], sales: DataFrame, effect: Column) -> None:
-        def save(part: str) -> None:
-            effects = sales.groupBy(*_PARTS[part].names).agg(effect.alias("effect"))
-            overwrite_folder(effects, f"{self.location}/{part}")
-
-        side_by_side(self.spark, save, parts)
+    def _save(self, parts: dict[str, DataFrame]) -> None:
+        side_by_side(
+            self.spark, lambda part: overwrite_folder(parts[part], f"{self.location}/{part}"), parts
+        )
 
     def _part(self, part: str) -> DataFrame:
         schema = struct_of(_PARTS[part], effect=DOUBLE)
@@ -75,5 +77,19 @@ class PriceModel:
         return lookup(sales, effects, _PARTS[part].names, how)
 
 
+def _median_log_prices(sales: DataFrame) -> DataFrame:
+    """Each model's median, read off a histogram: a few thousand rows at most, in any row order."""
+    step = F.round(F.col("log_price") / PRICE_STEP).alias("step")
+    histogram = sales.groupBy("model_id", step).agg(F.count("*").alias("sales"))
+    model = Window.partitionBy("model_id")
+    reaches_half = 2 * F.sum("sales").over(model.orderBy("step")) >= F.sum("sales").over(model)
+    return (
+        histogram.withColumn("reaches_half", reaches_half)
+        .where("reaches_half")
+        .groupBy("model_id")
+        .agg((F.min("step") * PRICE_STEP).alias("effect"))
+    )
+
+
 def _with_features(sales: DataFrame) -> DataFrame:
     return sales.withColumn("order_size", F.least("units_sold", F.lit(LARGEST_ORDER_SIZE)))

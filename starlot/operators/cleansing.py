@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions import csv_lines
 from starlot.functions.rules import any_of
+from starlot.functions.sales import per_dimension
 from starlot.functions.text import clean_id, is_blank, lower, name_key, squeezed, trimmed, upper
 from starlot.operators.dedupe import current_sales
 from starlot.operators.joins import lookup
@@ -14,7 +15,7 @@ from starlot.operators.spelling import near_matches
 from starlot.schemas import SALE_FIELDS, TEXT
 from starlot.sources.folders import Sifted
 from starlot.sources.scratch import stage
-from starlot.star import Dimension
+from starlot.star import SELLERS
 
 
 def sift_lines(lines: DataFrame) -> Sifted:
@@ -27,7 +28,7 @@ def sift_lines(lines: DataFrame) -> Sifted:
     sales = (
         lines.where(csv_lines.is_good(line, SALE_FIELDS))
         .withColumn("_sale", csv_lines.parsed(line, SALE_FIELDS))
-        .select(*others, "_sale.*")
+        .select(*others, *(f"_sale.{name}" for name in SALE_FIELDS.names))
     )
     bad = lines.where(csv_lines.is_bad(line, SALE_FIELDS))
     return Sifted(sales, bad.withColumn("reason", csv_lines.fault(line, SALE_FIELDS)))
@@ -51,13 +52,16 @@ def normalized(rows: DataFrame, keep_case: Sequence[str], upper_case: Sequence[s
     )
 
 
-def fill_with_means(rows: DataFrame, group: str, flags: Mapping[str, str]) -> DataFrame:
-    """Fill null measures with the mean of their group or, where it has none, of all rows.
+def fill_with_means(
+    rows: DataFrame, observed: DataFrame, group: str, flags: Mapping[str, str]
+) -> DataFrame:
+    """Fill null measures with their group's mean in `observed` or, lacking one, the overall mean.
 
+    `observed` is usually the rows themselves, cut down to the group and the measures.
     `flags` maps each measure to a new boolean column that says whether it was filled.
     """
     tallies = stage(
-        rows.groupBy(group).agg(
+        observed.groupBy(group).agg(
             *(F.sum(measure).alias(f"_sum_{measure}") for measure in flags),
             *(F.count(measure).alias(f"_count_{measure}") for measure in flags),
         )
@@ -133,26 +137,37 @@ def unmapped_spellings(
     )
 
 
-def recovered_ids(sales: DataFrame, seller: Dimension) -> DataFrame:
-    """For each current sale without the seller's id, the one id that goes with its seller name.
+def recovered_ids(sales: DataFrame) -> DataFrame:
+    """For each current sale without a branch or dealer id, the one id that goes with the name.
 
     `recovered_id` is null unless `candidate_count`, the number of ids that appear with the name
     on any row, is exactly 1.
     """
-    name = name_key(seller.name_column).alias("_name")
-    lacking = current_sales(sales, "sale_ref", seller.natural_id, seller.name_column).where(
-        is_blank(seller.natural_id)
+    sellers = [each.name for each in SELLERS]
+    # Only rows that lack the id carry their name, empty if null, through the shuffle.
+    clues = sales.withColumns(
+        {
+            each.name: F.when(is_blank(each.natural_id), F.coalesce(each.name_column, F.lit("")))
+            for each in SELLERS
+        }
+    )
+    lacking = (
+        current_sales(clues, "sale_ref", *sellers)
+        .unpivot("sale_ref", sellers, "dimension", "name")
+        .where(F.isnotnull("name"))
+        .withColumn("name", name_key("name"))
     )
-    candidates = (
+    candidates = stage(
         # Cleaning is the costly part, so it is done once for each pair as written.
-        sales.select(seller.natural_id, seller.name_column)
+        sales.select(per_dimension(SELLERS, name=lambda each: F.col(each.name_column)))
         .distinct()
-        .select(name, clean_id(seller.natural_id).alias("_id"))
-        .groupBy("_name")
-        .agg(F.count_distinct("_id").alias("_ids"), F.min("_id").alias("_id"))
+        .select("dimension", name_key("name").alias("name"), clean_id("natural_id").alias("id"))
+        .groupBy("dimension", "name")
+        .agg(F.count_distinct("id").alias("ids"), F.min("id").alias("id"))
     )
-    return lookup(lacking.select("sale_ref", name), stage(candidates), "_name").select(
+    return lookup(lacking, candidates, ["dimension", "name"]).select(
+        "dimension",
         "sale_ref",
-        F.coalesce("_ids", F.lit(0)).alias("candidate_count"),
-        F.when(F.col("_ids") == 1, F.col("_id")).alias("recovered_id"),
+        F.coalesce("ids", F.lit(0)).alias("candidate_count"),
+        F.when(F.col("ids") == 1, F.col("id")).alias("recovered_id"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from starlot.functions.sales import date_parts, model_parts, sale_date
 from starlot.operators.dedupe import latest_per_key
+from starlot.operators.joins import union_all
 from starlot.operators.ordering import number_rows
 from starlot.schemas import BRONZE_SALES
 from starlot.star import DATE, MODEL, ROW_ORDER, Dimension
@@ -66,18 +67,14 @@ def calendar_by_majority(sales: DataFrame) -> DataFrame:
 
 def greatest_key(key: str, *tables: DataFrame) -> int:
     """The greatest value of the key in any of the tables; 0 if there is none."""
-    greatest = (table.agg(F.max(key)).first()[0] for table in tables)
-    return max((value for value in greatest if value is not None), default=0)
+    (greatest,) = union_all(table.select(key) for table in tables).agg(F.max(key)).first()
+    return 0 if greatest is None else greatest
 
 
 def dimension_changes(
     stored: DataFrame, members: DataFrame, dimension: Dimension, last_key: int
 ) -> DataFrame:
-    """The rows that a Type 1 merge has to write.
-
-    Changed members keep their key. New members get the keys after `last_key` in the order of
-    their natural ids, so the same input always gives the same keys.
-    """
+    """The rows that a Type 1 merge writes: changed members under their old keys, and new ones."""
     key, natural_id = dimension.key, dimension.natural_id
     attributes = F.struct(*dimension.attributes)
     changed = (
@@ -86,9 +83,17 @@ def dimension_changes(
         .where(F.isnull(key) | _replaces(dimension, F.col("incoming"), F.col("stored")))
         .select(key, natural_id, "incoming.*")
     )
-    # New members have no key, so they sort first and take the first numbers.
-    numbered = number_rows(changed, [F.asc_nulls_first(key), natural_id], "_issued", last_key)
-    return numbered.withColumn(key, F.coalesce(key, "_issued")).drop("_issued")
+    return with_new_keys(changed, dimension, last_key)
+
+
+def with_new_keys(members: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
+    """Give the members without a key those after `last_key`, in the order of their natural ids.
+
+    The same members therefore always get the same keys.
+    """
+    order = [F.asc_nulls_first(dimension.key), dimension.natural_id]
+    numbered = number_rows(members, order, "_issued", last_key)
+    return numbered.withColumn(dimension.key, F.coalesce(dimension.key, "_issued")).drop("_issued")
 
 
 def _replaces(dimension: Dimension, incoming: Column, stored: Column) -> Column:

@@ -85,8 +85,7 @@ def _jump(reach: DataFrame) -> DataFrame:
         (F.col("steps") + F.col("next_steps")).alias("steps"),
         F.col("next_at_top").alias("at_top"),
     )
-    # Without the rebalance each pass would add the files of both halves to the next one's input.
-    return reach.where("at_top").unionByName(jumped).hint("rebalance", "node")
+    return reach.where("at_top").unionByName(jumped)
 
 
 def _count_climbing(reach: DataFrame) -> int:

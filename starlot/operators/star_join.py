@@ -24,9 +24,11 @@ def swap_ids_for_keys(
     return sales
 
 
-def keyed_current_sales(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def keyed_current_sales(
+    sales: DataFrame, dimensions: Mapping[Dimension, DataFrame], how: str = "left"
+) -> DataFrame:
     """The measures and the four surrogate keys of each sale's newest version."""
-    return swap_ids_for_keys(current_sales(sales, *NATURAL_IDS, *MEASURES), dimensions)
+    return swap_ids_for_keys(current_sales(sales, *NATURAL_IDS, *MEASURES), dimensions, how)
 
 
 def with_members(star: Star) -> DataFrame:

@@ -24,7 +24,7 @@ from starlot.operators.joins import union_all
 from starlot.sources.folders import overwrite_folder, write_sifted
 from starlot.sources.inputs import read_input, read_sales
 from starlot.sources.scratch import new_workspace
-from starlot.star import MEASURES, NAMES, NATURAL_IDS, SELLERS, VERSION_ORDER
+from starlot.star import MEASURES, NAMES, NATURAL_IDS, VERSION_ORDER
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,10 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_sales(spark, data_dir)
     flags = {"revenue": "revenue_imputed", "units_sold": "units_imputed"}
     filled = fill_with_means(
-        current_sales(sales, "sale_ref", "model_id", *MEASURES, *NAMES), "model_id", flags
+        current_sales(sales, "sale_ref", "model_id", *MEASURES, *NAMES),
+        observed=current_sales(sales, "model_id", *MEASURES),
+        group="model_id",
+        flags=flags,
     )
     return filled.fillna(UNKNOWN_NAME, list(NAMES)).select(
         "sale_ref", "model_id", *MEASURES, *flags.values(), *NAMES
@@ -62,13 +65,7 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the branch or dealer id for sales that lack it, where the name leaves no doubt."""
-    sales = read_sales(spark, data_dir)
-    return union_all(
-        recovered_ids(sales, seller).select(
-            F.lit(seller.name).alias("dimension"), "sale_ref", "candidate_count", "recovered_id"
-        )
-        for seller in SELLERS
-    )
+    return recovered_ids(read_sales(spark, data_dir))
 
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,12 @@ def dim_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_audits.pending_seller_changes(read_sales(spark, data_dir), stored)
 
 
+def dim_key_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the key that each id in the sales has, or would be given by the next merge."""
+    stored = read_stored_dimensions(spark, data_dir)
+    return dimension_audits.key_preview(read_sales(spark, data_dir), stored)
+
+
 def dim_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each delivery inserts into and updates in the branch and dealer dimensions."""
     return dimension_audits.seller_merge_history(read_sales(spark, data_dir))

@@ -8,9 +8,10 @@ from starlot.operators.dedupe import current_sales, latest_per_key
 from starlot.operators.facts import grain_changes, number_facts
 from starlot.operators.star_join import keyed_current_sales, swap_ids_for_keys, with_members
 from starlot.schemas import DOUBLE, FACT_KEYS, INT, struct_of
-from starlot.sources.folders import overwrite_folder
+from starlot.sources.folders import overwrite_folder, query_folders
 from starlot.sources.inputs import (
     INITIAL_BATCH,
+    input_path,
     read_input,
     read_sales,
     read_stored_star,
@@ -23,15 +24,20 @@ from starlot.warehouse.named import NamedStar
 from starlot.warehouse.rekeying import RekeyedStar
 from starlot.warehouse.yearly import YearlyFact
 
-SALE_LINES = struct_of(struct_of(revenue=INT, units_sold=INT, revenue_per_unit_sold=DOUBLE), FACT_KEYS)
+# A fact with one row for each sale, as opposed to one for each grain.
+SALE_LINES = struct_of(
+    struct_of(revenue=INT, units_sold=INT, revenue_per_unit_sold=DOUBLE), FACT_KEYS
+)
 
 
 def fact_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a fact with one row for each sale; an id that no dimension knows gets a null key."""
-    gold = _stored_gold(spark, data_dir)
-    table = gold.table("fact_sale_lines", SALE_LINES)
-    table.publish(_priced(keyed_current_sales(read_sales(spark, data_dir), gold.read_dimensions())))
-    return spark.table(table.name)
+    return _load_sale_lines(spark, data_dir, how="left")
+
+
+def fact_matched_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a fact without null keys, from only those sales that all four dimensions know."""
+    return _load_sale_lines(spark, data_dir, how="inner")
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +52,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the fact merge: the grains it would insert or update, with old and new amounts."""
     star = read_stored_star(spark, data_dir)
-    return grain_changes(star.fact, keyed_current_sales(read_sales(spark, data_dir), star.dimensions))
+    sales = keyed_current_sales(read_sales(spark, data_dir), star.dimensions)
+    return grain_changes(star.fact, sales)
 
 
 def fact_additive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +118,15 @@ def _stored_gold(spark: SparkSession, data_dir: str) -> GoldStar:
     return gold
 
 
+def _load_sale_lines(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    gold = _stored_gold(spark, data_dir)
+    silver = query_folders(
+        spark, "SELECT * FROM IDENTIFIER(:silver)", silver=input_path(data_dir, "car_sales")
+    )
+    table = gold.table("fact_sale_lines", SALE_LINES)
+    table.publish(_priced(keyed_current_sales(silver, gold.read_dimensions(), how)))
+    return spark.table(table.name)
+
+
 def _priced(rows: DataFrame) -> DataFrame:
     return rows.withColumn("revenue_per_unit_sold", unit_price())

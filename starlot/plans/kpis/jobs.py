@@ -6,8 +6,9 @@ from starlot.reports import dealers, sales_kpis, star_kpis
 from starlot.sources.folders import overwrite_folder
 from starlot.sources.inputs import read_deliveries, read_input, read_sales, read_stored_star
 from starlot.sources.scratch import new_workspace
+from starlot.star import MEASURES
 from starlot.warehouse.live import monthly_dealer_summary
-from starlot.warehouse.silver import MergedSilver
+from starlot.warehouse.merged_silver import MergedSilver
 
 
 def units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,17 @@ def kpi_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_kpis.monthly_kpis(read_stored_star(spark, data_dir))
 
 
+def kpi_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each year's revenue, units and average price, and how many members were active."""
+    return star_kpis.yearly_kpis(read_stored_star(spark, data_dir))
+
+
+def kpi_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report revenue and units for each make and year, with all spellings of a make together."""
+    aliases = read_input(spark, data_dir, "product_aliases")
+    return sales_kpis.make_kpis(read_sales(spark, data_dir), aliases)
+
+
 def kpi_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one reporting table with totals by branch, dealer, model and year, and overall."""
     overview = star_kpis.kpi_overview(read_stored_star(spark, data_dir))
@@ -54,8 +66,8 @@ def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     initial, later = read_deliveries(spark, data_dir)
     workspace = new_workspace(spark)
-    silver = MergedSilver(spark, workspace / "silver")
     summary = monthly_dealer_summary(spark, workspace / "gold/monthly_dealer_summary")
+    silver = MergedSilver(spark, workspace / "silver", [*summary.groups, *MEASURES])
     for delivery in (initial, later, later):
         silver.merge(delivery)
         summary.catch_up(silver)

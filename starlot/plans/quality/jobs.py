@@ -49,6 +49,11 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.late_rows(read_sales(spark, data_dir))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each delivery adds and what it restates, to explain why reported totals move."""
+    return load_audits.delivery_effects(read_sales(spark, data_dir))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sales with the stored fact day by day, to find what gold lacks or misstates."""
     star = read_stored_star(spark, data_dir)

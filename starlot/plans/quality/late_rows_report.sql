@@ -1,12 +1,10 @@
 WITH marked AS (
     SELECT *,
-           max(modified_at) OVER (
-               PARTITION BY source_name ORDER BY batch_no
-               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-           ) AS prior_mark,
+           (SELECT max(e.modified_at) FROM car_sales e
+            WHERE e.source_name = s.source_name AND e.batch_no < s.batch_no) AS prior_mark,
            batch_no = min(batch_no) OVER (PARTITION BY source_name, sale_ref, modified_at)
                AS is_first_delivery
-    FROM car_sales
+    FROM car_sales s
 ),
 judged AS (
     SELECT *, modified_at <= prior_mark AS is_late, is_late AND is_first_delivery AS is_lost

@@ -4,12 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlot.sources.inputs import input_path, read_deliveries, read_input
 from starlot.sources.scratch import new_workspace
-from starlot.warehouse.silver import (
-    MergedSilver,
-    load_feed,
-    rebuild_cleansed_silver,
-    rebuild_silver,
-)
+from starlot.warehouse.merged_silver import MergedSilver
+from starlot.warehouse.silver import load_feed, rebuild_cleansed_silver, rebuild_silver
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:

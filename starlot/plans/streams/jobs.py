@@ -21,7 +21,7 @@ from starlot.streaming import landing, merging, monitors
 from starlot.streaming.inbox import backfill
 from starlot.warehouse.gold import merge_dimension
 from starlot.warehouse.live import LiveWarehouse, running_fact
-from starlot.warehouse.silver import MergedSilver
+from starlot.warehouse.merged_silver import MergedSilver
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = running_fact(spark, workspace / "gold/fact_sales")
     merge = partial(
         merging.merge_into_fact,
-        silver=MergedSilver(spark, workspace / "silver"),
+        silver=MergedSilver(spark, workspace / "silver", [*NATURAL_IDS, *MEASURES]),
         fact=fact,
         dimensions=read_stored_dimensions(spark, data_dir),
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starlot.functions.sales import model_category, per_dimension
 from starlot.operators.dedupe import latest_per_key
-from starlot.operators.dimensions import members_of
+from starlot.operators.dimensions import greatest_key, members_of, with_new_keys
 from starlot.operators.joins import union_all
+from starlot.parallel import side_by_side
 from starlot.star import (
     BRANCH,
     DATE,
@@ -72,6 +73,15 @@ def pending_seller_changes(
     return union_all(_pending_changes(sales, dimensions[each], each) for each in SELLERS)
 
 
+def key_preview(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Each id in the sales with its `surrogate_key`: stored or, if `is_new`, about to be issued."""
+    return union_all(
+        side_by_side(
+            sales.sparkSession, lambda each: _key_preview(sales, dimensions[each], each), dimensions
+        )
+    )
+
+
 def seller_merge_history(sales: DataFrame) -> DataFrame:
     """What merging the deliveries one by one would insert, update and leave unchanged.
 
@@ -127,6 +137,18 @@ def _pending_changes(sales: DataFrame, stored: DataFrame, seller: Dimension) ->
     )
 
 
+def _key_preview(sales: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    key, natural_id = dimension.key, dimension.natural_id
+    offered = sales.select(natural_id).dropna().distinct()
+    looked_up = offered.join(stored.select(key, natural_id), natural_id, "left")
+    last_key = greatest_key(key, stored)
+    return with_new_keys(looked_up, dimension, last_key).select(
+        per_dimension([dimension]),
+        F.col(key).alias("surrogate_key"),
+        (F.col(key) > last_key).alias("is_new"),
+    )
+
+
 def _key_audit(star: Star, dimension: Dimension) -> DataFrame:
     key = F.col(dimension.key)
     members = star.dimensions[dimension].select(key)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starlot.functions.numbers import sum_or_zero
 from starlot.functions.sales import measure_sums
-from starlot.operators.dedupe import current_sales
+from starlot.operators.dedupe import current_sales, latest_per_key
 from starlot.operators.joins import lookup, union_all
 from starlot.operators.star_join import keyed_current_sales
 from starlot.sources.scratch import stage
-from starlot.star import DATE, MEASURES, Dimension, Star
+from starlot.star import DATE, MEASURES, NATURAL_IDS, VERSION_ORDER, Dimension, Star
 
 _DELIVERY = ["source_name", "batch_no"]
 
@@ -58,6 +58,36 @@ def late_rows(sales: DataFrame) -> DataFrame:
     )
 
 
+def delivery_effects(sales: DataFrame) -> DataFrame:
+    """For each delivery, the sales that it adds, corrects or merely repeats, with their revenue.
+
+    `moved_sales` are the corrected sales that change one of their four ids. Over all deliveries,
+    `added_revenue` and `restated_revenue` add up to the revenue of the current sales.
+    """
+    rows = sales.select("sale_ref", *VERSION_ORDER, F.struct(*NATURAL_IDS).alias("ids"), "revenue")
+    offers = latest_per_key(rows.fillna(0, "revenue"), ["sale_ref", "batch_no"], ["modified_at"])
+    earlier = Window.partitionBy("sale_ref").orderBy("batch_no")
+    held = F.max(F.struct(*VERSION_ORDER, "ids", "revenue")).over(
+        earlier.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    is_new = F.isnull("held")
+    wins = F.col("modified_at") >= F.col("held.modified_at")
+    is_corrected = F.col("modified_at") > F.col("held.modified_at")
+    difference = F.col("revenue").cast("bigint") - F.col("held.revenue")
+    return (
+        offers.withColumn("held", held)
+        .groupBy("batch_no")
+        .agg(
+            F.count_if(is_new).alias("added_sales"),
+            F.count_if(is_corrected).alias("corrected_sales"),
+            F.count_if(is_corrected & (F.col("ids") != F.col("held.ids"))).alias("moved_sales"),
+            F.count_if(~is_corrected).alias("repeated_sales"),
+            sum_or_zero(F.when(is_new, F.col("revenue"))).alias("added_revenue"),
+            sum_or_zero(F.when(wins, difference)).alias("restated_revenue"),
+        )
+    )
+
+
 def daily_reconciliation(sales: DataFrame, star: Star) -> DataFrame:
     """Current sales beside the fact for each date code, with the `outcome` of comparing them."""
     source = (
@@ -92,7 +122,7 @@ def daily_reconciliation(sales: DataFrame, star: Star) -> DataFrame:
 
 
 def join_coverage(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Current sales by which dimensions know their ids. An inner join keeps only the all-true row."""
+    """Current sales by which dimensions know their ids. An inner join keeps the all-true row."""
     known = [F.isnotnull(each.key).alias(f"has_{each.name}") for each in dimensions]
     patterns = stage(
         keyed_current_sales(sales, dimensions)

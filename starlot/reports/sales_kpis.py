@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.numbers import sum_or_zero
 from starlot.functions.sales import has_price, measure_sums, unit_price
+from starlot.operators.cleansing import with_standard_names
 from starlot.operators.dedupe import current_sales
 from starlot.operators.joins import lookup, union_all
 from starlot.operators.medians import with_group_median
@@ -33,6 +34,20 @@ def enriched_sales(
     return rows.select(*columns, *found).fillna(False, found)
 
 
+def make_kpis(sales: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Current sales for each year and make, under the make's standard name where it has one."""
+    per_spelling = (
+        current_sales(sales, "product_name", "sale_year", *MEASURES)
+        .groupBy("product_name", "sale_year")
+        .agg(F.count("*").alias("sale_count"), *measure_sums())
+    )
+    return (
+        with_standard_names(per_spelling, "product_name", aliases)
+        .groupBy(F.col("standard_name").alias("make"), "sale_year")
+        .agg(F.sum("sale_count").alias("sale_count"), *measure_sums())
+    )
+
+
 def location_rollup(sales: DataFrame, branch_details: DataFrame) -> DataFrame:
     """Current sales and their distinct dealers by 'city', by 'region' and in 'total'."""
     pairs = (

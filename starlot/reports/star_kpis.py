@@ -93,6 +93,22 @@ def monthly_kpis(star: Star) -> DataFrame:
     ).withColumn("revenue_growth", growth("revenue", "prior_year_revenue"))
 
 
+def yearly_kpis(star: Star) -> DataFrame:
+    """Totals, average price and the number of distinct branch and dealer keys for each year.
+
+    Facts whose date key has no year form one more row, so the rows add up to the fact.
+    """
+    active = [F.count_distinct(each.key).alias(f"{each.name}_count") for each in (BRANCH, DEALER)]
+    return (
+        lookup(star.fact, star.dimensions[DATE].select(DATE.key, "sale_year"), DATE.key)
+        .groupBy("sale_year", BRANCH.key, DEALER.key)
+        .agg(*_totals())
+        .groupBy("sale_year")
+        .agg(*_totals_again(), *active)
+        .select("*", _price())
+    )
+
+
 def kpi_overview(star: Star) -> DataFrame:
     """Totals under each of `BREAKDOWNS`, from one grouped pass over the fact, and a 'total' row.
 

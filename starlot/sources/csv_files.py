@@ -8,6 +8,8 @@ LINES_PER_PART = 100_000
 
 # A line break would split a line in two, and readers drop a byte order mark that opens a file.
 _ALTERED_BY_TEXT_FILES = r"[\r\n]|\A\x{FEFF}"
+# Keeps a file name that is empty or looks like a number from being read back as something else.
+_FOLDER_PREFIX = "file-"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,19 +31,19 @@ def restore_files(lines: DataFrame, folder: str) -> DataFrame:
     bypasses = F.col("line_text").rlike(_ALTERED_BY_TEXT_FILES)
     (
         lines.where(~bypasses)
-        .withColumn("delivery", F.url_encode("file_name"))
+        .withColumn("delivery", F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")))
         .repartition("delivery", F.floor(F.col("line_no") / LINES_PER_PART))
         .sortWithinPartitions("delivery", "line_no")
         .select("delivery", "line_text")
         .write.partitionBy("delivery")
         .text(folder, lineSep="\r\n")
     )
-    files = lines.sparkSession.read.schema("line_text string, delivery string").text(folder)
-    # An empty name comes back from its folder as null.
-    file_name = F.coalesce(F.url_decode("delivery"), F.lit(""))
-    return files.select(file_name.alias("file_name"), "line_text").unionByName(
-        lines.where(bypasses).select("file_name", "line_text")
-    )
+    passed_by = lines.where(bypasses).select("file_name", "line_text")
+    files = lines.sparkSession.read.text(folder)
+    if "delivery" not in files.columns:
+        return passed_by
+    file_name = F.url_decode(F.substr("delivery", F.lit(len(_FOLDER_PREFIX) + 1)))
+    return passed_by.union(files.select(file_name, "value"))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:

@@ -49,9 +49,16 @@ class StoragePath:
         if self.exists() or not self._storage.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
-    def make_temporary_subfolder(self, prefix: str) -> str:
-        """Create a new folder in this one, to be removed when the application ends."""
-        folder = self._jvm.org.apache.hadoop.fs.Path(self._path, f"{prefix}-{uuid4().hex}")
-        self._storage.mkdirs(folder)
-        self._storage.deleteOnExit(folder)
-        return self._storage.makeQualified(folder).toString()
+
+class TemporaryFolder(StoragePath):
+    """A new folder under a unique name. Being made here, it is the only kind that is removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._storage.delete(self._path, True)
+
+    def remove_when_application_ends(self) -> None:
+        self.make_folder()
+        self._storage.deleteOnExit(self._path)

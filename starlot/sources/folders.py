@@ -28,6 +28,11 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Read any number of unpartitioned Parquet folders as one table."""
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 def read_checked(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Like `read_folder`, but fail if the files lack a column instead of reading it as null."""
     rows = spark.read.parquet(folder)
@@ -35,6 +40,12 @@ def read_checked(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return rows.select(*schema.names)
 
 
+def query_folders(spark: SparkSession, statement: str, **folders: str) -> DataFrame:
+    """Run SQL straight on Parquet folders, each written in it as `IDENTIFIER(:its_keyword)`."""
+    tables = {name: f"parquet.`{folder.replace('`', '``')}`" for name, folder in folders.items()}
+    return spark.sql(statement, tables)
+
+
 def overwrite_folder(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Make the rows the folder's whole content and read them back. They must not come from it."""
     writer = rows.write.option("partitionOverwriteMode", "static")

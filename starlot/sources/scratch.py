@@ -1,16 +1,23 @@
 """Working space on the cluster's shared storage, named by `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlot.sources.files import StoragePath
+from starlot.session import is_local
+from starlot.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# This process's own folder in each shared folder that it has used.
+_scratch_roots: dict[str, str] = {}
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -26,29 +33,48 @@ class Workspace:
 def new_workspace(spark: SparkSession) -> Workspace:
     """A workspace whose files last until the Spark application ends."""
     run = uuid4().hex[:12]
-    return Workspace(f"{_scratch_root(spark, _shared_folder(spark))}/{run}", f"starlot_{run}_")
+    return Workspace(f"{_scratch_root(spark)}/run-{run}", f"starlot_{run}_")
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet on shared storage, and read them from there.
 
     Unlike a cache this cuts the lineage, survives the loss of executors, pins values that a
-    recomputation might change, and tells the planner the true size of the rows.
+    recomputation might change, and tells the planner the true size of the rows. The files last
+    until the enclosing `staging_scope` ends or, without one, the application.
+    """
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, _scratch_root(spark), "staged")
+    if (removals := _removals.get()) is not None:
+        removals.callback(folder.remove)
+    rows.write.parquet(folder.absolute())
+    return spark.read.schema(rows.schema).parquet(folder.absolute())
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Free what this thread stages inside the block or decorated function as soon as it ends.
+
+    For steps that end in a write and return no staged rows; a stream repeats them without end.
     """
-    folder = new_workspace(rows.sparkSession).root
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _scratch_roots:
+        root = TemporaryFolder(spark, shared, "starlot")
+        root.remove_when_application_ends()
+        _scratch_roots[shared] = root.absolute()
+    return _scratch_roots[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-
-
-@lru_cache(maxsize=16)
-def _scratch_root(spark: SparkSession, shared_folder: str) -> str:
-    return StoragePath(spark, shared_folder).make_temporary_subfolder("starlot")

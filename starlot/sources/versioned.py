@@ -3,7 +3,7 @@
 Overwriting a folder that the same plan reads destroys it, and a write that stops halfway leaves
 readers with nothing. So each new state goes to a new folder, and only when it is complete does a
 small pointer file, `_versions/<number>.json`, make it the current one. A table has one writer at
-a time. Old folders are never deleted here; expire them with the storage's lifecycle rules.
+a time. Nothing is deleted here; `superseded_folders` lists what housekeeping may remove.
 """
 
 import json
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from starlot.errors import ConcurrentWriteError
 from starlot.sources.catalog import point_table
 from starlot.sources.files import StoragePath
-from starlot.sources.folders import no_rows
+from starlot.sources.folders import read_folders
 
 WHOLE_TABLE = "all"
 KEY_RANGE = "key_range"
@@ -64,7 +64,7 @@ class VersionedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. An absent table reads as empty."""
-        return self._read_folders(list(self.version(number).folders.values()))
+        return read_folders(self.spark, list(self.version(number).folders.values()), self.schema)
 
     def publish(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows, which may be computed from the table itself, its whole next state."""
@@ -84,10 +84,15 @@ class VersionedTable:
         """Point the table's name at its current state, for a catalog that is new or behind."""
         self._register(self.version())
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """The folders of earlier versions that none of the last `keep` versions reads any more."""
+        versions = [self.version(number) for number in range(self.version().number, 0, -1)]
+        needed, older = (
+            {folder for version in part for folder in version.folders.values()}
+            for part in (versions[: max(keep, 1)], versions[keep:])
+        )
+        own = StoragePath(self.spark, self.location).absolute() + "/"
+        return sorted(folder for folder in older - needed if folder.startswith(own))
 
     def _write(self, rows: DataFrame, base: Version) -> dict[str, str]:
         folder = self._new_folder(base)
@@ -133,8 +138,8 @@ class RangedTable(VersionedTable):
         return {str(row[KEY_RANGE]) for row in rows.select(self._key_range).distinct().collect()}
 
     def read_ranges(self, ranges: set[str]) -> DataFrame:
-        folders = self.version().folders
-        return self._read_folders([folders[each] for each in sorted(ranges & folders.keys())])
+        folders = [folder for each, folder in self.version().folders.items() if each in ranges]
+        return read_folders(self.spark, folders, self.schema)
 
     def rewrite_ranges(
         self, ranges: set[str], change: Callable[[DataFrame], DataFrame], **notes: Any
@@ -149,7 +154,7 @@ class RangedTable(VersionedTable):
 
     def adopt(self, folder: str) -> None:
         """Copy existing Parquet data in, since it has to be cut into ranges."""
-        self.publish(self._read_folders([folder]))
+        self.publish(read_folders(self.spark, [folder], self.schema))
 
     def _write(self, rows: DataFrame, base: Version) -> dict[str, str]:
         folder = self._new_folder(base)

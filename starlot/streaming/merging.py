@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.star import MEASURES, NATURAL_IDS, Dimension
 from starlot.warehouse.live import RunningTotals
-from starlot.warehouse.silver import MergedSilver
+from starlot.warehouse.merged_silver import MergedSilver
 
 
 def merge_each_delivery(

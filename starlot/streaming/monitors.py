@@ -10,7 +10,7 @@ from starlot.functions.rules import any_of
 from starlot.functions.sales import measure_sums, per_dimension
 from starlot.operators.joins import union_all, upsert
 from starlot.schemas import BIGINT, DATE, TEXT, UTC_TIME, struct_of
-from starlot.sources.scratch import stage
+from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import VersionedTable
 from starlot.star import MEASURES, NATURAL_IDS, Dimension
 
@@ -49,6 +49,7 @@ def track_daily_activity(
         )
     )
 
+    @staging_scope()
     def merge(changed_days: DataFrame, _batch_id: int) -> None:
         table.publish(upsert(table.read(), stage(changed_days), _DAY).hint("rebalance"))
 
@@ -63,7 +64,8 @@ def track_unknown_members(
     checkpoint: str,
 ) -> DataStreamWriter:
     """Keep a list of the ids that the stream uses and the dimensions lack."""
-    return sales.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+    ids = sales.select(*(each.natural_id for each in dimensions), "modified_at")
+    return ids.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda delivery, batch_id: add_unknown_members(delivery, batch_id, dimensions, table)
     )
 

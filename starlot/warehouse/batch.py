@@ -133,7 +133,10 @@ class Warehouse:
             raise LoadModeError(f"an incremental load needs {', '.join(missing)}; run a full load")
 
     def _rebuild_silver(self) -> None:
-        self.silver.publish(current_sales(self.bronze.read()).withColumns(silver_columns()))
+        run = self.bronze.run_number()
+        if self.silver.version().notes.get("bronze_run") != run:
+            sales = current_sales(self.bronze.read()).withColumns(silver_columns())
+            self.silver.publish(sales, bronze_run=run)
 
     def _merge_dimensions(self) -> None:
         self.gold.merge_dimensions(self.silver.read(), above_fact_keys=True)

@@ -11,11 +11,12 @@ from starlot.operators.joins import narrowed_to, upsert
 from starlot.parallel import side_by_side
 from starlot.schemas import FACT_SALES
 from starlot.sources.catalog import create_namespace
-from starlot.sources.scratch import stage
+from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import VersionedTable
 from starlot.star import DIMENSIONS, FACT_TABLE, GRAIN, ROW_ORDER, Dimension, Star
 
 
+@staging_scope()
 def merge_dimension(
     table: VersionedTable,
     dimension: Dimension,
@@ -35,6 +36,7 @@ def merge_dimension(
         table.publish(upsert(stored, changes, [dimension.key]))
 
 
+@staging_scope()
 def merge_fact(
     table: VersionedTable, sales: DataFrame, vacated: DataFrame | None = None, **notes: int
 ) -> None:

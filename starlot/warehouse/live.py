@@ -10,11 +10,11 @@ from starlot.operators.dimensions import with_row_order
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import BIGINT, FACT_KEYS, INT, TEXT, struct_of
-from starlot.sources.scratch import stage
+from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import RangedTable, VersionedTable
 from starlot.star import DATE, DIMENSIONS, MEASURES, NATURAL_IDS, SELLERS, Dimension, Star
 from starlot.warehouse.gold import merge_dimension
-from starlot.warehouse.silver import MergedSilver
+from starlot.warehouse.merged_silver import MergedSilver
 
 # Each sum is kept with the number of values in it, so it turns null when the last one is taken out.
 TALLIES = struct_of(
@@ -46,6 +46,7 @@ class RunningTotals:
         sums = [F.when(F.col(f"{m}_values") > 0, F.col(m)).alias(m) for m in MEASURES]
         return self.table.read().select(*self.groups, "sale_count", *sums)
 
+    @staging_scope()
     def catch_up(
         self, silver: MergedSilver, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:

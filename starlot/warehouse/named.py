@@ -12,7 +12,7 @@ from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import BIGINT, INT, MONEY, TEXT, struct_of
 from starlot.sources.catalog import create_namespace, create_table
-from starlot.sources.scratch import stage
+from starlot.sources.scratch import stage, staging_scope
 from starlot.star import FACT_TABLE, MEASURES, Dimension, Star
 
 
@@ -50,6 +50,7 @@ class NamedStar:
         create_namespace(self.spark, self.namespace, self.location)
         side_by_side(self.spark, lambda each: self._append_names(each, rows, load_no), dimensions)
 
+    @staging_scope()
     def load_sales(self, sales: DataFrame, load_no: int) -> None:
         """Fill the dimensions from new sales, and append those that match all four to the fact.
 
@@ -72,6 +73,7 @@ class NamedStar:
         require_none("sale_id is not unique", repeated_keys(fact, ["sale_id"]))
         require_none("a key is in no dimension", broken_foreign_keys(Star(dimensions, fact)))
 
+    @staging_scope()
     def _append_names(self, dimension: Dimension, rows: DataFrame, load_no: int) -> None:
         self._create(dimension.table, dimension.schema)
         stored, name = self.table(dimension.table), dimension.natural_id

@@ -10,6 +10,7 @@ from starlot.operators.ordering import number_rows
 from starlot.parallel import side_by_side
 from starlot.schemas import BIGINT, FACT_SALES, struct_of
 from starlot.sources.folders import overwrite_folder, read_folder
+from starlot.sources.scratch import staging_scope
 from starlot.sources.versioned import VersionedTable
 from starlot.star import DIMENSIONS, FACT_TABLE, Dimension, Star
 
@@ -59,6 +60,7 @@ class RekeyedStar:
         folder = self._folder(self.fact.version().notes["release"])
         return read_folder(self.spark, f"{folder}/key_maps/{dimension.table}", KEY_MAP)
 
+    @staging_scope()
     def _rekey(self, dimension: Dimension, members: DataFrame, release: str) -> DataFrame:
         folder = self._folder(release)
         members = members.withColumnRenamed(dimension.key, "old_key")

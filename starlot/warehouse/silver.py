@@ -1,8 +1,6 @@
-"""Silver: one wide table of sales with derived columns, rebuilt, cleansed or merged into."""
+"""Silver rebuilt from the layer before it: as is, cleansed, or typed from the partner feed."""
 
-from uuid import uuid4
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.dates import parse_date
@@ -12,24 +10,10 @@ from starlot.functions.sales import sale_date, silver_columns
 from starlot.functions.text import clean_id
 from starlot.operators.cleansing import normalized, with_standard_names
 from starlot.operators.dedupe import current_sales
-from starlot.operators.joins import narrowed_to, upsert
 from starlot.operators.quality import require_rows_add_up
-from starlot.schemas import BRONZE_SALES, INT, SILVER_SALES, TEXT, struct_of
-from starlot.sources.folders import (
-    Sifted,
-    no_rows,
-    overwrite_folder,
-    read_checked,
-    read_folder,
-    write_sifted,
-)
-from starlot.sources.versioned import RangedTable
-from starlot.star import MEASURES, NAMES, NATURAL_IDS, VERSION_ORDER
-
-# About 4 GB of Parquet where sale numbers are dense.
-SALES_PER_RANGE = 1 << 27
-MERGED_SALES = struct_of(SILVER_SALES, merge_action=TEXT)
-SALE_CHANGES = struct_of(MERGED_SALES, sign=INT)
+from starlot.schemas import BRONZE_SALES
+from starlot.sources.folders import Sifted, overwrite_folder, read_checked, write_sifted
+from starlot.star import MEASURES, NAMES, NATURAL_IDS
 
 
 def rebuild_silver(spark: SparkSession, bronze_folder: str, silver_folder: str) -> DataFrame:
@@ -96,79 +80,3 @@ def load_feed(
     )
     require_rows_add_up("messages", feed.select("feed_id").distinct(), *sifted)
     return sifted
-
-
-class MergedSilver:
-    """The newest version of each sale, kept current by merging deliveries in.
-
-    Deliveries may come in any order and any number of times. `merge_action` tells how a row got
-    there: 'kept' since the first build, 'inserted' later, or 'updated' by a correction.
-
-    Each merge also saves what it changed, so that the tables built on silver can follow it
-    without reading all of it; see `changes_since`.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, sales_per_range: int = SALES_PER_RANGE):
-        self.spark = spark
-        self.table = RangedTable(spark, location, MERGED_SALES, "sale_ref", sales_per_range)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def version(self) -> int:
-        return self.table.version().number
-
-    def merge(self, delivery: DataFrame) -> None:
-        """Insert the delivery's new sales and apply its corrections. Older versions never win."""
-        if not self.table.exists():
-            sales = current_sales(delivery).withColumns(silver_columns())
-            self.table.publish(sales.withColumn("merge_action", F.lit("kept")))
-            return
-        ranges = self.table.ranges_of(delivery)
-        stored = narrowed_to(self.table.read_ranges(ranges), delivery, ["sale_ref"])
-        name = uuid4().hex
-        _sale_changes(stored, current_sales(delivery)).write.parquet(self._changes_folder(name))
-        changes = read_folder(self.spark, self._changes_folder(name), SALE_CHANGES)
-        winners = changes.where(F.col("sign") > 0).drop("sign")
-        if changed_ranges := self.table.ranges_of(winners):
-            self.table.rewrite_ranges(
-                changed_ranges, lambda rows: upsert(rows, winners, ["sale_ref"]), changes=name
-            )
-
-    def changes_since(self, version: int) -> DataFrame:
-        """The rows that entered (`sign` 1) and left (`sign` -1) silver after that version."""
-        if version == 0:
-            return self.read().withColumn("sign", F.lit(1))
-        folders = [
-            self._changes_folder(self.table.version(number).notes["changes"])
-            for number in range(version + 1, self.version() + 1)
-        ]
-        if not folders:
-            return no_rows(self.spark, SALE_CHANGES)
-        return self.spark.read.schema(SALE_CHANGES).parquet(*folders)
-
-    def _changes_folder(self, name: str) -> str:
-        return f"{self.table.location}/changes/{name}"
-
-
-def _sale_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each incoming sale that is new or newer, and the stored row that it displaces."""
-
-    def row(side: str, action: Column, sign: int) -> Column:
-        fields = [F.col(f"{side}.{name}") for name in BRONZE_SALES.names]
-        return F.struct(*fields, action.alias("merge_action"), F.lit(sign).alias("sign"))
-
-    def version(side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in VERSION_ORDER))
-
-    old_action = F.col("old.merge_action")
-    new_action = F.when(old_action.isin("kept", "updated"), "updated").otherwise("inserted")
-    entering, leaving = row("new", new_action, 1), row("old", old_action, -1)
-    is_new = F.isnull("old.sale_ref")
-    return (
-        incoming.alias("new")
-        .join(stored.alias("old"), F.col("new.sale_ref") == F.col("old.sale_ref"), "left")
-        .where(is_new | (version("new") > version("old")))
-        .select(F.inline(F.when(is_new, F.array(entering)).otherwise(F.array(entering, leaving))))
-        .withColumns(silver_columns())
-    )
