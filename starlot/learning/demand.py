@@ -69,9 +69,8 @@ def forecast_units(monthly: DataFrame, first_month: int, months: int) -> DataFra
 def _market_forecast(units_by_age: dict[int, int], months: int) -> list[float]:
     """The market's units in the coming months, from its units so many months ago."""
     last_year = {age: units for age, units in units_by_age.items() if age <= 12}
-    ratios = [
-        units / units_by_age[age + 12] for age, units in last_year.items() if age + 12 in units_by_age
-    ]
+    year_before = {age - 12: units for age, units in units_by_age.items()}
+    ratios = [units / year_before[age] for age, units in last_year.items() if age in year_before]
     low, high = PLAUSIBLE_GROWTH
     growth = median([ratio for ratio in ratios if low <= ratio <= high] or [1.0])
     usual = mean(last_year.values() or [0])

@@ -40,12 +40,14 @@ def dealer_segments(sales: DataFrame, segments: int = 4) -> DataFrame:
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
         assigned = _fit(profiles, segments).transform(profiles)
-    dealers = assigned.select("dealer_id", "units_sold", (F.col("prediction") + 1).alias("segment_no"))
-    return _with_centre_distance(stage(dealers), mix)
+    segment_no = (F.col("prediction") + 1).alias("segment_no")
+    dealers = stage(assigned.select("dealer_id", "units_sold", segment_no))
+    return _with_centre_distance(dealers, mix)
 
 
 def _profiles(mix: DataFrame) -> DataFrame:
-    categories = number_rows(mix.select("model_category").distinct(), ["model_category"], "slot", -1)
+    categories = mix.select("model_category").distinct()
+    categories = number_rows(categories, ["model_category"], "slot", after=-1)
     size = min(categories.count(), MAX_SLOTS)
     dealers = (
         lookup(mix, categories, "model_category")

@@ -14,7 +14,7 @@ def latest_per_key(
     """Each key's whole row with the greatest `order`, followed by any further aggregates.
 
     The row's nulls are kept. Ties are settled by the remaining columns, so the result never
-    depends on row order or partitioning.
+    depends on row order or partitioning. An aggregate named like a column replaces it.
     """
     return _one_row_per_key(F.max, rows, keys, order, aggregates)
 
@@ -31,6 +31,15 @@ def current_sales(sales: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(sales.select(*needed), ["sale_ref"], VERSION_ORDER).select(*wanted)
 
 
+def version_counts(sales: DataFrame) -> DataFrame:
+    """Each sale's `version_count`: at how many different times its source wrote it.
+
+    Counting beside `current_sales` would shuffle the whole rows twice. Apart, it shuffles two
+    columns and ends up partitioned alike, so joining the two takes no further shuffle.
+    """
+    return sales.groupBy("sale_ref").agg(F.count_distinct("modified_at").alias("version_count"))
+
+
 def distinct_records(sales: DataFrame) -> DataFrame:
     """Each record once, whichever deliveries brought it, with `first_batch_no` and `copies`."""
     record = [column for column in sales.columns if column != "batch_no"]
@@ -46,10 +55,10 @@ def _one_row_per_key(
     order: Sequence[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    others = [column for column in rows.columns if column not in (*keys, *order)]
+    columns = [column for column in rows.columns if column not in aggregates]
+    ranked = [column for column in dict.fromkeys([*order, *columns]) if column not in keys]
     picked = rows.groupBy(*keys).agg(
-        pick(F.struct(*order, *others)).alias("_row"),
+        pick(F.struct(*ranked)).alias("_row"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    columns = [column if column in keys else f"_row.{column}" for column in rows.columns]
-    return picked.select(*columns, *aggregates)
+    return picked.select(*keys, "_row.*", *aggregates).select(*columns, *aggregates)

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from starlot.functions.sales import date_parts, model_parts, sale_date
 from starlot.operators.dedupe import latest_per_key
-from starlot.operators.joins import union_all
 from starlot.operators.ordering import number_rows
 from starlot.schemas import BRONZE_SALES
 from starlot.star import DATE, MODEL, ROW_ORDER, Dimension
@@ -65,10 +64,10 @@ def calendar_by_majority(sales: DataFrame) -> DataFrame:
     )
 
 
-def greatest_key(key: str, *tables: DataFrame) -> int:
-    """The greatest value of the key in any of the tables; 0 if there is none."""
-    (greatest,) = union_all(table.select(key) for table in tables).agg(F.max(key)).first()
-    return 0 if greatest is None else greatest
+def greatest_key(rows: DataFrame, key: str) -> int:
+    """The greatest value of the key; 0 if there is none."""
+    top = rows.select(key).dropna().orderBy(F.desc(key)).first()
+    return 0 if top is None else top[key]
 
 
 def dimension_changes(

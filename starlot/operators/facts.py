@@ -10,20 +10,22 @@ from starlot.star import BRANCH, DATE, DEALER, GRAIN, MEASURES, MODEL
 
 IDENTITY_ORDER = (DATE.key, BRANCH.key, DEALER.key, MODEL.key, *MEASURES)
 
+_AMOUNTS = ("old_revenue", "new_revenue", "old_units", "new_units")
+
 
 def grain_totals(rows: DataFrame) -> DataFrame:
     """One row for each grain, with revenue and units summed."""
     return rows.groupBy(*GRAIN).agg(*measure_sums())
 
 
-def grain_changes(
+def compare_grains(
     stored: DataFrame, sales: DataFrame, vacated: DataFrame | None = None
 ) -> DataFrame:
-    """The grains in which the stored fact must change to hold exactly the sales' totals.
+    """Each grain of the sales with its stored (`old_`) and its due (`new_`) rows and amounts.
 
-    `change_kind` is 'insert' for a grain that is not stored, and 'update' for one that is stored
-    with other totals or in several rows. A stored grain without sales is left alone unless it is
-    listed in `vacated`, the grains that corrected sales have left; then it is a 'delete'.
+    `change_kind` is 'insert' for a grain that is not stored, 'update' for one that is stored with
+    other totals or in several rows, and else 'unchanged'. A stored grain without sales is left
+    out unless it is in `vacated`, the grains that corrected sales have left; then it is a 'delete'.
 
     Both sides meet in one aggregation and not in a join: that takes a single shuffle, treats null
     keys as equal, and adds up a hot grain on the map side.
@@ -31,37 +33,39 @@ def grain_changes(
     sides = [_side(stored, "old"), _side(sales, "new")]
     if vacated is not None:
         sides.append(vacated.select(*GRAIN, F.lit(0).alias("new_rows")))
-    amounts = union_all(sides)
-    totals = amounts.groupBy(*GRAIN).agg(
-        *(F.sum(column).alias(column) for column in amounts.columns if column not in GRAIN)
-    )
-    is_stored, has_sales = F.isnotnull("old_rows"), F.col("new_rows") > 0
     agrees = (
         (F.col("old_rows") == 1)
         & F.equal_null("old_revenue", "new_revenue")
         & F.equal_null("old_units", "new_units")
     )
     change_kind = (
-        F.when(has_sales & ~is_stored, "insert")
-        .when(has_sales & ~agrees, "update")
-        .when((F.col("new_rows") == 0) & is_stored, "delete")
+        F.when(F.col("new_rows") == 0, "delete")
+        .when(F.isnull("old_rows"), "insert")
+        .when(agrees, "unchanged")
+        .otherwise("update")
     )
-    return totals.select(
-        *GRAIN,
-        change_kind.alias("change_kind"),
-        "old_revenue",
-        "new_revenue",
-        "old_units",
-        "new_units",
-    ).where(F.isnotnull("change_kind"))
+    return (
+        union_all(sides)
+        .groupBy(*GRAIN)
+        .agg(*(F.sum(column).alias(column) for column in ("old_rows", "new_rows", *_AMOUNTS)))
+        .where((F.col("new_rows") > 0) | ((F.col("new_rows") == 0) & F.isnotnull("old_rows")))
+        .withColumn("change_kind", change_kind)
+    )
+
+
+def grain_changes(compared: DataFrame) -> DataFrame:
+    """The grains of `compare_grains` in which the fact must change, with their amounts."""
+    changed = compared.where(F.col("change_kind") != "unchanged")
+    return changed.select(*GRAIN, "change_kind", *_AMOUNTS)
 
 
 def apply_grain_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The fact after `grain_changes`. Rows of other grains stay as they are, repeats too."""
-    written = changes.where(F.col("change_kind") != "delete").select(
+    change_kind = F.col("change_kind")
+    written = changes.where(change_kind != "delete").select(
         *GRAIN, F.col("new_revenue").alias("revenue"), F.col("new_units").alias("units_sold")
     )
-    return not_matching(stored, changes, GRAIN).unionByName(written)
+    return not_matching(stored, changes.where(change_kind != "insert"), GRAIN).unionByName(written)
 
 
 def number_facts(fact: DataFrame, tie_breaker: Column) -> DataFrame:
@@ -70,7 +74,8 @@ def number_facts(fact: DataFrame, tie_breaker: Column) -> DataFrame:
     Identical rows are interchangeable, so `tie_breaker` does not affect the result. It lets a
     great many of them be sorted by several tasks, and must not change when a task runs again.
     """
-    numbered = number_rows(fact.withColumn("_tie", tie_breaker), [*IDENTITY_ORDER, "_tie"], "sale_id")
+    told_apart = fact.withColumn("_tie", tie_breaker)
+    numbered = number_rows(told_apart, [*IDENTITY_ORDER, "_tie"], "sale_id")
     return numbered.select("sale_id", *fact.columns)
 
 

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 SALTS = 8
 _SALT = "_salt"
+# Picking out an increment's stored rows pays only if they are at most about this share of all.
+SMALL_INCREMENT = 0.1
+
+
+def estimated_size(table: DataFrame) -> int:
+    """The planner's estimate in bytes. It starts from file sizes and assumes no filter's help."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = table._jdf.queryExecution()
-    limit = plan.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(plan.optimizedPlan().stats().sizeInBytes())) <= limit
+    settings = table._jdf.sparkSession().sessionState().conf()
+    return estimated_size(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -53,15 +59,24 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_null_safe(rows, others.select(*keys), keys, "left_anti")
 
 
-def narrowed_to(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the stored rows that a small increment can touch, found without a shuffle.
+def split_by(
+    stored: DataFrame, increment: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that an increment may touch and those that it cannot, without a shuffle.
 
-    If the increment is too large to broadcast, narrowing would cost more than it saves, and all
-    stored rows are returned.
+    Unless the increment is small, both to broadcast and beside the stored rows, splitting would
+    cost more than it saves, and all stored rows count as touched.
     """
-    if not fits_broadcast(increment.select(*keys)):
-        return stored
-    return matching(stored, F.broadcast(increment), keys)
+    if not _is_small_increment(increment, stored):
+        return stored, stored.limit(0)
+    wanted = F.broadcast(increment.select(*keys))
+    return matching(stored, wanted, keys), not_matching(stored, wanted, keys)
+
+
+def narrowed_to(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the stored rows that share their keys with the increment; see `split_by`."""
+    touched, _ = split_by(stored, increment, keys)
+    return touched
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,3 +91,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _is_small_increment(increment: DataFrame, stored: DataFrame) -> bool:
+    return (
+        fits_broadcast(increment)
+        and estimated_size(increment) <= estimated_size(stored) * SMALL_INCREMENT
+    )

@@ -71,9 +71,10 @@ def with_neighbour(
 
     home = chunk_of(F.col(number))
     chunks = F.array_distinct(F.array(home, chunk_of(F.col(number) - step)))
+    in_chunk = Window.partitionBy("_chunk").orderBy(number)
     return (
         rows.withColumn("_chunk", F.explode(chunks))
-        .withColumn(neighbour, F.lead(value, step).over(Window.partitionBy("_chunk").orderBy(number)))
+        .withColumn(neighbour, F.lead(value, step).over(in_chunk))
         .where(F.col("_chunk") == home)
         .drop("_chunk")
     )
@@ -86,6 +87,9 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _position(blocks: DataFrame) -> Column:
+    if len(blocks.inputFiles()) == 1:
+        # Few rows, as in most increments, end up in one block, and then there is nothing to count.
+        return F.col(_PLACE)
     return _in_earlier_blocks(_per_block(blocks, F.count("*"))) + F.col(_PLACE)
 
 

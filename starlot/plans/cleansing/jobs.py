@@ -19,12 +19,12 @@ from starlot.operators.cleansing import (
     with_standard_names,
     without_missing,
 )
-from starlot.operators.dedupe import current_sales, distinct_records, latest_per_key
+from starlot.operators.dedupe import current_sales, distinct_records, version_counts
 from starlot.operators.joins import union_all
 from starlot.sources.folders import overwrite_folder, write_sifted
 from starlot.sources.inputs import read_input, read_sales
 from starlot.sources.scratch import new_workspace
-from starlot.star import MEASURES, NAMES, NATURAL_IDS, VERSION_ORDER
+from starlot.star import MEASURES, NAMES, NATURAL_IDS
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,8 @@ def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest version of each sale, and count how many versions it had."""
-    versions = F.count_distinct("modified_at")
     sales = read_sales(spark, data_dir)
-    return latest_per_key(sales, ["sale_ref"], VERSION_ORDER, version_count=versions)
+    return current_sales(sales).join(version_counts(sales), "sale_ref")
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,33 +124,20 @@ def cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
         {column: parse(text) for column, (text, parse) in casts.items()}
     )
     failures = [Rule(name, F.isnull(name) & ~is_blank(text)) for name, (text, _) in casts.items()]
-    workspace = new_workspace(spark)
-    sifted = write_sifted(
-        typed.withColumn("failed_columns", broken_rule_names(failures)),
-        "failed_columns",
-        accepted_folder=workspace / "typed",
-        accepted_columns=["feed_id", *casts],
-        rejected_folder=workspace / "rejects",
-        rejected_columns=typed.columns,
-    )
-    return union_all(sifted).select("feed_id", *casts, "failed_columns").fillna("")
+    judged = typed.withColumn("failed_columns", broken_rule_names(failures))
+    sifted = write_sifted(judged, "failed_columns", new_workspace(spark) / "typed")
+    return union_all(sifted).select("feed_id", *casts, "failed_columns")
 
 
 def business_rules(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] | None = None
 ) -> DataFrame:
     """Send sales that break a rule to quarantine with all their reasons; give every verdict."""
-    sales, workspace = current_sales(read_sales(spark, data_dir)), new_workspace(spark)
-    sifted = write_sifted(
-        sales.withColumn("broken_rules", broken_rule_names(rules or sales_rules())),
-        "broken_rules",
-        accepted_folder=workspace / "accepted",
-        accepted_columns=sales.columns,
-        rejected_folder=workspace / "quarantine",
-        rejected_columns=sales.columns,
-    )
-    verdicts = union_all(sifted).select("sale_ref", "broken_rules")
-    return verdicts.withColumn("accepted", F.isnull("broken_rules")).fillna("")
+    sales = current_sales(read_sales(spark, data_dir))
+    judged = sales.withColumn("broken_rules", broken_rule_names(rules or sales_rules()))
+    sifted = write_sifted(judged, "broken_rules", new_workspace(spark) / "sales")
+    accepted = (F.col("broken_rules") == "").alias("accepted")
+    return union_all(sifted).select("sale_ref", "broken_rules", accepted)
 
 
 def _messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.sales import unit_price
 from starlot.operators.dedupe import current_sales, latest_per_key
-from starlot.operators.facts import grain_changes, number_facts
+from starlot.operators.facts import compare_grains, grain_changes, number_facts
 from starlot.operators.star_join import keyed_current_sales, swap_ids_for_keys, with_members
 from starlot.schemas import DOUBLE, FACT_KEYS, INT, struct_of
 from starlot.sources.folders import overwrite_folder, query_folders
@@ -17,7 +17,7 @@ from starlot.sources.inputs import (
     read_stored_star,
     stored_star_paths,
 )
-from starlot.sources.scratch import new_workspace
+from starlot.sources.scratch import new_workspace, stage
 from starlot.star import DATE, DIMENSIONS, MEASURES, NATURAL_IDS, VERSION_ORDER
 from starlot.warehouse.gold import GoldStar, add_to_fact, merge_fact
 from starlot.warehouse.named import NamedStar
@@ -43,7 +43,7 @@ def fact_matched_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sales into the stored fact, replacing the grains they touch, twice to no effect."""
     gold = _stored_gold(spark, data_dir)
-    sales = keyed_current_sales(read_sales(spark, data_dir), gold.read_dimensions())
+    sales = stage(keyed_current_sales(read_sales(spark, data_dir), gold.read_dimensions()))
     for _ in range(2):
         merge_fact(gold.fact, sales)
     return _priced(gold.fact.read())
@@ -53,7 +53,7 @@ def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the fact merge: the grains it would insert or update, with old and new amounts."""
     star = read_stored_star(spark, data_dir)
     sales = keyed_current_sales(read_sales(spark, data_dir), star.dimensions)
-    return grain_changes(star.fact, sales)
+    return grain_changes(compare_grains(star.fact, sales))
 
 
 def fact_additive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import measure_sums, unit_price
-from starlot.operators.joins import join_null_safe, lookup, union_all
+from starlot.operators.joins import join_null_safe, union_all
 from starlot.operators.star_join import with_members
+from starlot.operators.watermarks import rows_up_to_marks
 from starlot.sources.csv_files import restore_files
 from starlot.sources.inputs import read_deliveries, read_input, read_sales, stored_star_paths
 from starlot.sources.scratch import new_workspace
@@ -71,8 +72,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     stopped = Warehouse(spark, workspace.root, workspace.prefix)
     stopped.gold.adopt(stored_star_paths(data_dir))
-    covered = lookup(sales, marks, "source_name", "inner").where("modified_at <= high_mark")
-    stopped.bronze.take_over(marks, history=covered)
+    stopped.bronze.take_over(marks, history=rows_up_to_marks(sales, marks))
     stopped.load(sales, incremental=True, stop_after=Step.DIMENSIONS)
 
     restarted = Warehouse(spark, workspace.root, workspace.prefix)
@@ -93,11 +93,12 @@ def csv_increment_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     warehouse.gold.adopt(stored_star_paths(data_dir))
     lines = read_input(spark, data_dir, "sales_file_lines")
-    touched = warehouse.load_lines(restore_files(lines, f"{warehouse.root}/inbox"), "increment")
+    audit = warehouse.load_lines(restore_files(lines, f"{warehouse.root}/inbox"), "increment")
 
-    star = warehouse.gold.read()
-    merged = Star(star.dimensions, join_null_safe(star.fact, touched, GRAIN, "inner"))
-    return with_members(merged).select(*NATURAL_IDS, *GRAIN, *MEASURES, "replaced_rows")
+    touched = audit.select(*GRAIN, F.coalesce("old_rows", F.lit(0)).alias("replaced_rows"))
+    fact = join_null_safe(warehouse.gold.fact.read_near(touched), touched, GRAIN, "inner")
+    merged = with_members(Star(warehouse.gold.read_dimensions(), fact))
+    return merged.select(*NATURAL_IDS, *GRAIN, *MEASURES, "replaced_rows")
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:

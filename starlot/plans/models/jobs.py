@@ -34,7 +34,7 @@ def approx_dominant_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_revenue_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict revenue for sales that lack it, and for held-out sales to show how well that works."""
+    """Predict revenue for sales that lack it, and for held-out sales to show its accuracy."""
     role = (
         F.when(F.isnull("revenue"), "missing")
         .when(F.col("sale_ref") % HOLDOUT_EVERY == 0, "holdout")

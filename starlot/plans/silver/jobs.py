@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlot.schemas import SILVER_ADDITIONS
 from starlot.sources.inputs import input_path, read_deliveries, read_input
 from starlot.sources.scratch import new_workspace
+from starlot.star import MEASURES, NAMES, NATURAL_IDS
 from starlot.warehouse.merged_silver import MergedSilver
-from starlot.warehouse.silver import load_feed, rebuild_cleansed_silver, rebuild_silver
+from starlot.warehouse.silver import (
+    FEED_SALE_COLUMNS,
+    load_feed,
+    rebuild_cleansed_silver,
+    rebuild_silver,
+)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +22,10 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_cleansed_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver with one clean row for each sale, and quarantine incomplete sales."""
-    workspace = new_workspace(spark)
-    return rebuild_cleansed_silver(
-        spark, input_path(data_dir, "car_sales"), workspace / "silver", workspace / "quarantine"
-    ).accepted
+    bronze, silver = input_path(data_dir, "car_sales"), new_workspace(spark) / "silver"
+    return rebuild_cleansed_silver(spark, bronze, silver).accepted.select(
+        "sale_ref", *NATURAL_IDS, "sale_date", *NAMES, *MEASURES, *SILVER_ADDITIONS.names
+    )
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +39,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the partner feed into typed, standardised silver rows and quarantine the unreadable."""
-    workspace = new_workspace(spark)
-    return load_feed(
-        read_input(spark, data_dir, "partner_feed"),
-        read_input(spark, data_dir, "product_aliases"),
-        workspace / "silver",
-        workspace / "quarantine",
-    ).accepted
+    feed = read_input(spark, data_dir, "partner_feed")
+    aliases = read_input(spark, data_dir, "product_aliases")
+    sifted = load_feed(feed, aliases, new_workspace(spark) / "silver")
+    return sifted.accepted.select(*FEED_SALE_COLUMNS)

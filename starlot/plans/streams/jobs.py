@@ -1,6 +1,6 @@
 """Streaming jobs. Each gets its input in two deliveries and is stopped and resumed in between."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +23,13 @@ from starlot.warehouse.gold import merge_dimension
 from starlot.warehouse.live import LiveWarehouse, running_fact
 from starlot.warehouse.merged_silver import MergedSilver
 
+ALL_COLUMNS = tuple(BRONZE_SALES.names)
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land arriving files in bronze exactly once, and give control totals by source and delivery."""
+    """Land arriving files in bronze exactly once, with control totals by source and delivery."""
     bronze = new_workspace(spark) / "bronze"
-    _stream_sales(spark, data_dir, landing.append_rows, folder=bronze)
+    _stream_sales(spark, data_dir, partial(landing.append_rows, folder=bronze))
     return control_totals(read_folder(spark, bronze, BRONZE_SALES), ["source_name", "batch_no"])
 
 
@@ -51,7 +53,7 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each record of the sales stream through once, however much later a copy comes."""
     records = new_workspace(spark) / "records"
-    _stream_sales(spark, data_dir, landing.append_first_copies, folder=records)
+    _stream_sales(spark, data_dir, partial(landing.append_first_copies, folder=records))
     return read_folder(spark, records, BRONZE_SALES).drop("batch_no")
 
 
@@ -60,8 +62,9 @@ def stream_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     dealers = with_row_order(DEALER)
     table = VersionedTable(spark, new_workspace(spark) / f"gold/{DEALER.table}", dealers.schema)
     table.adopt(input_path(data_dir, "stored_dim_dealer"))
-    is_new = F.col(DEALER.key) > greatest_key(DEALER.key, table.read())
-    _merge_and_replay(spark, data_dir, partial(merge_dimension, table, dealers))
+    is_new = F.col(DEALER.key) > greatest_key(table.read(), DEALER.key)
+    merge = partial(merge_dimension, table, dealers)
+    _merge_and_replay(spark, data_dir, merge, ["dealer_id", *dealers.attributes])
     return table.read().select(*DEALER.schema.names, is_new.alias("is_new"))
 
 
@@ -69,13 +72,10 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a fact current from the stream, moving each corrected sale to its new grain."""
     workspace = new_workspace(spark)
     fact = running_fact(spark, workspace / "gold/fact_sales")
-    merge = partial(
-        merging.merge_into_fact,
-        silver=MergedSilver(spark, workspace / "silver", [*NATURAL_IDS, *MEASURES]),
-        fact=fact,
-        dimensions=read_stored_dimensions(spark, data_dir),
-    )
-    _merge_and_replay(spark, data_dir, merge)
+    silver = MergedSilver(spark, workspace / "silver", [*NATURAL_IDS, *MEASURES])
+    stored = read_stored_dimensions(spark, data_dir)
+    merge = partial(merging.merge_into_fact, silver=silver, fact=fact, dimensions=stored)
+    _merge_and_replay(spark, data_dir, merge, silver.source_columns)
     return fact.read().drop("sale_count").withColumn("revenue_per_unit_sold", unit_price())
 
 
@@ -89,7 +89,8 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each source's daily volume and incomplete rows, by the day they were written."""
     table = VersionedTable(spark, new_workspace(spark) / "activity", monitors.DAILY_ACTIVITY)
-    _stream_sales(spark, data_dir, monitors.track_daily_activity, table=table)
+    job = partial(monitors.track_daily_activity, table=table)
+    _stream_sales(spark, data_dir, job, ["source_name", "modified_at", *NATURAL_IDS, *MEASURES])
     return table.read()
 
 
@@ -97,20 +98,30 @@ def stream_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the stream for ids that the stored dimensions lack, before facts lose their keys."""
     table = VersionedTable(spark, new_workspace(spark) / "unknown", monitors.UNKNOWN_MEMBERS)
     stored = read_stored_dimensions(spark, data_dir)
-    _stream_sales(spark, data_dir, monitors.track_unknown_members, dimensions=stored, table=table)
+    job = partial(monitors.track_unknown_members, dimensions=stored, table=table)
+    _stream_sales(spark, data_dir, job, ["modified_at", *NATURAL_IDS])
     return table.read()
 
 
 def _stream_sales(
-    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], **arguments: object
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., DataStreamWriter],
+    columns: Sequence[str] = ALL_COLUMNS,
 ) -> None:
+    """Send the columns that a job reads through it, with a checkpoint of its own."""
     workspace = new_workspace(spark)
-    checkpointed = partial(job, checkpoint=workspace / "checkpoint", **arguments)
-    backfill(read_deliveries(spark, data_dir), workspace / "inbox", checkpointed)
+    deliveries = [delivery.select(*columns) for delivery in read_deliveries(spark, data_dir)]
+    backfill(deliveries, workspace / "inbox", partial(job, checkpoint=workspace / "checkpoint"))
 
 
-def _merge_and_replay(spark: SparkSession, data_dir: str, merge: Callable[[DataFrame], None]) -> None:
+def _merge_and_replay(
+    spark: SparkSession,
+    data_dir: str,
+    merge: Callable[[DataFrame], None],
+    columns: Sequence[str] = ALL_COLUMNS,
+) -> None:
     """Merge both deliveries from the stream, then the first again, which must change nothing."""
-    _stream_sales(spark, data_dir, merging.merge_each_delivery, merge=merge)
+    _stream_sales(spark, data_dir, partial(merging.merge_each_delivery, merge=merge), columns)
     initial, _ = read_deliveries(spark, data_dir)
     merge(initial)

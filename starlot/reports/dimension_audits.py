@@ -141,7 +141,7 @@ def _key_preview(sales: DataFrame, stored: DataFrame, dimension: Dimension) -> D
     key, natural_id = dimension.key, dimension.natural_id
     offered = sales.select(natural_id).dropna().distinct()
     looked_up = offered.join(stored.select(key, natural_id), natural_id, "left")
-    last_key = greatest_key(key, stored)
+    last_key = greatest_key(stored, key)
     return with_new_keys(looked_up, dimension, last_key).select(
         per_dimension([dimension]),
         F.col(key).alias("surrogate_key"),

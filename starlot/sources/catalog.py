@@ -1,5 +1,7 @@
 """Namespaces and typed external tables in the session's catalog."""
 
+from os.path import commonprefix
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,28 +12,38 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create the namespace unless it exists."""
     spark.sql(
         "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-        {"name": name, "location": StoragePath(spark, location).absolute()},
+        {"name": name, "location": StoragePath.of(spark, location).location},
     )
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Create a Parquet table with declared types at its own location, unless it exists."""
-    path = StoragePath(spark, location)
-    if not path.exists():
-        path.make_folder()
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) "
-        "USING parquet LOCATION :location",
-        {"name": name, "location": path.absolute()},
-    )
+    """Create a Parquet table with declared types in its own folder, unless it exists."""
+    if not spark.catalog.tableExists(name):
+        folder = StoragePath.of(spark, location)
+        folder.make_folder()
+        _declare(spark, name, schema, folder.location)
 
 
-def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Make the name stand for the files at `location`, in one step for all its readers."""
+def point_table(spark: SparkSession, name: str, schema: StructType, folders: list[str]) -> None:
+    """Make the name stand for existing folders, in one step for all of the table's readers."""
+    location = folders[0] if len(folders) == 1 else _glob_of(folders)
     if spark.catalog.tableExists(name):
         spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-            {"name": name, "location": StoragePath(spark, location).absolute()},
+            {"name": name, "location": location},
         )
     else:
-        create_table(spark, name, schema, location)
+        _declare(spark, name, schema, location)
+
+
+def _declare(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) "
+        "USING parquet LOCATION :location",
+        {"name": name, "location": location},
+    )
+
+
+def _glob_of(folders: list[str]) -> str:
+    parent = commonprefix(folders).rpartition("/")[0] + "/"
+    return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"

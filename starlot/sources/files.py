@@ -1,31 +1,39 @@
 """Small-file access on whichever storage the session is configured for (HDFS, S3, local...)."""
 
+from __future__ import annotations
+
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
 class StoragePath:
-    """A file or folder, reached through Hadoop's file system API."""
+    """A file or folder, reached through Hadoop's file system API.
+
+    `location` includes the scheme, so it is valid from any working directory.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
-        self._storage = self._path.getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+    def __init__(self, location: str, storage: JavaObject, jvm: JVMView):
+        self.location = location
+        self._storage = storage
+        self._jvm = jvm
 
-    def absolute(self) -> str:
-        """The location with its scheme, valid from any working directory."""
-        return self._storage.makeQualified(self._path).toString()
+    @classmethod
+    def of(cls, spark: SparkSession, location: str) -> StoragePath:
+        """The path at a location, opened with the session's storage settings and credentials."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        storage = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        return cls(storage.makeQualified(path).toString(), storage, spark._jvm)
+
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(f"{self.location}/{name}", self._storage, self._jvm)
 
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
+        """The names of the folder's entries."""
         return [entry.getPath().getName() for entry in self._storage.listStatus(self._path)]
 
     def make_folder(self) -> None:
@@ -47,14 +55,18 @@ class StoragePath:
         finally:
             stream.close()
         if self.exists() or not self._storage.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.location)
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._jvm.org.apache.hadoop.fs.Path(self.location)
 
 
 class TemporaryFolder(StoragePath):
     """A new folder under a unique name. Being made here, it is the only kind that is removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+    def __init__(self, parent: StoragePath, prefix: str):
+        super().__init__(f"{parent.location}/{prefix}-{uuid4().hex}", parent._storage, parent._jvm)
 
     def remove(self) -> None:
         self._storage.delete(self._path, True)

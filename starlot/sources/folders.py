@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.schemas import require_columns
 
+VERDICT, ACCEPTED, QUARANTINE = "verdict", "accepted", "quarantine"
+
 
 class Sifted(NamedTuple):
     """The rows that a check let through and those that it set aside."""
@@ -65,27 +67,15 @@ def replace_partition(rows: DataFrame, folder: str, column: str, value: int) ->
     share.write.parquet(f"{folder}/{column}={value}", mode="overwrite")
 
 
-def write_sifted(
-    judged: DataFrame,
-    reason: str,
-    *,
-    accepted_folder: str,
-    accepted_columns: Sequence[Column | str],
-    rejected_folder: str,
-    rejected_columns: Sequence[Column | str],
-) -> Sifted:
-    """Write rows whose `reason` is empty to one folder, and the rest, with it, to another.
+def write_sifted(judged: DataFrame, reason: str, folder: str) -> Sifted:
+    """Overwrite two folders: `verdict=accepted` where `reason` is empty, else `verdict=quarantine`.
 
-    The rows are judged once for both writes. Both sides are returned as read back.
+    One partitioned write fills both, so the rows are judged once without being cached, and the
+    folders always come from the same run. Both sides are returned as read back.
     """
-    passed = F.col(reason) == ""
-    judged.persist()
-    try:
-        return Sifted(
-            overwrite_folder(judged.where(passed).select(*accepted_columns), accepted_folder),
-            overwrite_folder(
-                judged.where(~passed).select(*rejected_columns, reason), rejected_folder
-            ),
-        )
-    finally:
-        judged.unpersist()
+    verdict = F.when(F.col(reason) == "", ACCEPTED).otherwise(QUARANTINE)
+    stored = overwrite_folder(judged.withColumn(VERDICT, verdict), folder, partition_by=VERDICT)
+    accepted, rejected = (
+        stored.where(F.col(VERDICT) == side).drop(VERDICT) for side in (ACCEPTED, QUARANTINE)
+    )
+    return Sifted(accepted, rejected)

@@ -10,12 +10,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starlot.session import is_local
-from starlot.sources.files import TemporaryFolder
+from starlot.sources.files import StoragePath, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # This process's own folder in each shared folder that it has used.
-_scratch_roots: dict[str, str] = {}
+_scratch_roots: dict[str, StoragePath] = {}
 _removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
@@ -33,7 +33,7 @@ class Workspace:
 def new_workspace(spark: SparkSession) -> Workspace:
     """A workspace whose files last until the Spark application ends."""
     run = uuid4().hex[:12]
-    return Workspace(f"{_scratch_root(spark)}/run-{run}", f"starlot_{run}_")
+    return Workspace((_scratch_root(spark) / f"run-{run}").location, f"starlot_{run}_")
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -44,11 +44,11 @@ def stage(rows: DataFrame) -> DataFrame:
     until the enclosing `staging_scope` ends or, without one, the application.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, _scratch_root(spark), "staged")
+    folder = TemporaryFolder(_scratch_root(spark), "staged")
     if (removals := _removals.get()) is not None:
         removals.callback(folder.remove)
-    rows.write.parquet(folder.absolute())
-    return spark.read.schema(rows.schema).parquet(folder.absolute())
+    rows.write.parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager
@@ -62,12 +62,12 @@ def staging_scope() -> Iterator[None]:
         yield
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _scratch_root(spark: SparkSession) -> StoragePath:
     shared = _shared_folder(spark)
     if shared not in _scratch_roots:
-        root = TemporaryFolder(spark, shared, "starlot")
+        root = TemporaryFolder(StoragePath.of(spark, shared), "starlot")
         root.remove_when_application_ends()
-        _scratch_roots[shared] = root.absolute()
+        _scratch_roots[shared] = root
     return _scratch_roots[shared]
 
 

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +21,9 @@ from starlot.sources.catalog import point_table
 from starlot.sources.files import StoragePath
 from starlot.sources.folders import read_folders
 
+# Stands in `Version.folders` for a folder that may hold rows of any key.
 WHOLE_TABLE = "all"
 KEY_RANGE = "key_range"
-# Ranges wrap around at this count, which bounds the folders of a table whatever its keys are.
-MAX_KEY_RANGES = 1024
 
 
 @dataclass(frozen=True)
@@ -50,13 +49,16 @@ class VersionedTable:
         self.location = location
         self.schema = schema
         self.name = name
+        self._root = StoragePath.of(spark, location)
+        self._last_seen = Version()
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one by its number."""
         if number is None:
-            pointers = StoragePath(self.spark, f"{self.location}/_versions").names()
-            stems = [name.removesuffix(".json") for name in pointers]
-            number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+            self._last_seen = self.version(self._current_number())
+            return self._last_seen
+        if number == (seen := self._last_seen).number:
+            return seen
         return Version(**json.loads(self._pointer(number).read_text())) if number else Version()
 
     def exists(self) -> bool:
@@ -69,11 +71,11 @@ class VersionedTable:
     def publish(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows, which may be computed from the table itself, its whole next state."""
         base = self.version()
-        self._commit(base, self._write(rows, base), notes)
+        self._commit(base, self._write(rows, self._new_folder(base)), notes)
 
     def adopt(self, folder: str) -> None:
-        """Make existing Parquet data the next state where it lies, without copying or owning it."""
-        self._commit(self.version(), {WHOLE_TABLE: StoragePath(self.spark, folder).absolute()}, {})
+        """Make existing Parquet data the next state where it lies, without copying it."""
+        self._commit(self.version(), {WHOLE_TABLE: StoragePath.of(self.spark, folder).location}, {})
 
     def note(self, **notes: Any) -> None:
         """Change the notes and keep the rows."""
@@ -82,26 +84,23 @@ class VersionedTable:
 
     def register(self) -> None:
         """Point the table's name at its current state, for a catalog that is new or behind."""
-        self._register(self.version())
+        if self.name and (folders := list(self.version().folders.values())):
+            point_table(self.spark, self.name, self.schema, folders)
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
-        """The folders of earlier versions that none of the last `keep` versions reads any more."""
+        """The table's own folders that none of its last `keep` versions reads any more."""
         versions = [self.version(number) for number in range(self.version().number, 0, -1)]
-        needed, older = (
-            {folder for version in part for folder in version.folders.values()}
-            for part in (versions[: max(keep, 1)], versions[keep:])
-        )
-        own = StoragePath(self.spark, self.location).absolute() + "/"
-        return sorted(folder for folder in older - needed if folder.startswith(own))
-
-    def _write(self, rows: DataFrame, base: Version) -> dict[str, str]:
-        folder = self._new_folder(base)
-        rows.to(self.schema).write.parquet(folder)
-        return {WHOLE_TABLE: folder}
-
-    def _new_folder(self, base: Version) -> str:
-        name = f"v{base.number + 1}-{uuid4().hex[:8]}"
-        return StoragePath(self.spark, f"{self.location}/{name}").absolute()
+        needed = {folder for each in versions[: max(keep, 1)] for folder in each.folders.values()}
+        ever_used = {folder for each in versions for folder in each.folders.values()}
+        own = f"{self._root.location}/"
+        return sorted(folder for folder in ever_used - needed if folder.startswith(own))
+
+    def _write(self, rows: DataFrame, folder: StoragePath) -> dict[str, str]:
+        rows.to(self.schema).write.parquet(folder.location)
+        return {WHOLE_TABLE: folder.location}
+
+    def _new_folder(self, base: Version) -> StoragePath:
+        return self._root / f"v{base.number + 1}-{uuid4().hex[:8]}"
 
     def _commit(self, base: Version, folders: dict[str, str], notes: dict[str, Any]) -> None:
         version = Version(base.number + 1, folders, {**base.notes, **notes})
@@ -109,59 +108,102 @@ class VersionedTable:
             self._pointer(version.number).create_text(json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} has another writer") from error
-        self._register(version)
-
-    def _register(self, version: Version) -> None:
-        if self.name and version.number:
-            point_table(self.spark, self.name, self.schema, version.folders[WHOLE_TABLE])
+        self._last_seen = version
+        self.register()
+
+    def _current_number(self) -> int:
+        """Probe on in doubling steps: a stream leaves too many pointers to list for each batch."""
+        number, step = self._last_seen.number, 1
+        while step:
+            if self._pointer(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
 
     def _pointer(self, number: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.location}/_versions/{number}.json")
+        return self._root / f"_versions/{number}.json"
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Cuts an integer key into ranges of `width` values; null keys have a range of their own.
+
+    The ranges wrap around after `count`, which bounds their number whatever the keys are.
+    """
+
+    key: str
+    width: int
+    count: int = 1024
+
+    def number(self) -> Column:
+        """The number of a row's range."""
+        number = F.pmod(F.floor(F.col(self.key) / self.width), F.lit(self.count))
+        return F.coalesce(number, F.lit(-1))
+
+    def of(self, rows: DataFrame) -> set[str]:
+        """The names of the ranges that the rows fall in: at most `count` + 1."""
+        return {str(number) for (number,) in rows.select(self.number()).distinct().collect()}
+
+    def among(self, ranges: set[str]) -> Column:
+        """Whether a row falls in one of the named ranges."""
+        return self.number().isin([int(name) for name in ranges])
 
 
 class RangedTable(VersionedTable):
-    """A versioned table with one folder for each `width` consecutive values of an integer key.
+    """A versioned table with one folder for each range of a key.
 
     A merge reads and rewrites only the ranges that its rows fall in, so the cost of an increment
-    follows the recent part of the table and not its whole history.
+    follows the recent part of the table and not its whole history. Adopted data is cut into
+    ranges by the first rewrite.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, key: str, width: int
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        ranges: KeyRanges,
+        name: str | None = None,
     ):
-        super().__init__(spark, location, schema)
-        key_range = F.pmod(F.floor(F.col(key) / width), F.lit(MAX_KEY_RANGES))
-        self._key_range = F.coalesce(key_range, F.lit(-1)).alias(KEY_RANGE)
-
-    def ranges_of(self, rows: DataFrame) -> set[str]:
-        """The ranges that the rows fall in; null keys have one of their own."""
-        return {str(row[KEY_RANGE]) for row in rows.select(self._key_range).distinct().collect()}
+        super().__init__(spark, location, schema, name)
+        self.ranges = ranges
 
-    def read_ranges(self, ranges: set[str]) -> DataFrame:
-        folders = [folder for each, folder in self.version().folders.items() if each in ranges]
+    def read_ranges(self, ranges: set[str], number: int | None = None) -> DataFrame:
+        """At least the rows of these ranges, in the current or an earlier version."""
+        wanted = {*ranges, WHOLE_TABLE}
+        folders = [path for each, path in self.version(number).folders.items() if each in wanted]
         return read_folders(self.spark, folders, self.schema)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that have the key of one of these rows."""
+        if len(self.version().folders) <= 1:
+            return self.read()
+        return self.read_ranges(self.ranges.of(rows))
+
+    def ranges_changed_since(self, number: int) -> set[str]:
+        """The ranges that were added, rewritten or emptied after that version."""
+        differences = self.version().folders.items() ^ self.version(number).folders.items()
+        return {each for each, _ in differences}
+
     def rewrite_ranges(
         self, ranges: set[str], change: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
-        """Replace the rows of these ranges by `change` of them, which must stay inside them."""
-        base = self.version()
-        written = self._write(change(self.read_ranges(ranges)), base)
-        if written.keys() - ranges:
+        """Replace what `read_ranges` gives by `change` of it. Other ranges keep their files."""
+        base, replaced = self.version(), {*ranges, WHOLE_TABLE}
+        kept = {each: path for each, path in base.folders.items() if each not in replaced}
+        written = self._write(change(self.read_ranges(ranges)), self._new_folder(base))
+        if written.keys() & kept.keys():
             raise ValueError("the changed rows fall outside the ranges being rewritten")
-        kept = {each: folder for each, folder in base.folders.items() if each not in ranges}
         self._commit(base, {**kept, **written}, notes)
 
-    def adopt(self, folder: str) -> None:
-        """Copy existing Parquet data in, since it has to be cut into ranges."""
-        self.publish(read_folders(self.spark, [folder], self.schema))
-
-    def _write(self, rows: DataFrame, base: Version) -> dict[str, str]:
-        folder = self._new_folder(base)
-        ranged = rows.to(self.schema).select("*", self._key_range)
-        ranged.write.parquet(folder, partitionBy=KEY_RANGE)
-        return {
-            name.removeprefix(f"{KEY_RANGE}="): f"{folder}/{name}"
-            for name in StoragePath(self.spark, folder).names()
-            if name.startswith(f"{KEY_RANGE}=")
+    def _write(self, rows: DataFrame, folder: StoragePath) -> dict[str, str]:
+        ranged = rows.to(self.schema).withColumn(KEY_RANGE, self.ranges.number())
+        ranged.write.parquet(folder.location, partitionBy=KEY_RANGE)
+        prefix = f"{KEY_RANGE}="
+        written = {
+            name.removeprefix(prefix): (folder / name).location
+            for name in folder.names()
+            if name.startswith(prefix)
         }
+        return written or {WHOLE_TABLE: folder.location}

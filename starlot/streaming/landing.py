@@ -43,7 +43,7 @@ def append_unseen(records: DataFrame, folder: str) -> None:
     """
     spark = records.sparkSession
     sides = [records.withColumn("_seen", F.lit(False))]
-    if StoragePath(spark, folder).exists():
+    if StoragePath.of(spark, folder).exists():
         seen = read_folder(spark, folder, records.schema).where(in_time_span_of(records))
         sides.append(narrowed_to(seen, records, ["sale_ref"]).withColumn("_seen", F.lit(True)))
     judged = union_all(sides).groupBy(*records.columns).agg(F.bool_or("_seen").alias("_seen"))

@@ -5,23 +5,21 @@ from collections.abc import Mapping
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlot.errors import LoadModeError, ReconciliationError
 from starlot.functions.sales import measure_sums, silver_columns
 from starlot.operators.dedupe import current_sales
-from starlot.operators.facts import grain_totals
-from starlot.operators.joins import join_null_safe, matching, narrowed_to
+from starlot.operators.facts import grain_changes, grain_totals
+from starlot.operators.joins import matching
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import SILVER_SALES
 from starlot.sources.catalog import create_namespace
 from starlot.sources.folders import no_rows, overwrite_folder, read_checked
-from starlot.sources.scratch import stage
 from starlot.sources.versioned import VersionedTable
 from starlot.star import GRAIN, MEASURES, NATURAL_IDS
 from starlot.warehouse.bronze import Bronze, land_lines
-from starlot.warehouse.gold import GoldStar, merge_fact
+from starlot.warehouse.gold import GoldStar, apply_to_fact, compare_with_fact, merge_fact
 
 log = logging.getLogger(__name__)
 
@@ -108,22 +106,20 @@ class Warehouse:
     def load_lines(self, lines: DataFrame, delivery: str) -> DataFrame:
         """Take one delivery of CSV lines into the star, replacing the grains that it restates.
 
-        The delivery has its own folder in bronze, quarantine and silver, so it can be repeated.
-        Returns its grains, each with the number of stored rows it replaced (`replaced_rows`).
+        The delivery has its own folder in each layer, so it can be repeated. Returns its audit
+        table, which shows for each of its grains what was stored before; see `compare_grains`.
         """
         self.register()
-        bronze, quarantine, silver = (
-            f"{self.root}/{layer}/files/{delivery}" for layer in ("bronze", "quarantine", "silver")
+        bronze, quarantine, silver, audit = (
+            f"{self.root}/{layer}/files/{delivery}"
+            for layer in ("bronze", "quarantine", "silver", "audit")
         )
         landed = land_lines(lines, bronze, quarantine).accepted
         sales = overwrite_folder(landed.withColumns(silver_columns()), silver)
         self.gold.merge_dimensions(sales, FILE_ROW_ORDER)
-        grains = stage(grain_totals(self._keyed(sales)))
-        replaced = narrowed_to(self.gold.fact.read(), grains, GRAIN).groupBy(*GRAIN).count()
-        merge_fact(self.gold.fact, grains)
-        return join_null_safe(grains, replaced, GRAIN, "left").select(
-            *GRAIN, F.coalesce("count", F.lit(0)).alias("replaced_rows")
-        )
+        compared = overwrite_folder(compare_with_fact(self.gold.fact, self._keyed(sales)), audit)
+        apply_to_fact(self.gold.fact, grain_changes(compared))
+        return compared
 
     def _check_mode(self, incremental: bool) -> None:
         if not incremental and self.bronze.marks.exists():
@@ -160,8 +156,9 @@ class Warehouse:
         return self._keyed(self.silver.read(merged_version).join(arrived, "sale_ref", "left_semi"))
 
     def _check_totals(self, keyed_sales: DataFrame) -> None:
-        expected = _totals(self.silver.read())
-        found = _totals(self.gold.fact.read())
+        expected, found = side_by_side(
+            self.spark, _totals, [self.silver.read(), self.gold.fact.read()]
+        )
         if found != expected:
             # The fact may also hold adopted or file-delivered grains that silver knows nothing of.
             found = _totals(matching(self.gold.fact.read(), grain_totals(keyed_sales), GRAIN))

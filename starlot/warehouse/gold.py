@@ -3,17 +3,22 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.operators.dimensions import dimension_changes, greatest_key, members_of
-from starlot.operators.facts import apply_grain_changes, grain_changes, grain_totals
+from starlot.operators.facts import apply_grain_changes, compare_grains, grain_changes, grain_totals
 from starlot.operators.joins import narrowed_to, upsert
 from starlot.parallel import side_by_side
 from starlot.schemas import FACT_SALES
 from starlot.sources.catalog import create_namespace
 from starlot.sources.scratch import stage, staging_scope
-from starlot.sources.versioned import VersionedTable
-from starlot.star import DIMENSIONS, FACT_TABLE, GRAIN, ROW_ORDER, Dimension, Star
+from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
+from starlot.star import DATE, DIMENSIONS, FACT_TABLE, GRAIN, ROW_ORDER, Dimension, Star
+
+# New date codes get consecutive keys, so a range is about half a year of the fact. The count keeps
+# the list of folders within the length that a metastore allows for a table's location.
+DATE_RANGES = KeyRanges(DATE.key, width=183, count=100)
 
 
 @staging_scope()
@@ -22,15 +27,17 @@ def merge_dimension(
     dimension: Dimension,
     sales: DataFrame,
     order: Sequence[str] = ROW_ORDER,
-    fact: DataFrame | None = None,
+    keys_above: int | None = None,
 ) -> None:
     """Merge the sales' members into a dimension table as Type 1, creating it if it is absent.
 
-    Given the `fact`, new keys also lie above all of its keys, so that a new member cannot inherit
-    the orphaned facts of a lost one. A merge that changes nothing writes no new version.
+    New keys follow the greatest stored one, or `keys_above` if that is greater. A merge that
+    changes nothing writes no new version.
     """
     stored = table.read()
-    last_key = greatest_key(dimension.key, *([stored] if fact is None else [stored, fact]))
+    last_key = greatest_key(stored, dimension.key)
+    if keys_above is not None:
+        last_key = max(last_key, keys_above)
     changes = dimension_changes(stored, members_of(sales, dimension, order), dimension, last_key)
     if not table.exists() or not changes.isEmpty():
         table.publish(upsert(stored, changes, [dimension.key]))
@@ -38,35 +45,53 @@ def merge_dimension(
 
 @staging_scope()
 def merge_fact(
-    table: VersionedTable, sales: DataFrame, vacated: DataFrame | None = None, **notes: int
+    table: RangedTable, sales: DataFrame, vacated: DataFrame | None = None, **notes: int
 ) -> None:
     """Make each grain of the keyed sales hold exactly their totals; other grains stay.
 
     This replaces and does not add, so `sales` must hold all sales of each grain that it touches.
-    `vacated` lists grains to remove if they have no sales any more.
+    `vacated` lists grains to remove if they have no sales any more. Only the date ranges in which
+    a total really changes are rewritten, even if the sales are the whole history.
     """
     if not table.exists():
         table.publish(grain_totals(sales), **notes)
-        return
-    stored = table.read()
-    touched = narrowed_to(stored, sales, GRAIN) if vacated is None else stored
-    changes = stage(grain_changes(touched, sales, vacated))
-    if not changes.isEmpty():
-        table.publish(apply_grain_changes(stored, changes), **notes)
+    elif vacated is None:
+        apply_to_fact(table, stage(grain_changes(compare_with_fact(table, sales))), **notes)
+    else:
+        changes = grain_changes(compare_grains(table.read(), sales, vacated))
+        apply_to_fact(table, stage(changes), **notes)
+
+
+def compare_with_fact(table: RangedTable, sales: DataFrame) -> DataFrame:
+    """`compare_grains` against only that part of the fact which the keyed sales can touch."""
+    return compare_grains(narrowed_to(table.read_near(sales), sales, GRAIN), sales)
+
+
+def apply_to_fact(table: RangedTable, changes: DataFrame, **notes: int) -> None:
+    """Rewrite the date ranges that have `grain_changes`. These are read often, so store them."""
+    ranges = table.ranges.of(changes)
+    if ranges or not table.exists():
+        table.rewrite_ranges(ranges, lambda stored: apply_grain_changes(stored, changes), **notes)
     elif notes:
         table.note(**notes)
 
 
-def add_to_fact(table: VersionedTable, sales: DataFrame, delivery_id: str) -> None:
+@staging_scope()
+def add_to_fact(table: RangedTable, sales: DataFrame, delivery_id: str) -> None:
     """Add a delivery of new keyed sales onto the fact's totals, unless it was added before.
 
     The delivery's id is saved in the same step as the new totals, so neither a replay nor a crash
-    can count it twice.
+    can count it twice. Only the date ranges of the delivery are summed again.
     """
     applied = table.version().notes.get("deliveries", [])
-    if delivery_id not in applied:
-        totals = grain_totals(table.read().unionByName(sales.select(*FACT_SALES.names)))
-        table.publish(totals, deliveries=[*applied, delivery_id])
+    if delivery_id in applied:
+        return
+    delivery = stage(sales.select(*FACT_SALES.names))
+    table.rewrite_ranges(
+        table.ranges.of(delivery),
+        lambda stored: grain_totals(stored.unionByName(delivery)),
+        deliveries=[*applied, delivery_id],
+    )
 
 
 class GoldStar:
@@ -77,7 +102,9 @@ class GoldStar:
         self.location = location
         self.namespace = namespace
         self.dimensions = {each: self.table(each.table, each.schema) for each in DIMENSIONS}
-        self.fact = self.table(FACT_TABLE, FACT_SALES)
+        self.fact = RangedTable(
+            spark, f"{location}/{FACT_TABLE}", FACT_SALES, DATE_RANGES, f"{namespace}.{FACT_TABLE}"
+        )
 
     @property
     def tables(self) -> dict[str, VersionedTable]:
@@ -85,6 +112,11 @@ class GoldStar:
         dimensions = {each.table: table for each, table in self.dimensions.items()}
         return {**dimensions, FACT_TABLE: self.fact}
 
+    def table(self, name: str, schema: StructType) -> VersionedTable:
+        """A table of this layer, at its own location and under its own name."""
+        location = f"{self.location}/{name}"
+        return VersionedTable(self.spark, location, schema, f"{self.namespace}.{name}")
+
     def register(self) -> None:
         """Create the namespace if absent, and name the tables that exist in storage."""
         create_namespace(self.spark, self.namespace, self.location)
@@ -94,9 +126,8 @@ class GoldStar:
     def adopt(self, folders: Mapping[str, str]) -> None:
         """Start absent tables from existing Parquet data, by table name, without copying it."""
         self.register()
-        for name, folder in folders.items():
-            if not self.tables[name].exists():
-                self.tables[name].adopt(folder)
+        absent = [name for name in folders if not self.tables[name].exists()]
+        side_by_side(self.spark, lambda name: self.tables[name].adopt(folders[name]), absent)
 
     def read_dimensions(self) -> dict[Dimension, DataFrame]:
         """The dimensions, read by their names."""
@@ -109,15 +140,17 @@ class GoldStar:
     def merge_dimensions(
         self, sales: DataFrame, order: Sequence[str] = ROW_ORDER, above_fact_keys: bool = False
     ) -> None:
-        """Merge all four dimensions side by side; see `merge_dimension`."""
-        fact = self.fact.read() if above_fact_keys else None
-        side_by_side(
-            self.spark,
-            lambda each: merge_dimension(self.dimensions[each], each, sales, order, fact),
-            DIMENSIONS,
-        )
+        """Merge all four dimensions side by side; see `merge_dimension`.
 
-    def table(self, name: str, schema: StructType) -> VersionedTable:
-        """A table of this layer, at its own location and under its own name."""
-        location = f"{self.location}/{name}"
-        return VersionedTable(self.spark, location, schema, f"{self.namespace}.{name}")
+        With `above_fact_keys`, new keys also lie above all keys in the fact, so that a new member
+        cannot inherit the orphaned facts of a lost one.
+        """
+        in_fact = {}
+        if above_fact_keys and self.fact.exists():
+            greatest = [F.max(key).alias(key) for key in GRAIN]
+            in_fact = self.fact.read().agg(*greatest).first().asDict()
+
+        def merge(each: Dimension) -> None:
+            merge_dimension(self.dimensions[each], each, sales, order, in_fact.get(each.key))
+
+        side_by_side(self.spark, merge, DIMENSIONS)

@@ -10,10 +10,9 @@ from starlot.operators.dimensions import with_row_order
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import BIGINT, FACT_KEYS, INT, TEXT, struct_of
-from starlot.sources.scratch import stage, staging_scope
-from starlot.sources.versioned import RangedTable, VersionedTable
-from starlot.star import DATE, DIMENSIONS, MEASURES, NATURAL_IDS, SELLERS, Dimension, Star
-from starlot.warehouse.gold import merge_dimension
+from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
+from starlot.star import DIMENSIONS, MEASURES, NATURAL_IDS, SELLERS, Dimension, Star
+from starlot.warehouse.gold import DATE_RANGES, merge_dimension
 from starlot.warehouse.merged_silver import MergedSilver
 
 # Each sum is kept with the number of values in it, so it turns null when the last one is taken out.
@@ -24,8 +23,6 @@ TALLIES = struct_of(
     revenue_values=BIGINT,
     units_sold_values=BIGINT,
 )
-# New date codes get consecutive keys, so this is about a year of the fact.
-DATE_KEYS_PER_RANGE = 366
 
 
 class RunningTotals:
@@ -36,17 +33,14 @@ class RunningTotals:
     change counts exactly once however often `catch_up` is called or interrupted.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, groups: StructType, range_key: str, width: int
-    ):
+    def __init__(self, spark: SparkSession, location: str, groups: StructType, ranges: KeyRanges):
         self.groups = groups.names
-        self.table = RangedTable(spark, location, struct_of(groups, TALLIES), range_key, width)
+        self.table = RangedTable(spark, location, struct_of(groups, TALLIES), ranges)
 
     def read(self) -> DataFrame:
         sums = [F.when(F.col(f"{m}_values") > 0, F.col(m)).alias(m) for m in MEASURES]
         return self.table.read().select(*self.groups, "sale_count", *sums)
 
-    @staging_scope()
     def catch_up(
         self, silver: MergedSilver, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
@@ -54,13 +48,9 @@ class RunningTotals:
         included, latest = self.table.version().notes.get("silver_version", 0), silver.version()
         if included == latest:
             return
-        differences = self._added_up(self._signed(prepare(silver.changes_since(included))))
-        if included == 0:
-            self.table.publish(differences, silver_version=latest)
-            return
-        differences = stage(differences)
+        differences = self._signed(prepare(silver.changes_since(included)))
         self.table.rewrite_ranges(
-            self.table.ranges_of(differences),
+            self.table.ranges.of(differences) if included else set(),
             lambda stored: self._added_up(stored.unionByName(differences)).where("sale_count > 0"),
             silver_version=latest,
         )
@@ -70,8 +60,8 @@ class RunningTotals:
         return changes.select(
             *self.groups,
             sign.alias("sale_count"),
-            *((sign * F.col(measure)).alias(measure) for measure in MEASURES),
-            *(F.when(F.isnotnull(measure), sign).alias(f"{measure}_values") for measure in MEASURES),
+            *((sign * F.col(name)).alias(name) for name in MEASURES),
+            *(F.when(F.isnotnull(name), sign).alias(f"{name}_values") for name in MEASURES),
         )
 
     def _added_up(self, tallies: DataFrame) -> DataFrame:
@@ -81,13 +71,13 @@ class RunningTotals:
 
 def running_fact(spark: SparkSession, location: str) -> RunningTotals:
     """A fact with one row for each grain that has sales."""
-    return RunningTotals(spark, location, FACT_KEYS, DATE.key, DATE_KEYS_PER_RANGE)
+    return RunningTotals(spark, location, FACT_KEYS, DATE_RANGES)
 
 
 def monthly_dealer_summary(spark: SparkSession, location: str) -> RunningTotals:
     """A summary for each dealer and month, stored by year."""
     groups = struct_of(dealer_id=TEXT, sale_year=INT, sale_month=INT)
-    return RunningTotals(spark, location, groups, "sale_year", width=1)
+    return RunningTotals(spark, location, groups, KeyRanges("sale_year", width=1))
 
 
 class LiveWarehouse:

@@ -1,32 +1,32 @@
 """Silver kept current by merging deliveries in, instead of being rebuilt from all of bronze."""
 
 from collections.abc import Iterable
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.functions.sales import silver_columns
-from starlot.operators.dedupe import current_sales
-from starlot.operators.joins import narrowed_to, upsert
-from starlot.schemas import BRONZE_SALES, INT, SILVER_SALES, TEXT, struct_of
-from starlot.sources.folders import read_folders
-from starlot.sources.versioned import RangedTable
+from starlot.operators.dedupe import latest_per_key
+from starlot.operators.joins import narrowed_to, split_by, union_all
+from starlot.schemas import BRONZE_SALES, INT, SILVER_SALES, struct_of
+from starlot.sources.versioned import KeyRanges, RangedTable
 from starlot.star import VERSION_ORDER
 
 # About 4 GB of Parquet where sale numbers are dense.
 SALES_PER_RANGE = 1 << 27
 
+# The table versions that brought a sale and its current row. A delivered row has null in both.
+LINEAGE = struct_of(inserted_in=INT, changed_in=INT)
+# Null sorts first, so a stored row beats a delivered copy of itself.
+_STORED_WINS_TIES = (*VERSION_ORDER, "changed_in")
+
 
 class MergedSilver:
     """The newest version of each sale, with all silver columns or only the `columns` named.
 
-    Deliveries may come in any order and any number of times. `merge_action` tells how a row got
-    there: 'kept' since the first build, 'updated' since, or 'inserted' after it.
-
-    Each merge also saves what it changed, so that the tables built on silver can follow it
-    without reading all of it; see `changes_since`.
+    Deliveries may come in any order and any number of times. Each row records when it was written,
+    so the tables built on silver can follow it without reading all of it; see `changes_since`.
     """
 
     def __init__(
@@ -38,67 +38,60 @@ class MergedSilver:
     ):
         kept = {"sale_ref", *VERSION_ORDER, *columns}
         fields = StructType([field for field in SILVER_SALES if field.name in kept])
-        self.spark = spark
-        self.table = RangedTable(
-            spark, location, struct_of(fields, merge_action=TEXT), "sale_ref", sales_per_range
-        )
-        self._delivered = [name for name in BRONZE_SALES.names if name in kept]
+        ranges = KeyRanges("sale_ref", sales_per_range)
+        self.table = RangedTable(spark, location, struct_of(fields, LINEAGE), ranges)
+        self.source_columns = [name for name in BRONZE_SALES.names if name in kept]
         self._derived = {name: value for name, value in silver_columns().items() if name in kept}
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The sales with a `merge_action`: 'kept' since the first build, 'updated', 'inserted'."""
+        action = (
+            F.when(F.col("inserted_in") > 1, "inserted")
+            .when(F.col("changed_in") > 1, "updated")
+            .otherwise("kept")
+        )
+        return self.table.read().withColumn("merge_action", action).drop(*LINEAGE.names)
 
     def version(self) -> int:
+        """How many merges have changed the table, the first build included."""
         return self.table.version().number
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert the delivery's new sales and apply its corrections. Older versions never win."""
-        incoming = current_sales(delivery, *self._delivered).withColumns(self._derived)
+        """Insert the delivery's new sales and apply its corrections. Older versions never win.
+
+        Three columns are enough to find the ranges that change. Only those are read in full and
+        rewritten, so a delivery that comes again writes nothing.
+        """
+        delivery = delivery.select(*self.source_columns)
         if not self.table.exists():
-            self.table.publish(incoming.withColumn("merge_action", F.lit("kept")))
-            return
-        stored = self.table.read_ranges(self.table.ranges_of(delivery))
-        name = uuid4().hex
-        changes = _sale_changes(narrowed_to(stored, delivery, ["sale_ref"]), incoming)
-        changes.write.parquet(self._changes_folder(name))
-        winners = self._read_changes([name]).where(F.col("sign") > 0).drop("sign")
-        if changed_ranges := self.table.ranges_of(winners):
-            self.table.rewrite_ranges(
-                changed_ranges, lambda rows: upsert(rows, winners, ["sale_ref"]), changes=name
-            )
+            self.table.publish(self._merged(self.table.read(), delivery))
+        elif ranges := self.table.ranges.of(_news(self.table.read_near(delivery), delivery)):
+            relevant = delivery.where(self.table.ranges.among(ranges))
+            self.table.rewrite_ranges(ranges, lambda stored: self._merged(stored, relevant))
 
     def changes_since(self, version: int) -> DataFrame:
-        """The rows that entered (`sign` 1) and left (`sign` -1) silver after that version."""
-        if version == 0:
-            return self.read().withColumn("sign", F.lit(1))
-        later = range(version + 1, self.version() + 1)
-        return self._read_changes([self.table.version(number).notes["changes"] for number in later])
-
-    def _read_changes(self, names: list[str]) -> DataFrame:
-        folders = [self._changes_folder(name) for name in names]
-        return read_folders(self.spark, folders, struct_of(self.table.schema, sign=INT))
-
-    def _changes_folder(self, name: str) -> str:
-        return f"{self.table.location}/changes/{name}"
-
-
-def _sale_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each incoming sale that is new or newer, and the stored row that it displaces."""
-
-    def row(side: str, action: Column, sign: int) -> Column:
-        fields = [f"{side}.{name}" for name in incoming.columns]
-        return F.struct(*fields, action.alias("merge_action"), F.lit(sign).alias("sign"))
-
-    def version(side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in VERSION_ORDER))
-
-    old_action = F.col("old.merge_action")
-    new_action = F.when(old_action.isin("kept", "updated"), "updated").otherwise("inserted")
-    entering, leaving = row("new", new_action, 1), row("old", old_action, -1)
-    is_new = F.isnull("old.sale_ref")
-    return (
-        incoming.alias("new")
-        .join(stored.alias("old"), F.col("new.sale_ref") == F.col("old.sale_ref"), "left")
-        .where(is_new | (version("new") > version("old")))
-        .select(F.inline(F.when(is_new, F.array(entering)).otherwise(F.array(entering, leaving))))
-    )
+        """The rows that entered (`sign` 1) and left (`sign` -1) silver after that version.
+
+        Those that left are read from that version, so keep its folders until they are applied.
+        """
+        ranges = self.table.ranges_changed_since(version)
+        entered = self.table.read_ranges(ranges).where(F.col("changed_in") > version)
+        corrected = entered.where(F.col("inserted_in") <= version)
+        left = self.table.read_ranges(ranges, version).join(corrected, "sale_ref", "left_semi")
+        return entered.withColumn("sign", F.lit(1)).unionByName(left.withColumn("sign", F.lit(-1)))
+
+    def _merged(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        contested, untouched = split_by(stored, delivery, ["sale_ref"])
+        rivals = union_all([contested.drop(*self._derived), delivery])
+        winners = latest_per_key(
+            rivals, ["sale_ref"], _STORED_WINS_TIES, inserted_in=F.min("inserted_in")
+        )
+        stamped = winners.fillna(self.version() + 1, LINEAGE.names)
+        return untouched.unionByName(stamped.withColumns(self._derived))
+
+
+def _news(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The `sale_ref` of each delivered sale that is new, or newer than the stored one."""
+    rivals = union_all([narrowed_to(stored, delivery, ["sale_ref"]), delivery])
+    versions = rivals.select("sale_ref", *_STORED_WINS_TIES)
+    return latest_per_key(versions, ["sale_ref"], _STORED_WINS_TIES).where(F.isnull("changed_in"))

@@ -1,5 +1,7 @@
 """A classic relational star: append-only dimensions keyed by name, and a fact with an identity."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,7 +47,7 @@ class NamedStar:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{name}")
 
-    def append_names(self, dimensions: tuple[Dimension, ...], rows: DataFrame, load_no: int) -> None:
+    def append_names(self, dimensions: Iterable[Dimension], rows: DataFrame, load_no: int) -> None:
         """Append to each dimension the names it lacks, with the next keys in name order."""
         create_namespace(self.spark, self.namespace, self.location)
         side_by_side(self.spark, lambda each: self._append_names(each, rows, load_no), dimensions)
@@ -66,7 +68,7 @@ class NamedStar:
         matched = swap_ids_for_keys(sales, dimensions, how="inner")
 
         self._create(FACT_TABLE, IDENTITY_FACT)
-        last_id = greatest_key("sale_id", self.table(FACT_TABLE))
+        last_id = greatest_key(self.table(FACT_TABLE), "sale_id")
         self._insert(FACT_TABLE, number_rows(matched, ["sale_ref"], "sale_id", last_id))
 
         fact = self.table(FACT_TABLE)
@@ -78,7 +80,7 @@ class NamedStar:
         self._create(dimension.table, dimension.schema)
         stored, name = self.table(dimension.table), dimension.natural_id
         unseen = rows.select(name).dropna().distinct().join(stored, name, "left_anti")
-        keyed = number_rows(unseen, [name], dimension.key, greatest_key(dimension.key, stored))
+        keyed = number_rows(unseen, [name], dimension.key, greatest_key(stored, dimension.key))
         self._insert(dimension.table, keyed.withColumn("added_in_load", F.lit(load_no)))
 
     def _create(self, name: str, schema: StructType) -> None:

@@ -15,6 +15,8 @@ from starlot.schemas import BRONZE_SALES
 from starlot.sources.folders import Sifted, overwrite_folder, read_checked, write_sifted
 from starlot.star import MEASURES, NAMES, NATURAL_IDS
 
+FEED_SALE_COLUMNS = ("feed_id", "dealer_id", "product_name", "sale_date", *MEASURES)
+
 
 def rebuild_silver(spark: SparkSession, bronze_folder: str, silver_folder: str) -> DataFrame:
     """Overwrite silver with every bronze row and its derived columns, and read it back."""
@@ -22,12 +24,10 @@ def rebuild_silver(spark: SparkSession, bronze_folder: str, silver_folder: str)
     return overwrite_folder(bronze.withColumns(silver_columns()), silver_folder)
 
 
-def rebuild_cleansed_silver(
-    spark: SparkSession, bronze_folder: str, silver_folder: str, quarantine_folder: str
-) -> Sifted:
+def rebuild_cleansed_silver(spark: SparkSession, bronze_folder: str, silver_folder: str) -> Sifted:
     """Overwrite silver with the newest version of each sale, normalised and with a real date.
 
-    A sale that lacks an id or a measure goes to quarantine with its `missing_columns`.
+    A sale that lacks an id or a measure goes to silver's quarantine with its `missing_columns`.
     """
     bronze = read_checked(spark, bronze_folder, BRONZE_SALES)
     sales = normalized(
@@ -35,48 +35,33 @@ def rebuild_cleansed_silver(
         keep_case=["model_id", "date_id", *NAMES],
         upper_case=["branch_id", "dealer_id"],
     )
-    derived = [column.alias(name) for name, column in silver_columns().items()]
-    date = sale_date().alias("sale_date")
-    sifted = write_sifted(
-        sales.withColumn("missing_columns", broken_rule_names(required(*NATURAL_IDS, *MEASURES))),
-        "missing_columns",
-        accepted_folder=silver_folder,
-        accepted_columns=["sale_ref", *NATURAL_IDS, date, *NAMES, *MEASURES, *derived],
-        rejected_folder=quarantine_folder,
-        rejected_columns=bronze.columns,
-    )
+    missing = broken_rule_names(required(*NATURAL_IDS, *MEASURES))
+    added = {"sale_date": sale_date(), **silver_columns(), "missing_columns": missing}
+    sifted = write_sifted(sales.withColumns(added), "missing_columns", silver_folder)
     require_rows_add_up("sales", bronze.select("sale_ref").distinct(), *sifted)
     return sifted
 
 
-def load_feed(
-    feed: DataFrame, aliases: DataFrame, silver_folder: str, quarantine_folder: str
-) -> Sifted:
+def load_feed(feed: DataFrame, aliases: DataFrame, silver_folder: str) -> Sifted:
     """Type and standardise the partner feed's distinct messages.
 
-    A message whose dealer, date, revenue or units cannot be read goes to quarantine as it was
-    sent, with its `unusable_columns`.
+    A message whose dealer, date, revenue or units cannot be read goes to silver's quarantine with
+    its `unusable_columns` and, in `raw`, all that was sent.
     """
     typed = {
-        "dealer": clean_id("dealer_id"),
+        "dealer_id": clean_id("dealer_id"),
         "sale_date": parse_date("sale_date_text"),
         "revenue": parse_amount("revenue_text"),
         "units_sold": parse_count("units_text"),
     }
-    messages = with_standard_names(feed.distinct(), "product_name", aliases).withColumns(typed)
-    sifted = write_sifted(
-        messages.withColumn("unusable_columns", broken_rule_names(required(*typed))),
-        "unusable_columns",
-        accepted_folder=silver_folder,
-        accepted_columns=[
-            "feed_id",
-            F.col("dealer").alias("dealer_id"),
-            F.col("standard_name").alias("product_name"),
-            "sale_date",
-            *MEASURES,
-        ],
-        rejected_folder=quarantine_folder,
-        rejected_columns=feed.columns,
+    messages = (
+        with_standard_names(feed.distinct(), "product_name", aliases)
+        .withColumn("raw", F.struct(*feed.columns))
+        .withColumns({**typed, "product_name": F.col("standard_name")})
+        .withColumn("unusable_columns", broken_rule_names(required(*typed)))
+        .withColumn("raw", F.when(F.col("unusable_columns") != "", F.col("raw")))
+        .select(*FEED_SALE_COLUMNS, "unusable_columns", "raw")
     )
+    sifted = write_sifted(messages, "unusable_columns", silver_folder)
     require_rows_add_up("messages", feed.select("feed_id").distinct(), *sifted)
     return sifted

@@ -114,7 +114,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "stored_dim_model": [
             (*member, pick([None, "a", "A"]), pick(NAMES)) for member in members(MODEL_IDS)
         ],
-        "stored_dim_date": [(*member, *pick(DATES[:4] + DATES[-3:])) for member in members(DATE_IDS)],
+        "stored_dim_date": [
+            (*member, *pick(DATES[:4] + DATES[-3:])) for member in members(DATE_IDS)
+        ],
         "stored_fact": fact + fact[:30],
     }
 

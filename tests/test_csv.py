@@ -53,10 +53,11 @@ def judged(line: str) -> tuple | str:
 
 def test_lines_are_judged_as_a_character_by_character_reader_would(spark):
     random = Random(3)
-    near_limits = [sign * (2**31 + by * 10**power) for sign in (1, -1) for by in (-1, 0, 1) for power in range(10)]
+    near_limits = [2**31 + by * 10**power for by in (-1, 0, 1) for power in range(10)]
+    near_limits += [-number for number in near_limits]
     texts = [csv_line(random) for _ in range(3000)]
     texts += [GOOD_LINE.replace("100", str(number)) for number in near_limits]
-    texts += [f"{mark}{GOOD_LINE}{mark}" for mark in ("\N{BYTE ORDER MARK}", "\0", "#", "\t", "\x85")]
+    texts += [mark + GOOD_LINE + mark for mark in ("\N{BYTE ORDER MARK}", "\0", "#", "\t", "\x85")]
     texts = [line for line in texts if line]
     verdicts = [(line, judged(line)) for line in texts]
 

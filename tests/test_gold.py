@@ -1,5 +1,6 @@
 """Merges into the dimensions and the fact."""
 
+from functools import partial
 from uuid import uuid4
 
 import pytest
@@ -11,24 +12,25 @@ from starlot.operators.dimensions import with_row_order
 from starlot.operators.star_join import with_members
 from starlot.schemas import FACT_SALES
 from starlot.sources.inputs import read_stored_star
-from starlot.sources.versioned import VersionedTable
+from starlot.sources.versioned import RangedTable, VersionedTable
 from starlot.star import DATE, DEALER, MEASURES, NATURAL_IDS, Star
-from starlot.warehouse.gold import add_to_fact, merge_dimension, merge_fact
+from starlot.warehouse.gold import DATE_RANGES, GoldStar, add_to_fact, merge_dimension, merge_fact
 from starlot.warehouse.named import NamedStar
 from starlot.warehouse.rekeying import RekeyedStar
 from starlot.warehouse.yearly import YearlyFact
 from tests.support import bag, day, frame, sale, sales
 
-DELIVERIES = st.lists(
-    st.lists(
-        st.tuples(
-            st.sampled_from([None, "", "D1", "d1", "D2", "É"]), st.sampled_from([None, "", "A", "B"])
-        ),
-        max_size=8,
-    ),
-    min_size=2,
-    max_size=3,
+DEALERS = st.tuples(
+    st.sampled_from([None, "", "D1", "d1", "D2", "É"]), st.sampled_from([None, "", "A", "B"])
 )
+DELIVERIES = st.lists(st.lists(DEALERS, max_size=8), min_size=2, max_size=3)
+
+
+@pytest.fixture
+def gold(spark, tmp_path, prefix) -> GoldStar:
+    star = GoldStar(spark, f"{tmp_path}/gold", f"{prefix}gold")
+    star.register()
+    return star
 
 
 def table_of(spark, folder, schema, rows) -> VersionedTable:
@@ -37,15 +39,21 @@ def table_of(spark, folder, schema, rows) -> VersionedTable:
     return table
 
 
+def fact_of(spark, folder, rows) -> RangedTable:
+    table = RangedTable(spark, str(folder), FACT_SALES, DATE_RANGES)
+    table.publish(frame(spark, FACT_SALES, rows))
+    return table
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(deliveries=DELIVERIES)
-def test_a_dimension_follows_a_dictionary_through_any_deliveries(spark, tmp_path_factory, deliveries):
+def test_a_dimension_follows_a_dictionary(spark, tmp_path_factory, deliveries):
     expected = {"D2": (2**40, "stored"), "gone": (3, "kept")}
     stored = [(key, dealer, name) for dealer, (key, name) in expected.items()]
     table = table_of(spark, tmp_path_factory.getbasetemp(), DEALER.schema, stored)
 
     for delivery in deliveries:
-        rows = [sale(n, dealer_id=dealer, dealer_name=name) for n, (dealer, name) in enumerate(delivery)]
+        rows = [sale(n, dealer_id=d, dealer_name=name) for n, (d, name) in enumerate(delivery)]
         merge_dimension(table, DEALER, sales(spark, *rows))
 
         latest = {dealer: name for dealer, name in delivery if dealer is not None}
@@ -57,16 +65,17 @@ def test_a_dimension_follows_a_dictionary_through_any_deliveries(spark, tmp_path
 
 def test_a_repeated_dimension_merge_writes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), DEALER.schema)
+    rows = sales(spark, sale(1), sale(2, dealer_id="", dealer_name=None))
     for _ in range(2):
-        merge_dimension(table, DEALER, sales(spark, sale(1), sale(2, dealer_id="", dealer_name=None)))
+        merge_dimension(table, DEALER, rows)
     assert table.version().number == 1
 
 
-def test_new_members_can_be_kept_clear_of_orphaned_fact_keys(spark, tmp_path):
-    table = table_of(spark, tmp_path, DEALER.schema, [(1, "D0", "Old")])
-    fact = frame(spark, FACT_SALES, [(1, 2, 1, 1, 50, 1)])
-    merge_dimension(table, DEALER, sales(spark, sale(1)), fact=fact)
-    assert bag(table.read()) == bag([(1, "D0", "Old"), (3, "D1", "Acme")])
+def test_new_members_can_be_kept_clear_of_orphaned_fact_keys(spark, gold):
+    gold.dimensions[DEALER].publish(frame(spark, DEALER.schema, [(1, "D0", "Old")]))
+    gold.fact.publish(frame(spark, FACT_SALES, [(1, 2, 1, 1, 50, 1)]))
+    gold.merge_dimensions(sales(spark, sale(1)), above_fact_keys=True)
+    assert bag(gold.read().dimensions[DEALER]) == bag([(1, "D0", "Old"), (3, "D1", "Acme")])
 
 
 def test_a_late_row_does_not_undo_a_newer_name(spark, tmp_path):
@@ -79,7 +88,8 @@ def test_a_late_row_does_not_undo_a_newer_name(spark, tmp_path):
 
 
 def test_a_known_date_is_kept_and_an_unknown_one_filled_by_majority(spark, tmp_path):
-    table = table_of(spark, tmp_path, DATE.schema, [(1, "DT1", 9, 1, 2024), (2, "DT2", *[None] * 3)])
+    stored = [(1, "DT1", 9, 1, 2024), (2, "DT2", None, None, None)]
+    table = table_of(spark, tmp_path, DATE.schema, stored)
     votes = [sale(n, date_id="DT2", sale_day=sale_day) for n, sale_day in enumerate([4, 5, 5])]
     impossible = [sale(n, date_id="DT2", sale_day=32) for n in range(3, 7)]
     merge_dimension(table, DATE, sales(spark, sale(9), *votes, *impossible))
@@ -89,7 +99,7 @@ def test_a_known_date_is_kept_and_an_unknown_one_filled_by_majority(spark, tmp_p
 def test_a_fact_merge_replaces_inserts_removes_and_keeps(spark, tmp_path):
     replaced, kept, vacated, new = [(1, None, 1, date_key) for date_key in (1, 2, 3, None)]
     stored = [(*replaced, 5, 1), (*replaced, 6, 1), (*kept, 7, 1), (*kept, 7, 1), (*vacated, 8, 1)]
-    table = table_of(spark, tmp_path, FACT_SALES, stored)
+    table = fact_of(spark, tmp_path, stored)
     incoming = frame(spark, FACT_SALES, [(*replaced, None, 2), (*new, 3, 1), (*new, 4, None)])
     left = frame(spark, FACT_SALES, [(*vacated, 0, 0), (*replaced, 0, 0), (9, 9, 9, 9, 0, 0)])
 
@@ -100,11 +110,39 @@ def test_a_fact_merge_replaces_inserts_removes_and_keeps(spark, tmp_path):
     assert table.version().number == 2
 
 
+@pytest.mark.parametrize(
+    ("merge", "revenue"), [(merge_fact, 9), (partial(add_to_fact, delivery_id="monday"), 14)]
+)
+def test_a_fact_merge_leaves_the_files_of_other_dates_alone(spark, gold, merge, revenue):
+    others = [(1, 1, 1, date_key, 5, 1) for date_key in (None, 1, 2000)]
+    gold.fact.publish(frame(spark, FACT_SALES, [*others, (1, 1, 1, 1000, 5, 1)]))
+    before = set(gold.fact.read().inputFiles())
+
+    merge(gold.fact, frame(spark, FACT_SALES, [(1, 1, 1, 1000, 9, None)]))
+
+    by_name = spark.table(gold.fact.name)
+    assert bag(by_name, DATE.key, "revenue") == bag([(None, 5), (1, 5), (2000, 5), (1000, revenue)])
+    assert len(before & set(by_name.inputFiles())) == len(others)
+
+
+def test_an_adopted_fact_is_cut_into_ranges_by_its_first_merge(spark, tmp_path, gold):
+    stored = [(1, 1, 1, date_key, 5, 1) for date_key in (1, 1000)]
+    frame(spark, FACT_SALES, stored).write.parquet(f"{tmp_path}/theirs")
+    gold.adopt({"fact_sales": f"{tmp_path}/theirs"})
+
+    merge_fact(gold.fact, frame(spark, FACT_SALES, [(2, 1, 1, 1, 7, 1)]))
+
+    assert bag(spark.table(gold.fact.name)) == bag([*stored, (2, 1, 1, 1, 7, 1)])
+    assert len(gold.fact.version().folders) == 2
+    assert bag(spark.read.parquet(f"{tmp_path}/theirs")) == bag(stored)
+
+
 def test_an_added_delivery_counts_once_even_if_replayed_after_another(spark, tmp_path):
-    table = table_of(spark, tmp_path, FACT_SALES, [(1, None, 1, 1, 100, None)])
+    table = fact_of(spark, tmp_path, [(1, None, 1, 1, 100, None)])
     delivery = frame(spark, FACT_SALES, [(1, None, 1, 1, 10, None)])
     for delivery_id in ("monday", "tuesday", "monday"):
-        add_to_fact(VersionedTable(spark, table.location, FACT_SALES), delivery, delivery_id)
+        reopened = RangedTable(spark, table.location, FACT_SALES, DATE_RANGES)
+        add_to_fact(reopened, delivery, delivery_id)
     assert bag(table.read()) == {(1, None, 1, 1, 120, None): 1}
 
 

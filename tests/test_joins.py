@@ -51,8 +51,8 @@ def test_salting_deals_a_hot_key_out_to_several_tasks(spark, skewed):
 def test_a_hot_partition_is_split_even_between_aggregations_on_its_key(spark, skewed):
     with configured(spark, TINY_SKEW_LIMITS):
         least = skewed.groupBy("key").agg(F.min("id").alias("least"))
-        spread = lookup(skewed, least, "key").groupBy("key").agg(F.max(F.col("id") - F.col("least")))
-        assert "skew=true" in final_plan(spread)
+        spread = F.max(F.col("id") - F.col("least"))
+        assert "skew=true" in final_plan(lookup(skewed, least, "key").groupBy("key").agg(spread))
 
 
 def test_a_hot_stored_key_is_split_in_an_upsert(spark, skewed):

@@ -59,8 +59,9 @@ def test_copies_of_one_fact_row_are_numbered_by_several_tasks(spark):
 
 def test_medians_are_exact_for_a_dominant_group_and_tiny_ones(spark):
     random = Random(4)
-    groups = ["hot"] * 3000 + ["one", "two", "two"] + [f"g{random.randrange(9)}" for _ in range(200)]
-    rows = [(n, group, random.choice([7.0, random.random() * 14])) for n, group in enumerate(groups)]
+    groups = ["hot"] * 3000 + ["one", "two", "two"]
+    groups += [f"g{random.randrange(9)}" for _ in range(200)]
+    rows = [(n, g, random.choice([7.0, random.random() * 14])) for n, g in enumerate(groups)]
     values = defaultdict(list)
     for _, group, value in rows:
         values[group].append(value)

@@ -15,7 +15,8 @@ def edit_distance(first: str, second: str) -> int:
     for row, char in enumerate(first, 1):
         current = [row]
         for column, other in enumerate(second):
-            current.append(min(current[-1] + 1, above[column + 1] + 1, above[column] + (char != other)))
+            replaced = above[column] + (char != other)
+            current.append(min(current[-1] + 1, above[column + 1] + 1, replaced))
         above = current
     return above[-1]
 

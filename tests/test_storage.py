@@ -14,7 +14,7 @@ from starlot.sources.catalog import create_namespace
 from starlot.sources.database import embedded_database
 from starlot.sources.folders import query_folders, read_checked
 from starlot.sources.scratch import stage, staging_scope
-from starlot.sources.versioned import RangedTable, VersionedTable
+from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
 from tests.support import bag, final_plan, frame
 
 IDS = struct_of(id=BIGINT)
@@ -62,10 +62,10 @@ def test_adopted_data_is_neither_copied_nor_offered_for_removal(spark, tmp_path)
 
 
 def test_only_the_touched_ranges_are_read_and_rewritten(spark, tmp_path):
-    table = RangedTable(spark, str(tmp_path), IDS, "id", width=10)
+    table = RangedTable(spark, str(tmp_path), IDS, KeyRanges("id", width=10))
     table.publish(frame(spark, IDS, zip([None, -1, 1, 11, 12, 25])))
     before = table.version().folders
-    touched = table.ranges_of(frame(spark, IDS, zip([13, 25, 31])))
+    touched = table.ranges.of(frame(spark, IDS, zip([13, 25, 31])))
     assert bag(table.read_ranges(touched)) == bag(zip([11, 12, 25]))
 
     table.rewrite_ranges(touched, lambda rows: rows.where("id = 11").union(spark.range(31, 32)))
@@ -77,7 +77,7 @@ def test_only_the_touched_ranges_are_read_and_rewritten(spark, tmp_path):
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
-    table = RangedTable(spark, str(tmp_path), IDS, "id", width=10)
+    table = RangedTable(spark, str(tmp_path), IDS, KeyRanges("id", width=10))
 
     def overtaken(rows):
         table.publish(spark.range(3))
@@ -90,7 +90,8 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 def test_a_checked_read_names_missing_and_mistyped_columns(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/rows")
-    with pytest.raises(SchemaMismatchError, match="id should be int but is bigint; name .* missing"):
+    both_problems = "id should be int but is bigint; name .* missing"
+    with pytest.raises(SchemaMismatchError, match=both_problems):
         read_checked(spark, f"{tmp_path}/rows", struct_of(id=INT, name=TEXT))
 
 

@@ -40,8 +40,8 @@ def revenue_by_dealer(warehouse: Warehouse):
 
 def test_a_weekly_file_reaches_the_star_and_can_be_loaded_again(spark, reopen):
     lines = frame(spark, "file_name string, line_text string", [("w.csv", x) for x in WEEKLY_FILE])
-    assert bag(reopen().load_lines(lines, "week-22"), "replaced_rows") == {(0,): 3}
-    assert bag(reopen().load_lines(lines, "week-22"), "replaced_rows") == {(1,): 3}
+    assert bag(reopen().load_lines(lines, "week-22"), "old_rows") == {(None,): 3}
+    assert bag(reopen().load_lines(lines, "week-22"), "old_rows") == {(1,): 3}
 
     star = reopen().gold.read()
     assert bag(star.fact, *GRAIN, "revenue") == bag(
@@ -68,7 +68,9 @@ def test_a_load_that_stops_after_every_step_ends_like_an_unbroken_one(spark, reo
     warehouse = reopen()
     assert warehouse.bronze.read().count() == 5
     assert warehouse.bronze.marks.read().first()["high_mark"] == day(2)
-    assert revenue_by_dealer(warehouse) == bag([(1, "Acme Ltd", 200), (3, "Zed", 70), (None, None, 100)])
+    assert revenue_by_dealer(warehouse) == bag(
+        [(1, "Acme Ltd", 200), (3, "Zed", 70), (None, None, 100)]
+    )
 
 
 def test_the_load_mode_must_fit_the_warehouse(spark, reopen):
@@ -92,7 +94,7 @@ def test_set_up_under_a_new_catalog_finds_the_stored_tables(spark, reopen, prefi
     assert second.gold.fact.version().number == 1
 
 
-def test_a_fact_that_disagrees_with_silver_stops_the_load_before_the_marks(spark, reopen, monkeypatch):
+def test_a_fact_that_disagrees_with_silver_holds_the_marks_back(spark, reopen, monkeypatch):
     merge = batch.merge_fact
     monkeypatch.setattr(
         batch, "merge_fact", lambda table, rows, *more, **notes: merge(table, rows.limit(1))
@@ -106,9 +108,7 @@ def test_an_incomplete_correction_quarantines_the_sale(spark, tmp_path):
     correction = sale(1, dealer_id=" \t", revenue=None, modified_at=day(2))
     sales(spark, sale(1), correction, sale(2, dealer_id=" d2 ")).write.parquet(f"{tmp_path}/bronze")
 
-    sifted = rebuild_cleansed_silver(
-        spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", f"{tmp_path}/quarantine"
-    )
+    sifted = rebuild_cleansed_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver")
 
     assert bag(sifted.accepted, "sale_ref", "dealer_id") == {(2, "D2"): 1}
     assert bag(sifted.rejected, "sale_ref", "missing_columns") == {(1, "dealer_id,revenue"): 1}
