@@ -40,8 +40,9 @@ DATE_CODE = "DT[0-9]{1,9}"
 
 def real_date(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts; null unless it exists and lies in the accepted years."""
-    zero = F.lit(0)
-    return _real_time(year, month, day, zero, zero, zero).cast("date")
+    # Parts are checked before use, because the `try_` functions pay for an exception on each error.
+    month_start = F.make_date(_within(year, FIRST_YEAR, LAST_YEAR), _within(month, 1, 12), F.lit(1))
+    return F.date_add(month_start, _within(day, 1, F.day(F.last_day(month_start))) - 1)
 
 
 def parse_date(text: Column | str) -> Column:
@@ -66,7 +67,8 @@ def date_status(text: Column | str, parsed: Column) -> Column:
 def parse_utc_time(text: Column | str) -> Column:
     """The UTC time of `2024-03-19 10:35:50`, `2024-03-19T10:35:50Z` or `...T10:35:50+05:30`."""
     text = F.trim(text)
-    written = _real_time(_digits(text, 1, 4), *(_digits(text, at) for at in (6, 9, 12, 15, 18)))
+    year = _within(_digits(text, 1, 4), FIRST_YEAR, LAST_YEAR)
+    written = F.try_make_timestamp_ntz(year, *(_digits(text, at) for at in (6, 9, 12, 15, 18)))
     minutes = F.coalesce(_digits(text, 21) * 60 + _digits(text, 24), F.lit(0))
     ahead_of_utc = F.when(F.substring(text, 20, 1) == "-", -minutes).otherwise(minutes)
     return F.when(matches(text, TIMESTAMP), written - F.make_dt_interval(mins=ahead_of_utc))
@@ -82,9 +84,8 @@ def utc_literal(time: str | None) -> Column:
     return F.lit(time).cast(UTC_TIME)
 
 
-def _real_time(year: Column, *other_parts: Column) -> Column:
-    accepted_year = F.when(year.between(FIRST_YEAR, LAST_YEAR), year)
-    return F.try_make_timestamp_ntz(accepted_year, *other_parts)
+def _within(number: Column, least: int, greatest: Column | int) -> Column:
+    return F.when(number.between(least, greatest), number)
 
 
 def _date_in_layout(text: Column, layout: DateLayout) -> Column:

@@ -17,8 +17,8 @@ def model_category() -> Column:
 
 def model_name() -> Column:
     """The piece of the model id between its first and second hyphen; null without a hyphen."""
-    model_id = F.col("model_id")
-    return F.when(model_id.contains("-"), F.split_part(model_id, F.lit("-"), F.lit(2)))
+    first_two = F.substring_index("model_id", "-", 2)
+    return F.when(F.col("model_id").contains("-"), F.substring_index(first_two, "-", -1))
 
 
 def model_parts() -> dict[str, Column]:

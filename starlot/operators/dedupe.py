@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlot.schemas import TEXT
 from starlot.star import VERSION_ORDER
 
 
@@ -57,7 +58,10 @@ def _one_row_per_key(
 ) -> DataFrame:
     columns = [column for column in rows.columns if column not in aggregates]
     ranked = [column for column in dict.fromkeys([*order, *columns]) if column not in keys]
-    picked = rows.groupBy(*keys).agg(
+    # This aggregation sorts its input, and the sort is quick only where the first eight bytes
+    # differ. Ids such as DLR0000013 all begin alike, so a hash goes ahead of text keys.
+    lead = [F.hash(*keys)] if rows.schema[keys[0]].dataType == TEXT else []
+    picked = rows.groupBy(*lead, *keys).agg(
         pick(F.struct(*ranked)).alias("_row"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )

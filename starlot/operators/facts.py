@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import measure_sums
-from starlot.operators.joins import not_matching, union_all
+from starlot.operators.joins import lookup, union_all
 from starlot.operators.ordering import number_rows
 from starlot.star import BRANCH, DATE, DEALER, GRAIN, MEASURES, MODEL
 
@@ -18,6 +18,11 @@ def grain_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*GRAIN).agg(*measure_sums())
 
 
+def join_on_grain(stored: DataFrame, grains: DataFrame, how: str) -> DataFrame:
+    """Join a stored fact, in which one grain may have very many rows, to distinct grains."""
+    return lookup(stored, grains, GRAIN, how, skewed_like=stored, null_safe=True)
+
+
 def compare_grains(
     stored: DataFrame, sales: DataFrame, vacated: DataFrame | None = None
 ) -> DataFrame:
@@ -65,7 +70,8 @@ def apply_grain_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     written = changes.where(change_kind != "delete").select(
         *GRAIN, F.col("new_revenue").alias("revenue"), F.col("new_units").alias("units_sold")
     )
-    return not_matching(stored, changes.where(change_kind != "insert"), GRAIN).unionByName(written)
+    replaced = changes.where(change_kind != "insert").select(*GRAIN)
+    return join_on_grain(stored, replaced, "left_anti").unionByName(written)
 
 
 def number_facts(fact: DataFrame, tie_breaker: Column) -> DataFrame:

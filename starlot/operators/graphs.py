@@ -56,13 +56,13 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
-    linked = lookup(edges, _least_neighbours(edges, "low"), "low")
+    linked = lookup(edges, _least_neighbours(edges, "low"), "low", skewed_like=edges)
     return linked.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them."""
-    linked = lookup(edges, _least_neighbours(edges, "high"), "high")
+    linked = lookup(edges, _least_neighbours(edges, "high"), "high", skewed_like=edges)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return linked.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
@@ -79,7 +79,8 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _jump(reach: DataFrame) -> DataFrame:
     onward = reach.toDF("ancestor", "next_ancestor", "next_steps", "next_at_top")
-    jumped = lookup(reach.where(~F.col("at_top")), onward, "ancestor").select(
+    climbing = reach.where(~F.col("at_top"))
+    jumped = lookup(climbing, onward, "ancestor", skewed_like=climbing).select(
         "node",
         F.col("next_ancestor").alias("ancestor"),
         (F.col("steps") + F.col("next_steps")).alias("steps"),

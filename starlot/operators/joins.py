@@ -2,15 +2,22 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Over how many tasks a key is dealt out: any key if the hot ones are unknown, or a known hot one.
 SALTS = 8
-_SALT = "_salt"
+HOT_SALTS = 256
+# A key counts as hot from this share of the rows on, judged on a probe of that share of them.
+HOT_SHARE = 0.01
+PROBE_SHARE = 0.01
 # Picking out an increment's stored rows pays only if they are at most about this share of all.
 SMALL_INCREMENT = 0.1
 
+_SALT = "_salt"
+
 
 def estimated_size(table: DataFrame) -> int:
     """The planner's estimate in bytes. It starts from file sizes and assumes no filter's help."""
@@ -24,41 +31,65 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Join many rows, among which any key may be hot, to a table with few rows for each key.
 
-    A table that passes the size check is broadcast. A larger one is joined on the key and a salt,
-    which deals each key's rows out to `SALTS` tasks. The salt also gives both sides a shuffle of
-    their own that nothing after the join relies on, which is what adaptive execution needs to
-    split a partition that is still too large. It is a hash of the row, never a random number, so
+    The result is always that of a plain inner, left, semi or anti join. A table that passes the
+    size check is broadcast. A larger one is joined on the key and a salt, with a copy of its row
+    for each salt:
+
+    - Given `skewed_like`, stored rows whose keys are spread like those of `rows`, only the keys
+      that are hot there are salted, `HOT_SALTS` times.
+    - Otherwise every key is salted `SALTS` times, which needs no look at the data.
+
+    Either way both sides get a shuffle that nothing after the join relies on, so adaptive
+    execution is free to split a partition that is still too large. The salt is never random:
     a task that runs again sends every row to the same place.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    join = join_null_safe if null_safe else DataFrame.join
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
+        return join(rows, F.broadcast(table), keys, how)
+    if skewed_like is None:
+        salts = F.lit(SALTS)
+    else:
+        salts = F.when(is_hot_in(skewed_like, keys), HOT_SALTS).otherwise(1)
+    # The partition's number sends even exact copies of a row different ways.
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(dealt, copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def is_hot_in(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the few key combinations that hold `HOT_SHARE` of the rows or more.
+
+    Such a key's hash spans two neighbouring quantiles of all hashes, so one pass with a fixed-size
+    sketch finds it without a shuffle. The answer only steers partitioning, never a result.
+    """
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    fingerprint = F.xxhash64(*typed).cast("double")
+    steps = round(3 / HOT_SHARE)
+    probe = rows.select(fingerprint.alias("fingerprint")).sample(PROBE_SHARE, seed=0)
+    quantiles = probe.approxQuantile(
+        "fingerprint", [step / steps for step in range(steps + 1)], HOT_SHARE / 10
+    )
+    return fingerprint.isin(sorted({low for low, high in pairwise(quantiles) if low == high}))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null equals null."""
     theirs = {key: f"_their_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
+    same_keys = [F.equal_null(key, their_key) for key, their_key in theirs.items()]
     return left.join(right.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur among `others`; null equals null."""
-    return join_null_safe(rows, others.select(*keys), keys, "left_semi")
-
-
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur among `others`; null equals null."""
-    return join_null_safe(rows, others.select(*keys), keys, "left_anti")
-
-
 def split_by(
     stored: DataFrame, increment: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -67,10 +98,14 @@ def split_by(
     Unless the increment is small, both to broadcast and beside the stored rows, splitting would
     cost more than it saves, and all stored rows count as touched.
     """
-    if not _is_small_increment(increment, stored):
+    is_small = estimated_size(increment) <= estimated_size(stored) * SMALL_INCREMENT
+    if not (is_small and fits_broadcast(increment)):
         return stored, stored.limit(0)
     wanted = F.broadcast(increment.select(*keys))
-    return matching(stored, wanted, keys), not_matching(stored, wanted, keys)
+    return (
+        join_null_safe(stored, wanted, keys, "left_semi"),
+        join_null_safe(stored, wanted, keys, "left_anti"),
+    )
 
 
 def narrowed_to(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,16 +120,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     This is an anti join and a union and not a full outer join, because only that form can
     broadcast a small increment and split a hot key.
     """
-    return not_matching(stored, incoming, keys).unionByName(incoming)
+    return join_null_safe(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def _is_small_increment(increment: DataFrame, stored: DataFrame) -> bool:
-    return (
-        fits_broadcast(increment)
-        and estimated_size(increment) <= estimated_size(stored) * SMALL_INCREMENT
-    )

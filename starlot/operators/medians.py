@@ -26,4 +26,4 @@ def with_group_median(rows: DataFrame, group: str, value: str, row_id: str) -> D
         .groupBy(group, "group_size")
         .agg(F.avg(value).alias("group_median"))
     )
-    return lookup(ranked.drop("_rank"), stage(medians), group)
+    return lookup(ranked.drop("_rank"), stage(medians), group, skewed_like=ranked)

@@ -25,9 +25,9 @@ def value_runs(rows: DataFrame, key: str, value: str, order: Sequence[str]) -> D
     )
     runs = number_rows(starts, ["_row_no"], "_run_no")
     first_runs = runs.groupBy(key).agg(F.min("_run_no").alias("_first_run_no"))
-    runs = with_neighbour(runs, "_run_no", 1, F.struct(key, "valid_from", "_row_no"), "_next")
+    paired = with_neighbour(runs, "_run_no", 1, F.struct(key, "valid_from", "_row_no"), "_next")
     end = F.coalesce("_next._row_no", F.lit(history.count() + 1))
-    return lookup(runs, first_runs, key).select(
+    return lookup(paired, first_runs, key, skewed_like=runs).select(
         key,
         (F.col("_run_no") - F.col("_first_run_no") + 1).alias("version_no"),
         value,

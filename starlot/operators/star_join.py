@@ -11,16 +11,22 @@ from starlot.star import MEASURES, NATURAL_IDS, Dimension, Star
 
 
 def swap_ids_for_keys(
-    sales: DataFrame, dimensions: Mapping[Dimension, DataFrame], how: str = "left"
+    sales: DataFrame,
+    dimensions: Mapping[Dimension, DataFrame],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each natural id by its member's surrogate key.
 
     With `how="left"` a null or unknown id gives a null key; with `"inner"` its sale is dropped.
     A sale is never multiplied: should a dimension hold an id twice, its least key is taken.
+    Hot ids are looked for in the sales or, if these are costly to compute, in `skewed_like`.
     """
+    probed = sales if skewed_like is None else skewed_like
     for dimension, members in dimensions.items():
-        keys = members.groupBy(dimension.natural_id).agg(F.min(dimension.key).alias(dimension.key))
-        sales = lookup(sales, keys, dimension.natural_id, how).drop(dimension.natural_id)
+        natural_id = dimension.natural_id
+        keys = members.groupBy(natural_id).agg(F.min(dimension.key).alias(dimension.key))
+        sales = lookup(sales, keys, natural_id, how, skewed_like=probed).drop(natural_id)
     return sales
 
 
@@ -28,12 +34,13 @@ def keyed_current_sales(
     sales: DataFrame, dimensions: Mapping[Dimension, DataFrame], how: str = "left"
 ) -> DataFrame:
     """The measures and the four surrogate keys of each sale's newest version."""
-    return swap_ids_for_keys(current_sales(sales, *NATURAL_IDS, *MEASURES), dimensions, how)
+    current = current_sales(sales, *NATURAL_IDS, *MEASURES)
+    return swap_ids_for_keys(current, dimensions, how, skewed_like=sales)
 
 
 def with_members(star: Star) -> DataFrame:
     """Every fact row with the id and attributes of its members; nulls where a key has none."""
     rows = star.fact
     for dimension, members in star.dimensions.items():
-        rows = lookup(rows, members, dimension.key)
+        rows = lookup(rows, members, dimension.key, skewed_like=star.fact)
     return rows

@@ -65,7 +65,7 @@ def fact_additive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_sales(spark, data_dir).select("sale_ref", *VERSION_ORDER, *NATURAL_IDS, *MEASURES)
     sales = latest_per_key(rows, ["sale_ref"], VERSION_ORDER, first_batch=F.min("batch_no"))
     new_sales = sales.where(F.col("first_batch") > INITIAL_BATCH).select(*NATURAL_IDS, *MEASURES)
-    delivery = swap_ids_for_keys(new_sales, gold.read_dimensions())
+    delivery = swap_ids_for_keys(new_sales, gold.read_dimensions(), skewed_like=rows)
     for _ in range(2):
         add_to_fact(gold.fact, delivery, delivery_id=f"after-batch-{INITIAL_BATCH}")
     return _priced(gold.fact.read())

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import measure_sums, unit_price
-from starlot.operators.joins import join_null_safe, union_all
+from starlot.operators.facts import join_on_grain
+from starlot.operators.joins import union_all
 from starlot.operators.star_join import with_members
 from starlot.operators.watermarks import rows_up_to_marks
 from starlot.sources.csv_files import restore_files
 from starlot.sources.inputs import read_deliveries, read_input, read_sales, stored_star_paths
-from starlot.sources.scratch import new_workspace
+from starlot.sources.scratch import new_workspace, stage
 from starlot.star import DEALER, DIMENSIONS, GRAIN, MEASURES, NATURAL_IDS, Star
 from starlot.warehouse.batch import SILVER_TABLE, Step, Warehouse
 
@@ -96,7 +97,7 @@ def csv_increment_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = warehouse.load_lines(restore_files(lines, f"{warehouse.root}/inbox"), "increment")
 
     touched = audit.select(*GRAIN, F.coalesce("old_rows", F.lit(0)).alias("replaced_rows"))
-    fact = join_null_safe(warehouse.gold.fact.read_near(touched), touched, GRAIN, "inner")
+    fact = stage(join_on_grain(warehouse.gold.fact.read_near(touched), touched, "inner"))
     merged = with_members(Star(warehouse.gold.read_dimensions(), fact))
     return merged.select(*NATURAL_IDS, *GRAIN, *MEASURES, "replaced_rows")
 

@@ -27,8 +27,10 @@ def enriched_sales(
 ) -> DataFrame:
     """Each current sale with its branch and dealer details, and whether each was found."""
     current = current_sales(sales, "sale_ref", "branch_id", "dealer_id", *MEASURES)
-    rows = lookup(current, branch_details.withColumn("branch_found", F.lit(True)), "branch_id")
-    rows = lookup(rows, dealer_details.withColumn("dealer_found", F.lit(True)), "dealer_id")
+    branches = branch_details.withColumn("branch_found", F.lit(True))
+    dealers = dealer_details.withColumn("dealer_found", F.lit(True))
+    rows = lookup(current, branches, "branch_id", skewed_like=sales)
+    rows = lookup(rows, dealers, "dealer_id", skewed_like=sales)
     found = ["branch_found", "dealer_found"]
     columns = dict.fromkeys([*current.columns, *branch_details.columns, *dealer_details.columns])
     return rows.select(*columns, *found).fillna(False, found)

@@ -145,9 +145,10 @@ def top_models(star: Star, branch_details: DataFrame, places: int = 3) -> DataFr
         .select(BRANCH.key, "sales_region")
     )
     years = star.dimensions[DATE].select(DATE.key, "sale_year").dropna()
-    facts = lookup(star.fact.drop(DEALER.key), years, DATE.key, "inner")
-    facts = lookup(facts, stage(regions), BRANCH.key, "inner")
-    facts = lookup(facts, star.dimensions[MODEL].select(MODEL.key, "model_id"), MODEL.key, "inner")
+    models = star.dimensions[MODEL].select(MODEL.key, "model_id")
+    facts = star.fact.drop(DEALER.key)
+    for key, labels in {DATE.key: years, MODEL.key: models, BRANCH.key: stage(regions)}.items():
+        facts = lookup(facts, labels, key, "inner", skewed_like=star.fact).drop(key)
     best_first = Window.partitionBy("sales_region", "sale_year").orderBy(
         F.desc("units_sold"), F.desc("revenue"), "model_id"
     )

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starlot.errors import LoadModeError, ReconciliationError
 from starlot.functions.sales import measure_sums, silver_columns
 from starlot.operators.dedupe import current_sales
-from starlot.operators.facts import grain_changes, grain_totals
-from starlot.operators.joins import matching
+from starlot.operators.facts import grain_changes, grain_totals, join_on_grain
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import SILVER_SALES
 from starlot.sources.catalog import create_namespace
 from starlot.sources.folders import no_rows, overwrite_folder, read_checked
 from starlot.sources.versioned import VersionedTable
-from starlot.star import GRAIN, MEASURES, NATURAL_IDS
+from starlot.star import MEASURES, NATURAL_IDS
 from starlot.warehouse.bronze import Bronze, land_lines
 from starlot.warehouse.gold import GoldStar, apply_to_fact, compare_with_fact, merge_fact
 
@@ -153,7 +152,9 @@ class Warehouse:
         if merged_version is None:
             return None
         arrived = self.bronze.pending().select("sale_ref").distinct()
-        return self._keyed(self.silver.read(merged_version).join(arrived, "sale_ref", "left_semi"))
+        merged = self.silver.read(merged_version)
+        restated = merged.join(arrived, "sale_ref", "left_semi").select(*NATURAL_IDS)
+        return swap_ids_for_keys(restated, self.gold.read_dimensions(), skewed_like=merged)
 
     def _check_totals(self, keyed_sales: DataFrame) -> None:
         expected, found = side_by_side(
@@ -161,7 +162,8 @@ class Warehouse:
         )
         if found != expected:
             # The fact may also hold adopted or file-delivered grains that silver knows nothing of.
-            found = _totals(matching(self.gold.fact.read(), grain_totals(keyed_sales), GRAIN))
+            grains = grain_totals(keyed_sales)
+            found = _totals(join_on_grain(self.gold.fact.read(), grains, "left_semi"))
         if found != expected:
             raise ReconciliationError(f"silver has {expected}, but its fact rows have {found}")
 

@@ -10,6 +10,7 @@ from starlot.operators.dimensions import with_row_order
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import BIGINT, FACT_KEYS, INT, TEXT, struct_of
+from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
 from starlot.star import DIMENSIONS, MEASURES, NATURAL_IDS, SELLERS, Dimension, Star
 from starlot.warehouse.gold import DATE_RANGES, merge_dimension
@@ -41,6 +42,7 @@ class RunningTotals:
         sums = [F.when(F.col(f"{m}_values") > 0, F.col(m)).alias(m) for m in MEASURES]
         return self.table.read().select(*self.groups, "sale_count", *sums)
 
+    @staging_scope()
     def catch_up(
         self, silver: MergedSilver, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
@@ -49,8 +51,12 @@ class RunningTotals:
         if included == latest:
             return
         differences = self._signed(prepare(silver.changes_since(included)))
+        if included == 0:
+            self.table.publish(self._added_up(differences), silver_version=latest)
+            return
+        differences = stage(differences)
         self.table.rewrite_ranges(
-            self.table.ranges.of(differences) if included else set(),
+            self.table.ranges.of(differences),
             lambda stored: self._added_up(stored.unionByName(differences)).where("sale_count > 0"),
             silver_version=latest,
         )

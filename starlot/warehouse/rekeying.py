@@ -41,8 +41,9 @@ class RekeyedStar:
         )
         fact = star.fact
         for dimension, key_map in zip(DIMENSIONS, key_maps):
-            mapped = lookup(fact.withColumnRenamed(dimension.key, "old_key"), key_map, "old_key")
-            fact = mapped.drop("old_key").withColumnRenamed("new_key", dimension.key)
+            key = dimension.key
+            mapped = lookup(fact, key_map.toDF(key, "new_key"), key, skewed_like=star.fact)
+            fact = mapped.drop(key).withColumnRenamed("new_key", key)
         self.fact.publish(fact, release=release)
 
     def read(self) -> Star:

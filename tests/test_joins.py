@@ -1,9 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starlot.operators.joins import SALTS, fits_broadcast, lookup, narrowed_to, upsert
+from starlot.operators.facts import join_on_grain
+from starlot.operators.joins import (
+    SALTS,
+    fits_broadcast,
+    is_hot_in,
+    join_null_safe,
+    lookup,
+    narrowed_to,
+    upsert,
+)
 from starlot.operators.star_join import swap_ids_for_keys
-from starlot.star import DEALER
+from starlot.star import DEALER, GRAIN
 from tests.support import AS_IF_LARGE, bag, configured, final_plan, frame
 
 # Adaptive execution treats kilobytes as it would treat hundreds of megabytes, and is not forced.
@@ -33,6 +42,30 @@ def test_lookup_gives_what_a_plain_join_gives(spark, how, settings):
         assert bag(lookup(rows, table, "key", how)) == bag(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("hot_key", [1, None, 7])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_result_does_not_depend_on_which_key_is_taken_for_hot(spark, how, hot_key):
+    rows = frame(spark, "key int, n int", [(1, 1), (1, 1), (1, 2), (2, 3), (None, 4), (9, 5)])
+    table = frame(spark, "key bigint, name string", [(1, "a"), (2, None), (2**40, ""), (None, "d")])
+    probed = spark.range(5000).select(F.lit(hot_key).cast("int").alias("key"))
+    with configured(spark, AS_IF_LARGE):
+        salted = lookup(rows, table, "key", how, skewed_like=probed, null_safe=True)
+        assert bag(salted) == bag(join_null_safe(rows, table, ["key"], how))
+
+
+def test_only_keys_with_a_large_share_are_taken_for_hot(skewed):
+    rows = skewed.withColumn("key", F.when(F.col("id") % 50 != 1, F.col("key")))
+    assert bag(rows.where(is_hot_in(rows, ["key"])).select("key").distinct()) == bag(zip([0, None]))
+
+
+def test_exact_copies_of_one_fact_row_are_dealt_out_too(spark, skewed):
+    fact = skewed.select(*(F.col("key").alias(key) for key in GRAIN))
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "200"}):
+        kept = join_on_grain(fact, fact.where(F.col(DEALER.key) == 7).distinct(), "left_anti")
+        sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 120_000 - 16 and max(sizes) < 40_000 / 3
+
+
 def test_only_a_table_within_the_size_limit_is_broadcast(spark, skewed):
     table = spark.range(5000).toDF("key")
     assert "BroadcastHashJoin" in final_plan(lookup(skewed.limit(5), table, "key"))
