@@ -1,10 +1,11 @@
-"""The command line: load a warehouse, follow an inbox, or run one of the ready-made jobs."""
+"""The command line: load, export or inspect a warehouse, or run one of the ready-made jobs."""
 
-import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,10 @@ from starlot.schemas import BRONZE_SALES
 from starlot.session import build_session
 from starlot.sources.csv_files import read_lines
 from starlot.sources.database import Database
-from starlot.sources.folders import read_checked
 from starlot.streaming.inbox import drain, watch_folder
 from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.batch import Step, Warehouse
+from starlot.warehouse.export import export_star
 from starlot.warehouse.live import LiveWarehouse
 
 
@@ -25,79 +26,101 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("starlot").setLevel(logging.INFO)
-    arguments.command(arguments)
+    arguments.action(arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starlot", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starlot", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    load = commands.add_parser("load", help="take a source's new rows through all layers")
-    load.set_defaults(command=_load)
+    def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
+        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        options.set_defaults(action=action)
+        return options
+
+    load = command("load", _load)
     _add_warehouse_options(load)
-    source = load.add_mutually_exclusive_group(required=True)
-    source.add_argument("--parquet", metavar="PATH", help="sales rows in Parquet")
-    source.add_argument("--table", help="sales table in the catalog, or in the --database")
-    load.add_argument("--database", metavar="FILE", help="JSON file with a JDBC url and options")
+    _add_source_options(load, split_by="sale_ref")
     load.add_argument("--incremental", action="store_true", help="for every load but the first")
     load.add_argument("--stop-after", choices=[step.value for step in Step], default="marks")
 
-    load_csv = commands.add_parser("load-csv", help="take one delivery of CSV files into the star")
-    load_csv.set_defaults(command=_load_csv)
+    load_days = command("load-days", _load_days)
+    _add_warehouse_options(load_days)
+    _add_source_options(load_days, split_by="Day")
+
+    load_csv = command("load-csv", _load_csv)
     _add_warehouse_options(load_csv)
     load_csv.add_argument("--files", required=True, metavar="PATH", help="file, folder or glob")
     load_csv.add_argument("--delivery", required=True, help="its name; repeat it to repeat a load")
 
-    follow = commands.add_parser("follow", help="keep a warehouse current from arriving files")
-    follow.set_defaults(command=_follow)
+    merge = command("merge", _merge)
+    merge.add_argument("--warehouse", required=True, metavar="FOLDER")
+    _add_source_options(merge, split_by="sale_ref")
+    merge.add_argument("--lookback-days", type=float, default=0, help="margin for late rows")
+
+    follow = command("follow", _follow)
     follow.add_argument("--warehouse", required=True, metavar="FOLDER")
     follow.add_argument("--inbox", required=True, metavar="FOLDER", help="where Parquet arrives")
     follow.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: once")
 
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+    export, status = command("export", _export), command("status", _status)
+    for options in (export, status):
+        _add_warehouse_options(options)
+        options.add_argument("--live", action="store_true", help="the tables of merge and follow")
+    export.add_argument("--namespace", required=True, help="for the exported tables")
+    export.add_argument("--to", required=True, metavar="FOLDER", help="where they are stored")
+    export.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
 
-    run = commands.add_parser("run", help="run a ready-made job on a folder of input tables")
-    run.set_defaults(command=_run_job)
+    command("jobs", _list_jobs)
+
+    run = command("run", _run_job)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, metavar="FOLDER")
     run.add_argument("--out", metavar="FOLDER", help="new folder for the result; default: show it")
     return parser
 
 
-def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, metavar="FOLDER")
-    parser.add_argument("--prefix", default="", help="put before the namespaces silver and gold")
+def _add_warehouse_options(options: ArgumentParser) -> None:
+    options.add_argument("--warehouse", required=True, metavar="FOLDER")
+    options.add_argument("--prefix", default="", help="put before the namespaces silver and gold")
 
 
-def _load(arguments: argparse.Namespace) -> None:
-    spark = _session()
-    Warehouse(spark, arguments.warehouse, arguments.prefix).load(
-        _source(spark, arguments),
-        incremental=arguments.incremental,
-        stop_after=Step(arguments.stop_after),
+def _add_source_options(options: ArgumentParser, split_by: str) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--parquet", metavar="PATH", help="sales rows in Parquet")
+    source.add_argument("--table", help="sales table in the catalog, or in the --database")
+    options.add_argument("--database", metavar="FILE", help="JSON file with a JDBC url and options")
+    options.add_argument("--split-by", default=split_by, help="integer column to divide a read by")
+    options.add_argument("--connections", type=int, default=8, help="to the database, at most")
+
+
+def _load(arguments: Namespace) -> None:
+    """Take a source's new rows through all layers, rebuilding silver."""
+    _warehouse(arguments).load(
+        _source(arguments), incremental=arguments.incremental, stop_after=Step(arguments.stop_after)
     )
 
 
-def _source(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.parquet:
-        return read_checked(spark, arguments.parquet, BRONZE_SALES)
-    if arguments.database:
-        database = Database(**json.loads(Path(arguments.database).read_text(encoding="utf-8")))
-        return database.read(spark, arguments.table, split_by="sale_ref")
-    return spark.table(arguments.table)
+def _load_days(arguments: Namespace) -> None:
+    """Take the new days of a source without sale numbers or timestamps into the star."""
+    _warehouse(arguments).load_days(_source(arguments))
 
 
-def _load_csv(arguments: argparse.Namespace) -> None:
-    spark = _session()
-    warehouse = Warehouse(spark, arguments.warehouse, arguments.prefix)
-    warehouse.load_lines(read_lines(spark, arguments.files), arguments.delivery)
+def _load_csv(arguments: Namespace) -> None:
+    """Take one delivery of CSV files into the star."""
+    _warehouse(arguments).load_lines(read_lines(_session(), arguments.files), arguments.delivery)
 
 
-def _follow(arguments: argparse.Namespace) -> None:
-    spark = _session()
+def _merge(arguments: Namespace) -> None:
+    """Merge a source's new rows into the live tables, rebuilding nothing."""
+    _live_warehouse(arguments).load(_source(arguments), timedelta(days=arguments.lookback_days))
+
+
+def _follow(arguments: Namespace) -> None:
+    """Keep the live tables current from arriving files."""
     writer = merge_each_delivery(
-        watch_folder(spark, arguments.inbox, BRONZE_SALES),
-        LiveWarehouse(spark, arguments.warehouse).merge,
+        watch_folder(_session(), arguments.inbox, BRONZE_SALES),
+        _live_warehouse(arguments).merge,
         f"{arguments.warehouse}/checkpoint",
     )
     if arguments.every:
@@ -106,12 +129,29 @@ def _follow(arguments: argparse.Namespace) -> None:
         drain(writer)
 
 
-def _list_jobs(_arguments: argparse.Namespace) -> None:
+def _export(arguments: Namespace) -> None:
+    """Copy the star into catalog tables of another format."""
+    warehouse = _live_warehouse(arguments) if arguments.live else _warehouse(arguments)
+    export_star(warehouse.read(), arguments.namespace, arguments.to, arguments.format)
+
+
+def _status(arguments: Namespace) -> None:
+    """Print each table's version and the folders that it no longer needs, as JSON lines."""
+    warehouse = _live_warehouse(arguments) if arguments.live else _warehouse(arguments)
+    for table in warehouse.tables:
+        if (version := table.version()).number:
+            state = {"table": table.location, "version": version.number, "notes": version.notes}
+            print(json.dumps({**state, "superseded": table.superseded_folders()}))
+
+
+def _list_jobs(_arguments: Namespace) -> None:
+    """List the ready-made jobs."""
     for name, job in all_jobs().items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(arguments: argparse.Namespace) -> None:
+def _run_job(arguments: Namespace) -> None:
+    """Run a ready-made job on a folder of input tables."""
     result = all_jobs()[arguments.job](_session(), arguments.data)
     if arguments.out:
         result.write.parquet(arguments.out)
@@ -119,5 +159,23 @@ def _run_job(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _source(arguments: Namespace) -> DataFrame:
+    spark = _session()
+    if arguments.parquet:
+        return spark.read.parquet(arguments.parquet)
+    if arguments.database:
+        database = Database(**json.loads(Path(arguments.database).read_text(encoding="utf-8")))
+        return database.read(spark, arguments.table, arguments.split_by, arguments.connections)
+    return spark.table(arguments.table)
+
+
+def _warehouse(arguments: Namespace) -> Warehouse:
+    return Warehouse(_session(), arguments.warehouse, arguments.prefix)
+
+
+def _live_warehouse(arguments: Namespace) -> LiveWarehouse:
+    return LiveWarehouse(_session(), arguments.warehouse)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.functions.text import matches
-from starlot.schemas import INT, TEXT, struct_of
+from starlot.schemas import INT, SALE_HEADER, TEXT, struct_of
 
 # How the header line of a sales file begins.
-HEADER_START = "Branch_ID,"
+HEADER_START = f"{SALE_HEADER[0]},"
 
 
 def _digits_up_to(limit: int) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.dates import real_date
@@ -31,6 +31,11 @@ def unit_price() -> Column:
     return F.try_divide("revenue", "units_sold")
 
 
+def with_unit_price(rows: DataFrame) -> DataFrame:
+    """Sales or totals with their `revenue_per_unit_sold` as a last column."""
+    return rows.withColumn("revenue_per_unit_sold", unit_price())
+
+
 def silver_columns() -> dict[str, Column]:
     """The three columns that silver adds to a sale, for `withColumns`."""
     return {**model_parts(), "revenue_per_unit_sold": unit_price()}

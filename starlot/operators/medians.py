@@ -1,29 +1,59 @@
 """Exact medians of groups that are too large for one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlot.operators.joins import lookup
 from starlot.operators.ordering import number_rows
 from starlot.sources.scratch import stage
 
+# Bins are 0.4% wide, so all doubles together fall in fewer than 400,000 of them.
+BINS_PER_LOG_UNIT = 256
+
 
 def with_group_median(rows: DataFrame, group: str, value: str, row_id: str) -> DataFrame:
     """Add `group_size` and `group_median`, for an even size the mean of the two middle values.
 
-    Spark's own `median` gathers all distinct values of a group in one task's memory. Here the
-    whole table is sorted across the cluster, and the middle rows are picked by their number.
+    Spark's own `median` gathers all distinct values of a group in one task's memory. Here a
+    histogram tells which bins hold a group's middle. Only their rows are sorted, across the
+    cluster, and the middle ones are picked by their number.
     `row_id` tells equal values apart; neither it, the group nor the value may be null.
     """
-    ranked = number_rows(rows, [group, value, row_id], "_rank")
-    spans = ranked.groupBy(group).agg(
-        F.min("_rank").alias("_first"), F.count("*").alias("group_size")
+    stored = stage(rows)
+    scale = F.signum(value) * F.log1p(F.abs(value))
+    binned = stored.withColumn("_bin", F.floor(scale * BINS_PER_LOG_UNIT))
+    central = (
+        lookup(binned, stage(_middle_bins(binned, group)), group, "inner", skewed_like=stored)
+        .where(F.col("_bin").between(F.col("_low_bin"), F.col("_high_bin")))
+        .select(group, value, row_id, "group_size", "_below")
     )
-    middles = [F.col("_first") + F.shiftright(F.col("group_size") - less, 1) for less in (1, 0)]
-    wanted = spans.select(F.explode(F.array(*middles)).alias("_rank"), "group_size")
+    ranked = number_rows(central, [group, value, row_id], "_rank")
+    firsts = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
+    lesser_rows = F.col("_below") + F.col("_rank") - F.col("_first")
+    greater_rows = F.col("group_size") - 1 - lesser_rows
     medians = (
-        ranked.join(stage(wanted), "_rank")
+        lookup(ranked, firsts, group, skewed_like=ranked)
+        .where(F.abs(lesser_rows - greater_rows) <= 1)
         .groupBy(group, "group_size")
         .agg(F.avg(value).alias("group_median"))
     )
-    return lookup(ranked.drop("_rank"), stage(medians), group, skewed_like=ranked)
+    return lookup(stored, stage(medians), group, skewed_like=stored)
+
+
+def _middle_bins(binned: DataFrame, group: str) -> DataFrame:
+    """For each group, the bins of its two middle rows, and how many rows lie below those bins."""
+    whole = Window.partitionBy(group)
+    below, size = F.col("_below"), F.col("group_size")
+    return (
+        binned.groupBy(group, "_bin")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("group_size", F.sum("_rows").over(whole))
+        .withColumn("_below", F.sum("_rows").over(whole.orderBy("_bin")) - F.col("_rows"))
+        .where((2 * below <= size) & (size <= 2 * (below + F.col("_rows"))))
+        .groupBy(group, "group_size")
+        .agg(
+            F.min("_bin").alias("_low_bin"),
+            F.max("_bin").alias("_high_bin"),
+            F.min("_below").alias("_below"),
+        )
+    )

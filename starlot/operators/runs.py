@@ -6,32 +6,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.operators.joins import lookup
-from starlot.operators.ordering import number_rows, with_neighbour
+from starlot.operators.ordering import number_rows, running_total, with_neighbour
 
 
 def value_runs(rows: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
     """One row for each run: `version_no`, the value, `valid_from`, `valid_to` and `row_count`.
 
-    `order` must tell a key's rows apart, and its first column gives the validity times. The key
-    must not be null. A window over each key would put a dominant key's rows into one task, so
-    rows and runs are numbered across the whole table and compared only with their neighbours.
+    `order` must tell a key's rows apart, and its first column gives the validity times. Neither
+    that column nor the key may be null. A window over each key would put a dominant key's rows
+    into one task. So each task condenses its own stretch of the history, and only the resulting
+    pieces are numbered across the whole table and compared with their neighbours.
     """
-    history = number_rows(rows, [key, *order], "_row_no")
+    pieces, all_rows = running_total(
+        _pieces_of_runs(rows, key, value, order), ["_start"], "_rows", "_rows_so_far", "_piece_no"
+    )
     state = F.struct(key, value)
     starts = (
-        with_neighbour(history, "_row_no", -1, state, "_previous")
+        with_neighbour(pieces, "_piece_no", -1, state, "_previous")
         .where(~state.eqNullSafe(F.col("_previous")))
-        .select(key, value, F.col(order[0]).alias("valid_from"), "_row_no")
+        .select(key, value, "valid_from", (F.col("_rows_so_far") - F.col("_rows")).alias("_offset"))
     )
-    runs = number_rows(starts, ["_row_no"], "_run_no")
+    runs = number_rows(starts, ["_offset"], "_run_no")
     first_runs = runs.groupBy(key).agg(F.min("_run_no").alias("_first_run_no"))
-    paired = with_neighbour(runs, "_run_no", 1, F.struct(key, "valid_from", "_row_no"), "_next")
-    end = F.coalesce("_next._row_no", F.lit(history.count() + 1))
+    paired = with_neighbour(runs, "_run_no", 1, F.struct(key, "valid_from", "_offset"), "_next")
+    end = F.coalesce("_next._offset", F.lit(all_rows))
     return lookup(paired, first_runs, key, skewed_like=runs).select(
         key,
         (F.col("_run_no") - F.col("_first_run_no") + 1).alias("version_no"),
         value,
         "valid_from",
         F.when(F.col(f"_next.{key}") == F.col(key), F.col("_next.valid_from")).alias("valid_to"),
-        (end - F.col("_row_no")).alias("row_count"),
+        (end - F.col("_offset")).alias("row_count"),
+    )
+
+
+def _pieces_of_runs(rows: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
+    """The runs, cut wherever a partition ends; `_start` puts them in order.
+
+    When a partition in history order is sorted again by value, the rows of one run stay together,
+    so they, and no other rows with their value, all move by the same distance.
+    """
+    # Keys need to be together but not in order, and a leading hash makes both sorts quicker.
+    history = [F.hash(key), key, *order]
+    return (
+        rows.repartitionByRange(*history)
+        .sortWithinPartitions(*history)
+        .select(key, value, order[0], F.monotonically_increasing_id().alias("_place"))
+        .sortWithinPartitions(F.hash(key, value), key, value, "_place")
+        .withColumn("_moved_by", F.monotonically_increasing_id() - F.col("_place"))
+        .groupBy(key, value, F.spark_partition_id(), "_moved_by")
+        .agg(
+            F.min("_place").alias("_start"),
+            F.min(order[0]).alias("valid_from"),
+            F.count("*").alias("_rows"),
+        )
+        .select(key, value, "valid_from", "_start", "_rows")
     )

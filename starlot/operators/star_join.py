@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.operators.dedupe import current_sales
-from starlot.operators.joins import lookup
+from starlot.operators.joins import estimated_size, lookup
 from starlot.star import MEASURES, NATURAL_IDS, Dimension, Star
 
 
@@ -23,7 +23,8 @@ def swap_ids_for_keys(
     Hot ids are looked for in the sales or, if these are costly to compute, in `skewed_like`.
     """
     probed = sales if skewed_like is None else skewed_like
-    for dimension, members in dimensions.items():
+    # Small dimensions go first, so that any shuffle for a large one carries numbers, not text.
+    for dimension, members in sorted(dimensions.items(), key=lambda item: estimated_size(item[1])):
         natural_id = dimension.natural_id
         keys = members.groupBy(natural_id).agg(F.min(dimension.key).alias(dimension.key))
         sales = lookup(sales, keys, natural_id, how, skewed_like=probed).drop(natural_id)

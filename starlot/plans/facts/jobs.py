@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlot.functions.sales import unit_price
+from starlot.functions.sales import with_unit_price
 from starlot.operators.dedupe import current_sales, latest_per_key
 from starlot.operators.facts import compare_grains, grain_changes, number_facts
 from starlot.operators.star_join import keyed_current_sales, swap_ids_for_keys, with_members
@@ -19,6 +19,7 @@ from starlot.sources.inputs import (
 )
 from starlot.sources.scratch import new_workspace, stage
 from starlot.star import DATE, DIMENSIONS, MEASURES, NATURAL_IDS, VERSION_ORDER
+from starlot.warehouse.export import export_star
 from starlot.warehouse.gold import GoldStar, add_to_fact, merge_fact
 from starlot.warehouse.named import NamedStar
 from starlot.warehouse.rekeying import RekeyedStar
@@ -46,7 +47,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = stage(keyed_current_sales(read_sales(spark, data_dir), gold.read_dimensions()))
     for _ in range(2):
         merge_fact(gold.fact, sales)
-    return _priced(gold.fact.read())
+    return with_unit_price(gold.fact.read())
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +69,16 @@ def fact_additive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = swap_ids_for_keys(new_sales, gold.read_dimensions(), skewed_like=rows)
     for _ in range(2):
         add_to_fact(gold.fact, delivery, delivery_id=f"after-batch-{INITIAL_BATCH}")
-    return _priced(gold.fact.read())
+    return with_unit_price(gold.fact.read())
 
 
 def fact_year_refresh(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """Store the fact by year, and backfill one year from the sales without touching the others."""
-    star = read_stored_star(spark, data_dir)
+    star, rows = read_stored_star(spark, data_dir), read_sales(spark, data_dir)
     fact = YearlyFact(new_workspace(spark) / "gold/fact_sales", star.dimensions[DATE])
     fact.create(star.fact)
-    fact.refresh(year, keyed_current_sales(read_sales(spark, data_dir), star.dimensions))
+    sales = fact.sales_of(year, current_sales(rows, *NATURAL_IDS, *MEASURES))
+    fact.refresh(year, swap_ids_for_keys(sales, star.dimensions, skewed_like=rows))
     return fact.read()
 
 
@@ -107,10 +109,17 @@ def star_rekey_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star as one flat table with a folder for each year, for reporting tools."""
     labels = [name for each in DIMENSIONS for name in (each.natural_id, *each.attributes)]
-    flat = _priced(with_members(_stored_gold(spark, data_dir).read()).select(*labels, *MEASURES))
+    labelled = with_members(_stored_gold(spark, data_dir).read())
+    flat = with_unit_price(labelled.select(*labels, *MEASURES))
     return overwrite_folder(flat, new_workspace(spark) / "extract", partition_by="sale_year")
 
 
+def star_table_export(spark: SparkSession, data_dir: str, table_format: str = "orc") -> DataFrame:
+    """Export the star as five catalog tables of another format, and read the fact back by name."""
+    star, workspace = read_stored_star(spark, data_dir), new_workspace(spark)
+    return export_star(star, f"{workspace.prefix}export", workspace / "export", table_format).fact
+
+
 def _stored_gold(spark: SparkSession, data_dir: str) -> GoldStar:
     workspace = new_workspace(spark)
     gold = GoldStar(spark, workspace / "gold", f"{workspace.prefix}gold")
@@ -124,9 +133,5 @@ def _load_sale_lines(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
         spark, "SELECT * FROM IDENTIFIER(:silver)", silver=input_path(data_dir, "car_sales")
     )
     table = gold.table("fact_sale_lines", SALE_LINES)
-    table.publish(_priced(keyed_current_sales(silver, gold.read_dimensions(), how)))
+    table.publish(with_unit_price(keyed_current_sales(silver, gold.read_dimensions(), how)))
     return spark.table(table.name)
-
-
-def _priced(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("revenue_per_unit_sold", unit_price())

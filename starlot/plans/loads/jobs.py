@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlot.functions.sales import measure_sums, unit_price
+from starlot.functions.sales import measure_sums, with_unit_price
 from starlot.operators.facts import join_on_grain
 from starlot.operators.joins import union_all
 from starlot.operators.star_join import with_members
@@ -13,6 +13,8 @@ from starlot.sources.inputs import read_deliveries, read_input, read_sales, stor
 from starlot.sources.scratch import new_workspace, stage
 from starlot.star import DEALER, DIMENSIONS, GRAIN, MEASURES, NATURAL_IDS, Star
 from starlot.warehouse.batch import SILVER_TABLE, Step, Warehouse
+from starlot.warehouse.bronze import USUAL_LOOKBACK
+from starlot.warehouse.live import LiveWarehouse
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +43,8 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty warehouse from the source, and read the fact back with its members' names."""
     warehouse = _new_warehouse(spark)
     warehouse.load(read_sales(spark, data_dir), incremental=False)
-    return with_members(warehouse.gold.read()).select(
-        *NATURAL_IDS,
-        "branch_name",
-        "dealer_name",
-        "model_category",
-        *MEASURES,
-        unit_price().alias("revenue_per_unit_sold"),
-    )
+    labels = [*NATURAL_IDS, "branch_name", "dealer_name", "model_category"]
+    return with_unit_price(with_members(warehouse.read()).select(*labels, *MEASURES))
 
 
 def warehouse_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +56,33 @@ def warehouse_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     initial, _ = read_deliveries(spark, data_dir)
     warehouse.load(initial, incremental=False)
     warehouse.load(read_sales(spark, data_dir), incremental=True)
-    return with_members(warehouse.gold.read()).select(*NATURAL_IDS, *GRAIN, *MEASURES)
+    return with_members(warehouse.read()).select(*NATURAL_IDS, *GRAIN, *MEASURES)
+
+
+def warehouse_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an initial and an incremental load by merging alone, and read the fact by its ids.
+
+    Nothing is rebuilt, and the second run also recovers the rows that came up to a week late.
+    """
+    warehouse = LiveWarehouse(spark, new_workspace(spark).root)
+    initial, _ = read_deliveries(spark, data_dir)
+    warehouse.load(initial)
+    warehouse.load(read_sales(spark, data_dir), lookback=USUAL_LOOKBACK)
+    return with_members(warehouse.read()).select(*NATURAL_IDS, *MEASURES)
+
+
+def warehouse_date_code_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star twice by date code alone, as for a source without numbers or timestamps.
+
+    Every row with a readable code counts as a sale, and the second run takes only later days.
+    """
+    warehouse = _new_warehouse(spark)
+    initial, _ = read_deliveries(spark, data_dir)
+    warehouse.load_days(initial)
+    warehouse.load_days(read_sales(spark, data_dir))
+    return with_members(warehouse.read()).select(
+        *NATURAL_IDS, *GRAIN, "branch_name", "dealer_name", *MEASURES
+    )
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +101,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, workspace.root, workspace.prefix)
     restarted.load(sales, incremental=True)
 
-    star = restarted.gold.read()
+    star = restarted.read()
     return (
         star.fact.groupBy(DEALER.key)
         .agg(F.count("*").alias("fact_rows"), *measure_sums())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starlot.functions.sales import unit_price
+from starlot.functions.sales import with_unit_price
 from starlot.operators.dimensions import greatest_key, with_row_order
 from starlot.operators.quality import control_totals
 from starlot.operators.star_join import with_members
@@ -76,7 +76,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_stored_dimensions(spark, data_dir)
     merge = partial(merging.merge_into_fact, silver=silver, fact=fact, dimensions=stored)
     _merge_and_replay(spark, data_dir, merge, silver.source_columns)
-    return fact.read().drop("sale_count").withColumn("revenue_per_unit_sold", unit_price())
+    return with_unit_price(fact.read().drop("sale_count"))
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

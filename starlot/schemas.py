@@ -58,6 +58,21 @@ SALE_FIELDS = struct_of(
     dealer_name=TEXT,
     product_name=TEXT,
 )
+# What sellers' files and tables call those fields, in the same order.
+SALE_HEADER = (
+    "Branch_ID",
+    "Dealer_ID",
+    "Model_ID",
+    "Revenue",
+    "Units_Sold",
+    "Date_ID",
+    "Day",
+    "Month",
+    "Year",
+    "BranchName",
+    "DealerName",
+    "Product_Name",
+)
 BRONZE_SALES = struct_of(
     struct_of(sale_ref=BIGINT), SALE_FIELDS, source_name=TEXT, modified_at=UTC_TIME, batch_no=INT
 )

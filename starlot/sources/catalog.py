@@ -2,7 +2,7 @@
 
 from os.path import commonprefix
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starlot.sources.files import StoragePath
@@ -24,6 +24,12 @@ def create_table(spark: SparkSession, name: str, schema: StructType, location: s
         _declare(spark, name, schema, folder.location)
 
 
+def save_table(rows: DataFrame, name: str, location: str, table_format: str) -> None:
+    """Create or overwrite an external table with the rows. They must not come from it."""
+    folder = StoragePath.of(rows.sparkSession, location)
+    rows.write.saveAsTable(name, format=table_format, mode="overwrite", path=folder.location)
+
+
 def point_table(spark: SparkSession, name: str, schema: StructType, folders: list[str]) -> None:
     """Make the name stand for existing folders, in one step for all of the table's readers."""
     location = folders[0] if len(folders) == 1 else _glob_of(folders)

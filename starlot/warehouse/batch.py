@@ -12,19 +12,20 @@ from starlot.operators.dedupe import current_sales
 from starlot.operators.facts import grain_changes, grain_totals, join_on_grain
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
-from starlot.schemas import SILVER_SALES
+from starlot.schemas import SALE_FIELDS, SILVER_SALES
 from starlot.sources.catalog import create_namespace
 from starlot.sources.folders import no_rows, overwrite_folder, read_checked
+from starlot.sources.plain_sales import as_sale_fields
 from starlot.sources.versioned import VersionedTable
-from starlot.star import MEASURES, NATURAL_IDS
-from starlot.warehouse.bronze import Bronze, land_lines
+from starlot.star import MEASURES, NATURAL_IDS, Star
+from starlot.warehouse.bronze import Bronze, DateCodeBronze, land_lines
 from starlot.warehouse.gold import GoldStar, apply_to_fact, compare_with_fact, merge_fact
 
 log = logging.getLogger(__name__)
 
 SILVER_TABLE = "car_sales"
-# CSV rows carry no time of change, so the name on a member's latest sale is the one kept.
-FILE_ROW_ORDER = ("sale_year", "sale_month", "sale_day", "file_name")
+# Where rows carry no time of change, the name on a member's latest sale is the one kept.
+DATE_ORDER = ("sale_year", "sale_month", "sale_day")
 
 
 class Step(Enum):
@@ -56,6 +57,16 @@ class Warehouse:
         )
         self.gold = GoldStar(spark, f"{root}/gold", f"{prefix}gold")
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        """Silver, the dimensions and the fact."""
+        return [self.silver, *self.gold.tables.values()]
+
+    def read(self) -> Star:
+        """The star as it stands in storage, whether or not this session's catalog knows it."""
+        dimensions = {each: table.read() for each, table in self.gold.dimensions.items()}
+        return Star(dimensions, self.gold.fact.read())
+
     def register(self) -> None:
         """Create the namespaces if absent, and name the tables that exist in storage."""
         create_namespace(self.spark, self.silver_namespace, f"{self.root}/silver")
@@ -102,6 +113,22 @@ class Warehouse:
             if step is stop_after:
                 break
 
+    def load_days(self, source: DataFrame) -> None:
+        """Take the new days of a source that has only the twelve `SALE_FIELDS` into the star.
+
+        A day is new if its date code is beyond all that were loaded, so call this when the
+        source's last day is complete. Each run has its own folder in bronze and in silver, and
+        reads no earlier one. The mark moves last, so a run that stopped can be called again.
+        """
+        self.register()
+        bronze = DateCodeBronze(self.spark, f"{self.root}/bronze/days", SALE_FIELDS)
+        landed = bronze.extract(as_sale_fields(source))
+        silver = f"{self.root}/silver/days/extraction={bronze.run_number()}"
+        sales = overwrite_folder(landed.withColumns(silver_columns()), silver)
+        self.gold.merge_dimensions(sales, DATE_ORDER, above_fact_keys=True)
+        merge_fact(self.gold.fact, self._keyed(sales))
+        bronze.advance_marks()
+
     def load_lines(self, lines: DataFrame, delivery: str) -> DataFrame:
         """Take one delivery of CSV lines into the star, replacing the grains that it restates.
 
@@ -115,7 +142,7 @@ class Warehouse:
         )
         landed = land_lines(lines, bronze, quarantine).accepted
         sales = overwrite_folder(landed.withColumns(silver_columns()), silver)
-        self.gold.merge_dimensions(sales, FILE_ROW_ORDER)
+        self.gold.merge_dimensions(sales, (*DATE_ORDER, "file_name"))
         compared = overwrite_folder(compare_with_fact(self.gold.fact, self._keyed(sales)), audit)
         apply_to_fact(self.gold.fact, grain_changes(compared))
         return compared

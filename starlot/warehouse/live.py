@@ -1,6 +1,7 @@
 """Tables that follow a merged silver by its changes, and a whole warehouse made of them."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starlot.schemas import BIGINT, FACT_KEYS, INT, TEXT, struct_of
 from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
 from starlot.star import DIMENSIONS, MEASURES, NATURAL_IDS, SELLERS, Dimension, Star
+from starlot.warehouse.bronze import Bronze, LookbackBronze
 from starlot.warehouse.gold import DATE_RANGES, merge_dimension
 from starlot.warehouse.merged_silver import MergedSilver
 
@@ -91,6 +93,7 @@ class LiveWarehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.silver = MergedSilver(spark, f"{root}/silver/current_sales")
         self.dimensions = {
             each: VersionedTable(spark, f"{root}/live/{each.table}", _as_stored(each).schema)
@@ -98,12 +101,31 @@ class LiveWarehouse:
         }
         self.fact = running_fact(spark, f"{root}/live/fact_sales")
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        """Silver, the dimensions and the fact."""
+        return [self.silver.table, *self.dimensions.values(), self.fact.table]
+
+    def load(self, source: DataFrame, lookback: timedelta | None = None) -> None:
+        """Land the source's rows beyond the marks, or up to `lookback` behind them, and merge them.
+
+        The marks move last, so a load that stopped is completed by calling it again.
+        """
+        location = f"{self.root}/live/bronze"
+        if lookback:
+            bronze = LookbackBronze(self.spark, location, lookback)
+        else:
+            bronze = Bronze(self.spark, location)
+        self.merge(bronze.extract(source))
+        bronze.advance_marks()
+
     def merge(self, delivery: DataFrame) -> None:
         """Merge a delivery into silver, then the dimensions, then the fact. Safe to repeat."""
         self.silver.merge(delivery)
         self.fact.catch_up(self.silver, self._give_keys)
 
     def read(self) -> Star:
+        """The star as it stands."""
         return Star(self._read_dimensions(), self.fact.read().drop("sale_count"))
 
     def _read_dimensions(self) -> dict[Dimension, DataFrame]:

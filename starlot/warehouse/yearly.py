@@ -1,6 +1,7 @@
 """A fact stored with one folder for each year, so that a backfill rewrites only that year."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starlot.functions.sales import measure_sums
 from starlot.operators.joins import lookup
@@ -17,8 +18,14 @@ class YearlyFact:
 
     def __init__(self, folder: str, dates: DataFrame):
         self.folder = folder
+        self.dates = dates
         self.years = dates.select(DATE.key, YEAR)
 
+    def sales_of(self, year: int, sales: DataFrame) -> DataFrame:
+        """The sales whose date code is in the year; no others need to be keyed for `refresh`."""
+        codes = self.dates.where(F.col(YEAR) == year).select(DATE.natural_id)
+        return lookup(sales, codes, DATE.natural_id, "left_semi")
+
     def create(self, fact: DataFrame) -> None:
         """Store an existing fact by year. The folder must not exist yet."""
         lookup(fact, self.years, DATE.key).to(YEARLY_FACT).write.parquet(

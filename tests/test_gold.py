@@ -14,6 +14,7 @@ from starlot.schemas import FACT_SALES
 from starlot.sources.inputs import read_stored_star
 from starlot.sources.versioned import RangedTable, VersionedTable
 from starlot.star import DATE, DEALER, MEASURES, NATURAL_IDS, Star
+from starlot.warehouse.export import export_star
 from starlot.warehouse.gold import DATE_RANGES, GoldStar, add_to_fact, merge_dimension, merge_fact
 from starlot.warehouse.named import NamedStar
 from starlot.warehouse.rekeying import RekeyedStar
@@ -185,3 +186,17 @@ def test_identities_continue_across_loads_and_constraints_are_checked(spark, tmp
     spark.sql(f"INSERT INTO {prefix}gold.fact_sales VALUES (3, 1, 99, 1, 1, 1.00, 1)")
     with pytest.raises(ReconciliationError, match="in no dimension.*99"):
         star.load_sales(sales(spark), load_no=3)
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_an_export_replaces_the_last_and_reads_back_whole(
+    spark, tmp_path, prefix, data_dirs, table_format
+):
+    for tables in ("generated", "awkward"):
+        star = read_stored_star(spark, data_dirs[tables])
+        exported = export_star(star, f"{prefix}out", str(tmp_path), table_format)
+
+    assert bag(exported.fact, *FACT_SALES.names) == bag(star.fact)
+    for dimension, members in star.dimensions.items():
+        assert bag(exported.dimensions[dimension]) == bag(members)
+    assert list(tmp_path.glob(f"fact_sales/*.{table_format}"))

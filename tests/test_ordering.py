@@ -73,6 +73,21 @@ def test_medians_are_exact_for_a_dominant_group_and_tiny_ones(spark):
     assert bag(result, "n", "group_size", "group_median") == bag(expected)
 
 
+def test_medians_are_exact_within_one_bin_and_across_distant_ones(spark):
+    values = {
+        "one bin": [1000 + step / 10_000 for step in range(500)],
+        "far apart": [-1e300, -3.0, 5e200, 1e300],
+        "around zero": [-1e-9, 0.0, 0.0, 1e-9, 2.0],
+        "all equal": [7.0] * 400,
+    }
+    rows = [(n, group, value) for group in values for n, value in enumerate(values[group])]
+
+    result = with_group_median(frame(spark, "n int, g string, v double", rows), "g", "v", "n")
+
+    expected = {(group, median(each)): len(each) for group, each in values.items()}
+    assert bag(result, "g", "group_median") == expected
+
+
 def test_runs_of_a_history_that_spans_many_chunks(spark):
     random = Random(5)
     long_run = [("hot", "A", time) for time in range(2 * ROWS_PER_CHUNK + 5)]

@@ -1,14 +1,20 @@
 """Whole loads: a worked example, restarts, corrections and safeguards."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from starlot.errors import LoadModeError, ReconciliationError
 from starlot.operators.quality import require_rows_add_up
 from starlot.operators.star_join import with_members
 from starlot.reports.sales_kpis import yearly_units_by_branch_name
+from starlot.schemas import SALE_FIELDS, SALE_HEADER
+from starlot.sources.plain_sales import as_sale_fields
 from starlot.star import DATE, DEALER, GRAIN, MODEL
 from starlot.warehouse import batch
 from starlot.warehouse.batch import Step, Warehouse
+from starlot.warehouse.live import LiveWarehouse
 from starlot.warehouse.silver import rebuild_cleansed_silver
 from tests.awkward_tables import HEADER
 from tests.support import bag, day, frame, sale, sales
@@ -34,8 +40,16 @@ def reopen(spark, tmp_path, prefix):
     return lambda: Warehouse(spark, f"{tmp_path}/warehouse", prefix)
 
 
-def revenue_by_dealer(warehouse: Warehouse):
-    return bag(with_members(warehouse.gold.read()), DEALER.key, "dealer_name", "revenue")
+def revenue_by_dealer(warehouse: Warehouse | LiveWarehouse):
+    return bag(with_members(warehouse.read()), DEALER.key, "dealer_name", "revenue")
+
+
+def under_header_names(rows):
+    return rows.select(*SALE_FIELDS.names).toDF(*SALE_HEADER)
+
+
+def crash(*_arguments, **_notes):
+    raise OSError("storage is away")
 
 
 def test_a_weekly_file_reaches_the_star_and_can_be_loaded_again(spark, reopen):
@@ -73,6 +87,53 @@ def test_a_load_that_stops_after_every_step_ends_like_an_unbroken_one(spark, reo
     )
 
 
+def test_a_load_by_date_code_takes_only_later_days_and_survives_a_crash(spark, reopen, monkeypatch):
+    first = [sale(1, date_id="DT9"), sale(2, date_id="DT9"), sale(3, date_id="soon")]
+    later = [sale(4, date_id="DT9"), sale(5, date_id="DT10", dealer_name="Acme Ltd", revenue=7)]
+    source = under_header_names(sales(spark, *first, *later))
+    reopen().load_days(under_header_names(sales(spark, *first)))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="away"):
+        patch.setattr(batch, "merge_fact", crash)
+        reopen().load_days(source)
+
+    reopen().load_days(source)
+
+    assert revenue_by_dealer(reopen()) == bag([(1, "Acme Ltd", 200), (1, "Acme Ltd", 7)])
+    silver = spark.read.parquet(f"{reopen().root}/silver/days")
+    assert bag(silver, "extraction", "model_name") == {(1, "M1"): 2, (2, "M1"): 1}
+
+
+def test_a_plain_source_may_differ_in_case_and_width_but_not_lack_a_field(spark):
+    source = under_header_names(sales(spark, sale(1)))
+    source = source.toDF(*(name.upper() for name in source.columns))
+    wider = source.withColumn("REVENUE", source["REVENUE"].cast("bigint"))
+    fields = as_sale_fields(wider)
+
+    assert fields.dtypes == sales(spark).select(*SALE_FIELDS.names).dtypes
+    assert fields.first().asDict() == {name: sale(1)[name] for name in SALE_FIELDS.names}
+    with pytest.raises(AnalysisException, match="dealer_name"):
+        as_sale_fields(source.drop("DealerName"))
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        as_sale_fields(wider.withColumn("REVENUE", wider["REVENUE"] * 2**31)).collect()
+
+
+def test_a_merging_load_recovers_a_late_row_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    first = [sale(1, modified_at=day(10)), sale(2, modified_at=day(10))]
+    late = sale(3, dealer_name="Old Name", modified_at=day(9), batch_no=2)
+    too_late = sale(4, modified_at=day(8), batch_no=2)
+    moved = sale(2, dealer_id="D2", dealer_name="Zed", revenue=70, modified_at=day(11), batch_no=2)
+    source, margin = sales(spark, *first, late, too_late, moved), timedelta(days=2)
+    healthy, failing = (LiveWarehouse(spark, str(tmp_path)) for _ in range(2))
+    monkeypatch.setattr(failing.fact, "catch_up", crash)
+    healthy.load(sales(spark, *first))
+    with pytest.raises(OSError, match="away"):
+        failing.load(source, margin)
+
+    healthy.load(source, margin)
+
+    assert revenue_by_dealer(healthy) == bag([(1, "Acme", 200), (2, "Zed", 70)])
+
+
 def test_the_load_mode_must_fit_the_warehouse(spark, reopen):
     with pytest.raises(LoadModeError, match="run a full load"):
         reopen().load(sales(spark), incremental=True)
