@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starlot.plans import all_jobs
 from starlot.schemas import BRONZE_SALES
 from starlot.session import build_session
-from starlot.sources.csv_files import read_lines
+from starlot.sources.csv_files import read_lines, stream_lines
 from starlot.sources.database import Database
-from starlot.streaming.inbox import drain, watch_folder
+from starlot.streaming.inbox import run_streams, watch_folder
+from starlot.streaming.landing import append_bad_lines, append_good_lines
 from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.batch import Step, Warehouse
 from starlot.warehouse.export import export_star
@@ -23,6 +24,7 @@ from starlot.warehouse.live import LiveWarehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in `argv`, or on the process's own command line."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("starlot").setLevel(logging.INFO)
@@ -58,10 +60,10 @@ def _parser() -> ArgumentParser:
     _add_source_options(merge, split_by="sale_ref")
     merge.add_argument("--lookback-days", type=float, default=0, help="margin for late rows")
 
-    follow = command("follow", _follow)
-    follow.add_argument("--warehouse", required=True, metavar="FOLDER")
-    follow.add_argument("--inbox", required=True, metavar="FOLDER", help="where Parquet arrives")
-    follow.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: once")
+    for options in (command("follow", _follow), command("follow-csv", _follow_csv)):
+        options.add_argument("--warehouse", required=True, metavar="FOLDER")
+        options.add_argument("--inbox", required=True, metavar="FOLDER", help="where files arrive")
+        options.add_argument("--every", metavar="INTERVAL", help="like '5 minutes'; default: once")
 
     export, status = command("export", _export), command("status", _status)
     for options in (export, status):
@@ -117,16 +119,20 @@ def _merge(arguments: Namespace) -> None:
 
 
 def _follow(arguments: Namespace) -> None:
-    """Keep the live tables current from arriving files."""
-    writer = merge_each_delivery(
-        watch_folder(_session(), arguments.inbox, BRONZE_SALES),
-        _live_warehouse(arguments).merge,
-        f"{arguments.warehouse}/checkpoint",
+    """Keep the live tables current from arriving Parquet files."""
+    sales = watch_folder(_session(), arguments.inbox, BRONZE_SALES)
+    merge, checkpoint = _live_warehouse(arguments).merge, f"{arguments.warehouse}/checkpoints/live"
+    run_streams(arguments.every, merge_each_delivery(sales, merge, checkpoint))
+
+
+def _follow_csv(arguments: Namespace) -> None:
+    """Append arriving CSV files to silver, and their bad lines to quarantine."""
+    lines, root = stream_lines(_session(), arguments.inbox), arguments.warehouse
+    run_streams(
+        arguments.every,
+        append_good_lines(lines, f"{root}/silver/lines", f"{root}/checkpoints/good_lines"),
+        append_bad_lines(lines, f"{root}/quarantine/lines", f"{root}/checkpoints/bad_lines"),
     )
-    if arguments.every:
-        writer.trigger(processingTime=arguments.every).start().awaitTermination()
-    else:
-        drain(writer)
 
 
 def _export(arguments: Namespace) -> None:

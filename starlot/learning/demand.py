@@ -20,6 +20,8 @@ HISTORY_MONTHS = 24
 SHARE_HALF_LIFE = 6
 # Growth beyond these factors says that the earlier year was only partly recorded.
 PLAUSIBLE_GROWTH = (2 / 3, 3 / 2)
+# A month this many times as large as a good one holds misdated or bulk sales, not a season.
+SPIKE_FACTOR = 2
 
 
 def month_number(year: int, month: int) -> int:
@@ -47,12 +49,13 @@ def forecast_units(monthly: DataFrame, first_month: int, months: int) -> DataFra
     if not 1 <= months <= 12:
         raise ValueError("the forecast reaches from 1 to 12 months ahead")
     history = monthly.withColumn("age", first_month - F.col("month_no")).where("age > 0")
-    is_recent = F.col("age") <= HISTORY_MONTHS
-    market = dict(history.where(is_recent).groupBy("age").agg(F.sum("units")).collect())
+    recent = history.where(F.col("age") <= HISTORY_MONTHS)
+    market = _without_spikes(dict(recent.groupBy("age").agg(F.sum("units")).collect()))
 
     decay = 0.5 ** (1 / SHARE_HALF_LIFE)
     weighted_market = sum(units * decay**age for age, units in market.items())
-    weighted_units = sum_or_zero(F.when(is_recent, F.col("units") * F.pow(decay, "age")))
+    weight = F.when(F.col("age").isin(list(market)), F.pow(decay, "age"))
+    weighted_units = sum_or_zero(F.col("units") * weight)
     share = F.coalesce(F.try_divide(weighted_units, F.lit(weighted_market)), F.lit(0.0))
     return (
         history.groupBy("model_category")
@@ -66,6 +69,13 @@ def forecast_units(monthly: DataFrame, first_month: int, months: int) -> DataFra
     )
 
 
+def _without_spikes(units_by_age: dict[int, int]) -> dict[int, int]:
+    """The months that stay within `SPIKE_FACTOR` times the upper quartile of all."""
+    ranked = sorted(units_by_age.values()) or [0]
+    limit = SPIKE_FACTOR * ranked[len(ranked) * 3 // 4]
+    return {age: units for age, units in units_by_age.items() if units <= limit}
+
+
 def _market_forecast(units_by_age: dict[int, int], months: int) -> list[float]:
     """The market's units in the coming months, from its units so many months ago."""
     last_year = {age: units for age, units in units_by_age.items() if age <= 12}

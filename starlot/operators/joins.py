@@ -61,8 +61,11 @@ def lookup(
         salts = F.lit(SALTS)
     else:
         salts = F.when(is_hot_in(skewed_like, keys), HOT_SALTS).otherwise(1)
-    # The partition's number sends even exact copies of a row different ways.
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    # The partition's number sends even exact copies of a row different ways. Text stays out of
+    # the hash, so that the optimizer can still drop the names that nothing later reads.
+    numbers = [column for column, kind in rows.dtypes if kind != "string"]
+    scattered = F.hash(*keys, *numbers).cast("bigint") + F.spark_partition_id()
+    dealt = rows.withColumn(_SALT, F.pmod(scattered, salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(dealt, copies, [*keys, _SALT], how).drop(_SALT)
 

@@ -5,6 +5,14 @@ writes goes to a new workspace under `spark.checkpoint.dir`, so it can be run at
 rehearse a load or to look at its outcome. For lasting tables, give the classes of
 `starlot.warehouse` a location of your own, as the jobs show.
 
+Unless a job says otherwise:
+
+- A sale counts once, by its current version: the row with the greatest `modified_at` and, among
+  those, `batch_no`. Every row of the stored fact counts, repeats too.
+- A grain is one combination of the fact's four keys, and null equals null in it.
+- Text compares exactly and sorts by code point.
+- A sum skips nulls, and is null if there is nothing to add.
+
 Where plain SQL can state a job's result, `<job>.sql` beside the job does so in DuckDB's dialect,
 and the tests hold the two against each other.
 """

@@ -1,0 +1 @@
+"""Jobs that clean sales rows and the partner feed."""

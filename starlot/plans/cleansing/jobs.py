@@ -32,23 +32,35 @@ UNKNOWN_NAME = "Unknown"
 
 
 def dedupe_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each record once, even if a later delivery brought it again, and count its copies."""
+    """Keep each record once, even if a later delivery brought it again, and count its copies.
+
+    Rows are one record if they differ in nothing but `batch_no`; a correction is a new record.
+    """
     return distinct_records(read_sales(spark, data_dir))
 
 
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest version of each sale, and count how many versions it had."""
+    """Keep the newest version of each sale, and count how many versions it had.
+
+    The whole row wins, nulls included, and an old version does not win by arriving late.
+    """
     sales = read_sales(spark, data_dir)
     return current_sales(sales).join(version_counts(sales), "sale_ref")
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the rows that have all four ids and both measures."""
+    """Keep the rows that have all four ids and both measures.
+
+    A blank id is missing, but a measure of zero or less is not. Repeats stay.
+    """
     return without_missing(read_sales(spark, data_dir), [*NATURAL_IDS, *MEASURES])
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each sale's missing measures with its model's mean, and missing names with 'Unknown'."""
+    """Fill each sale's missing measures with its model's mean, and missing names with 'Unknown'.
+
+    Where the model has no mean, that of all current sales is used. Filled measures are flagged.
+    """
     sales = read_sales(spark, data_dir)
     flags = {"revenue": "revenue_imputed", "units_sold": "units_imputed"}
     filled = fill_with_means(
@@ -63,12 +75,18 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the branch or dealer id for sales that lack it, where the name leaves no doubt."""
+    """Propose the branch or dealer id for sales that lack it, where the name leaves no doubt.
+
+    One row for each missing id of a current sale, with the number of ids that its name fits.
+    """
     return recovered_ids(read_sales(spark, data_dir))
 
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the feed's four date layouts as real dates, and say which layout each message used."""
+    """Read the feed's four date layouts as real dates, and say which layout each message used.
+
+    A message without a real date has nulls and the `date_status` 'missing' or 'invalid'.
+    """
     dated = _messages(spark, data_dir, "sale_date_text").withColumn(
         "sale_date", parse_date("sale_date_text")
     )
@@ -79,7 +97,10 @@ def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Even out white space and case in the feed, so that variants of one value agree."""
+    """Even out white space and case in the feed, so that variants of one value agree.
+
+    Seller ids are upper-cased. Names keep their case; `dealer_name_key` is the form to match on.
+    """
     ids, free_text = ["branch_id", "dealer_id"], ["model_id", "dealer_name", "remark"]
     messages = _messages(spark, data_dir, *ids, *free_text)
     return normalized(messages, keep_case=free_text, upper_case=ids).select(
@@ -93,7 +114,10 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sale the standard name of its make, and log how many the alias list misses."""
+    """Give each sale the standard name of its make, and log how many the alias list misses.
+
+    A make without an alias is kept as written but trimmed, with the `match_status` 'unmapped'.
+    """
     sales = current_sales(read_sales(spark, data_dir), "sale_ref", "product_name")
     aliases = read_input(spark, data_dir, "product_aliases")
     named = overwrite_folder(
@@ -105,7 +129,10 @@ def standardize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_product_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the spellings that the alias list lacks, each with the nearest standard name."""
+    """List the spellings that the alias list lacks, each with the nearest standard name.
+
+    `row_count` shows which matter most. There is no suggestion beyond two edits.
+    """
     aliases = read_input(spark, data_dir, "product_aliases")
     return unmapped_spellings(read_sales(spark, data_dir), "product_name", aliases)
 
@@ -132,7 +159,10 @@ def cast_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_rules(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] | None = None
 ) -> DataFrame:
-    """Send sales that break a rule to quarantine with all their reasons; give every verdict."""
+    """Send sales that break a rule to quarantine with all their reasons; give every verdict.
+
+    `rules` default to `sales_rules`. One row for each current sale, accepted or not.
+    """
     sales = current_sales(read_sales(spark, data_dir))
     judged = sales.withColumn("broken_rules", broken_rule_names(rules or sales_rules()))
     sifted = write_sifted(judged, "broken_rules", new_workspace(spark) / "sales")

@@ -1,0 +1 @@
+"""Jobs that build and audit the dimensions."""

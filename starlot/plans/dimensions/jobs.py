@@ -23,7 +23,10 @@ from starlot.warehouse.named import BRANCH_NAMES, DEALER_NAMES, NamedStar
 
 
 def dims_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all four dimensions from nothing, keyed 1, 2, 3 in id order, and list their members."""
+    """Build all four dimensions from nothing, keyed 1, 2, 3 in id order, and list their members.
+
+    A member's `label` is its latest name, its model category or, for a date, null.
+    """
     gold = _empty_gold(spark)
     gold.merge_dimensions(read_sales(spark, data_dir))
     return union_all(
@@ -37,27 +40,42 @@ def dims_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_branch_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the branches into the stored dimension: latest name wins, old keys stay."""
+    """Merge the branches into the stored dimension: latest name wins, old keys stay.
+
+    New ids get the keys after the greatest stored one. Returns the whole dimension.
+    """
     return _merged_twice(spark, data_dir, BRANCH)
 
 
 def dim_dealer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the dealers into the stored dimension: latest name wins, old keys stay."""
+    """Merge the dealers into the stored dimension: latest name wins, old keys stay.
+
+    New ids get the keys after the greatest stored one. Returns the whole dimension.
+    """
     return _merged_twice(spark, data_dir, DEALER)
 
 
 def dim_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the models into the stored dimension, with category and name taken from the id."""
+    """Merge the models into the stored dimension, with category and name taken from the id.
+
+    These overwrite what was entered by hand. Returns the whole dimension.
+    """
     return _merged_twice(spark, data_dir, MODEL)
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the new date codes to the stored dimension, and list all codes with their keys."""
+    """Add the new date codes to the stored dimension, and list all codes with their keys.
+
+    A code is one member even if it is malformed or its rows disagree on the date.
+    """
     return _merged_twice(spark, data_dir, DATE).select(DATE.key, DATE.natural_id)
 
 
 def dim_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the date dimension with day, month and year, settled by the current sales' majority."""
+    """Build the date dimension with day, month and year, settled by the current sales' majority.
+
+    Only real dates count as `votes`, and a tie goes to the earliest.
+    """
     sales = current_sales(read_sales(spark, data_dir), "date_id", *DATE.attributes)
     calendar = calendar_by_majority(sales.where(F.isnotnull("date_id")))
     keyed = number_rows(calendar, ["date_id"], DATE.key).select(DATE.key, *calendar.columns)
@@ -65,7 +83,10 @@ def dim_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_dims_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill name-keyed branch and dealer dimensions in two loads, appending only unseen names."""
+    """Fill name-keyed branch and dealer dimensions in two loads, appending only unseen names.
+
+    One row for each name, with its `member_key` and the load that added it.
+    """
     workspace, sellers = new_workspace(spark), (BRANCH_NAMES, DEALER_NAMES)
     star = NamedStar(spark, workspace / "gold", f"{workspace.prefix}gold")
     initial, _ = read_deliveries(spark, data_dir)
@@ -83,12 +104,18 @@ def name_dims_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every id and label pair that the sales offer, before any conflict is settled."""
+    """List every id and label pair that the sales offer, before any conflict is settled.
+
+    An id with two names gives two rows, and null ids are listed too.
+    """
     return dimension_audits.offered_members(read_sales(spark, data_dir))
 
 
 def dim_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the branch and dealer merges: who is new, renamed, unchanged or absent."""
+    """Preview the branch and dealer merges: who is new, renamed, unchanged or absent.
+
+    One row for each id that is stored or sold under, with both names. Nothing is written.
+    """
     stored = read_stored_dimensions(spark, data_dir)
     return dimension_audits.pending_seller_changes(read_sales(spark, data_dir), stored)
 
@@ -100,12 +127,18 @@ def dim_key_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each delivery inserts into and updates in the branch and dealer dimensions."""
+    """Count what each delivery inserts into and updates in the branch and dealer dimensions.
+
+    One row for each dimension and delivery, as if they had been merged in order from nothing.
+    """
     return dimension_audits.seller_merge_history(read_sales(spark, data_dir))
 
 
 def dealer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the earlier dealer names that Type 1 merges overwrite, with their validity."""
+    """Recover the earlier dealer names that Type 1 merges overwrite, with their validity.
+
+    One row for each stretch of time under one name; `valid_to` is null for the present one.
+    """
     return dealers.name_history(read_sales(spark, data_dir))
 
 

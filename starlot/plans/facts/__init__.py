@@ -1,0 +1 @@
+"""Jobs that build, migrate and export the fact."""

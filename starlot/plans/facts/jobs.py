@@ -32,7 +32,10 @@ SALE_LINES = struct_of(
 
 
 def fact_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a fact with one row for each sale; an id that no dimension knows gets a null key."""
+    """Create a fact with one row for each sale; an id that no dimension knows gets a null key.
+
+    The stored dimensions are used as they are, and sales of one grain are not added up.
+    """
     return _load_sale_lines(spark, data_dir, how="left")
 
 
@@ -42,7 +45,10 @@ def fact_matched_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the sales into the stored fact, replacing the grains they touch, twice to no effect."""
+    """Merge the sales into the stored fact, replacing the grains they touch, twice to no effect.
+
+    Returns the whole fact. Stored rows of other grains stay as they are, repeats too.
+    """
     gold = _stored_gold(spark, data_dir)
     sales = stage(keyed_current_sales(read_sales(spark, data_dir), gold.read_dimensions()))
     for _ in range(2):
@@ -51,7 +57,10 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the fact merge: the grains it would insert or update, with old and new amounts."""
+    """Preview the fact merge: the grains it would insert or update, with old and new amounts.
+
+    A grain that is stored in several rows counts as an update even if its totals are right.
+    """
     star = read_stored_star(spark, data_dir)
     sales = keyed_current_sales(read_sales(spark, data_dir), star.dimensions)
     return grain_changes(compare_grains(star.fact, sales))
@@ -73,7 +82,10 @@ def fact_additive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_year_refresh(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    """Store the fact by year, and backfill one year from the sales without touching the others."""
+    """Store the fact by year, and backfill one year from the sales without touching the others.
+
+    The year's stored rows all go, and the totals of its sales come. Returns the whole fact.
+    """
     star, rows = read_stored_star(spark, data_dir), read_sales(spark, data_dir)
     fact = YearlyFact(new_workspace(spark) / "gold/fact_sales", star.dimensions[DATE])
     fact.create(star.fact)
@@ -83,7 +95,10 @@ def fact_year_refresh(spark: SparkSession, data_dir: str, year: int = 2022) -> D
 
 
 def fact_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored fact row a dense, reproducible `sale_id` and write the numbered table."""
+    """Give every stored fact row a dense, reproducible `sale_id` and write the numbered table.
+
+    The ids follow the date, branch, dealer and model keys and then the measures, nulls first.
+    """
     fact = read_input(spark, data_dir, "stored_fact")
     place_in_files = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     numbered = number_facts(fact, tie_breaker=place_in_files)
@@ -91,7 +106,10 @@ def fact_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a name-keyed star whose fact has an identity column and only fully matched sales."""
+    """Load a name-keyed star whose fact has an identity column and only fully matched sales.
+
+    Returns the fact, in which `sale_id` counts from 1 in the order of the sale numbers.
+    """
     workspace = new_workspace(spark)
     star = NamedStar(spark, workspace / "gold", f"{workspace.prefix}gold")
     columns = ["sale_ref", "branch_name", "dealer_name", "model_id", "date_id", *MEASURES]
@@ -100,14 +118,20 @@ def identity_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_rekey_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the stored star from scattered keys to dense ones, and return the rewritten fact."""
+    """Migrate the stored star from scattered keys to dense ones, and return the rewritten fact.
+
+    Every fact keeps its members. A key that had none becomes null.
+    """
     rekeyed = RekeyedStar(spark, new_workspace(spark) / "gold")
     rekeyed.publish(read_stored_star(spark, data_dir))
     return rekeyed.read().fact
 
 
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the star as one flat table with a folder for each year, for reporting tools."""
+    """Export the star as one flat table with a folder for each year, for reporting tools.
+
+    Every fact row is in it; one whose key has no member has nulls for that dimension.
+    """
     labels = [name for each in DIMENSIONS for name in (each.natural_id, *each.attributes)]
     labelled = with_members(_stored_gold(spark, data_dir).read())
     flat = with_unit_price(labelled.select(*labels, *MEASURES))

@@ -1,0 +1 @@
+"""Jobs that land source rows in bronze."""

@@ -1,0 +1 @@
+"""Jobs that report on the business."""

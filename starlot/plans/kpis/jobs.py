@@ -12,17 +12,26 @@ from starlot.warehouse.merged_silver import MergedSilver
 
 
 def units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the units sold under each branch name in each year, best sellers first."""
+    """Report the units sold under each branch name in each year, best sellers first.
+
+    This is a report on raw silver: every delivered row counts, repeats too.
+    """
     return sales_kpis.yearly_units_by_branch_name(read_sales(spark, data_dir))
 
 
 def kpi_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each branch's revenue, units, average price and number of dealers."""
+    """Report each branch's revenue, units, average price and number of dealers.
+
+    Facts without a known branch share one row, so the report adds up to the stored fact.
+    """
     return star_kpis.branch_kpis(read_stored_star(spark, data_dir))
 
 
 def kpi_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all dealers by revenue, including those that sold nothing."""
+    """Rank all dealers by revenue, including those that sold nothing.
+
+    Equal revenue gives an equal rank. Facts without a known dealer count in no share.
+    """
     return star_kpis.dealer_ranking(read_stored_star(spark, data_dir))
 
 
@@ -32,7 +41,10 @@ def kpi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly revenue and units, year to date and against the year before."""
+    """Report monthly revenue and units, year to date and against the year before.
+
+    Months are those of the date dimension, and one without facts has no row.
+    """
     return star_kpis.monthly_kpis(read_stored_star(spark, data_dir))
 
 
@@ -48,13 +60,19 @@ def kpi_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one reporting table with totals by branch, dealer, model and year, and overall."""
+    """Write one reporting table with totals by branch, dealer, model and year, and overall.
+
+    `breakdown` tells the five kinds of row apart, and each kind adds up to the same total.
+    """
     overview = star_kpis.kpi_overview(read_stored_star(spark, data_dir))
     return overwrite_folder(overview, new_workspace(spark) / "gold/kpi_overview")
 
 
 def kpi_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales by city, with subtotals by region and a grand total."""
+    """Report sales by city, with subtotals by region and a grand total.
+
+    `dealer_count` counts distinct dealers, so unlike the other figures it does not add up.
+    """
     branches = read_input(spark, data_dir, "branch_details")
     return sales_kpis.location_rollup(read_sales(spark, data_dir), branches)
 
@@ -75,13 +93,19 @@ def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_models_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the three best-selling models of each region and year."""
+    """Report the three best-selling models of each region and year.
+
+    Units decide, then revenue. Facts without a known region, year or model are left out.
+    """
     branches = read_input(spark, data_dir, "branch_details")
     return star_kpis.top_models(read_stored_star(spark, data_dir), branches)
 
 
 def branch_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the branches by revenue, to show how few of them bring in most of it."""
+    """Order the branches by revenue, to show how few of them bring in most of it.
+
+    Only branches with positive revenue are listed, so `cumulative_share` rises to 1.
+    """
     return sales_kpis.branch_pareto(read_sales(spark, data_dir))
 
 
@@ -95,21 +119,33 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dealer_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each dealer's revenue with the year before, and show who started or stopped."""
+    """Compare each dealer's revenue with the year before, and show who started or stopped.
+
+    A dealer has a row for each year with sales and for the year after, if the data reaches it.
+    """
     return dealers.yearly_growth(read_sales(spark, data_dir))
 
 
 def dealer_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each dealer's daily sales with trailing 30-day totals."""
+    """Report each dealer's daily sales with trailing 30-day totals.
+
+    The window is in calendar days, though only days with sales get a row.
+    """
     return dealers.rolling_totals(read_sales(spark, data_dir))
 
 
 def dealer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the dealer ids that shared names link, to match id-keyed and name-keyed dealers."""
+    """Group the dealer ids that shared names link, to match id-keyed and name-keyed dealers.
+
+    Links may chain. One row for each id, with the least id of its group as `group_id`.
+    """
     return dealers.identity_groups(read_sales(spark, data_dir))
 
 
 def dealer_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow ownership to the top, and report each dealer's revenue beside its group's."""
+    """Follow ownership to the top, and report each dealer's revenue beside its group's.
+
+    One row for each listed dealer. Where ownership runs in a ring there is no top and no group.
+    """
     details = read_input(spark, data_dir, "dealer_details")
     return dealers.ownership_rollup(read_sales(spark, data_dir), details)

@@ -1,0 +1 @@
+"""Jobs that run the whole warehouse."""

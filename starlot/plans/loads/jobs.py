@@ -18,7 +18,10 @@ from starlot.warehouse.live import LiveWarehouse
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the namespaces and typed tables from the stored star, twice, and describe them."""
+    """Set up the namespaces and typed tables from the stored star, twice, and describe them.
+
+    One row for each of the six tables, with its size and, for a dimension, its greatest key.
+    """
     warehouse = _new_warehouse(spark)
     for _ in range(2):
         warehouse.set_up(copy_from=stored_star_paths(data_dir))
@@ -40,7 +43,10 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load an empty warehouse from the source, and read the fact back with its members' names."""
+    """Load an empty warehouse from the source, and read the fact back with its members' names.
+
+    One row for each combination of the four ids that has current sales.
+    """
     warehouse = _new_warehouse(spark)
     warehouse.load(read_sales(spark, data_dir), incremental=False)
     labels = [*NATURAL_IDS, "branch_name", "dealer_name", "model_category"]
@@ -112,7 +118,10 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_increment_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the delivered CSV files into the stored star, and read back the grains they touched."""
+    """Take the delivered CSV files into the stored star, and read back the grains they touched.
+
+    New ids become members first. `replaced_rows` counts the stored rows that a grain replaced.
+    """
     warehouse = _new_warehouse(spark)
     warehouse.gold.adopt(stored_star_paths(data_dir))
     lines = read_input(spark, data_dir, "sales_file_lines")

@@ -1,0 +1 @@
+"""Jobs that estimate and predict."""

@@ -16,7 +16,10 @@ HOLDOUT_EVERY = 5
 
 
 def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct sales, branches and dealers by delivery and so far, from saved sketches."""
+    """Estimate distinct sales, branches and dealers by delivery and so far, from saved sketches.
+
+    A new delivery adds its own sketches, so the running estimate never rereads older rows.
+    """
     columns = ["sale_ref", "branch_id", "dealer_id"]
     sketches = estimates.distinct_sketches(read_sales(spark, data_dir), columns)
     saved = overwrite_folder(sketches, new_workspace(spark) / "sketches")
@@ -24,17 +27,26 @@ def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of prices for each model category and year."""
+    """Estimate the spread of prices for each model category and year.
+
+    The 10th, 50th, 90th and 99th percentiles are real prices of very nearly the right rank.
+    """
     return estimates.price_quantiles(read_sales(spark, data_dir))
 
 
 def approx_dominant_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the branches, dealers and models that stand on at least 1% of all rows."""
+    """Find the branches, dealers and models that stand on at least 1% of all rows.
+
+    These are the keys that skew joins and shuffles.
+    """
     return estimates.dominant_members(read_sales(spark, data_dir), [BRANCH, DEALER, MODEL])
 
 
 def learned_revenue_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict revenue for sales that lack it, and for held-out sales to show its accuracy."""
+    """Predict revenue for sales that lack it, and for held-out sales to show its accuracy.
+
+    `sale_role` says which is which. The model is saved and predicts from storage.
+    """
     role = (
         F.when(F.isnull("revenue"), "missing")
         .when(F.col("sale_ref") % HOLDOUT_EVERY == 0, "holdout")
@@ -72,5 +84,8 @@ def learned_units_forecast(
 
 
 def learned_dealer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the dealers into four peer groups by the mix of model categories that they sell."""
+    """Sort the dealers into four peer groups by the mix of model categories that they sell.
+
+    `centre_distance` shows how untypical a dealer is of its group.
+    """
     return segments.dealer_segments(read_sales(spark, data_dir))

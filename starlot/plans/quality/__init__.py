@@ -1,0 +1 @@
+"""Jobs that check the data's quality."""

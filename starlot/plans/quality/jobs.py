@@ -13,24 +13,36 @@ from starlot.star import GRAIN, MEASURES
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number and rate of rows that break each sales rule, for each delivery."""
+    """Give the number and rate of rows that break each sales rule, for each delivery.
+
+    Every delivered row is checked, and one row can break several rules.
+    """
     return quality.violations_per_rule(read_sales(spark, data_dir), sales_rules(), ["batch_no"])
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids with several attribute values, which a plain DISTINCT would make several members."""
+    """Find ids with several attribute values, which a plain DISTINCT would make several members.
+
+    One row for each such id, with how many of its rows stray from the most frequent value.
+    """
     return dimension_audits.conflicting_attributes(read_sales(spark, data_dir))
 
 
 def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find grains that the stored fact holds more than once, and tell copies from rival rows."""
+    """Find grains that the stored fact holds more than once, and tell copies from rival rows.
+
+    `distinct_rows` is 1 where all rows of the grain have the same measures.
+    """
     distinct_rows = F.count_distinct(F.struct(*MEASURES)).alias("distinct_rows")
     fact = read_input(spark, data_dir, "stored_fact")
     return quality.repeated_keys(fact, GRAIN, distinct_rows, *measure_sums())
 
 
 def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stored fact's null and orphan keys, with the amounts that hang on them."""
+    """Find the stored fact's null and orphan keys, with the amounts that hang on them.
+
+    One row for each dimension and offending key, so a sound star gives none.
+    """
     return quality.broken_foreign_keys(read_stored_star(spark, data_dir))
 
 
@@ -40,12 +52,18 @@ def surrogate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the twelve business columns of each delivery, to make drift visible."""
+    """Profile the twelve business columns of each delivery, to make drift visible.
+
+    Counts are exact. The size of a text is its length, and that of a number its value.
+    """
     return quality.profile_columns(read_sales(spark, data_dir), SALE_FIELDS.names, ["batch_no"])
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what a plain high-water mark would skip, to choose a lookback margin."""
+    """Measure what a plain high-water mark would skip, to choose a lookback margin.
+
+    One row for each source and delivery; `max_lag_seconds` is how late its worst lost row was.
+    """
     return load_audits.late_rows(read_sales(spark, data_dir))
 
 
@@ -55,17 +73,26 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the sales with the stored fact day by day, to find what gold lacks or misstates."""
+    """Compare the sales with the stored fact day by day, to find what gold lacks or misstates.
+
+    The `outcome` of a date code is 'equal', 'differs', 'source_only' or 'fact_only'.
+    """
     star = read_stored_star(spark, data_dir)
     return load_audits.daily_reconciliation(read_sales(spark, data_dir), star)
 
 
 def star_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many sales an inner star join would lose, and to which dimensions."""
+    """Show how many sales an inner star join would lose, and to which dimensions.
+
+    One row for each pattern of known and unknown ids. An inner join keeps the all-true row.
+    """
     stored = read_stored_dimensions(spark, data_dir)
     return load_audits.join_coverage(read_sales(spark, data_dir), stored)
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag sales priced beyond three times, or under a third of, their model's exact median."""
+    """Flag sales priced beyond three times, or under a third of, their model's exact median.
+
+    Such prices are mostly slipped digits. Models with fewer than five priced sales are left out.
+    """
     return sales_kpis.price_outliers(read_sales(spark, data_dir))

@@ -1,0 +1 @@
+"""Jobs that build silver."""

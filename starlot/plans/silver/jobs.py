@@ -16,12 +16,19 @@ from starlot.warehouse.silver import (
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver: every bronze row with its model category, model name and unit price."""
+    """Rebuild silver: every bronze row with its model category, model name and unit price.
+
+    Nothing is cleaned or dropped, so repeats and superseded versions are in the result.
+    """
     return rebuild_silver(spark, input_path(data_dir, "car_sales"), new_workspace(spark) / "silver")
 
 
 def silver_cleansed_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver with one clean row for each sale, and quarantine incomplete sales."""
+    """Rebuild silver with one clean row for each sale, and quarantine incomplete sales.
+
+    White space is evened out and seller ids are upper-cased. A sale is incomplete if its newest
+    version then lacks an id or a measure. Returns the accepted sales.
+    """
     bronze, silver = input_path(data_dir, "car_sales"), new_workspace(spark) / "silver"
     return rebuild_cleansed_silver(spark, bronze, silver).accepted.select(
         "sale_ref", *NATURAL_IDS, "sale_date", *NAMES, *MEASURES, *SILVER_ADDITIONS.names
@@ -29,7 +36,10 @@ def silver_cleansed_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from the initial load, then merge the later rows in, twice to no effect."""
+    """Build silver from the initial load, then merge the later rows in, twice to no effect.
+
+    Returns each current sale with its `merge_action`: 'kept', 'updated' or 'inserted'.
+    """
     initial, later = read_deliveries(spark, data_dir)
     silver = MergedSilver(spark, new_workspace(spark) / "silver")
     for delivery in (initial, later, later):
@@ -38,7 +48,10 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the partner feed into typed, standardised silver rows and quarantine the unreadable."""
+    """Turn the partner feed into typed, standardised silver rows and quarantine the unreadable.
+
+    Returns one row for each message whose dealer, date, revenue and units could all be read.
+    """
     feed = read_input(spark, data_dir, "partner_feed")
     aliases = read_input(spark, data_dir, "product_aliases")
     sifted = load_feed(feed, aliases, new_workspace(spark) / "silver")

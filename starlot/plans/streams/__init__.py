@@ -1,0 +1 @@
+"""Jobs that run on streams."""

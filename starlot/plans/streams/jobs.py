@@ -51,14 +51,20 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let each record of the sales stream through once, however much later a copy comes."""
+    """Let each record of the sales stream through once, however much later a copy comes.
+
+    Returns the records, which are the rows without their `batch_no`.
+    """
     records = new_workspace(spark) / "records"
     _stream_sales(spark, data_dir, partial(landing.append_first_copies, folder=records))
     return read_folder(spark, records, BRONZE_SALES).drop("batch_no")
 
 
 def stream_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the stored dealer dimension current from the stream; late rows undo no newer name."""
+    """Keep the stored dealer dimension current from the stream; late rows undo no newer name.
+
+    Returns the whole dimension; `is_new` marks the dealers that the stream brought.
+    """
     dealers = with_row_order(DEALER)
     table = VersionedTable(spark, new_workspace(spark) / f"gold/{DEALER.table}", dealers.schema)
     table.adopt(input_path(data_dir, "stored_dim_dealer"))
@@ -69,7 +75,10 @@ def stream_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a fact current from the stream, moving each corrected sale to its new grain."""
+    """Keep a fact current from the stream, moving each corrected sale to its new grain.
+
+    The fact starts empty and takes its keys from the stored dimensions. Emptied grains go.
+    """
     workspace = new_workspace(spark)
     fact = running_fact(spark, workspace / "gold/fact_sales")
     silver = MergedSilver(spark, workspace / "silver", [*NATURAL_IDS, *MEASURES])
@@ -80,14 +89,20 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drive silver, the dimensions and the fact from the stream, and read the fact by its ids."""
+    """Drive silver, the dimensions and the fact from the stream, and read the fact by its ids.
+
+    The warehouse starts empty, and ends the same in whatever order the rows arrive.
+    """
     warehouse = LiveWarehouse(spark, new_workspace(spark).root)
     _merge_and_replay(spark, data_dir, warehouse.merge)
     return with_members(warehouse.read()).select(*NATURAL_IDS, *MEASURES)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor each source's daily volume and incomplete rows, by the day they were written."""
+    """Monitor each source's daily volume and incomplete rows, by the day they were written.
+
+    A row is incomplete if an id or a measure is null. Late rows still count for their own day.
+    """
     table = VersionedTable(spark, new_workspace(spark) / "activity", monitors.DAILY_ACTIVITY)
     job = partial(monitors.track_daily_activity, table=table)
     _stream_sales(spark, data_dir, job, ["source_name", "modified_at", *NATURAL_IDS, *MEASURES])
@@ -95,7 +110,10 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the stream for ids that the stored dimensions lack, before facts lose their keys."""
+    """Watch the stream for ids that the stored dimensions lack, before facts lose their keys.
+
+    One row for each such id, with how often and over what time it was seen.
+    """
     table = VersionedTable(spark, new_workspace(spark) / "unknown", monitors.UNKNOWN_MEMBERS)
     stored = read_stored_dimensions(spark, data_dir)
     job = partial(monitors.track_unknown_members, dimensions=stored, table=table)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A very large delivery is laid out in parts of this many lines, by several tasks.
-LINES_PER_PART = 100_000
+from starlot.sources.folders import EVERY_ARRIVING_FILE
+from starlot.sources.scratch import stage
 
 # A line break would split a line in two, and readers drop a byte order mark that opens a file.
 _ALTERED_BY_TEXT_FILES = r"[\r\n]|\A\x{FEFF}"
@@ -19,26 +19,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_lines` for files as they arrive."""
-    return _named_lines(spark.readStream.text(folder))
+    return _named_lines(spark.readStream.options(**EVERY_ARRIVING_FILE).text(folder))
 
 
 def restore_files(lines: DataFrame, folder: str) -> DataFrame:
     """Lay a table of numbered lines out as CRLF text files and read its lines from them.
 
-    Each `file_name` gets a subfolder. The rare line that a text file cannot carry unchanged goes
-    around the files, so the result holds exactly the lines that were given.
+    Each `file_name` gets a subfolder, with one part from each task that holds lines of it, so
+    nothing is shuffled. The rare line that a text file cannot carry unchanged goes around the
+    files, so the result holds exactly the lines that were given.
     """
     bypasses = F.col("line_text").rlike(_ALTERED_BY_TEXT_FILES)
     (
         lines.where(~bypasses)
         .withColumn("delivery", F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")))
-        .repartition("delivery", F.floor(F.col("line_no") / LINES_PER_PART))
         .sortWithinPartitions("delivery", "line_no")
         .select("delivery", "line_text")
         .write.partitionBy("delivery")
         .text(folder, lineSep="\r\n")
     )
-    passed_by = lines.where(bypasses).select("file_name", "line_text")
+    passed_by = stage(lines.where(bypasses).select("file_name", "line_text"))
     files = lines.sparkSession.read.text(folder)
     if "delivery" not in files.columns:
         return passed_by

@@ -11,6 +11,9 @@ from starlot.schemas import require_columns
 
 VERDICT, ACCEPTED, QUARANTINE = "verdict", "accepted", "quarantine"
 
+# By default a file stream ignores a file that is a week older than the newest one it has seen.
+EVERY_ARRIVING_FILE = {"maxFileAge": "36500d"}
+
 
 class Sifted(NamedTuple):
     """The rows that a check let through and those that it set aside."""

@@ -27,6 +27,7 @@ INITIAL_BATCH = 1
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -54,6 +55,7 @@ def stored_star_paths(data_dir: str) -> dict[str, str]:
 
 
 def read_stored_dimensions(spark: SparkSession, data_dir: str) -> dict[Dimension, DataFrame]:
+    """The four dimensions as earlier loads left them."""
     return {each: read_input(spark, data_dir, f"stored_{each.table}") for each in DIMENSIONS}
 
 

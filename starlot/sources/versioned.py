@@ -62,6 +62,7 @@ class VersionedTable:
         return Version(**json.loads(self._pointer(number).read_text())) if number else Version()
 
     def exists(self) -> bool:
+        """Whether any state has been published or adopted."""
         return self.version().number > 0
 
     def read(self, number: int | None = None) -> DataFrame:

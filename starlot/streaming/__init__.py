@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each job is a function that returns a writer with its sink and checkpoint set. The caller picks the
-trigger: `inbox.drain` to process what has arrived and stop, or `.trigger(...).start()` to keep
+trigger: `inbox.drain` to process what has arrived and stop, or `inbox.run_streams` to keep
 running. No job sets an event-time watermark, because no row may be dropped for being late.
 """

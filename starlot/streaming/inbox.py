@@ -1,31 +1,39 @@
 """A folder into which deliveries arrive as Parquet files, and ways to run streams over it."""
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-# By default Spark ignores a file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
+from starlot.sources.folders import EVERY_ARRIVING_FILE
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, under a declared schema."""
-    return spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE).parquet(folder)
+    return spark.readStream.schema(schema).options(**EVERY_ARRIVING_FILE).parquet(folder)
+
+
+def run_streams(every: str | None, *writers: DataStreamWriter) -> None:
+    """Resume each stream from its checkpoint, and look for input at an interval such as '1 minute'.
+
+    Without an interval, the streams process all that has arrived and stop. If one fails, the
+    others are stopped and its error is raised.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with ExitStack() as stops:
+        running = []
+        for writer in writers:
+            running.append(writer.trigger(**trigger).start())
+            stops.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
 def drain(*writers: DataStreamWriter) -> None:
     """Resume each stream from its checkpoint, process all that has arrived, and stop."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    run_streams(None, *writers)
 
 
 def backfill(

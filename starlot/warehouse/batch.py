@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from enum import Enum
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +11,18 @@ from starlot.errors import LoadModeError, ReconciliationError
 from starlot.functions.sales import measure_sums, silver_columns
 from starlot.operators.dedupe import current_sales
 from starlot.operators.facts import grain_changes, grain_totals, join_on_grain
+from starlot.operators.joins import lookup
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import SALE_FIELDS, SILVER_SALES
 from starlot.sources.catalog import create_namespace
 from starlot.sources.folders import no_rows, overwrite_folder, read_checked
 from starlot.sources.plain_sales import as_sale_fields
+from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import VersionedTable
-from starlot.star import MEASURES, NATURAL_IDS, Star
+from starlot.star import DATE, MEASURES, NATURAL_IDS, Star
 from starlot.warehouse.bronze import Bronze, DateCodeBronze, land_lines
-from starlot.warehouse.gold import GoldStar, apply_to_fact, compare_with_fact, merge_fact
+from starlot.warehouse.gold import GoldStar, apply_to_fact, compare_with_fact, merge_fact, read_days
 
 log = logging.getLogger(__name__)
 
@@ -108,8 +111,9 @@ class Warehouse:
             Step.MARKS: self.bronze.advance_marks,
         }
         for step, run in steps.items():
+            started = monotonic()
             run()
-            log.info("%s: %s done", self.root, step.value)
+            log.info("%s: %s done in %.1f s", self.root, step.value, monotonic() - started)
             if step is stop_after:
                 break
 
@@ -163,40 +167,40 @@ class Warehouse:
     def _merge_dimensions(self) -> None:
         self.gold.merge_dimensions(self.silver.read(), above_fact_keys=True)
 
+    @staging_scope()
     def _merge_fact(self) -> None:
-        sales = self._keyed(self.silver.read())
-        merge_fact(
-            self.gold.fact,
-            sales,
-            self._vacated_grains(),
-            silver_version=self.silver.version().number,
-        )
-        self._check_totals(sales)
-
-    def _vacated_grains(self) -> DataFrame | None:
-        """Where this extraction's sales stood in the silver that the fact was last merged from."""
+        """Merge all of silver the first time, and after that only the days that have changed."""
+        sales, vacated, days = self.silver.read(), None, None
         merged_version = self.gold.fact.version().notes.get("silver_version")
-        if merged_version is None:
-            return None
-        arrived = self.bronze.pending().select("sale_ref").distinct()
-        merged = self.silver.read(merged_version)
-        restated = merged.join(arrived, "sale_ref", "left_semi").select(*NATURAL_IDS)
-        return swap_ids_for_keys(restated, self.gold.read_dimensions(), skewed_like=merged)
-
-    def _check_totals(self, keyed_sales: DataFrame) -> None:
-        expected, found = side_by_side(
-            self.spark, _totals, [self.silver.read(), self.gold.fact.read()]
-        )
-        if found != expected:
-            # The fact may also hold adopted or file-delivered grains that silver knows nothing of.
-            grains = grain_totals(keyed_sales)
-            found = _totals(join_on_grain(self.gold.fact.read(), grains, "left_semi"))
-        if found != expected:
-            raise ReconciliationError(f"silver has {expected}, but its fact rows have {found}")
+        if merged_version is not None:
+            arrived, dimensions = self.bronze.pending(), self.gold.read_dimensions()
+            former = stage(_former_ids(arrived, self.silver.read(merged_version)))
+            codes = arrived.select("date_id").union(former.select("date_id")).distinct()
+            days = stage(codes.join(dimensions[DATE], "date_id", "left"))
+            sales = lookup(sales, days.select("date_id"), "date_id", "left_semi", null_safe=True)
+            vacated = swap_ids_for_keys(former, dimensions)
+        keyed, version = self._keyed(sales), self.silver.version().number
+        merge_fact(self.gold.fact, keyed, vacated, days, silver_version=version)
+        _check_totals(sales, keyed, read_days(self.gold.fact, days))
 
     def _keyed(self, sales: DataFrame) -> DataFrame:
         return swap_ids_for_keys(sales.select(*NATURAL_IDS, *MEASURES), self.gold.read_dimensions())
 
 
+def _former_ids(arrived: DataFrame, earlier_silver: DataFrame) -> DataFrame:
+    """The four ids that the sales of the arrived rows had before."""
+    sale_refs = arrived.select("sale_ref").distinct()
+    return earlier_silver.join(sale_refs, "sale_ref", "left_semi").select(*NATURAL_IDS)
+
+
+def _check_totals(sales: DataFrame, keyed_sales: DataFrame, fact: DataFrame) -> None:
+    expected, found = side_by_side(sales.sparkSession, _totals, [sales, fact])
+    if found != expected:
+        # The fact may also hold adopted or file-delivered grains that silver knows nothing of.
+        found = _totals(join_on_grain(fact, grain_totals(keyed_sales), "left_semi"))
+    if found != expected:
+        raise ReconciliationError(f"silver has {expected}, but its fact rows have {found}")
+
+
 def _totals(rows: DataFrame) -> dict[str, int | None]:
     return rows.agg(*measure_sums()).first().asDict()

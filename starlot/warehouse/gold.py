@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starlot.operators.dimensions import dimension_changes, greatest_key, members_of
 from starlot.operators.facts import apply_grain_changes, compare_grains, grain_changes, grain_totals
-from starlot.operators.joins import narrowed_to, upsert
+from starlot.operators.joins import lookup, narrowed_to, upsert
 from starlot.parallel import side_by_side
 from starlot.schemas import FACT_SALES
 from starlot.sources.catalog import create_namespace
@@ -45,21 +45,35 @@ def merge_dimension(
 
 @staging_scope()
 def merge_fact(
-    table: RangedTable, sales: DataFrame, vacated: DataFrame | None = None, **notes: int
+    table: RangedTable,
+    sales: DataFrame,
+    vacated: DataFrame | None = None,
+    days: DataFrame | None = None,
+    **notes: int,
 ) -> None:
     """Make each grain of the keyed sales hold exactly their totals; other grains stay.
 
     This replaces and does not add, so `sales` must hold all sales of each grain that it touches.
-    `vacated` lists grains to remove if they have no sales any more. Only the date ranges in which
-    a total really changes are rewritten, even if the sales are the whole history.
+    `vacated` lists grains to remove if they have no sales any more. If the date keys of both are
+    known, pass them as `days`, and no other stored rows are compared. Only the date ranges in
+    which a total really changes are rewritten, even if the sales are the whole history.
     """
     if not table.exists():
         table.publish(grain_totals(sales), **notes)
-    elif vacated is None:
-        apply_to_fact(table, stage(grain_changes(compare_with_fact(table, sales))), **notes)
+        return
+    if vacated is None and days is None:
+        compared = compare_with_fact(table, sales)
     else:
-        changes = grain_changes(compare_grains(table.read(), sales, vacated))
-        apply_to_fact(table, stage(changes), **notes)
+        compared = compare_grains(read_days(table, days), sales, vacated)
+    apply_to_fact(table, stage(grain_changes(compared)), **notes)
+
+
+def read_days(table: RangedTable, days: DataFrame | None) -> DataFrame:
+    """The fact rows with one of the date keys in `days`, null included; without `days`, all."""
+    if days is None:
+        return table.read()
+    keys = days.select(DATE.key)
+    return lookup(table.read_near(keys), keys, DATE.key, "left_semi", null_safe=True)
 
 
 def compare_with_fact(table: RangedTable, sales: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ class RunningTotals:
         self.table = RangedTable(spark, location, struct_of(groups, TALLIES), ranges)
 
     def read(self) -> DataFrame:
+        """Each group with its `sale_count`, revenue and units."""
         sums = [F.when(F.col(f"{m}_values") > 0, F.col(m)).alias(m) for m in MEASURES]
         return self.table.read().select(*self.groups, "sale_count", *sums)
 

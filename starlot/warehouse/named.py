@@ -45,6 +45,7 @@ class NamedStar:
         self.namespace = namespace
 
     def table(self, name: str) -> DataFrame:
+        """The rows of one of the star's tables, by its unqualified name."""
         return self.spark.table(f"{self.namespace}.{name}")
 
     def append_names(self, dimensions: Iterable[Dimension], rows: DataFrame, load_no: int) -> None:

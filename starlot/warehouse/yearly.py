@@ -41,4 +41,5 @@ class YearlyFact:
         replace_partition(totals, self.folder, YEAR, year)
 
     def read(self) -> DataFrame:
+        """All fact rows, each with its year."""
         return read_folder(self.years.sparkSession, self.folder, YEARLY_FACT)

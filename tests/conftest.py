@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
+            # Any join that would pair all rows with all rows fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -71,6 +72,22 @@ def bag(rows, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows)
 
 
+def comparable(relation) -> Counter:
+    """The rows, with doubles cut to 12 digits because the engines may add in another order."""
+    return bag(
+        [float(f"{value:.12g}") if isinstance(value, float) else value for value in row]
+        for row in relation.fetchall()
+    )
+
+
+def duckdb_over(data_dir: str):
+    """A DuckDB connection with a view of each input table."""
+    database = duckdb.connect()
+    for table in INPUT_SCHEMAS:
+        database.read_parquet(input_path(data_dir, table)).create_view(table)
+    return database
+
+
 def write_tables(folder: Path, tables: dict) -> str:
     """Store rows as a data folder for the jobs."""
     folder.mkdir(exist_ok=True)

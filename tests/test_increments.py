@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from starlot.functions.sales import measure_sums
 from starlot.operators.dedupe import current_sales
 from starlot.operators.star_join import with_members
+from starlot.schemas import BRONZE_SALES
 from starlot.sources.csv_files import stream_lines
 from starlot.sources.versioned import VersionedTable
 from starlot.star import DEALER, MEASURES, NATURAL_IDS
 from starlot.streaming import landing, monitors
-from starlot.streaming.inbox import backfill, drain
+from starlot.streaming.inbox import backfill, drain, run_streams, watch_folder
 from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.live import LiveWarehouse, monthly_dealer_summary
 from starlot.warehouse.merged_silver import MergedSilver
@@ -111,6 +112,19 @@ def test_csv_files_are_streamed_into_silver_and_quarantine(spark, tmp_path):
     assert bag(bad, "file_name", "reason") == bag((f"week{n}.csv", "field_count") for n in (1, 2))
 
 
+def test_one_failing_stream_stops_those_that_run_beside_it(spark, tmp_path):
+    sales(spark, sale(1)).write.parquet(f"{tmp_path}/inbox")
+    arrivals = watch_folder(spark, f"{tmp_path}/inbox", BRONZE_SALES)
+    streams = {"healthy": arrivals, "failing": arrivals.where("assert_true(revenue < 0) IS NULL")}
+    writers = [
+        landing.append_rows(rows, f"{tmp_path}/{name}", f"{tmp_path}/state/{name}")
+        for name, rows in streams.items()
+    ]
+    with pytest.raises(StreamingQueryException, match="is not true"):
+        run_streams("1 second", *writers)
+    assert not spark.streams.active
+
+
 def test_a_replayed_batch_adds_no_sightings_of_unknown_members(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), monitors.UNKNOWN_MEMBERS)
     dealers = {DEALER: frame(spark, DEALER.schema, [(1, "D1", "Acme")])}

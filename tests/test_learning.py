@@ -102,6 +102,15 @@ def test_the_forecast_follows_season_and_growth_and_ignores_the_future(spark):
     )
 
 
+def test_one_huge_month_is_not_taken_for_a_season(spark):
+    history = [(category, month, 100) for category in "ab" for month in range(24)]
+    history[12] = ("a", 12, 5000)
+
+    forecast = forecast_units(frame(spark, MONTHLY_UNITS, history), first_month=24, months=1)
+
+    assert [row.forecast_units for row in forecast.collect()] == pytest.approx([100, 100])
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_the_forecast_is_finite_on_odd_input(spark, data_dirs, tables):
     rows = jobs.learned_units_forecast(spark, data_dirs[tables]).collect()

@@ -87,6 +87,23 @@ def test_a_load_that_stops_after_every_step_ends_like_an_unbroken_one(spark, reo
     )
 
 
+def test_an_incremental_load_merges_only_the_days_that_it_touches(spark, reopen, monkeypatch):
+    first = [sale(n, date_id=code) for n, code in enumerate(["DT1", "DT2", "DT2", "DT3", None])]
+    moved = [sale(n, date_id="DT3", modified_at=day(2), batch_no=2) for n in (1, 4)]
+    reopen().load(sales(spark, *first), incremental=False)
+    merge, merged_days = batch.merge_fact, []
+
+    def watched_merge(table, rows, *more, **notes):
+        merged_days.extend(row[DATE.key] for row in rows.collect())
+        merge(table, rows, *more, **notes)
+
+    monkeypatch.setattr(batch, "merge_fact", watched_merge)
+    reopen().load(sales(spark, *first, *moved), incremental=True)
+
+    assert sorted(merged_days) == [2, 3, 3, 3]
+    assert bag(reopen().read().fact, DATE.key, "revenue") == bag([(1, 100), (2, 100), (3, 300)])
+
+
 def test_a_load_by_date_code_takes_only_later_days_and_survives_a_crash(spark, reopen, monkeypatch):
     first = [sale(1, date_id="DT9"), sale(2, date_id="DT9"), sale(3, date_id="soon")]
     later = [sale(4, date_id="DT9"), sale(5, date_id="DT10", dealer_name="Acme Ltd", revenue=7)]
