@@ -9,6 +9,7 @@ a time. Nothing is deleted here; `superseded_folders` lists what housekeeping ma
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 from typing import Any
 from uuid import uuid4
 
@@ -89,10 +90,10 @@ class VersionedTable:
             point_table(self.spark, self.name, self.schema, folders)
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
-        """The table's own folders that none of its last `keep` versions reads any more."""
+        """The table's own folders that none of the last `keep` states of its rows reads."""
         versions = [self.version(number) for number in range(self.version().number, 0, -1)]
-        needed = {folder for each in versions[: max(keep, 1)] for folder in each.folders.values()}
-        ever_used = {folder for each in versions for folder in each.folders.values()}
+        states = [folders.values() for folders, _ in groupby(each.folders for each in versions)]
+        needed, ever_used = set().union(*states[: max(keep, 1)]), set().union(*states)
         own = f"{self._root.location}/"
         return sorted(folder for folder in ever_used - needed if folder.startswith(own))
 

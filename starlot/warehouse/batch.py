@@ -169,19 +169,21 @@ class Warehouse:
 
     @staging_scope()
     def _merge_fact(self) -> None:
-        """Merge all of silver the first time, and after that only the days that have changed."""
+        """Merge the days that changed since the fact last agreed with silver, or else all days."""
         sales, vacated, days = self.silver.read(), None, None
-        merged_version = self.gold.fact.version().notes.get("silver_version")
-        if merged_version is not None:
-            arrived, dimensions = self.bronze.pending(), self.gold.read_dimensions()
-            former = stage(_former_ids(arrived, self.silver.read(merged_version)))
+        agreed = self.gold.fact.version().notes.get("silver_version")
+        if agreed is not None:
+            dimensions = self.gold.read_dimensions()
+            arrived = self.bronze.read(after=self.silver.version(agreed).notes["bronze_run"])
+            former = stage(_former_ids(arrived, self.silver.read(agreed)))
             codes = arrived.select("date_id").union(former.select("date_id")).distinct()
             days = stage(codes.join(dimensions[DATE], "date_id", "left"))
             sales = lookup(sales, days.select("date_id"), "date_id", "left_semi", null_safe=True)
             vacated = swap_ids_for_keys(former, dimensions)
-        keyed, version = self._keyed(sales), self.silver.version().number
-        merge_fact(self.gold.fact, keyed, vacated, days, silver_version=version)
+        keyed = self._keyed(sales)
+        merge_fact(self.gold.fact, keyed, vacated, days)
         _check_totals(sales, keyed, read_days(self.gold.fact, days))
+        self.gold.fact.note(silver_version=self.silver.version().number)
 
     def _keyed(self, sales: DataFrame) -> DataFrame:
         return swap_ids_for_keys(sales.select(*NATURAL_IDS, *MEASURES), self.gold.read_dimensions())

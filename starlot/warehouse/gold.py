@@ -49,7 +49,6 @@ def merge_fact(
     sales: DataFrame,
     vacated: DataFrame | None = None,
     days: DataFrame | None = None,
-    **notes: int,
 ) -> None:
     """Make each grain of the keyed sales hold exactly their totals; other grains stay.
 
@@ -59,13 +58,13 @@ def merge_fact(
     which a total really changes are rewritten, even if the sales are the whole history.
     """
     if not table.exists():
-        table.publish(grain_totals(sales), **notes)
+        table.publish(grain_totals(sales))
         return
     if vacated is None and days is None:
         compared = compare_with_fact(table, sales)
     else:
         compared = compare_grains(read_days(table, days), sales, vacated)
-    apply_to_fact(table, stage(grain_changes(compared)), **notes)
+    apply_to_fact(table, stage(grain_changes(compared)))
 
 
 def read_days(table: RangedTable, days: DataFrame | None) -> DataFrame:
@@ -81,13 +80,11 @@ def compare_with_fact(table: RangedTable, sales: DataFrame) -> DataFrame:
     return compare_grains(narrowed_to(table.read_near(sales), sales, GRAIN), sales)
 
 
-def apply_to_fact(table: RangedTable, changes: DataFrame, **notes: int) -> None:
+def apply_to_fact(table: RangedTable, changes: DataFrame) -> None:
     """Rewrite the date ranges that have `grain_changes`. These are read often, so store them."""
     ranges = table.ranges.of(changes)
     if ranges or not table.exists():
-        table.rewrite_ranges(ranges, lambda stored: apply_grain_changes(stored, changes), **notes)
-    elif notes:
-        table.note(**notes)
+        table.rewrite_ranges(ranges, lambda stored: apply_grain_changes(stored, changes))
 
 
 @staging_scope()

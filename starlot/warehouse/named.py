@@ -73,8 +73,11 @@ class NamedStar:
         self._insert(FACT_TABLE, number_rows(matched, ["sale_ref"], "sale_id", last_id))
 
         fact = self.table(FACT_TABLE)
-        require_none("sale_id is not unique", repeated_keys(fact, ["sale_id"]))
-        require_none("a key is in no dimension", broken_foreign_keys(Star(dimensions, fact)))
+        violations = {
+            "sale_id is not unique": repeated_keys(fact, ["sale_id"]),
+            "a key is in no dimension": broken_foreign_keys(Star(dimensions, fact)),
+        }
+        side_by_side(self.spark, lambda what: require_none(what, violations[what]), violations)
 
     @staging_scope()
     def _append_names(self, dimension: Dimension, rows: DataFrame, load_no: int) -> None:

@@ -58,6 +58,7 @@ def test_adopted_data_is_neither_copied_nor_offered_for_removal(spark, tmp_path)
 
     for size in (3, 4, 5):
         table.publish(spark.range(size))
+    table.note(checked=True)
     assert table.superseded_folders(keep=2) == list(table.version(2).folders.values())
 
 

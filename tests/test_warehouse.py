@@ -104,6 +104,30 @@ def test_an_incremental_load_merges_only_the_days_that_it_touches(spark, reopen,
     assert bag(reopen().read().fact, DATE.key, "revenue") == bag([(1, 100), (2, 100), (3, 300)])
 
 
+def test_rows_that_were_landed_between_two_loads_reach_the_fact(spark, reopen):
+    reopen().load(sales(spark, sale(1)), incremental=False)
+    reopen().bronze.ingest(sales(spark, sale(1, date_id="DT2", modified_at=day(2))))
+
+    reopen().load(sales(spark, sale(2, date_id="DT3", modified_at=day(3))), incremental=True)
+
+    assert bag(reopen().read().fact, DATE.key, "revenue") == bag([(2, 100), (3, 100)])
+
+
+def test_a_merge_that_failed_its_check_is_done_again_in_full(spark, reopen, monkeypatch):
+    reopen().load(sales(spark, sale(1)), incremental=False)
+    moved, merge = sales(spark, sale(1, date_id="DT2", modified_at=day(2))), batch.merge_fact
+
+    def faulty_merge(table, rows, *_more, **notes):
+        merge(table, rows.union(rows), **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
+        patch.setattr(batch, "merge_fact", faulty_merge)
+        reopen().load(moved, incremental=True)
+    reopen().load(moved, incremental=True)
+
+    assert bag(reopen().read().fact, DATE.key, "revenue") == {(2, 100): 1}
+
+
 def test_a_load_by_date_code_takes_only_later_days_and_survives_a_crash(spark, reopen, monkeypatch):
     first = [sale(1, date_id="DT9"), sale(2, date_id="DT9"), sale(3, date_id="soon")]
     later = [sale(4, date_id="DT9"), sale(5, date_id="DT10", dealer_name="Acme Ltd", revenue=7)]
