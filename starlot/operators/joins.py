@@ -7,6 +7,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlot.sizes import estimated_size, fits_broadcast
+
 # Over how many tasks a key is dealt out: any key if the hot ones are unknown, or a known hot one.
 SALTS = 8
 HOT_SALTS = 256
@@ -19,17 +21,6 @@ SMALL_INCREMENT = 0.1
 _SALT = "_salt"
 
 
-def estimated_size(table: DataFrame) -> int:
-    """The planner's estimate in bytes. It starts from file sizes and assumes no filter's help."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = table._jdf.sparkSession().sessionState().conf()
-    return estimated_size(table) <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.operators.dedupe import current_sales
-from starlot.operators.joins import estimated_size, lookup
+from starlot.operators.joins import lookup
+from starlot.sizes import estimated_size
 from starlot.star import MEASURES, NATURAL_IDS, Dimension, Star
 
 

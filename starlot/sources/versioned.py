@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.errors import ConcurrentWriteError
+from starlot.sizes import estimated_size
 from starlot.sources.catalog import point_table
 from starlot.sources.files import StoragePath
 from starlot.sources.folders import read_folders
@@ -26,6 +27,11 @@ from starlot.sources.folders import read_folders
 WHOLE_TABLE = "all"
 KEY_RANGE = "key_range"
 
+# A task writes one file for each range that it holds rows of. Beyond both of these limits, that
+# makes so many small files that it pays to gather the rows by range first.
+FEW_RANGES = 8
+SMALL_WRITE_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class Version:
@@ -194,13 +200,19 @@ class RangedTable(VersionedTable):
         """Replace what `read_ranges` gives by `change` of it. Other ranges keep their files."""
         base, replaced = self.version(), {*ranges, WHOLE_TABLE}
         kept = {each: path for each, path in base.folders.items() if each not in replaced}
-        written = self._write(change(self.read_ranges(ranges)), self._new_folder(base))
+        few_ranges = len(ranges) <= FEW_RANGES and WHOLE_TABLE not in base.folders
+        written = self._write(change(self.read_ranges(ranges)), self._new_folder(base), few_ranges)
         if written.keys() & kept.keys():
             raise ValueError("the changed rows fall outside the ranges being rewritten")
         self._commit(base, {**kept, **written}, notes)
 
-    def _write(self, rows: DataFrame, folder: StoragePath) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, folder: StoragePath, few_ranges: bool = False
+    ) -> dict[str, str]:
         ranged = rows.to(self.schema).withColumn(KEY_RANGE, self.ranges.number())
+        if not few_ranges and estimated_size(ranged) > SMALL_WRITE_BYTES:
+            # Unlike `repartition`, this still divides a large range among several tasks.
+            ranged = ranged.hint("rebalance", KEY_RANGE)
         ranged.write.parquet(folder.location, partitionBy=KEY_RANGE)
         prefix = f"{KEY_RANGE}="
         written = {

@@ -156,12 +156,16 @@ class GoldStar:
         With `above_fact_keys`, new keys also lie above all keys in the fact, so that a new member
         cannot inherit the orphaned facts of a lost one.
         """
-        in_fact = {}
-        if above_fact_keys and self.fact.exists():
-            greatest = [F.max(key).alias(key) for key in GRAIN]
-            in_fact = self.fact.read().agg(*greatest).first().asDict()
+        in_fact = self._first_fact_keys() if above_fact_keys and self.fact.exists() else {}
 
         def merge(each: Dimension) -> None:
             merge_dimension(self.dimensions[each], each, sales, order, in_fact.get(each.key))
 
         side_by_side(self.spark, merge, DIMENSIONS)
+
+    def _first_fact_keys(self) -> dict[str, int | None]:
+        """The fact's greatest keys, looked for only once: later rows get theirs from members."""
+        if "greatest_keys" not in self.fact.version().notes:
+            greatest = [F.max(key).alias(key) for key in GRAIN]
+            self.fact.note(greatest_keys=self.fact.read().agg(*greatest).first().asDict())
+        return self.fact.version().notes["greatest_keys"]

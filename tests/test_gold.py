@@ -75,7 +75,8 @@ def test_a_repeated_dimension_merge_writes_nothing(spark, tmp_path):
 def test_new_members_can_be_kept_clear_of_orphaned_fact_keys(spark, gold):
     gold.dimensions[DEALER].publish(frame(spark, DEALER.schema, [(1, "D0", "Old")]))
     gold.fact.publish(frame(spark, FACT_SALES, [(1, 2, 1, 1, 50, 1)]))
-    gold.merge_dimensions(sales(spark, sale(1)), above_fact_keys=True)
+    for delivery in (sales(spark), sales(spark, sale(1))):
+        gold.merge_dimensions(delivery, above_fact_keys=True)
     assert bag(gold.read().dimensions[DEALER]) == bag([(1, "D0", "Old"), (3, "D1", "Acme")])
 
 

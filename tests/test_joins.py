@@ -2,16 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlot.operators.facts import join_on_grain
-from starlot.operators.joins import (
-    SALTS,
-    fits_broadcast,
-    is_hot_in,
-    join_null_safe,
-    lookup,
-    narrowed_to,
-    upsert,
-)
+from starlot.operators.joins import SALTS, is_hot_in, join_null_safe, lookup, narrowed_to, upsert
 from starlot.operators.star_join import swap_ids_for_keys
+from starlot.sizes import fits_broadcast
 from starlot.star import DEALER, GRAIN
 from tests.support import AS_IF_LARGE, bag, configured, final_plan, frame
 

@@ -1,5 +1,6 @@
 """Folders, versioned tables, scratch space and the database source."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 
 from starlot.errors import ConcurrentWriteError, SchemaMismatchError
 from starlot.schemas import BIGINT, INT, TEXT, struct_of
-from starlot.sources import scratch
+from starlot.sources import scratch, versioned
 from starlot.sources.catalog import create_namespace
 from starlot.sources.database import embedded_database
 from starlot.sources.folders import query_folders, read_checked
 from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
-from tests.support import bag, final_plan, frame
+from tests.support import bag, configured, final_plan, frame
 
 IDS = struct_of(id=BIGINT)
 
@@ -77,6 +78,23 @@ def test_only_the_touched_ranges_are_read_and_rewritten(spark, tmp_path):
         table.rewrite_ranges({"1"}, lambda rows: spark.range(1))
 
 
+def test_a_large_write_makes_few_files_but_still_divides_a_hot_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SMALL_WRITE_BYTES", 0)
+    in_first_range = F.col("id") % 3 == 0
+    ids = F.pmod(F.xxhash64("id"), F.when(in_first_range, 1000).otherwise(20_000)).alias("id")
+    table = RangedTable(spark, str(tmp_path), IDS, KeyRanges("id", width=1000))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "200",
+    }
+    with configured(spark, small_tasks):
+        table.publish(spark.range(0, 120_000, 1, 16).select(ids))
+
+    files = Counter(file.parent.name for file in local_files(table.read()))
+    assert files.pop("key_range=0") > 1 and list(files.values()) == [1] * 19
+    assert table.read().count() == 120_000
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     table = RangedTable(spark, str(tmp_path), IDS, KeyRanges("id", width=10))
 
