@@ -56,17 +56,11 @@ def dealer_ranking(star: Star) -> DataFrame:
 
 def model_kpis(star: Star) -> DataFrame:
     """Totals and average price for each model that has facts, with its share of its category."""
-    category_revenue = F.sum("revenue").over(Window.partitionBy("model_category"))
-    return (
-        _fact_totals(star, MODEL.key)
-        .join(star.dimensions[MODEL], MODEL.key)
-        .select(
-            "model_id",
-            *MODEL.attributes,
-            *MEASURES,
-            _price(),
-            F.try_divide("revenue", category_revenue).alias("category_revenue_share"),
-        )
+    models = stage(_fact_totals(star, MODEL.key).join(star.dimensions[MODEL], MODEL.key))
+    categories = models.groupBy("model_category").agg(F.sum("revenue").alias("category_revenue"))
+    share = F.try_divide("revenue", "category_revenue").alias("category_revenue_share")
+    return lookup(models, categories, "model_category", null_safe=True).select(
+        "model_id", *MODEL.attributes, *MEASURES, _price(), share
     )
 
 

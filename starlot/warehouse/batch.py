@@ -99,7 +99,7 @@ class Warehouse:
 
         The first load must be a full one and all later ones incremental. Every step can be
         repeated and the marks move last, so a load that stopped anywhere, by `stop_after` or by
-        failure, is completed by calling it again.
+        failure, is completed by calling it again. Without new rows, nothing is rebuilt.
         """
         self.register()
         self._check_mode(incremental)
@@ -159,19 +159,26 @@ class Warehouse:
             raise LoadModeError(f"an incremental load needs {', '.join(missing)}; run a full load")
 
     def _rebuild_silver(self) -> None:
-        run = self.bronze.run_number()
-        if self.silver.version().notes.get("bronze_run") != run:
+        included = self.silver.version().notes.get("bronze_run")
+        if included is None or not self.bronze.read(after=included).isEmpty():
             sales = current_sales(self.bronze.read()).withColumns(silver_columns())
-            self.silver.publish(sales, bronze_run=run)
+            self.silver.publish(sales, bronze_run=self.bronze.run_number())
+
+    def _agreed_version(self) -> int | None:
+        """The version of silver against which the fact was last checked, if it ever was."""
+        return self.gold.fact.version().notes.get("silver_version")
 
     def _merge_dimensions(self) -> None:
-        self.gold.merge_dimensions(self.silver.read(), above_fact_keys=True)
+        if self._agreed_version() != self.silver.version().number:
+            self.gold.merge_dimensions(self.silver.read(), above_fact_keys=True)
 
     @staging_scope()
     def _merge_fact(self) -> None:
         """Merge the days that changed since the fact last agreed with silver, or else all days."""
+        agreed, latest = self._agreed_version(), self.silver.version().number
+        if agreed == latest:
+            return
         sales, vacated, days = self.silver.read(), None, None
-        agreed = self.gold.fact.version().notes.get("silver_version")
         if agreed is not None:
             dimensions = self.gold.read_dimensions()
             arrived = self.bronze.read(after=self.silver.version(agreed).notes["bronze_run"])
@@ -183,7 +190,7 @@ class Warehouse:
         keyed = self._keyed(sales)
         merge_fact(self.gold.fact, keyed, vacated, days)
         _check_totals(sales, keyed, read_days(self.gold.fact, days))
-        self.gold.fact.note(silver_version=self.silver.version().number)
+        self.gold.fact.note(silver_version=latest)
 
     def _keyed(self, sales: DataFrame) -> DataFrame:
         return swap_ids_for_keys(sales.select(*NATURAL_IDS, *MEASURES), self.gold.read_dimensions())

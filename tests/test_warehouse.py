@@ -104,6 +104,16 @@ def test_an_incremental_load_merges_only_the_days_that_it_touches(spark, reopen,
     assert bag(reopen().read().fact, DATE.key, "revenue") == bag([(1, 100), (2, 100), (3, 300)])
 
 
+def test_a_load_without_new_rows_writes_no_table(spark, reopen):
+    source = sales(spark, *FIRST_ROWS)
+    reopen().load(source, incremental=False)
+    before = [table.version() for table in reopen().tables]
+
+    reopen().load(source, incremental=True)
+
+    assert [table.version() for table in reopen().tables] == before
+
+
 def test_rows_that_were_landed_between_two_loads_reach_the_fact(spark, reopen):
     reopen().load(sales(spark, sale(1)), incremental=False)
     reopen().bronze.ingest(sales(spark, sale(1, date_id="DT2", modified_at=day(2))))
