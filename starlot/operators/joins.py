@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from starlot.sizes import estimated_size, fits_broadcast
 
-# Over how many tasks a key is dealt out: any key if the hot ones are unknown, or a known hot one.
-SALTS = 8
+# Over how many tasks a hot key is dealt out.
 HOT_SALTS = 256
 # A key counts as hot from this share of the rows on, judged on a probe of that share of them.
 HOT_SHARE = 0.01
@@ -30,31 +29,44 @@ def lookup(
     skewed_like: DataFrame | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join many rows, among which any key may be hot, to a table with few rows for each key.
+    """Join many rows to a table with few rows for each key.
 
     The result is always that of a plain inner, left, semi or anti join. A table that passes the
-    size check is broadcast. A larger one is joined on the key and a salt, with a copy of its row
-    for each salt:
+    size check is broadcast. For a larger one:
 
-    - Given `skewed_like`, stored rows whose keys are spread like those of `rows`, only the keys
-      that are hot there are salted, `HOT_SALTS` times.
-    - Otherwise every key is salted `SALTS` times, which needs no look at the data.
-
-    Either way both sides get a shuffle that nothing after the join relies on, so adaptive
-    execution is free to split a partition that is still too large. The salt is never random:
-    a task that runs again sends every row to the same place.
+    - If a key may be hot among `rows`, pass `skewed_like`: stored rows whose keys are spread
+      alike. The keys that are hot there are salted, and only their table rows are copied.
+    - Otherwise, as for rows that are already aggregated, it is a plain join, in which adaptive
+      execution can still split a partition that turns out too large.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if null_safe else DataFrame.join
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), keys, how)
     if skewed_like is None:
-        salts = F.lit(SALTS)
-    else:
-        salts = F.when(is_hot_in(skewed_like, keys), HOT_SALTS).otherwise(1)
+        return join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, is_hot_in(skewed_like, keys), null_safe)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    is_hot: Column,
+    null_safe: bool = False,
+) -> DataFrame:
+    """A shuffled `lookup` that deals out the keys for which `is_hot` holds `HOT_SALTS` ways.
+
+    Both sides get a shuffle that nothing after the join relies on, so adaptive execution is free
+    to split a partition that is still too large. The salt is never random: a task that runs again
+    sends every row to the same place.
+    """
+    join = join_null_safe if null_safe else DataFrame.join
+    salts = F.when(is_hot, HOT_SALTS).otherwise(1)
     # The partition's number sends even exact copies of a row different ways. Text stays out of
     # the hash, so that the optimizer can still drop the names that nothing later reads.
-    numbers = [column for column, kind in rows.dtypes if kind != "string"]
+    numbers = [column for column, kind in rows.dtypes if kind not in ("string", "binary")]
     scattered = F.hash(*keys, *numbers).cast("bigint") + F.spark_partition_id()
     dealt = rows.withColumn(_SALT, F.pmod(scattered, salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
