@@ -47,11 +47,14 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Raises FileExistsError if it is there."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._storage.create(draft)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._storage.rename(draft, self._path):

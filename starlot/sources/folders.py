@@ -30,7 +30,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read Parquet under a declared schema, with partition columns in their declared place."""
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
+    return spark.read.schema(schema).parquet(folder).select(*quoted)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -29,16 +29,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataDirs(dict):
+    """Folders of input tables by name. The generated ones are looked up only when asked for."""
+
+    GENERATED = {"generated": "sf0.001", "larger": "sf0.01", "largest": "sf0.1"}
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder of generated tables", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"], self.GENERATED[name]))
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of input tables: two sizes of generated ones, edge cases, and tables without rows."""
-    generated = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "generated": str(generated / "sf0.001"),
-        "larger": str(generated / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_SCHEMAS, [])),
-    }
+def data_dirs(tmp_path_factory) -> DataDirs:
+    """Three sizes of generated tables, tables of edge cases, and tables without rows."""
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_SCHEMAS, [])),
+    )
 
 
 @pytest.fixture
