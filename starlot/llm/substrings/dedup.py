@@ -26,7 +26,7 @@ from starlot.sources.scratch import new_workspace
 
 SHARD_BYTES = 8 << 20
 # How many suffix tuples each queue or tape of a task keeps in memory.
-MEMORY_TUPLES = 1 << 19
+MEMORY_TUPLES = 1 << 20
 
 _DOCUMENT = ["doc", "variant"]
 _LAST_ID = (1 << 63) - 1

@@ -70,6 +70,8 @@ class _Level:
             valleys[done : done + len(positions)] = positions
             reduced[done : done + len(positions)] = different - names[positions >> 1]
             done += len(positions)
+        if count <= spill.capacity:
+            return iter([valleys[_sorted_in_memory(reduced)]])
         if different == count:
             ordered = spill.zeros(count, np.int64)
             for chunk in spill.chunks(count):
@@ -231,6 +233,19 @@ class _InducedPrefixes:
         return shared
 
 
+def _sorted_in_memory(symbols: np.ndarray) -> np.ndarray:
+    """The end of the recursion: a short text's suffix array, by ranking ever longer prefixes."""
+    ranks, reach = symbols.astype(np.int64) + 1, 1
+    while True:
+        pairs = ranks * (len(ranks) + 1)
+        pairs[:-reach] += ranks[reach:]
+        order = pairs.argsort()
+        bounds = run_bounds(pairs[order])
+        if len(bounds) > len(ranks):
+            return order
+        ranks[order], reach = np.arange(1, len(bounds)).repeat(np.diff(bounds)), 2 * reach
+
+
 def _turned(reversed_tuples: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Hand each prefix on to the next tuple, which was the one before it until they were turned."""
     handed = 0

@@ -22,7 +22,7 @@ from starlot.llm.substrings.anchors import find_anchors
 from starlot.operators.joins import salted_join
 
 PLACE = ["doc", "variant", "start"]
-PASSAGE_WINDOWS = 2048
+PASSAGE_WINDOWS = 512
 # An anchor is hot if it has this share of the uses of all repeated anchors.
 HOT_SHARE = 0.001
 
