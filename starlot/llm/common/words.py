@@ -47,9 +47,14 @@ class Words:
         """The number of the text in which each of the given words stands."""
         return self.bounds.searchsorted(words, side="right") - 1
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its first `max_bytes` bytes."""
-        lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
+    def heads(self, sizes: Sequence[int]) -> list[np.ndarray]:
+        """For each size up to eight, so many first bytes of each word as one number."""
+        first_eight = self._load(self._starts, self.lengths)
+        return [first_eight & _FIRST_BYTES[size] for size in sizes]
+
+    def hashes(self) -> np.ndarray:
+        """A hash of all bytes of each word."""
+        lengths = self.lengths
         hashes = mix(self._load(self._starts, lengths)) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         further_loads = (lengths[long] - 1) // 8

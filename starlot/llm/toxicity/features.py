@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from starlot.llm.common.arrays import offsets_of, spread, true_spans
+from starlot.llm.common.arrays import mix, offsets_of, spread, true_spans
 from starlot.llm.common.words import BARE_WORD, Words, matching_bytes
 
-# A word is looked up whole and by its first bytes, which catches its other inflections.
-TERM_BYTES = (None, 5, 4)
+# A word is looked up whole and by so many first bytes, which catches its other inflections.
+STEM_BYTES = (4, 5, 6, 7, 8)
 # The lexicon grades its terms from 1, suspect, to 3, all but certain.
 GRADES = (1, 2, 3)
 NEAR_WORDS = 4
@@ -55,8 +55,9 @@ class PlainWords:
         self.words = Words(plain, BARE_WORD)
 
     def terms(self) -> list[np.ndarray]:
-        """For each of `TERM_BYTES`, the term that each word is looked up under."""
-        return [self.words.hashes(size) + kind for kind, size in enumerate(TERM_BYTES)]
+        """The hashes of the words, and then those of their stems of each length."""
+        stems = zip(self.words.heads(STEM_BYTES), STEM_BYTES)
+        return [self.words.hashes(), *(mix(stem) + size for stem, size in stems)]
 
     def share_of(self, pattern: str) -> np.ndarray:
         """The share of each text's bytes, as written, that match the pattern."""

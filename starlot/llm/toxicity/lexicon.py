@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlot.llm.common.arrays import index_in, run_bounds
+from starlot.llm.common.arrays import distinct, index_in
+from starlot.llm.common.tables import settle
 from starlot.llm.common.tasks import map_texts
 from starlot.llm.toxicity.features import PlainWords, dense_features
 
@@ -37,11 +38,10 @@ class Lexicon:
         plain = PlainWords(texts)
         cases = np.full(len(texts), _UNSEEN) if own_labels is None else own_labels
         terms, case_of_word = plain.terms(), np.repeat(cases, plain.words.counts)
-        sieve = np.zeros(_SIEVE_SLOTS, bool)
-        sieve[self.terms & (_SIEVE_SLOTS - 1)] = True
+        sieve = _sieve(self.terms)
 
         def graded(hashes: np.ndarray) -> np.ndarray:
-            likely = np.flatnonzero(sieve[hashes & (_SIEVE_SLOTS - 1)])
+            likely = np.flatnonzero(_passes(sieve, hashes))
             entries = index_in(self.terms, hashes[likely])
             listed, grades = likely[entries >= 0], np.zeros(len(hashes), np.uint8)
             grades[listed] = self.grades[case_of_word[listed], entries[entries >= 0]]
@@ -65,11 +65,14 @@ def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
         "if_toxic": grade(toxic - 1, clean),
         "if_unseen": grade(toxic, clean),
     }
+    # Only a term of two toxic texts or more can get a grade, so the clean texts count no others.
+    suspects = settle(_text_counts(sample.where("label = 1"), "toxic").where(toxic > 1))
+    slots = suspects.select(F.pmod("term", _SIEVE_SLOTS)).distinct()
+    wanted = _sieve(slots.toArrow()[0].to_numpy())
     listed = (
-        map_texts(sample.select("text", "label"), _count_terms, "term long, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > 1) & (grades["if_clean"] > 0))
+        suspects.join(_text_counts(sample.where("label = 0"), "clean", wanted), "term", "left")
+        .fillna(0)
+        .where(grades["if_clean"] > 0)
         .orderBy(_surely_toxic_share(toxic, clean).desc(), "term")
         .limit(max_terms)
         .withColumns(grades)
@@ -79,17 +82,29 @@ def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     return Lexicon(listed["term"].to_numpy(), np.array([listed[case] for case in grades], np.uint8))
 
 
-def _count_terms(rows: pa.RecordBatch, texts: list[bytes]) -> dict[str, np.ndarray]:
-    """In how many of the toxic and of the clean texts each term stands."""
-    plain = PlainWords(texts)
-    kinds = plain.terms()
-    terms = np.concatenate(kinds).view(np.int64)
-    text_of = np.tile(np.repeat(np.arange(len(texts)), plain.words.counts), len(kinds))
-    order = np.argsort(terms, kind="stable")
-    once = order[run_bounds(terms[order], text_of[order])[:-1]]
-    bounds = run_bounds(terms[once])
-    toxic = np.add.reduceat(rows["label"].to_numpy()[text_of[once]], bounds[:-1], dtype=np.int64)
-    return {"term": terms[once[bounds[:-1]]], "toxic": toxic, "clean": np.diff(bounds) - toxic}
+def _text_counts(sample: DataFrame, name: str, sieve: np.ndarray | None = None) -> DataFrame:
+    """In how many texts each `term` stands, or at least each one that a sieve was made from."""
+
+    def count_terms(_: pa.RecordBatch, texts: list[bytes]) -> dict[str, np.ndarray]:
+        plain = PlainWords(texts)
+        by_text = np.split(np.column_stack(plain.terms()).view(np.int64), plain.words.bounds[1:-1])
+        kept = (each.ravel() if sieve is None else each[_passes(sieve, each)] for each in by_text)
+        terms, counts = np.unique(np.concatenate([*map(distinct, kept)]), return_counts=True)
+        return {"term": terms, "texts": counts}
+
+    counted = map_texts(sample.select("text"), count_terms, "term long, texts long")
+    return counted.groupBy("term").agg(F.sum("texts").alias(name))
+
+
+def _sieve(terms: np.ndarray) -> np.ndarray:
+    """A table that lets these terms pass, and few others."""
+    sieve = np.zeros(_SIEVE_SLOTS, bool)
+    sieve[terms & (_SIEVE_SLOTS - 1)] = True
+    return sieve
+
+
+def _passes(sieve: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return sieve[terms & (_SIEVE_SLOTS - 1)]
 
 
 def _surely_toxic_share(toxic: Column, clean: Column) -> Column:

@@ -36,7 +36,8 @@ def train_toxicity_model(
     are used; see `labelled_sample` for null and repeated ids. If none of them is toxic, or there
     are none, the model scores every text 0.
     """
-    sample = settle(labelled_sample(docs, labels, max_training_rows))
+    # Copies count once, or every rare word of a much-copied toxic text would look like an insult.
+    sample = settle(labelled_sample(docs, labels, max_training_rows).drop("doc_id").distinct())
     lexicon = learn_lexicon(sample)
 
     def describe(rows: pa.RecordBatch, texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -45,7 +46,7 @@ def train_toxicity_model(
         return {"draw": rows["draw"], "label": rows["label"], **named}
 
     schema = ", ".join(["draw long", "label int", *(f"{name} double" for name in FEATURE_NAMES)])
-    drawn = sample.select(F.xxhash64("doc_id").alias("draw"), "label", "text")
+    drawn = sample.select(F.xxhash64("text", "label").alias("draw"), "label", "text")
     examples = map_texts(drawn, describe, schema).toArrow().sort_by("draw")
     features = np.column_stack([examples[name].to_numpy() for name in FEATURE_NAMES])
     return ToxicityModel(lexicon, fit_calibrated_trees(features, examples["label"].to_numpy()))
