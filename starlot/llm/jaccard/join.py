@@ -4,7 +4,8 @@
 2. Representatives that share one of their first shingles meet in a tile, one for each band of
    sizes. A tile is named after the least id that has the shingle, so the many shingles that the
    same documents share lead to one tile.
-3. Each tile is compared in a task; see `tiles`. Only documents that sit in a tile are shuffled.
+3. Each tile is screened by bitmap signatures alone; see `tiles`. Only the texts of documents that
+   may still have a partner are then fetched, and compared exactly.
 4. A tile that is too large for a task is dealt into cells in two independent ways, which connects
    a large group of near copies in linear time. Only those of its members that are then still
    outside its main group are compared with all the others, in a grid of cells.
@@ -25,7 +26,7 @@ from starlot.llm.common.columns import text_bytes
 from starlot.llm.common.tables import select_by, settle
 from starlot.llm.common.tasks import map_texts, pieces
 from starlot.llm.jaccard.shingles import ShingleOrder, hosting_length, probing_length, shingle_sets
-from starlot.llm.jaccard.tiles import Tile
+from starlot.llm.jaccard.tiles import COARSE_BITS_PER_SHINGLE, SignatureTile, Tile, signature
 from starlot.operators.graphs import connected_groups
 from starlot.operators.joins import lookup
 
@@ -34,8 +35,11 @@ COMMON_SHINGLES = 1 << 17
 # A cell is meant to hold so many shingles, and a set weighs at least `MIN_WEIGHT` of them.
 CELL_SHINGLES = 1 << 20
 MIN_WEIGHT = 256
+# The signatures of so many cells take up less room than the sets of two.
+SCREENED_CELLS = 32
 
 _TILE = ["anchor", "band"]
+_SEAT = ["doc_id", "n_shingles", "host"]
 
 
 class JaccardJoin:
@@ -63,7 +67,8 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
         texts = texts.withColumn("checksum", F.xxhash64("text"))
         self._sets = settle(self._describe_sets(texts))
-        self._seats = settle(self._seat(settle(self._meetings())))
+        candidates = self._in_tiles(self._seat(self._meetings()))
+        self._seats = self._in_tiles(self._screened(candidates))
         seated = self._representatives().join(self._seats, "doc_id", "left_semi")
         needed = settle(seated.select("doc_id", "checksum"))
         self._texts = settle(select_by(texts, needed).select("doc_id", "text").distinct())
@@ -90,7 +95,7 @@ class JaccardJoin:
         return rows.select("doc_id", "n_shingles", "representative_id", component)
 
     def _describe_sets(self, texts: DataFrame) -> DataFrame:
-        """Each row's set: its size, a digest of all of it, and its first shingles."""
+        """Each row's set: its size, a digest of all of it, its signature and its first shingles."""
         words, threshold = self._words, self._threshold
         order = texts.sparkSession.sparkContext.broadcast(_shingle_order(texts, words))
 
@@ -98,26 +103,32 @@ class JaccardJoin:
             sets = shingle_sets(piece, words)
             firsts = [order.value.first(s, probing_length(len(s), threshold)) for s in sets]
             digests = [xxhash.xxh3_128_digest(each) if len(each) else None for each in sets]
+            signatures = [signature(each, COARSE_BITS_PER_SHINGLE).tobytes() for each in sets]
             return {
                 "doc_id": rows["doc_id"],
                 "checksum": rows["checksum"],
                 "n_shingles": pa.array(map(len, sets)),
                 "digest": pa.array(digests, pa.binary()),
+                "signature": pa.array(signatures),
                 "hosting": pa.array(hosting_length(len(each), threshold) for each in sets),
                 "first": list_array(offsets_of([*map(len, firsts)]), np.concatenate(firsts)),
             }
 
-        schema = "doc_id long, checksum long, n_shingles long, digest binary, hosting long"
-        return map_texts(texts, describe_sets, f"{schema}, first array<long>")
+        schema = (
+            "doc_id long, checksum long, n_shingles long, digest binary, signature binary,"
+            " hosting long, first array<long>"
+        )
+        return map_texts(texts, describe_sets, schema)
 
     def _representatives(self) -> DataFrame:
+        alike = ("n_shingles", "signature", "hosting", "first")
         return (
             self._sets.dropna(subset=["doc_id", "digest"])
             .groupBy("digest")
             .agg(
                 F.min("doc_id").alias("doc_id"),
                 F.min_by("checksum", "doc_id").alias("checksum"),
-                *(F.any_value(name).alias(name) for name in ("n_shingles", "hosting", "first")),
+                *(F.any_value(name).alias(name) for name in alike),
             )
         )
 
@@ -153,27 +164,55 @@ class JaccardJoin:
     def _seat(self, meetings: DataFrame) -> DataFrame:
         """Seat each set in the tile of its size band, and as a guest in that of the band below."""
         band_width = math.log(1 / self._threshold) + 1e-6
-        seats = meetings.withColumn("below", F.explode(F.lit([0, 1]))).select(
+        return meetings.withColumn("below", F.explode(F.lit([0, 1]))).select(
             "anchor",
             (F.floor(F.log("n_shingles") / band_width) - F.col("below")).alias("band"),
             "doc_id",
+            "n_shingles",
             (F.col("host") & (F.col("below") == 0)).alias("host"),
-            F.greatest("n_shingles", F.lit(MIN_WEIGHT)).alias("weight"),
         )
-        is_needed = (F.bool_or("host") & (F.count("*") > 1)).alias("is_needed")
-        tiles = seats.groupBy(*_TILE).agg(self._cells_needed().alias("cells"), is_needed)
-        needed = tiles.where("is_needed").drop("is_needed")
-        return lookup(seats, needed, _TILE, "inner", skewed_like=seats)
 
-    def _cells_needed(self) -> Column:
-        return F.ceil(F.sum("weight") / self._cell_shingles)
+    def _in_tiles(self, seats: DataFrame) -> DataFrame:
+        """The seats of the tiles that have a pair to compare, with each tile's size in `cells`."""
+        seats = settle(seats)
+        tiles = seats.groupBy(*_TILE).agg(
+            F.ceil(F.sum(_weight()) / self._cell_shingles).alias("cells"),
+            F.count("*").alias("seats"),
+            F.bool_or("host").alias("has_host"),
+        )
+        needed = tiles.where(F.col("has_host") & (F.col("seats") > 1)).drop("has_host")
+        return settle(lookup(seats, needed, _TILE, "inner", skewed_like=seats))
+
+    def _screened(self, seats: DataFrame) -> DataFrame:
+        """Break tiles up into the groups that their signatures cannot tell apart."""
+        threshold = self._threshold
+
+        def screen_tile(tile: pa.Table) -> pa.Table:
+            signatures = [np.frombuffer(each, np.uint64) for each in tile["signature"].to_pylist()]
+            doc_ids, sizes, hosts = (each.to_numpy() for each in tile.select(_SEAT))
+            groups = SignatureTile(sizes, signatures, doc_ids, hosts, threshold).groups()
+            regrouped = tile.select(["band", *_SEAT]).append_column("anchor", pa.array(groups))
+            return regrouped.filter(np.isin(groups, groups[groups != doc_ids]))
+
+        most_seats = self._cell_shingles / MIN_WEIGHT
+        fits = (F.col("cells") <= SCREENED_CELLS) & (F.col("seats") <= most_seats)
+        signatures = self._representatives().select("doc_id", "n_shingles", "signature")
+        signed = seats.where(fits).join(signatures, ["doc_id", "n_shingles"])
+        schema = "anchor long, band long, doc_id long, n_shingles long, host boolean"
+        return (
+            signed.groupBy(*_TILE)
+            .applyInArrow(screen_tile, schema)
+            .union(seats.where(~fits).select(*_TILE, *_SEAT))
+            .groupBy(*_TILE, "doc_id", "n_shingles")
+            .agg(F.bool_or("host").alias("host"))
+        )
 
     def _roots(self) -> DataFrame:
         """The least id of its component for each linked representative but that one."""
         deals = F.slice(F.lit([0, 1]), 1, F.least("cells", F.lit(2)).cast("int"))
         cells = F.transform(deals, lambda deal: _cell(deal, _dealt(deal, F.col("cells"))))
         dealt = self._seats.select("*", F.col("doc_id").alias("label"), F.inline(cells))
-        roots = connected_groups(self._merges(dealt))
+        roots = connected_groups(settle(self._merges(dealt)))
         split = self._seats.where(F.col("cells") > 1)
         if split.isEmpty():
             return roots
@@ -184,7 +223,7 @@ class JaccardJoin:
         """The seats of the tiles that hold several groups, marked if `outside` the largest."""
         rooted = seats.join(roots.toDF("doc_id", "label"), "doc_id", "left")
         labelled = settle(rooted.withColumn("label", F.coalesce("label", "doc_id")))
-        groups = labelled.groupBy(*_TILE, "label").agg(F.sum("weight").alias("weight"))
+        groups = labelled.groupBy(*_TILE, "label").agg(F.sum(_weight()).alias("weight"))
         outside_weight = F.sum("weight") - F.max("weight")
         tiles = groups.groupBy(*_TILE).agg(
             F.max_by("label", F.struct("weight", "label")).alias("main"),
@@ -258,6 +297,10 @@ def _grid(seats: DataFrame) -> DataFrame:
     return seats.select("*", F.inline(cells))
 
 
+def _weight() -> Column:
+    return F.greatest("n_shingles", F.lit(MIN_WEIGHT))
+
+
 def _dealt(deal: Column, hands: Column) -> Column:
     return F.pmod(F.xxhash64(deal, "doc_id"), hands)
 

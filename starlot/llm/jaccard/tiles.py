@@ -5,58 +5,63 @@ in which two signatures differ stands for a shingle that only one of the sets ha
 bits bounds the overlap from above. See Sandes et al., "Bitmap Filter" (2017).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
 
 from starlot.llm.common.arrays import index_in
 
-BITS_PER_SHINGLE = 8
+# Signatures that are stored and shuffled are coarse; those made beside the sets can be finer.
+COARSE_BITS_PER_SHINGLE, FINE_BITS_PER_SHINGLE = 2, 8
 
 
-class Tile:
-    """Sets of similar size, each with a label. Sets that share a label are never compared.
+def signature(shingles: np.ndarray, bits_per_shingle: int) -> np.ndarray:
+    """A set's bitmap in 64-bit words. Its width is a power of two, so it can be folded."""
+    bits = max(64, 1 << (bits_per_shingle * len(shingles) - 1).bit_length())
+    flags = np.zeros(bits, bool)
+    flags[shingles & (bits - 1)] = True
+    return np.packbits(flags).view(np.uint64)
 
-    A pair is looked at only if its smaller set is a `host`. Sets are numbered by size.
+
+class SignatureTile:
+    """Sets of similar size that are known only by their signatures, each with a label.
+
+    Two sets count as linked unless the bound rules it out. Sets that share a label are never
+    compared, and a pair only if its smaller set is a host.
     """
 
     def __init__(
-        self, sets: list[np.ndarray], labels: np.ndarray, hosts: np.ndarray, threshold: Fraction
+        self,
+        sizes: np.ndarray,
+        signatures: Sequence[np.ndarray],
+        labels: np.ndarray,
+        hosts: np.ndarray,
+        threshold: Fraction,
     ):
-        sizes = np.array([len(each) for each in sets])
-        order = np.lexsort([labels, sizes])
-        self._sets, self._sizes = [sets[each] for each in order], sizes[order]
-        self._labels, self._hosts = labels[order], np.flatnonzero(hosts[order])
-        self._threshold = threshold
-        bits = max(64, 1 << (BITS_PER_SHINGLE * int(sizes.max()) - 1).bit_length())
-        self._signatures = np.array([signature(each, bits) for each in self._sets])
-
-    def links(self) -> Iterator[tuple[int, int, int, int]]:
-        """The two labels, the intersection and the union of every pair that is similar."""
-        for host in self._hosts:
-            for guest in self._candidates(host, self._labels):
-                shared, union = self._compare(host, guest)
-                if self._suffices(shared, union):
-                    yield *sorted(self._labels[[host, guest]].tolist()), shared, union
-
-    def merged_labels(self) -> Iterator[tuple[int, int]]:
-        """Each label that links lead from to a lesser one, with the least label it reaches.
-
-        Sets that are already connected are not compared, so near copies take one exact comparison
-        each and not one for each pair.
+        self._order = order = np.lexsort([labels, sizes])
+        self._sizes, self._labels = sizes[order], labels[order]
+        self._hosts, self._threshold = np.flatnonzero(hosts[order]), threshold
+        width = min(map(len, signatures))
+        folded = [np.bitwise_or.reduce(signatures[each].reshape(-1, width)) for each in order]
+        self._signatures = np.array(folded)
+
+    def groups(self) -> np.ndarray:
+        """For each set in the order given, the least label that links lead to.
+
+        Sets that are already connected are not compared, so near copies take one comparison each
+        and not one for each pair.
         """
         groups = self._labels.copy()
         for host in self._hosts:
             guests = self._candidates(host, groups)
             while len(guests):
                 guest, guests = guests[0], guests[1:]
-                if self._suffices(*self._compare(host, guest)):
+                if self._confirms(host, guest):
                     least, other = sorted(groups[[host, guest]])
                     groups[groups == other] = least
                     guests = guests[groups[guests] != least]
-        moved = groups != self._labels
-        return iter(set(zip(self._labels[moved].tolist(), groups[moved].tolist())))
+        return groups[np.argsort(self._order)]
 
     def _candidates(self, host: int, groups: np.ndarray) -> np.ndarray:
         """The later sets of other groups that neither size nor signature rules out."""
@@ -68,17 +73,40 @@ class Tile:
         most_shared = (both - differing.sum(axis=1, dtype=np.int64)) // 2
         return guests[self._suffices(most_shared, both - most_shared)]
 
-    def _compare(self, host: int, guest: int) -> tuple[int, int]:
-        smaller, larger = self._sets[host], self._sets[guest]
-        shared = int(np.count_nonzero(index_in(larger, smaller) >= 0))
-        return shared, len(smaller) + len(larger) - shared
+    def _confirms(self, host: int, guest: int) -> bool:
+        return True
 
     def _suffices(self, shared: np.ndarray | int, union: np.ndarray | int) -> np.ndarray | bool:
         return shared * self._threshold.denominator >= union * self._threshold.numerator
 
 
-def signature(shingles: np.ndarray, bits: int) -> np.ndarray:
-    """A set's bitmap of `bits` bits, a power of two, in 64-bit words."""
-    flags = np.zeros(bits, bool)
-    flags[shingles & (bits - 1)] = True
-    return np.packbits(flags).view(np.uint64)
+class Tile(SignatureTile):
+    """A tile that has the sets themselves, and intersects those that the bound lets through."""
+
+    def __init__(
+        self, sets: list[np.ndarray], labels: np.ndarray, hosts: np.ndarray, threshold: Fraction
+    ):
+        signatures = [signature(each, FINE_BITS_PER_SHINGLE) for each in sets]
+        super().__init__(np.array([*map(len, sets)]), signatures, labels, hosts, threshold)
+        self._sets = [sets[each] for each in self._order]
+
+    def links(self) -> Iterator[tuple[int, int, int, int]]:
+        """The two labels, the intersection and the union of every pair that is similar."""
+        for host in self._hosts:
+            for guest in self._candidates(host, self._labels):
+                shared, union = self._compare(host, guest)
+                if self._suffices(shared, union):
+                    yield *sorted(self._labels[[host, guest]].tolist()), shared, union
+
+    def merged_labels(self) -> Iterator[tuple[int, int]]:
+        """Each label that links lead from to a lesser one, with the least label it reaches."""
+        pairs = zip(self._labels.tolist(), self.groups()[self._order].tolist())
+        return ((label, least) for label, least in set(pairs) if label != least)
+
+    def _confirms(self, host: int, guest: int) -> bool:
+        return self._suffices(*self._compare(host, guest))
+
+    def _compare(self, host: int, guest: int) -> tuple[int, int]:
+        smaller, larger = self._sets[host], self._sets[guest]
+        shared = int(np.count_nonzero(index_in(larger, smaller) >= 0))
+        return shared, len(smaller) + len(larger) - shared
