@@ -39,12 +39,16 @@ def ship_library(spark: SparkSession) -> None:
     _equipped_applications.add(context.applicationId)
 
 
-def pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+def row_slices(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
     """Cut a binary column into runs of rows of about `piece_bytes`. No value is ever split."""
     starts = offsets_of(pc.binary_length(column).to_numpy())[:-1]
     bounds = run_bounds(starts // piece_bytes).tolist()
-    for rows in map(slice, bounds, bounds[1:]):
-        yield rows, column[rows].to_pylist()
+    return list(map(slice, bounds, bounds[1:]))
+
+
+def pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+    """Each of the `row_slices` with its values."""
+    return ((rows, column[rows].to_pylist()) for rows in row_slices(column, piece_bytes))
 
 
 def per_text(

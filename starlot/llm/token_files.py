@@ -13,28 +13,33 @@ retry neither doubles nor loses documents, and a folder without a manifest is un
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+import os
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starlot.llm.common.array_files import map_arrays, write_arrays
-from starlot.llm.common.arrays import offsets_of, run_bounds
+from starlot.llm.common.arrays import offsets_of, run_bounds, spread
 from starlot.llm.common.columns import text_bytes
 from starlot.llm.common.elias_fano import EliasFano
 from starlot.llm.common.tables import settle
-from starlot.llm.common.tasks import pieces, ship_library
+from starlot.llm.common.tasks import pieces, row_slices, ship_library
 from starlot.operators.ordering import running_total
 from starlot.sources.files import StoragePath
 
 IDS_PER_FILE = 1 << 23
 TEXT_BYTES_PER_TASK = 160 << 20
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000
 
+_TOKENIZER_BYTES = 1 << 11
+_LOOKUP_BYTES = 8 << 20
 _IDS_PER_BATCH = 1 << 20
 
 _Document = tuple[int | None, bytes]
@@ -87,16 +92,15 @@ def write_token_files(
     definition = StoragePath.of(spark, tokenizer_file).read_text()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, id_type = _encoder(definition, end_id, by_word)
-        documents = (
-            (doc_id, encode(text))
-            for batch in batches
-            for rows, texts in pieces(batch["text"])
-            for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), texts)
+        # Spark already runs one task on each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = (_WordEncoder if by_word else _TextEncoder)(definition, end_id)
+        documents = chain.from_iterable(
+            zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])) for batch in batches
         )
-        for group in _in_groups(documents, ids_per_file * id_type.itemsize):
+        for group in _in_groups(documents, ids_per_file * encoder.id_type.itemsize):
             name = f"{uuid4().hex}.tokens"
-            n_tokens = _write_file(f"{folder}/{name}", group, id_type)
+            n_tokens = _write_file(f"{folder}/{name}", group, encoder.id_type)
             yield pa.record_batch({"file": [name], "n_docs": [len(group)], "n_tokens": [n_tokens]})
 
     written = _in_id_order(docs).mapInArrow(write_files, "file string, n_docs long, n_tokens long")
@@ -138,38 +142,67 @@ def _in_id_order(docs: DataFrame) -> DataFrame:
     return ranges.sortWithinPartitions("doc_id", "checksum").drop(*ties)
 
 
-class _WordMemo(dict):
-    """The encoded form of the first `REMEMBERED_WORDS` words; any other is encoded each time."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        encoded = self._encode(word)
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = encoded
-        return encoded
-
-
-def _encoder(
-    definition: str, end_id: int, by_word: bool
-) -> tuple[Callable[[bytes], bytes], np.dtype]:
-    """A function from a text to the bytes of its ids, and the type of those ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
-    end = np.array(end_id, id_type).tobytes()
-
-    def encode(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, id_type).tobytes()
-
-    if not by_word:
-        return lambda text: encode(text) + end, id_type
-    encode_word = _WordMemo(encode).__getitem__
-    return lambda text: b"".join(map(encode_word, text.split())) + end, id_type
+class _TextEncoder:
+    """Gives whole texts to the tokenizer."""
+
+    def __init__(self, definition: str, end_id: int):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
+        self._end = np.array(end_id, self.id_type).tobytes()
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The bytes of each text's ids, the end id included."""
+        for ids, counts in self._encode_pieces(texts):
+            yield from (own.tobytes() + self._end for own in np.split(ids, counts.cumsum()[:-1]))
+
+    def _encode_pieces(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some of the texts at a time: their ids end to end, and how many each has."""
+        for _, piece in pieces(texts, _TOKENIZER_BYTES):
+            decoded = [text.decode(errors="replace") for text in piece]
+            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+            ids = [each.ids for each in encodings]
+            yield np.fromiter(chain.from_iterable(ids), self.id_type), np.array([*map(len, ids)])
+
+
+class _WordEncoder(_TextEncoder):
+    """Gives the tokenizer only the words that are not among the `REMEMBERED_WORDS` seen first."""
+
+    def __init__(self, definition: str, end_id: int):
+        super().__init__(definition, end_id)
+        self._words = pa.array([], pa.binary())
+        self._ids, self._bounds = np.zeros(0, self.id_type), np.zeros(1, np.int64)
+
+    def _encode_pieces(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in row_slices(texts, _LOOKUP_BYTES):
+            words = pc.ascii_split_whitespace(texts[rows].view(pa.string()))
+            numbers, word_bounds = self._numbers_of(words.flatten()), words.offsets.to_numpy()
+            for few in row_slices(texts[rows]):
+                bounds = word_bounds[few.start : few.stop + 1]
+                own = numbers[bounds[0] : bounds[-1]]
+                starts, counts = self._bounds[own], self._bounds[own + 1] - self._bounds[own]
+                per_text = np.diff(offsets_of(counts)[bounds - bounds[0]])
+                yield self._ids[spread(starts, counts)], per_text
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the table of encoded words, which gains those that it lacks."""
+        known = self._words[:REMEMBERED_WORDS]
+        numbered = words.view(pa.binary()).dictionary_encode()
+        # Looking the many known words up among the fewer present ones takes the smaller table.
+        places = pc.index_in(known, numbered.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(numbered.dictionary), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = numbered.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(new_words))
+
+        ids, bounds = [self._ids[: self._bounds[len(known)]]], [self._bounds[: len(known) + 1]]
+        for new_ids, counts in super()._encode_pieces(new_words):
+            ids.append(new_ids)
+            bounds.append(bounds[-1][-1] + counts.cumsum())
+        self._words = pa.concat_arrays([known, new_words])
+        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
+        return numbers[numbered.indices.to_numpy()]
 
 
 def _in_groups(documents: Iterable[_Document], group_bytes: int) -> Iterator[list[_Document]]:

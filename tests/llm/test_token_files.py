@@ -1,11 +1,14 @@
 import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from starlot.llm import token_files
 from starlot.llm.inputs import read_table
 from starlot.llm.jobs import token_id_files
 from starlot.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -40,6 +43,16 @@ def test_files_give_back_what_the_tokenizer_makes_of_whole_texts(
     assert tally(read_token_files(spark, folder)) == Counter(plain_encoding(rows, name, end_id))
 
 
+def test_words_beyond_those_remembered_are_encoded_alike(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(token_files, "_LOOKUP_BYTES", 300)
+    texts = [*(prose(seed, 30, 100) for seed in range(20)), *ODD_TEXTS[1:]]
+    encoder = token_files._WordEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text("utf-8"), 1)
+    encoded = encoder.encode(pa.array(texts).cast(pa.binary()))
+    expected = [ids for *_, ids in plain_encoding(enumerate(texts), WORD_TOKENIZER, 1)]
+    assert [np.frombuffer(ids, np.uint16).astype("<u4").tobytes() for ids in encoded] == expected
+
+
 def test_single_documents_can_be_read_and_unlisted_files_are_ignored(spark, tmp_path):
     rows = [(number, prose(number, 5)) for number in range(100)]
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1)
