@@ -1,27 +1,28 @@
 """A top-down forecast of monthly units for each model category.
 
 A single category's months are too noisy to show a season, but the whole market's are not. So the
-market is forecast as the same month a year earlier times its yearly growth, and is then shared
-out by each category's recent share.
+market is forecast from the same month of all earlier years, carried forward by its yearly growth,
+and is then shared out by each category's usual share. Every figure is a weighted median over the
+whole history: old months fade, and an odd month is outvoted, but none is left out.
 """
 
-from statistics import mean, median
+from collections.abc import Iterable
+from itertools import accumulate
+from math import exp, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlot.functions.dates import FIRST_YEAR
-from starlot.functions.numbers import sum_or_zero
 from starlot.functions.sales import model_category
 from starlot.operators.dedupe import current_sales
+from starlot.sources.scratch import stage
 
-HISTORY_MONTHS = 24
-# A month's weight in a category's share halves over this many months.
-SHARE_HALF_LIFE = 6
-# Growth beyond these factors says that the earlier year was only partly recorded.
-PLAUSIBLE_GROWTH = (2 / 3, 3 / 2)
-# A month this many times as large as a good one holds misdated or bulk sales, not a season.
-SPIKE_FACTOR = 2
+# Over how many months a month's weight halves, for a category's share and for the market.
+SHARE_HALF_LIFE = 9
+MARKET_HALF_LIFE = 24
+# The weight of the view that a month is an ordinary one. It decides between two years that differ.
+ORDINARY_MONTH_WEIGHT = 0.35
 
 
 def month_number(year: int, month: int) -> int:
@@ -48,40 +49,68 @@ def forecast_units(monthly: DataFrame, first_month: int, months: int) -> DataFra
     """
     if not 1 <= months <= 12:
         raise ValueError("the forecast reaches from 1 to 12 months ahead")
-    history = monthly.withColumn("age", first_month - F.col("month_no")).where("age > 0")
-    recent = history.where(F.col("age") <= HISTORY_MONTHS)
-    market = _without_spikes(dict(recent.groupBy("age").agg(F.sum("units")).collect()))
-
-    decay = 0.5 ** (1 / SHARE_HALF_LIFE)
-    weighted_market = sum(units * decay**age for age, units in market.items())
-    weight = F.when(F.col("age").isin(list(market)), F.pow(decay, "age"))
-    weighted_units = sum_or_zero(F.col("units") * weight)
-    share = F.coalesce(F.try_divide(weighted_units, F.lit(weighted_market)), F.lit(0.0))
-    return (
-        history.groupBy("model_category")
-        .agg(share.alias("share"))
-        .select("*", F.posexplode(F.lit(_market_forecast(market, months))).alias("ahead", "market"))
-        .select(
-            "model_category",
-            (F.col("ahead") + first_month).alias("month_no"),
-            (F.col("share") * F.col("market")).alias("forecast_units"),
-        )
+    history = stage(monthly.withColumn("age", first_month - F.col("month_no")).where("age > 0"))
+    market = dict(sorted(history.groupBy("age").agg(F.sum("units")).collect()))
+    shares = stage(_usual_shares(history, market))
+    (all_shares,) = shares.agg(F.sum("share")).first()
+    ahead = F.posexplode(F.lit(_market_forecast(market, months))).alias("ahead", "market")
+    return shares.select("*", ahead).select(
+        "model_category",
+        (F.col("ahead") + first_month).alias("month_no"),
+        (F.col("share") / (all_shares or 1.0) * F.col("market")).alias("forecast_units"),
     )
 
 
-def _without_spikes(units_by_age: dict[int, int]) -> dict[int, int]:
-    """The months that stay within `SPIKE_FACTOR` times the upper quartile of all."""
-    ranked = sorted(units_by_age.values()) or [0]
-    limit = SPIKE_FACTOR * ranked[len(ranked) * 3 // 4]
-    return {age: units for age, units in units_by_age.items() if units <= limit}
+def _usual_shares(history: DataFrame, market: dict[int, int]) -> DataFrame:
+    """Each category's median `share` of the market, over the months since its first sale."""
+    weights = [_faded(age - min(market), SHARE_HALF_LIFE) for age in market]
+    calendar = history.sparkSession.createDataFrame(
+        list(zip(market, market.values(), weights, accumulate(weights))),
+        "age bigint, market bigint, weight double, weight_since double",
+    )
+    category = Window.partitionBy("model_category")
+    # Months without a sale have no row, so the median is sought from the greatest share down.
+    weight_above = F.sum("weight").over(category.orderBy(F.desc("share")))
+    is_upper_half_full = 2 * weight_above >= F.max("weight_since").over(category)
+    return (
+        history.join(F.broadcast(calendar), "age")
+        .withColumn("share", F.col("units") / F.col("market"))
+        .withColumn("share", F.when(is_upper_half_full, F.col("share")).otherwise(0.0))
+        .groupBy("model_category")
+        .agg(F.max("share").alias("share"))
+    )
 
 
 def _market_forecast(units_by_age: dict[int, int], months: int) -> list[float]:
     """The market's units in the coming months, from its units so many months ago."""
-    last_year = {age: units for age, units in units_by_age.items() if age <= 12}
-    year_before = {age - 12: units for age, units in units_by_age.items()}
-    ratios = [units / year_before[age] for age, units in last_year.items() if age in year_before]
-    low, high = PLAUSIBLE_GROWTH
-    growth = median([ratio for ratio in ratios if low <= ratio <= high] or [1.0])
-    usual = mean(last_year.values() or [0])
-    return [growth * last_year.get(12 - ahead, usual) for ahead in range(months)]
+    if not units_by_age:
+        return [0.0] * months
+    newest = min(units_by_age)
+    logs = {age: log(units) for age, units in units_by_age.items()}
+    weights = {age: _faded(age - newest, MARKET_HALF_LIFE) for age in logs}
+    # A pair of months weighs as much as its smaller one, so a few misdated sales show no boom.
+    yearly_steps = [
+        (logs[age] - logs[age + 12], weights[age] * min(units, units_by_age[age + 12]))
+        for age, units in units_by_age.items()
+        if age + 12 in logs
+    ]
+    monthly_growth = _weighted_median(yearly_steps or [(0.0, 1.0)]) / 12
+    levels = {age: logs[age] + monthly_growth * (age - newest) for age in logs}
+    ordinary = _weighted_median((levels[age], weights[age]) for age in logs)
+
+    def forecast(ahead: int) -> float:
+        same_month = [(levels[age], weights[age]) for age in logs if (age + ahead) % 12 == 0]
+        level = _weighted_median([*same_month, (ordinary, ORDINARY_MONTH_WEIGHT)])
+        return exp(level + monthly_growth * (ahead + 1))
+
+    return [forecast(ahead) for ahead in range(months)]
+
+
+def _faded(months: int, half_life: int) -> float:
+    return 0.5 ** (months / half_life)
+
+
+def _weighted_median(votes: Iterable[tuple[float, float]]) -> float:
+    values, weights = zip(*sorted(votes))
+    half = sum(weights) / 2
+    return next(value for value, so_far in zip(values, accumulate(weights)) if so_far >= half)

@@ -12,8 +12,6 @@ from starlot.operators.ordering import number_rows
 from starlot.schemas import struct_of
 from starlot.sources.scratch import stage
 
-# Beyond this many categories, some share a vector slot. That bounds every vector and centre.
-MAX_SLOTS = 1 << 16
 # Tried in turn until no segment comes out empty.
 SEEDS = range(8)
 
@@ -48,11 +46,8 @@ def dealer_segments(sales: DataFrame, segments: int = 4) -> DataFrame:
 def _profiles(mix: DataFrame) -> DataFrame:
     categories = mix.select("model_category").distinct()
     categories = number_rows(categories, ["model_category"], "slot", after=-1)
-    size = min(categories.count(), MAX_SLOTS)
     dealers = (
-        lookup(mix, categories, "model_category")
-        .groupBy("dealer_id", (F.col("slot") % MAX_SLOTS).alias("slot"))
-        .agg(F.sum("units").alias("units"))
+        lookup(mix, categories, "model_category", skewed_like=mix)
         .groupBy("dealer_id")
         .agg(
             F.sum("units").alias("units_sold"),
@@ -60,7 +55,7 @@ def _profiles(mix: DataFrame) -> DataFrame:
         )
     )
     shares = F.transform("mix.units", lambda units: units / F.col("units_sold"))
-    features = _sparse_vector(size, F.col("mix.slot"), shares)
+    features = _sparse_vector(categories.count(), F.col("mix.slot"), shares)
     return dealers.select("dealer_id", "units_sold", features.alias("features"))
 
 
@@ -73,8 +68,10 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 
 def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
+    # The block solver fails if there are fewer distinct profiles than segments.
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=40, solver="row")
     for seed in SEEDS:
-        model = KMeans(k=segments, initSteps=segments, maxIter=40, seed=seed).fit(profiles)
+        model = k_means.setSeed(seed).fit(profiles)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model

@@ -69,9 +69,10 @@ def test_without_training_sales_nothing_is_predicted(spark, tmp_path):
     ]
 
 
-def test_the_forecast_beats_last_years_monthly_mean(spark, data_dirs):
+@pytest.mark.parametrize("tables", ["larger", "largest"])
+def test_the_forecast_beats_last_years_monthly_mean(spark, data_dirs, tables):
     units = Counter()
-    for row in sold(data_dirs["larger"]):
+    for row in sold(data_dirs[tables]):
         if row["category"] is not None and row["sale_year"] and row["sale_month"] in range(1, 13):
             units[row["category"], (row["sale_year"], row["sale_month"])] += row["units_sold"]
     last_year = Counter()
@@ -79,7 +80,7 @@ def test_the_forecast_beats_last_years_monthly_mean(spark, data_dirs):
         if month < (2024, 7):
             last_year[category] += count if month >= (2023, 7) else 0
 
-    rows = jobs.learned_units_forecast(spark, data_dirs["larger"]).collect()
+    rows = jobs.learned_units_forecast(spark, data_dirs[tables]).collect()
 
     assert sorted(row[:4] for row in rows) == sorted(
         (category, 2024, month, units[category, (2024, month)])
@@ -111,6 +112,19 @@ def test_one_huge_month_is_not_taken_for_a_season(spark):
     assert [row.forecast_units for row in forecast.collect()] == pytest.approx([100, 100])
 
 
+def test_a_peak_that_returns_every_year_is_forecast_in_a_market_that_doubles(spark):
+    history = [("a", n, (300 if n % 12 == 1 else 100) * 2 ** (n // 12)) for n in range(36)]
+    forecast = forecast_units(frame(spark, MONTHLY_UNITS, history), first_month=36, months=3)
+    assert [row[2] for row in sorted(forecast.collect())] == pytest.approx([800, 2400, 800])
+
+
+def test_months_of_long_ago_count_but_stray_sales_show_no_boom(spark):
+    peaks = [("a", n, 300 if n in (0, 12, 24, 36) else 100) for n in range(60)]
+    strays = [("a", n, 1) for n in range(-12, 0)]
+    forecast = forecast_units(frame(spark, MONTHLY_UNITS, peaks + strays), first_month=60, months=1)
+    assert forecast.first().forecast_units == pytest.approx(300)
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_the_forecast_is_finite_on_odd_input(spark, data_dirs, tables):
     rows = jobs.learned_units_forecast(spark, data_dirs[tables]).collect()
@@ -148,3 +162,21 @@ def test_rare_profiles_get_segments_of_their_own(spark, kinds):
     ]
     found = {(r.dealer_id[0], r.segment_no) for r in dealer_segments(sales(spark, *rows)).collect()}
     assert len(found) == len({segment for _, segment in found}) == kinds
+
+
+@pytest.mark.parametrize("dealers", [1, 2, 3])
+def test_fewer_mixed_profiles_than_segments_each_get_their_own(spark, dealers):
+    rows = [
+        sale(10 * dealer + n, dealer_id=f"D{dealer}", model_id=category, units_sold=dealer * n + 1)
+        for dealer in range(dealers)
+        for n, category in enumerate("abcde")
+    ]
+    found = dealer_segments(sales(spark, *rows)).collect()
+    assert len({row.segment_no for row in found}) == len(found) == dealers
+
+
+def test_profiles_stay_apart_however_many_categories_there_are(spark):
+    sellers = {0: "first", 1: "second", 2**16: "last"}
+    rows = [sale(n, dealer_id=sellers.get(n, "rest"), model_id=f"{n:06}") for n in range(2**16 + 1)]
+    found = dealer_segments(sales(spark, *rows)).collect()
+    assert sorted(row.segment_no for row in found) == [1, 2, 3, 4]
