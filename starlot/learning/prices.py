@@ -50,15 +50,15 @@ class PriceModel:
         residual = F.col("log_price") - F.col("_model")
         clipped = F.least(F.greatest(residual, F.lit(-LARGEST_RESIDUAL)), F.lit(LARGEST_RESIDUAL))
         effect = (F.sum(clipped) / (F.count("*") + NEUTRAL_SALES)).alias("effect")
-        sales = self._with_part(sales, "model", "inner")
+        sales = self._with_part(sales, "model", "inner", sales)
         self._save({part: sales.groupBy(*by.names).agg(effect) for part, by in ADJUSTMENTS.items()})
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_revenue`. It is null only if the model was fitted on no sales."""
         overall = F.lit(self._part("overall").first()["effect"]).cast(DOUBLE)
-        rows = _with_features(sales)
+        rows = featured = _with_features(sales)
         for part in ("model", *ADJUSTMENTS):
-            rows = self._with_part(rows, part, "left")
+            rows = self._with_part(rows, part, "left", featured)
         adjustments = sum(F.coalesce(f"_{part}", F.lit(0)) for part in ADJUSTMENTS)
         price = F.exp(F.coalesce("_model", overall) + adjustments)
         return rows.select(*sales.columns, (price * F.col("units_sold")).alias("predicted_revenue"))
@@ -72,9 +72,9 @@ class PriceModel:
         schema = struct_of(_PARTS[part], effect=DOUBLE)
         return read_folder(self.spark, f"{self.location}/{part}", schema)
 
-    def _with_part(self, sales: DataFrame, part: str, how: str) -> DataFrame:
+    def _with_part(self, sales: DataFrame, part: str, how: str, probed: DataFrame) -> DataFrame:
         effects = self._part(part).withColumnRenamed("effect", f"_{part}")
-        return lookup(sales, effects, _PARTS[part].names, how)
+        return lookup(sales, effects, _PARTS[part].names, how, skewed_like=probed)
 
 
 def _median_log_prices(sales: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def chain_tops(parents: DataFrame) -> DataFrame:
     parents = parents.toDF("node", "parent")
     nodes = parents.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
     reach = stage(
-        lookup(parents, nodes, "parent").select(
+        lookup(parents, nodes, "parent", skewed_like=parents).select(
             "node",
             F.coalesce("ancestor", "node").alias("ancestor"),
             F.isnotnull("ancestor").cast("bigint").alias("steps"),

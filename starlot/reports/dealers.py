@@ -88,7 +88,7 @@ def identity_groups(sales: DataFrame) -> DataFrame:
         .distinct()
     ).dropna(subset="dealer_id")
     first_users = uses.groupBy("name").agg(F.min("dealer_id").alias("first_user"))
-    links = lookup(uses, first_users, "name", "inner").select("dealer_id", "first_user")
+    links = lookup(uses, first_users, "name", "inner", skewed_like=uses).drop("name")
     members = (
         uses.select("dealer_id")
         .distinct()
@@ -117,4 +117,5 @@ def ownership_rollup(sales: DataFrame, dealer_details: DataFrame) -> DataFrame:
         .fillna(0, "own_revenue")
     )
     groups = dealers.groupBy("top_dealer_id").agg(F.sum("own_revenue").alias("group_revenue"))
-    return lookup(dealers, groups, "top_dealer_id").select(*dealers.columns, "group_revenue")
+    grouped = lookup(dealers, groups, "top_dealer_id", skewed_like=dealers)
+    return grouped.select(*dealers.columns, "group_revenue")

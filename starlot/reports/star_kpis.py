@@ -8,7 +8,7 @@ from starlot.functions.sales import measure_sums, measure_sums_or_zero, unit_pri
 from starlot.operators.joins import lookup, union_all
 from starlot.operators.ordering import number_rows
 from starlot.sources.scratch import stage
-from starlot.star import BRANCH, DATE, DEALER, GRAIN, MEASURES, MODEL, Star
+from starlot.star import BRANCH, DATE, DEALER, GRAIN, MEASURES, MODEL, SELLERS, Star
 
 # Each breakdown of the overview: its dimension, and the column by which it is grouped.
 BREAKDOWNS = {
@@ -18,6 +18,8 @@ BREAKDOWNS = {
     "year": (DATE, "sale_year"),
 }
 
+_TOTALS = ["fact_rows", *MEASURES]
+
 
 def branch_kpis(star: Star) -> DataFrame:
     """Totals, average price and number of dealers for each branch that has facts.
@@ -39,18 +41,17 @@ def dealer_ranking(star: Star) -> DataFrame:
 
     Dealers with equal revenue share a rank, and the ranks after them skip as many.
     """
-    totals = ["fact_rows", *MEASURES]
     dealers = (
         star.dimensions[DEALER]
         .join(_fact_totals(star, DEALER.key), DEALER.key, "left")
-        .fillna(0, totals)
+        .fillna(0, _TOTALS)
     )
     placed = number_rows(dealers, [F.desc("revenue"), DEALER.key], "place")
     ranks = placed.groupBy("revenue").agg(F.min("place").alias("revenue_rank"))
     (all_revenue,) = placed.agg(F.sum("revenue")).first()
     share = F.try_divide("revenue", F.lit(all_revenue)).alias("revenue_share")
-    return lookup(placed, ranks, "revenue").select(
-        "dealer_id", "dealer_name", *totals, share, "revenue_rank"
+    return lookup(placed, ranks, "revenue", skewed_like=placed).select(
+        "dealer_id", "dealer_name", *_TOTALS, share, "revenue_rank"
     )
 
 
@@ -88,19 +89,28 @@ def monthly_kpis(star: Star) -> DataFrame:
 
 
 def yearly_kpis(star: Star) -> DataFrame:
-    """Totals, average price and the number of distinct branch and dealer keys for each year.
+    """Totals, average price and the number of active branches and dealers for each year.
 
-    Facts whose date key has no year form one more row, so the rows add up to the fact.
+    A null or orphan key adds to the totals but is no member. Facts whose date key has no year form
+    one more row, so the rows add up to the fact.
     """
-    active = [F.count_distinct(each.key).alias(f"{each.name}_count") for each in (BRANCH, DEALER)]
-    return (
+    sellers = [BRANCH.key, DEALER.key]
+    per_seller = (
         lookup(star.fact, star.dimensions[DATE].select(DATE.key, "sale_year"), DATE.key)
-        .groupBy("sale_year", BRANCH.key, DEALER.key)
-        .agg(*_totals())
-        .groupBy("sale_year")
-        .agg(*_totals_again(), *active)
-        .select("*", _price())
+        .groupingSets([["sale_year", key] for key in sellers], "sale_year", *sellers)
+        .agg((F.grouping(BRANCH.key) == 0).alias("is_branch"), *_totals())
+        .withColumn("member", F.coalesce(*sellers))
+    )
+    members = union_all(
+        star.dimensions[each]
+        .select(F.lit(each == BRANCH), each.key, each.natural_id)
+        .toDF("is_branch", "member", each.natural_id)
+        for each in SELLERS
     )
+    totals = [F.sum(F.when(F.col("is_branch"), F.col(name))).alias(name) for name in _TOTALS]
+    active = [F.count_distinct(each.natural_id).alias(f"{each.name}_count") for each in SELLERS]
+    named = per_seller.join(members, ["is_branch", "member"], "left")
+    return named.groupBy("sale_year").agg(*totals, *active).select("*", _price())
 
 
 def kpi_overview(star: Star) -> DataFrame:
