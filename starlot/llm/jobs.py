@@ -50,7 +50,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 85% of their four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     components = JaccardJoin(docs, words=4, threshold=0.85).components()
-    return components.select("doc_id", "n_shingles", "component_id", "representative_id")
+    return components.select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
