@@ -15,12 +15,15 @@ from starlot.schemas import BRONZE_SALES
 from starlot.session import build_session
 from starlot.sources.csv_files import read_lines, stream_lines
 from starlot.sources.database import Database
-from starlot.streaming.inbox import run_streams, watch_folder
+from starlot.streaming.inbox import MAX_BATCH_BYTES, run_streams, watch_folder
 from starlot.streaming.landing import append_bad_lines, append_good_lines
 from starlot.streaming.merging import merge_each_delivery
+from starlot.warehouse.accumulating import AccumulatingWarehouse
 from starlot.warehouse.batch import Step, Warehouse
+from starlot.warehouse.consolidated import ConsolidatedWarehouse
 from starlot.warehouse.export import export_star
 from starlot.warehouse.live import LiveWarehouse
+from starlot.warehouse.silver import Cleansing
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,6 +48,13 @@ def _parser() -> ArgumentParser:
     _add_source_options(load, split_by="sale_ref")
     load.add_argument("--incremental", action="store_true", help="for every load but the first")
     load.add_argument("--stop-after", choices=[step.value for step in Step], default="marks")
+    load.add_argument("--is-delivery", action="store_true", help="take rows behind the marks too")
+    load.add_argument(
+        "--cleanse",
+        nargs=2,
+        metavar=("BRANCHES", "DEALERS"),
+        help="cleanse the sales, and enrich them from this master data in Parquet",
+    )
 
     load_days = command("load-days", _load_days)
     _add_warehouse_options(load_days)
@@ -55,12 +65,28 @@ def _parser() -> ArgumentParser:
     load_csv.add_argument("--files", required=True, metavar="PATH", help="file, folder or glob")
     load_csv.add_argument("--delivery", required=True, help="its name; repeat it to repeat a load")
 
+    add = command("add", _add)
+    _add_warehouse_options(add)
+    _add_source_options(add, split_by="Day")
+    add.add_argument("--delivery", required=True, help="its name; a name is added only once")
+
+    add_csv = command("add-csv", _add_csv)
+    _add_warehouse_options(add_csv)
+    add_csv.add_argument("--files", required=True, metavar="PATH", help="file, folder or glob")
+
+    consolidate = command("consolidate", _consolidate)
+    _add_warehouse_options(consolidate)
+    _add_source_options(consolidate, split_by="sale_ref")
+    consolidate.add_argument("--feed", required=True, metavar="PATH", help="messages in Parquet")
+
     merge = command("merge", _merge)
     merge.add_argument("--warehouse", required=True, metavar="FOLDER")
     _add_source_options(merge, split_by="sale_ref")
     merge.add_argument("--lookback-days", type=float, default=0, help="margin for late rows")
 
-    for options in (command("follow", _follow), command("follow-csv", _follow_csv)):
+    follow = command("follow", _follow)
+    follow.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
+    for options in (follow, command("follow-csv", _follow_csv)):
         options.add_argument("--warehouse", required=True, metavar="FOLDER")
         options.add_argument("--inbox", required=True, metavar="FOLDER", help="where files arrive")
         options.add_argument("--every", metavar="INTERVAL", help="like '5 minutes'; default: once")
@@ -98,14 +124,19 @@ def _add_source_options(options: ArgumentParser, split_by: str) -> None:
 
 def _load(arguments: Namespace) -> None:
     """Take a source's new rows through all layers, rebuilding silver."""
+    details = [_session().read.parquet(path) for path in arguments.cleanse or []]
     _warehouse(arguments).load(
-        _source(arguments), incremental=arguments.incremental, stop_after=Step(arguments.stop_after)
+        _source(arguments),
+        incremental=arguments.incremental,
+        cleansing=Cleansing(*details) if details else None,
+        is_delivery=arguments.is_delivery,
+        stop_after=Step(arguments.stop_after),
     )
 
 
 def _load_days(arguments: Namespace) -> None:
     """Take the new days of a source without sale numbers or timestamps into the star."""
-    _warehouse(arguments).load_days(_source(arguments))
+    print(json.dumps(_warehouse(arguments).load_days(_source(arguments))._asdict()))
 
 
 def _load_csv(arguments: Namespace) -> None:
@@ -113,6 +144,24 @@ def _load_csv(arguments: Namespace) -> None:
     _warehouse(arguments).load_lines(read_lines(_session(), arguments.files), arguments.delivery)
 
 
+def _add(arguments: Namespace) -> None:
+    """Add a table of further sales onto the star's totals."""
+    warehouse = AccumulatingWarehouse(_session(), arguments.warehouse, arguments.prefix)
+    warehouse.add_sales(_source(arguments), arguments.delivery)
+
+
+def _add_csv(arguments: Namespace) -> None:
+    """Add the sales of the CSV files that were not added before onto the star's totals."""
+    warehouse = AccumulatingWarehouse(_session(), arguments.warehouse, arguments.prefix)
+    warehouse.add_files(read_lines(_session(), arguments.files))
+
+
+def _consolidate(arguments: Namespace) -> None:
+    """Rebuild one star from a source's sales and the partner feed."""
+    warehouse = ConsolidatedWarehouse(_session(), arguments.warehouse, arguments.prefix)
+    warehouse.load(_source(arguments), _session().read.parquet(arguments.feed))
+
+
 def _merge(arguments: Namespace) -> None:
     """Merge a source's new rows into the live tables, rebuilding nothing."""
     _live_warehouse(arguments).load(_source(arguments), timedelta(days=arguments.lookback_days))

@@ -34,6 +34,22 @@ def sift_lines(lines: DataFrame) -> Sifted:
     return Sifted(sales, bad.withColumn("reason", csv_lines.fault(line, SALE_FIELDS)))
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Both sides of `sift_lines` in one table, for which each line is read and judged once.
+
+    A good line has its sale's fields and an empty `reason`; only a bad one keeps its `line_text`.
+    """
+    line, is_good = F.col("line_text"), F.col("reason") == ""
+    reason = F.when(csv_lines.is_bad(line, SALE_FIELDS), csv_lines.fault(line, SALE_FIELDS))
+    return (
+        lines.where(~csv_lines.is_skipped(line))
+        .withColumn("reason", reason.otherwise(""))
+        .withColumn("_sale", csv_lines.parsed(F.when(is_good, line), SALE_FIELDS))
+        .withColumn("line_text", F.when(~is_good, line))
+        .select(*lines.columns, *(f"_sale.{name}" for name in SALE_FIELDS.names), "reason")
+    )
+
+
 def without_missing(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows that have every required column. Blank text is as missing as null; zero is not."""
     return rows.where(
@@ -76,7 +92,8 @@ def fill_with_means(
         )
         filled[measure] = F.coalesce(measure, mean)
         filled[flag] = F.isnull(measure) & mean.isNotNull()
-    return lookup(rows, tallies, group).withColumns(filled).select(*rows.columns, *flags.values())
+    with_tallies = lookup(rows, tallies, group, skewed_like=observed)
+    return with_tallies.withColumns(filled).select(*rows.columns, *flags.values())
 
 
 def alias_map(aliases: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starlot.functions.sales import date_parts, model_parts, sale_date
+from starlot.functions.sales import date_parts, model_parts, per_dimension, sale_date
 from starlot.operators.dedupe import latest_per_key
 from starlot.operators.ordering import number_rows
 from starlot.schemas import BRONZE_SALES
+from starlot.sources.scratch import stage
 from starlot.star import DATE, MODEL, ROW_ORDER, Dimension
 
 
@@ -43,16 +44,53 @@ def members_of(
     return members.select(*columns)
 
 
+def members_in_one_scan(
+    sales: DataFrame, dimensions: Sequence[Dimension], keep_names: bool = False
+) -> list[DataFrame]:
+    """`members_of` for each dimension, from a single pass over sales that are many.
+
+    With `keep_names`, a seller's latest name that is not null wins. Its attributes must be text.
+    """
+
+    def date_vote(each: Dimension) -> Column:
+        return F.struct(*DATE.attributes) if each == DATE else F.lit(None)
+
+    def offer(each: Dimension) -> Column:
+        if each in (MODEL, DATE):
+            return F.lit(None)
+        counts = F.isnotnull(each.name_column) if keep_names else F.lit(True)
+        texts = F.array(*each.attributes)
+        return F.struct(counts.alias("counts"), *ROW_ORDER, texts.alias("texts"))
+
+    tallies = stage(
+        sales.select(per_dimension(dimensions, date=date_vote, offer=offer))
+        .where(F.isnotnull("natural_id"))
+        .groupBy(F.hash("natural_id").alias("lead"), "dimension", "natural_id", "date")
+        .agg(F.max("offer")["texts"].alias("texts"), F.count("*").alias("row_count"))
+    )
+
+    def members(each: Dimension) -> DataFrame:
+        own = tallies.where(F.col("dimension") == each.name)
+        own = own.withColumnRenamed("natural_id", each.natural_id)
+        if each == DATE:
+            return _majority_dates(own.select("date_id", "date.*", "row_count"))
+        texts = {name: F.col("texts")[place] for place, name in enumerate(each.attributes)}
+        return own.withColumns(model_parts() if each == MODEL else texts)
+
+    return [members(each).select(each.natural_id, *each.attributes) for each in dimensions]
+
+
 def calendar_by_majority(sales: DataFrame) -> DataFrame:
     """For each date code, the real date on most of its rows (the earliest if several tie).
 
     `votes` counts the rows that give this date and `sale_count` all rows of the code.
     """
-    tallies = (
-        sales.groupBy("date_id", *DATE.attributes)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("sale_date", sale_date())
-    )
+    tallies = sales.groupBy("date_id", *DATE.attributes).agg(F.count("*").alias("row_count"))
+    return _majority_dates(tallies)
+
+
+def _majority_dates(tallies: DataFrame) -> DataFrame:
+    tallies = tallies.withColumn("sale_date", sale_date())
     votes = F.when(F.isnotnull("sale_date"), F.col("row_count")).otherwise(0)
     winners = tallies.groupBy("date_id").agg(
         F.min_by("sale_date", F.struct(-votes, "sale_date")).alias("sale_date"),

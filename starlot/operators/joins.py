@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ HOT_SHARE = 0.01
 PROBE_SHARE = 0.01
 # Picking out an increment's stored rows pays only if they are at most about this share of all.
 SMALL_INCREMENT = 0.1
+# An increment's keys are covered by at most so many ranges in a filter.
+KEY_RANGES = 64
 
 _SALT = "_salt"
 
@@ -96,28 +99,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
 
 
-def split_by(
-    stored: DataFrame, increment: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that an increment may touch and those that it cannot, without a shuffle.
+def narrowed_to(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the stored rows that share their keys with the increment, without a shuffle.
 
-    Unless the increment is small, both to broadcast and beside the stored rows, splitting would
-    cost more than it saves, and all stored rows count as touched.
+    Unless the increment is small, both to broadcast and beside the stored rows, picking them out
+    would cost more than it saves, and all stored rows are returned.
     """
     is_small = estimated_size(increment) <= estimated_size(stored) * SMALL_INCREMENT
     if not (is_small and fits_broadcast(increment)):
-        return stored, stored.limit(0)
-    wanted = F.broadcast(increment.select(*keys))
-    return (
-        join_null_safe(stored, wanted, keys, "left_semi"),
-        join_null_safe(stored, wanted, keys, "left_anti"),
-    )
-
-
-def narrowed_to(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the stored rows that share their keys with the increment; see `split_by`."""
-    touched, _ = split_by(stored, increment, keys)
-    return touched
+        return stored
+    return join_null_safe(stored, F.broadcast(increment.select(*keys)), keys, "left_semi")
+
+
+def in_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A test that the rows' values of an integer key pass, and by which scans skip the gaps."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.floor((F.col(key) - float(low)) / ((high - low) / KEY_RANGES + 1))
+    spans = rows.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in spans))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

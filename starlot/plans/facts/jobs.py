@@ -114,7 +114,7 @@ def identity_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     star = NamedStar(spark, workspace / "gold", f"{workspace.prefix}gold")
     columns = ["sale_ref", "branch_name", "dealer_name", "model_id", "date_id", *MEASURES]
     star.load_sales(current_sales(read_sales(spark, data_dir), *columns), load_no=1)
-    return star.table("fact_sales")
+    return star.table("fact_sales").drop("added_in_load")
 
 
 def star_rekey_dense(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import measure_sums, with_unit_price
+from starlot.operators.dedupe import current_sales
 from starlot.operators.facts import join_on_grain
 from starlot.operators.joins import union_all
 from starlot.operators.star_join import with_members
@@ -11,10 +12,13 @@ from starlot.operators.watermarks import rows_up_to_marks
 from starlot.sources.csv_files import restore_files
 from starlot.sources.inputs import read_deliveries, read_input, read_sales, stored_star_paths
 from starlot.sources.scratch import new_workspace, stage
-from starlot.star import DEALER, DIMENSIONS, GRAIN, MEASURES, NATURAL_IDS, Star
+from starlot.star import DEALER, DIMENSIONS, GRAIN, MEASURES, NATURAL_IDS, SELLERS, Star
+from starlot.warehouse.accumulating import AccumulatingWarehouse
 from starlot.warehouse.batch import SILVER_TABLE, Step, Warehouse
 from starlot.warehouse.bronze import USUAL_LOOKBACK
+from starlot.warehouse.consolidated import SHARED_IDS, ConsolidatedWarehouse
 from starlot.warehouse.live import LiveWarehouse
+from starlot.warehouse.silver import Cleansing
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,8 @@ def warehouse_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_date_code_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star twice by date code alone, as for a source without numbers or timestamps.
 
-    Every row with a readable code counts as a sale, and the second run takes only later days.
+    The second run takes only later days, and counts the rows of earlier ones. A row whose code is
+    unreadable, or beyond all that the rows' own dates bear out, goes to quarantine.
     """
     warehouse = _new_warehouse(spark)
     initial, _ = read_deliveries(spark, data_dir)
@@ -133,6 +138,52 @@ def csv_increment_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*NATURAL_IDS, *GRAIN, *MEASURES, "replaced_rows")
 
 
+def warehouse_cleansed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an initial and an incremental load through cleansing, and read the enriched star.
+
+    Variants of an id form one member, which has its master data and its last known name. A sale
+    whose newest version lacks an id or a measure is in quarantine and not in the result.
+    """
+    warehouse = _new_warehouse(spark)
+    details = (read_input(spark, data_dir, f"{each.name}_details") for each in SELLERS)
+    cleansing = Cleansing(*details)
+    initial, later = read_deliveries(spark, data_dir)
+    warehouse.load(initial, incremental=False, cleansing=cleansing, is_delivery=True)
+    warehouse.load(later, incremental=True, cleansing=cleansing, is_delivery=True)
+    labels = ["branch_name", "dealer_name", "city", "sales_region", "dealer_type"]
+    return with_members(warehouse.gold.read()).select(*NATURAL_IDS, *labels, *MEASURES)
+
+
+def warehouse_csv_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the current sales, add the CSV files' sales in two runs, and read the grown totals.
+
+    The first file comes alone, then all others, and then the first again, to no effect.
+    """
+    workspace = new_workspace(spark)
+    warehouse = AccumulatingWarehouse(spark, workspace.root, workspace.prefix)
+    warehouse.add_sales(current_sales(read_sales(spark, data_dir)), delivery="history")
+    lines = read_input(spark, data_dir, "sales_file_lines")
+    is_first = F.col("file_name") == F.lit(lines.agg(F.min("file_name")).first()[0])
+    for delivered in (is_first, ~is_first, is_first):
+        warehouse.add_files(lines.where(delivered))
+
+    priced = Star(warehouse.gold.read_dimensions(), spark.table(warehouse.gold.fact.priced_name))
+    columns = [*NATURAL_IDS, "dealer_name", *MEASURES, "revenue_per_unit_sold"]
+    return with_members(priced).select(*columns)
+
+
+def warehouse_multi_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the database's sales and the partner feed into one star, and read it by origin.
+
+    Both share their members and a calendar date, and revenue is decimal. A sale without a usable
+    dealer, date, revenue or units is in quarantine and not in the result.
+    """
+    workspace = new_workspace(spark)
+    warehouse = ConsolidatedWarehouse(spark, workspace.root, workspace.prefix)
+    warehouse.load(read_sales(spark, data_dir), read_input(spark, data_dir, "partner_feed"))
+    return with_members(warehouse.read()).select("origin", *SHARED_IDS, "sale_count", *MEASURES)
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     workspace = new_workspace(spark)
     return Warehouse(spark, workspace.root, workspace.prefix)

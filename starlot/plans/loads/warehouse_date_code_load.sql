@@ -1,13 +1,33 @@
 WITH coded AS (
-    SELECT *, try_cast(date_id[3:] AS INT) AS code
+    SELECT *, try_cast(date_id[3:] AS INT) AS code,
+           CASE WHEN sale_year BETWEEN 1900 AND 2100
+                THEN code - (try(make_date(sale_year, sale_month, sale_day)) - DATE '1970-01-01')
+           END AS lead
     FROM car_sales
     WHERE regexp_full_match(date_id, 'DT[0-9]{1,9}')
 ),
+first_lead AS (
+    SELECT (SELECT lead FROM coded WHERE batch_no <= 1 AND lead IS NOT NULL
+            GROUP BY lead ORDER BY count(*) DESC, lead LIMIT 1) AS usual
+),
+first_mark AS (
+    SELECT coalesce(max(code), -1) AS mark FROM coded, first_lead
+    WHERE batch_no <= 1 AND (usual IS NULL OR lead <= usual + 3)
+),
+fresh AS (
+    SELECT coded.* FROM coded, first_mark WHERE code > mark
+),
+second_lead AS (
+    SELECT coalesce(usual, (SELECT lead FROM fresh WHERE lead IS NOT NULL
+                            GROUP BY lead ORDER BY count(*) DESC, lead LIMIT 1)) AS usual
+    FROM first_lead
+),
 loaded AS (
-    SELECT 1 AS run, * FROM coded WHERE batch_no <= 1
+    SELECT 1 AS run, coded.* FROM coded, first_mark WHERE batch_no <= 1 AND code <= mark
     UNION ALL
-    SELECT 2, * FROM coded
-    WHERE code > (SELECT coalesce(max(code), -1) FROM coded WHERE batch_no <= 1)
+    SELECT 2, * FROM fresh
+    WHERE code <= (SELECT max(code) FROM fresh, second_lead
+                   WHERE usual IS NULL OR lead <= usual + 3)
 ),
 dim_branch AS (
     SELECT branch_id, row_number() OVER (ORDER BY min(run), branch_id) AS dim_branch_key,

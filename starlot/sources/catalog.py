@@ -1,6 +1,6 @@
 """Namespaces and typed external tables in the session's catalog."""
 
-from os.path import commonprefix
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,9 +30,8 @@ def save_table(rows: DataFrame, name: str, location: str, table_format: str) ->
     rows.write.saveAsTable(name, format=table_format, mode="overwrite", path=folder.location)
 
 
-def point_table(spark: SparkSession, name: str, schema: StructType, folders: list[str]) -> None:
-    """Make the name stand for existing folders, in one step for all of the table's readers."""
-    location = folders[0] if len(folders) == 1 else _glob_of(folders)
+def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Make the name stand for an existing folder, in one step for all of the table's readers."""
     if spark.catalog.tableExists(name):
         spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
@@ -42,14 +41,45 @@ def point_table(spark: SparkSession, name: str, schema: StructType, folders: lis
         _declare(spark, name, schema, location)
 
 
+def attach_partitions(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    location: str,
+    partition_types: Mapping[str, str],
+    folders: Mapping[str, Sequence[int | str | None]],
+) -> None:
+    """Create a partitioned table unless it exists, and give it each folder under its values."""
+    columns = ", ".join([schema.toDDL(), *map(" ".join, partition_types.items())])
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partition_types)}) LOCATION :location",
+        {"name": name, "location": StoragePath.of(spark, location).location},
+    )
+
+    def clause(folder: str) -> str:
+        pairs = zip(partition_types, map(sql_literal, folders[folder]))
+        return f"PARTITION ({', '.join(map(' = '.join, pairs))}) LOCATION {sql_literal(folder)}"
+
+    if folders:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, folders))}")
+
+
+def replace_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make the name stand for a query. An existing view is altered, so it is never absent."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+
+def sql_literal(value: int | str | None) -> str:
+    """A constant, for the statements that take no parameters."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else str(value)
+
+
 def _declare(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) "
         "USING parquet LOCATION :location",
         {"name": name, "location": location},
     )
-
-
-def _glob_of(folders: list[str]) -> str:
-    parent = commonprefix(folders).rpartition("/")[0] + "/"
-    return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.schemas import require_columns
+from starlot.sources.files import StoragePath
 
 VERDICT, ACCEPTED, QUARANTINE = "verdict", "accepted", "quarantine"
 
@@ -48,8 +49,12 @@ def read_checked(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 def query_folders(spark: SparkSession, statement: str, **folders: str) -> DataFrame:
     """Run SQL straight on Parquet folders, each written in it as `IDENTIFIER(:its_keyword)`."""
-    tables = {name: f"parquet.`{folder.replace('`', '``')}`" for name, folder in folders.items()}
-    return spark.sql(statement, tables)
+    return spark.sql(statement, {name: folder_identifier(path) for name, path in folders.items()})
+
+
+def folder_identifier(folder: str) -> str:
+    """What stands for a Parquet folder or file in SQL."""
+    return f"parquet.`{folder.replace('`', '``')}`"
 
 
 def overwrite_folder(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
@@ -65,12 +70,6 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> None:
     writer.parquet(folder, mode="overwrite", partitionBy=column)
 
 
-def replace_partition(rows: DataFrame, folder: str, column: str, value: int) -> None:
-    """Replace one partition with its share of the rows, even if that leaves it empty."""
-    share = rows.where(F.col(column) == value).drop(column)
-    share.write.parquet(f"{folder}/{column}={value}", mode="overwrite")
-
-
 def write_sifted(judged: DataFrame, reason: str, folder: str) -> Sifted:
     """Overwrite two folders: `verdict=accepted` where `reason` is empty, else `verdict=quarantine`.
 
@@ -83,3 +82,10 @@ def write_sifted(judged: DataFrame, reason: str, folder: str) -> Sifted:
         stored.where(F.col(VERDICT) == side).drop(VERDICT) for side in (ACCEPTED, QUARANTINE)
     )
     return Sifted(accepted, rejected)
+
+
+def sifted_folder(spark: SparkSession, folder: str, verdict: str) -> str:
+    """The folder of one side of `write_sifted`. It is made if that side got no rows."""
+    side = StoragePath.of(spark, folder) / f"{VERDICT}={verdict}"
+    side.make_folder()
+    return side.location

@@ -1,15 +1,18 @@
 """Sales tables as sellers keep them: twelve fields, with no sale number and no time of change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from starlot.schemas import SALE_FIELDS, SALE_HEADER
+from starlot.schemas import SALE_FIELDS, SALE_HEADER, struct_of
 
 
-def as_sale_fields(rows: DataFrame) -> DataFrame:
+def as_sale_fields(rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The `SALE_FIELDS` of a table that has them under those names or those of `SALE_HEADER`.
 
-    Case is ignored and other columns are dropped. A missing column is an error, and so is a number
-    that does not fit its declared type.
+    Case is ignored and other columns than those in `also` are dropped. A missing column is an
+    error, and so is a number that does not fit its declared type.
     """
     renamed = rows.withColumnsRenamed(dict(zip(SALE_HEADER, SALE_FIELDS.names)))
-    return renamed.select(*SALE_FIELDS.names).to(SALE_FIELDS)
+    schema = struct_of(SALE_FIELDS, rows.select(*also).schema)
+    return renamed.select(*schema.names).to(schema)

@@ -7,30 +7,22 @@ a time. Nothing is deleted here; `superseded_folders` lists what housekeeping ma
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from itertools import groupby
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starlot.errors import ConcurrentWriteError
-from starlot.sizes import estimated_size
 from starlot.sources.catalog import point_table
 from starlot.sources.files import StoragePath
 from starlot.sources.folders import read_folders
 
 # Stands in `Version.folders` for a folder that may hold rows of any key.
 WHOLE_TABLE = "all"
-KEY_RANGE = "key_range"
-
-# A task writes one file for each range that it holds rows of. Beyond both of these limits, that
-# makes so many small files that it pays to gather the rows by range first.
-FEW_RANGES = 8
-SMALL_WRITE_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -79,11 +71,25 @@ class VersionedTable:
     def publish(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows, which may be computed from the table itself, its whole next state."""
         base = self.version()
-        self._commit(base, self._write(rows, self._new_folder(base)), notes)
+        self._commit(base, {WHOLE_TABLE: self._write(rows, base)}, notes)
+
+    def append(self, rows: DataFrame, entry: str = "", replacing: Collection[str] = ()) -> None:
+        """Add the rows to an unnamed table as one more folder, in place of any that they replace.
+
+        In `Version.folders` it is listed as `entry`, by default the new version's number.
+        """
+        base = self.version()
+        kept = {name: folder for name, folder in base.folders.items() if name not in replacing}
+        self._commit(base, {**kept, entry or str(base.number + 1): self._write(rows, base)}, {})
 
-    def adopt(self, folder: str) -> None:
+    def adopt(self, folder: str, **notes: Any) -> None:
         """Make existing Parquet data the next state where it lies, without copying it."""
-        self._commit(self.version(), {WHOLE_TABLE: StoragePath.of(self.spark, folder).location}, {})
+        location = StoragePath.of(self.spark, folder).location
+        self._commit(self.version(), {WHOLE_TABLE: location}, notes)
+
+    def next_folder(self) -> str:
+        """An unused folder of the table's own, for a state that the caller writes and adopts."""
+        return self._new_folder(self.version()).location
 
     def note(self, **notes: Any) -> None:
         """Change the notes and keep the rows."""
@@ -92,8 +98,9 @@ class VersionedTable:
 
     def register(self) -> None:
         """Point the table's name at its current state, for a catalog that is new or behind."""
-        if self.name and (folders := list(self.version().folders.values())):
-            point_table(self.spark, self.name, self.schema, folders)
+        if self.name and self.exists():
+            (folder,) = self.version().folders.values()
+            point_table(self.spark, self.name, self.schema, folder)
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
         """The table's own folders that none of the last `keep` states of its rows reads."""
@@ -103,9 +110,10 @@ class VersionedTable:
         own = f"{self._root.location}/"
         return sorted(folder for folder in ever_used - needed if folder.startswith(own))
 
-    def _write(self, rows: DataFrame, folder: StoragePath) -> dict[str, str]:
-        rows.to(self.schema).write.parquet(folder.location)
-        return {WHOLE_TABLE: folder.location}
+    def _write(self, rows: DataFrame, base: Version) -> str:
+        folder = self._new_folder(base).location
+        rows.to(self.schema).write.parquet(folder)
+        return folder
 
     def _new_folder(self, base: Version) -> StoragePath:
         return self._root / f"v{base.number + 1}-{uuid4().hex[:8]}"
@@ -117,7 +125,8 @@ class VersionedTable:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} has another writer") from error
         self._last_seen = version
-        self.register()
+        if folders != base.folders or not base.number:
+            self.register()
 
     def _current_number(self) -> int:
         """Probe on in doubling steps: a stream leaves too many pointers to list for each batch."""
@@ -131,93 +140,3 @@ class VersionedTable:
 
     def _pointer(self, number: int) -> StoragePath:
         return self._root / f"_versions/{number}.json"
-
-
-@dataclass(frozen=True)
-class KeyRanges:
-    """Cuts an integer key into ranges of `width` values; null keys have a range of their own.
-
-    The ranges wrap around after `count`, which bounds their number whatever the keys are.
-    """
-
-    key: str
-    width: int
-    count: int = 1024
-
-    def number(self) -> Column:
-        """The number of a row's range."""
-        number = F.pmod(F.floor(F.col(self.key) / self.width), F.lit(self.count))
-        return F.coalesce(number, F.lit(-1))
-
-    def of(self, rows: DataFrame) -> set[str]:
-        """The names of the ranges that the rows fall in: at most `count` + 1."""
-        return {str(number) for (number,) in rows.select(self.number()).distinct().collect()}
-
-    def among(self, ranges: set[str]) -> Column:
-        """Whether a row falls in one of the named ranges."""
-        return self.number().isin([int(name) for name in ranges])
-
-
-class RangedTable(VersionedTable):
-    """A versioned table with one folder for each range of a key.
-
-    A merge reads and rewrites only the ranges that its rows fall in, so the cost of an increment
-    follows the recent part of the table and not its whole history. Adopted data is cut into
-    ranges by the first rewrite.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        ranges: KeyRanges,
-        name: str | None = None,
-    ):
-        super().__init__(spark, location, schema, name)
-        self.ranges = ranges
-
-    def read_ranges(self, ranges: set[str], number: int | None = None) -> DataFrame:
-        """At least the rows of these ranges, in the current or an earlier version."""
-        wanted = {*ranges, WHOLE_TABLE}
-        folders = [path for each, path in self.version(number).folders.items() if each in wanted]
-        return read_folders(self.spark, folders, self.schema)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that have the key of one of these rows."""
-        if len(self.version().folders) <= 1:
-            return self.read()
-        return self.read_ranges(self.ranges.of(rows))
-
-    def ranges_changed_since(self, number: int) -> set[str]:
-        """The ranges that were added, rewritten or emptied after that version."""
-        differences = self.version().folders.items() ^ self.version(number).folders.items()
-        return {each for each, _ in differences}
-
-    def rewrite_ranges(
-        self, ranges: set[str], change: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> None:
-        """Replace what `read_ranges` gives by `change` of it. Other ranges keep their files."""
-        base, replaced = self.version(), {*ranges, WHOLE_TABLE}
-        kept = {each: path for each, path in base.folders.items() if each not in replaced}
-        few_ranges = len(ranges) <= FEW_RANGES and WHOLE_TABLE not in base.folders
-        written = self._write(change(self.read_ranges(ranges)), self._new_folder(base), few_ranges)
-        if written.keys() & kept.keys():
-            raise ValueError("the changed rows fall outside the ranges being rewritten")
-        self._commit(base, {**kept, **written}, notes)
-
-    def _write(
-        self, rows: DataFrame, folder: StoragePath, few_ranges: bool = False
-    ) -> dict[str, str]:
-        ranged = rows.to(self.schema).withColumn(KEY_RANGE, self.ranges.number())
-        if not few_ranges and estimated_size(ranged) > SMALL_WRITE_BYTES:
-            # Unlike `repartition`, this still divides a large range among several tasks.
-            ranged = ranged.hint("rebalance", KEY_RANGE)
-        ranged.write.parquet(folder.location, partitionBy=KEY_RANGE)
-        prefix = f"{KEY_RANGE}="
-        written = {
-            name.removeprefix(prefix): (folder / name).location
-            for name in folder.names()
-            if name.startswith(prefix)
-        }
-        return written or {WHOLE_TABLE: folder.location}

@@ -9,10 +9,16 @@ from pyspark.sql.types import StructType
 
 from starlot.sources.folders import EVERY_ARRIVING_FILE
 
+# A larger backlog is worked off in several batches, each of which is committed on its own.
+MAX_BATCH_BYTES = 64 << 30
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, under a declared schema."""
-    return spark.readStream.schema(schema).options(**EVERY_ARRIVING_FILE).parquet(folder)
+    options = {**EVERY_ARRIVING_FILE, "maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def run_streams(every: str | None, *writers: DataStreamWriter) -> None:

@@ -1,15 +1,16 @@
 """Streams that append to Parquet folders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starlot.functions.sales import silver_columns
 from starlot.operators.cleansing import sift_lines
 from starlot.operators.joins import narrowed_to, union_all
-from starlot.operators.watermarks import in_time_span_of
 from starlot.sources.files import StoragePath
-from starlot.sources.folders import read_folder
+from starlot.sources.folders import read_folders
+
+DAY = "modified_on"
 
 
 def append_rows(stream: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
@@ -39,12 +40,28 @@ def append_unseen(records: DataFrame, folder: str) -> None:
     """Append one copy of each record that the folder lacks. Repeating this adds nothing.
 
     The output is its own memory. Streaming `dropDuplicates` would keep a second copy of all
-    history in the state store, and would send all copies of a record to one task.
+    history in the state store, and would send all copies of a record to one task. The folder has a
+    partition for each day of `modified_at`, and only the days of the given records are read.
     """
     spark = records.sparkSession
-    sides = [records.withColumn("_seen", F.lit(False))]
-    if StoragePath.of(spark, folder).exists():
-        seen = read_folder(spark, folder, records.schema).where(in_time_span_of(records))
-        sides.append(narrowed_to(seen, records, ["sale_ref"]).withColumn("_seen", F.lit(True)))
+    seen = narrowed_to(stored_on_days_of(records, folder), records, ["sale_ref"])
+    sides = [records.withColumn("_seen", F.lit(False)), seen.withColumn("_seen", F.lit(True))]
     judged = union_all(sides).groupBy(*records.columns).agg(F.bool_or("_seen").alias("_seen"))
-    judged.where(~F.col("_seen")).drop("_seen").write.parquet(folder, mode="append")
+    unseen = judged.where(~F.col("_seen")).drop("_seen").withColumn(DAY, _day())
+    # Ranges give each day few files, and still divide a very large day among tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_day = unseen.repartitionByRange(tasks, DAY, "sale_ref")
+    by_day.write.parquet(folder, mode="append", partitionBy=DAY)
+
+
+def stored_on_days_of(records: DataFrame, folder: str) -> DataFrame:
+    """What `append_unseen` has stored for the days on which these records were modified."""
+    root = StoragePath.of(records.sparkSession, folder)
+    days = {f"{DAY}={day}" for (day,) in records.select(_day()).distinct().collect()}
+    stored = days.intersection(root.names()) if root.exists() else set()
+    folders = [(root / name).location for name in sorted(stored)]
+    return read_folders(records.sparkSession, folders, records.schema)
+
+
+def _day() -> Column:
+    return F.coalesce(F.col("modified_at").cast("date").cast("string"), F.lit("unknown"))

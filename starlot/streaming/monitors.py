@@ -1,5 +1,6 @@
 """Streams that keep small tables for those who operate the warehouse."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from starlot.functions.rules import any_of
 from starlot.functions.sales import measure_sums, per_dimension
 from starlot.operators.joins import union_all, upsert
 from starlot.schemas import BIGINT, DATE, TEXT, UTC_TIME, struct_of
+from starlot.sources.files import StoragePath
 from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import VersionedTable
 from starlot.star import MEASURES, NATURAL_IDS, Dimension
@@ -65,14 +67,18 @@ def track_unknown_members(
 ) -> DataStreamWriter:
     """Keep a list of the ids that the stream uses and the dimensions lack."""
     ids = sales.select(*(each.natural_id for each in dimensions), "modified_at")
-    return ids.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda delivery, batch_id: add_unknown_members(delivery, batch_id, dimensions, table)
-    )
+
+    def add(delivery: DataFrame, batch_no: int) -> None:
+        # Every checkpoint counts its batches from 0, so a batch is known by both.
+        metadata = json.loads(StoragePath.of(table.spark, f"{checkpoint}/metadata").read_text())
+        add_unknown_members(delivery, f"{metadata['id']}/{batch_no}", dimensions, table)
+
+    return ids.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
 
 
 def add_unknown_members(
     delivery: DataFrame,
-    batch_id: int,
+    batch_id: str,
     dimensions: Mapping[Dimension, DataFrame],
     table: VersionedTable,
 ) -> None:

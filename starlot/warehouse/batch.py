@@ -6,29 +6,44 @@ from enum import Enum
 from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starlot.errors import LoadModeError, ReconciliationError
 from starlot.functions.sales import measure_sums, silver_columns
 from starlot.operators.dedupe import current_sales
+from starlot.operators.dimensions import members_in_one_scan
 from starlot.operators.facts import grain_changes, grain_totals, join_on_grain
-from starlot.operators.joins import lookup
+from starlot.operators.joins import lookup, union_all
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
-from starlot.schemas import SALE_FIELDS, SILVER_SALES
+from starlot.schemas import SILVER_SALES
 from starlot.sources.catalog import create_namespace
-from starlot.sources.folders import no_rows, overwrite_folder, read_checked
+from starlot.sources.folders import (
+    ACCEPTED,
+    QUARANTINE,
+    no_rows,
+    overwrite_folder,
+    read_checked,
+    sifted_folder,
+    write_sifted,
+)
 from starlot.sources.plain_sales import as_sale_fields
 from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import VersionedTable
-from starlot.star import DATE, MEASURES, NATURAL_IDS, Star
-from starlot.warehouse.bronze import Bronze, DateCodeBronze, land_lines
-from starlot.warehouse.gold import GoldStar, apply_to_fact, compare_with_fact, merge_fact, read_days
+from starlot.star import DATE, DATE_ORDER, DIMENSIONS, MEASURES, NATURAL_IDS, Star
+from starlot.warehouse.bronze import Bronze, land_lines
+from starlot.warehouse.day_bronze import DayBronze, RowCounts
+from starlot.warehouse.gold import GoldStar, apply_to_fact, compare_with_fact, merge_fact
+from starlot.warehouse.silver import (
+    ENRICHED_DIMENSIONS,
+    ENRICHED_SALES,
+    QUARANTINED_SALES,
+    Cleansing,
+)
 
 log = logging.getLogger(__name__)
 
 SILVER_TABLE = "car_sales"
-# Where rows carry no time of change, the name on a member's latest sale is the one kept.
-DATE_ORDER = ("sale_year", "sale_month", "sale_day")
 
 
 class Step(Enum):
@@ -50,20 +65,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root
+        self.prefix = prefix
         self.silver_namespace = f"{prefix}silver"
         self.bronze = Bronze(spark, f"{root}/bronze")
-        self.silver = VersionedTable(
-            spark,
-            f"{root}/silver/{SILVER_TABLE}",
-            SILVER_SALES,
-            f"{self.silver_namespace}.{SILVER_TABLE}",
-        )
-        self.gold = GoldStar(spark, f"{root}/gold", f"{prefix}gold")
+        self.day_bronze = DayBronze(spark, f"{root}/bronze/days", f"{root}/quarantine/days")
+        self.quarantine = self._silver_table("quarantined_sales", QUARANTINED_SALES)
+        self._shape_tables(cleansed=self.quarantine.exists())
 
     @property
     def tables(self) -> list[VersionedTable]:
-        """Silver, the dimensions and the fact."""
-        return [self.silver, *self.gold.tables.values()]
+        """Silver, its quarantine, the dimensions and the fact."""
+        return [self.silver, self.quarantine, *self.gold.tables.values()]
 
     def read(self) -> Star:
         """The star as it stands in storage, whether or not this session's catalog knows it."""
@@ -74,6 +86,7 @@ class Warehouse:
         """Create the namespaces if absent, and name the tables that exist in storage."""
         create_namespace(self.spark, self.silver_namespace, f"{self.root}/silver")
         self.silver.register()
+        self.quarantine.register()
         self.gold.register()
 
     def set_up(self, copy_from: Mapping[str, str] | None = None) -> None:
@@ -94,18 +107,31 @@ class Warehouse:
         missing = [name for name in tables if not self.spark.catalog.tableExists(tables[name].name)]
         side_by_side(self.spark, create, missing)
 
-    def load(self, source: DataFrame, *, incremental: bool, stop_after: Step = Step.MARKS) -> None:
+    def load(
+        self,
+        source: DataFrame,
+        *,
+        incremental: bool,
+        cleansing: Cleansing | None = None,
+        is_delivery: bool = False,
+        stop_after: Step = Step.MARKS,
+    ) -> None:
         """Take the source's new rows through all layers.
 
         The first load must be a full one and all later ones incremental. Every step can be
         repeated and the marks move last, so a load that stopped anywhere, by `stop_after` or by
         failure, is completed by calling it again. Without new rows, nothing is rebuilt.
+        If the source `is_delivery`, all its rows are new, even those that are behind the marks.
+
+        With `cleansing`, variants of an id form one member, sellers get their master data and keep
+        their last known name, and incomplete sales go to `quarantine` instead of the star. Either
+        all loads of a warehouse have it, or none.
         """
+        self._check_mode(incremental, cleansed=cleansing is not None)
         self.register()
-        self._check_mode(incremental)
         steps = {
-            Step.BRONZE: lambda: self.bronze.extract(source),
-            Step.SILVER: self._rebuild_silver,
+            Step.BRONZE: lambda: self.bronze.extract(source, is_delivery),
+            Step.SILVER: lambda: self._rebuild_silver(cleansing),
             Step.DIMENSIONS: self._merge_dimensions,
             Step.FACT: self._merge_fact,
             Step.MARKS: self.bronze.advance_marks,
@@ -117,21 +143,28 @@ class Warehouse:
             if step is stop_after:
                 break
 
-    def load_days(self, source: DataFrame) -> None:
+    def load_days(self, source: DataFrame) -> RowCounts:
         """Take the new days of a source that has only the twelve `SALE_FIELDS` into the star.
 
         A day is new if its date code is beyond all that were loaded, so call this when the
         source's last day is complete. Each run has its own folder in bronze and in silver, and
         reads no earlier one. The mark moves last, so a run that stopped can be called again.
+        Returns counts that add up to the source's rows; see `DayBronze`.
         """
+        self._require_shape(cleansed=False)
         self.register()
-        bronze = DateCodeBronze(self.spark, f"{self.root}/bronze/days", SALE_FIELDS)
-        landed = bronze.extract(as_sale_fields(source))
-        silver = f"{self.root}/silver/days/extraction={bronze.run_number()}"
+        run = self.day_bronze.run_number()
+        landed = self.day_bronze.extract(as_sale_fields(source))
+        silver = f"{self.root}/silver/days/extraction={run}"
         sales = overwrite_folder(landed.withColumns(silver_columns()), silver)
         self.gold.merge_dimensions(sales, DATE_ORDER, above_fact_keys=True)
         merge_fact(self.gold.fact, self._keyed(sales))
-        bronze.advance_marks()
+        self.day_bronze.advance_marks()
+        counts = self.day_bronze.counts(run)
+        late = max(counts.skipped + counts.landed - self.day_bronze.read().count(), 0)
+        if counts.quarantined or late:
+            log.warning("%s: %s; at least %d skipped rows came late", self.root, counts, late)
+        return counts
 
     def load_lines(self, lines: DataFrame, delivery: str) -> DataFrame:
         """Take one delivery of CSV lines into the star, replacing the grains that it restates.
@@ -139,30 +172,56 @@ class Warehouse:
         The delivery has its own folder in each layer, so it can be repeated. Returns its audit
         table, which shows for each of its grains what was stored before; see `compare_grains`.
         """
+        self._require_shape(cleansed=False)
         self.register()
-        bronze, quarantine, silver, audit = (
-            f"{self.root}/{layer}/files/{delivery}"
-            for layer in ("bronze", "quarantine", "silver", "audit")
+        bronze, silver, audit = (
+            f"{self.root}/{layer}/files/{delivery}" for layer in ("bronze", "silver", "audit")
         )
-        landed = land_lines(lines, bronze, quarantine).accepted
+        landed = land_lines(lines, bronze).accepted
         sales = overwrite_folder(landed.withColumns(silver_columns()), silver)
         self.gold.merge_dimensions(sales, (*DATE_ORDER, "file_name"))
         compared = overwrite_folder(compare_with_fact(self.gold.fact, self._keyed(sales)), audit)
         apply_to_fact(self.gold.fact, grain_changes(compared))
         return compared
 
-    def _check_mode(self, incremental: bool) -> None:
+    def _silver_table(self, name: str, schema: StructType) -> VersionedTable:
+        location = f"{self.root}/silver/{name}"
+        return VersionedTable(self.spark, location, schema, f"{self.silver_namespace}.{name}")
+
+    def _shape_tables(self, cleansed: bool) -> None:
+        self.cleansed = cleansed
+        self.silver = self._silver_table(SILVER_TABLE, ENRICHED_SALES if cleansed else SILVER_SALES)
+        shapes = ENRICHED_DIMENSIONS if cleansed else DIMENSIONS
+        self.gold = GoldStar(self.spark, f"{self.root}/gold", f"{self.prefix}gold", shapes)
+
+    def _require_shape(self, cleansed: bool) -> None:
+        """Only a warehouse that has no table yet can become a cleansed one, or a plain one."""
+        if cleansed != self.quarantine.exists() and any(table.exists() for table in self.tables):
+            needed = "without" if cleansed else "with"
+            raise LoadModeError(f"{self.root} was begun {needed} cleansing and must stay so")
+        if cleansed != self.cleansed:
+            self._shape_tables(cleansed)
+
+    def _check_mode(self, incremental: bool, cleansed: bool) -> None:
+        self._require_shape(cleansed)
         if not incremental and self.bronze.marks.exists():
             raise LoadModeError(f"{self.root} has been loaded before; run an incremental load")
         needed = [self.bronze.marks, *self.gold.tables.values()]
         if incremental and (missing := [table.location for table in needed if not table.exists()]):
             raise LoadModeError(f"an incremental load needs {', '.join(missing)}; run a full load")
 
-    def _rebuild_silver(self) -> None:
+    def _rebuild_silver(self, cleansing: Cleansing | None) -> None:
         included = self.silver.version().notes.get("bronze_run")
-        if included is None or not self.bronze.read(after=included).isEmpty():
-            sales = current_sales(self.bronze.read()).withColumns(silver_columns())
-            self.silver.publish(sales, bronze_run=self.bronze.run_number())
+        if included is not None and self.bronze.read(after=included).isEmpty():
+            return
+        bronze, run = self.bronze.read(), self.bronze.run_number()
+        if cleansing is None:
+            self.silver.publish(current_sales(bronze).withColumns(silver_columns()), bronze_run=run)
+            return
+        folder = self.silver.next_folder()
+        write_sifted(cleansing.judged(bronze), "missing_columns", folder)
+        self.quarantine.adopt(sifted_folder(self.spark, folder, QUARANTINE))
+        self.silver.adopt(sifted_folder(self.spark, folder, ACCEPTED), bronze_run=run)
 
     def _agreed_version(self) -> int | None:
         """The version of silver against which the fact was last checked, if it ever was."""
@@ -170,27 +229,40 @@ class Warehouse:
 
     def _merge_dimensions(self) -> None:
         if self._agreed_version() != self.silver.version().number:
-            self.gold.merge_dimensions(self.silver.read(), above_fact_keys=True)
+            members = members_in_one_scan(self.silver.read(), self.gold.shapes, self.cleansed)
+            self.gold.merge_all_members(members, above_fact_keys=True)
 
     @staging_scope()
     def _merge_fact(self) -> None:
         """Merge the days that changed since the fact last agreed with silver, or else all days."""
-        agreed, latest = self._agreed_version(), self.silver.version().number
+        agreed, latest, fact = self._agreed_version(), self.silver.version().number, self.gold.fact
         if agreed == latest:
             return
-        sales, vacated, days = self.silver.read(), None, None
+        sales, vacated, days = self.silver.read().select(*NATURAL_IDS, *MEASURES), None, None
         if agreed is not None:
             dimensions = self.gold.read_dimensions()
             arrived = self.bronze.read(after=self.silver.version(agreed).notes["bronze_run"])
+            arrived = Cleansing.tidied(arrived) if self.cleansed else arrived
             former = stage(_former_ids(arrived, self.silver.read(agreed)))
             codes = arrived.select("date_id").union(former.select("date_id")).distinct()
-            days = stage(codes.join(dimensions[DATE], "date_id", "left"))
-            sales = lookup(sales, days.select("date_id"), "date_id", "left_semi", null_safe=True)
-            vacated = swap_ids_for_keys(former, dimensions)
+            dates = stage(codes.join(dimensions[DATE], "date_id", "left"))
+            # Staged once, the changed days serve the probes for hot keys, the merge and the check.
+            codes = dates.select("date_id")
+            sales = stage(lookup(sales, codes, "date_id", "left_semi", null_safe=True))
+            vacated, days = swap_ids_for_keys(former, dimensions), fact.keys_of(dates)
         keyed = self._keyed(sales)
-        merge_fact(self.gold.fact, keyed, vacated, days)
-        _check_totals(sales, keyed, read_days(self.gold.fact, days))
-        self.gold.fact.note(silver_version=latest)
+        merge_fact(fact, keyed, vacated, days)
+        _check_totals(sales, keyed, fact.read() if days is None else fact.read_keys(days))
+        if self.cleansed:
+            self._check_nothing_is_lost()
+        fact.note(silver_version=latest)
+
+    def _check_nothing_is_lost(self) -> None:
+        accounted = union_all([self.gold.fact.read(), self.quarantine.read().select("raw.*")])
+        current = current_sales(self.bronze.read(), *MEASURES)
+        expected, found = side_by_side(self.spark, _totals, [current, accounted])
+        if found != expected:
+            raise ReconciliationError(f"the sales have {expected}, gold and quarantine {found}")
 
     def _keyed(self, sales: DataFrame) -> DataFrame:
         return swap_ids_for_keys(sales.select(*NATURAL_IDS, *MEASURES), self.gold.read_dimensions())

@@ -8,28 +8,42 @@ from pyspark.sql.types import StructType
 
 from starlot.operators.dimensions import dimension_changes, greatest_key, members_of
 from starlot.operators.facts import apply_grain_changes, compare_grains, grain_changes, grain_totals
-from starlot.operators.joins import lookup, narrowed_to, upsert
+from starlot.operators.joins import narrowed_to, upsert
 from starlot.parallel import side_by_side
 from starlot.schemas import FACT_SALES
-from starlot.sources.catalog import create_namespace
+from starlot.sources.catalog import create_namespace, replace_view
+from starlot.sources.partitioned import Keys, PartitionedTable
 from starlot.sources.scratch import stage, staging_scope
-from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
+from starlot.sources.versioned import VersionedTable
 from starlot.star import DATE, DIMENSIONS, FACT_TABLE, GRAIN, ROW_ORDER, Dimension, Star
 
-# New date codes get consecutive keys, so a range is about half a year of the fact. The count keeps
-# the list of folders within the length that a metastore allows for a table's location.
-DATE_RANGES = KeyRanges(DATE.key, width=183, count=100)
+
+class FactTable(PartitionedTable):
+    """The sales fact, stored by day. The view `priced_name` adds `revenue_per_unit_sold` to it."""
+
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+        super().__init__(spark, location, FACT_SALES, DATE.key, name)
+        self.priced_name = name and f"{name}_priced"
+
+    def register(self) -> None:
+        super().register()
+        if self.name and self.exists() and not self.spark.catalog.tableExists(self.priced_name):
+            price = "try_divide(revenue, units_sold) AS revenue_per_unit_sold"
+            replace_view(self.spark, self.priced_name, f"SELECT *, {price} FROM {self.name}")
 
 
-@staging_scope()
 def merge_dimension(
-    table: VersionedTable,
-    dimension: Dimension,
-    sales: DataFrame,
-    order: Sequence[str] = ROW_ORDER,
-    keys_above: int | None = None,
+    table: VersionedTable, dimension: Dimension, sales: DataFrame, order: Sequence[str] = ROW_ORDER
 ) -> None:
-    """Merge the sales' members into a dimension table as Type 1, creating it if it is absent.
+    """Merge the sales' members into a dimension table; see `members_of` and `merge_members`."""
+    merge_members(table, dimension, members_of(sales, dimension, order))
+
+
+@staging_scope()
+def merge_members(
+    table: VersionedTable, dimension: Dimension, members: DataFrame, keys_above: int | None = None
+) -> None:
+    """Merge members into a dimension table as Type 1, creating it if it is absent.
 
     New keys follow the greatest stored one, or `keys_above` if that is greater. A merge that
     changes nothing writes no new version.
@@ -38,24 +52,24 @@ def merge_dimension(
     last_key = greatest_key(stored, dimension.key)
     if keys_above is not None:
         last_key = max(last_key, keys_above)
-    changes = dimension_changes(stored, members_of(sales, dimension, order), dimension, last_key)
+    changes = dimension_changes(stored, members, dimension, last_key)
     if not table.exists() or not changes.isEmpty():
         table.publish(upsert(stored, changes, [dimension.key]))
 
 
 @staging_scope()
 def merge_fact(
-    table: RangedTable,
+    table: FactTable,
     sales: DataFrame,
     vacated: DataFrame | None = None,
-    days: DataFrame | None = None,
+    days: Keys | None = None,
 ) -> None:
     """Make each grain of the keyed sales hold exactly their totals; other grains stay.
 
     This replaces and does not add, so `sales` must hold all sales of each grain that it touches.
     `vacated` lists grains to remove if they have no sales any more. If the date keys of both are
-    known, pass them as `days`, and no other stored rows are compared. Only the date ranges in
-    which a total really changes are rewritten, even if the sales are the whole history.
+    known, pass them as `days`, and no other stored rows are compared. Only the days on which a
+    total really changes are rewritten, even if the sales are the whole history.
     """
     if not table.exists():
         table.publish(grain_totals(sales))
@@ -63,59 +77,62 @@ def merge_fact(
     if vacated is None and days is None:
         compared = compare_with_fact(table, sales)
     else:
-        compared = compare_grains(read_days(table, days), sales, vacated)
+        stored = table.read() if days is None else table.read_keys(days)
+        compared = compare_grains(stored, sales, vacated)
     apply_to_fact(table, stage(grain_changes(compared)))
 
 
-def read_days(table: RangedTable, days: DataFrame | None) -> DataFrame:
-    """The fact rows with one of the date keys in `days`, null included; without `days`, all."""
-    if days is None:
-        return table.read()
-    keys = days.select(DATE.key)
-    return lookup(table.read_near(keys), keys, DATE.key, "left_semi", null_safe=True)
-
-
-def compare_with_fact(table: RangedTable, sales: DataFrame) -> DataFrame:
+def compare_with_fact(table: FactTable, sales: DataFrame) -> DataFrame:
     """`compare_grains` against only that part of the fact which the keyed sales can touch."""
     return compare_grains(narrowed_to(table.read_near(sales), sales, GRAIN), sales)
 
 
-def apply_to_fact(table: RangedTable, changes: DataFrame) -> None:
-    """Rewrite the date ranges that have `grain_changes`. These are read often, so store them."""
-    ranges = table.ranges.of(changes)
-    if ranges or not table.exists():
-        table.rewrite_ranges(ranges, lambda stored: apply_grain_changes(stored, changes))
+def apply_to_fact(table: FactTable, changes: DataFrame) -> None:
+    """Rewrite the days that have `grain_changes`. These are read often, so store them."""
+    days = table.keys_of(changes)
+    if days or not table.exists():
+        table.rewrite(days, lambda stored: apply_grain_changes(stored, changes))
 
 
 @staging_scope()
-def add_to_fact(table: RangedTable, sales: DataFrame, delivery_id: str) -> None:
+def add_to_fact(table: FactTable, sales: DataFrame, delivery_id: str) -> None:
     """Add a delivery of new keyed sales onto the fact's totals, unless it was added before.
 
     The delivery's id is saved in the same step as the new totals, so neither a replay nor a crash
-    can count it twice. Only the date ranges of the delivery are summed again.
+    can count it twice. Only the days of the delivery are summed again.
     """
     applied = table.version().notes.get("deliveries", [])
     if delivery_id in applied:
         return
     delivery = stage(sales.select(*FACT_SALES.names))
-    table.rewrite_ranges(
-        table.ranges.of(delivery),
+    table.rewrite(
+        table.keys_of(delivery),
         lambda stored: grain_totals(stored.unionByName(delivery)),
         deliveries=[*applied, delivery_id],
     )
 
 
 class GoldStar:
-    """The four dimensions and the fact, each at its own location and named in one namespace."""
+    """The four dimensions and the fact, each at its own location and named in one namespace.
+
+    `shapes` are the four `DIMENSIONS` as they are stored, which may be with further attributes.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, namespace: str = "gold"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        namespace: str = "gold",
+        shapes: Sequence[Dimension] = DIMENSIONS,
+    ):
         self.spark = spark
         self.location = location
         self.namespace = namespace
-        self.dimensions = {each: self.table(each.table, each.schema) for each in DIMENSIONS}
-        self.fact = RangedTable(
-            spark, f"{location}/{FACT_TABLE}", FACT_SALES, DATE_RANGES, f"{namespace}.{FACT_TABLE}"
-        )
+        self.shapes = shapes
+        self.dimensions = {
+            each: self.table(each.table, shape.schema) for each, shape in zip(DIMENSIONS, shapes)
+        }
+        self.fact = FactTable(spark, f"{location}/{FACT_TABLE}", f"{namespace}.{FACT_TABLE}")
 
     @property
     def tables(self) -> dict[str, VersionedTable]:
@@ -151,17 +168,20 @@ class GoldStar:
     def merge_dimensions(
         self, sales: DataFrame, order: Sequence[str] = ROW_ORDER, above_fact_keys: bool = False
     ) -> None:
-        """Merge all four dimensions side by side; see `merge_dimension`.
+        """Merge the sales' members into all four dimensions; see `merge_all_members`."""
+        members = [members_of(sales, each, order) for each in self.shapes]
+        self.merge_all_members(members, above_fact_keys)
+
+    def merge_all_members(self, members: Sequence[DataFrame], above_fact_keys: bool) -> None:
+        """Merge members for each of `shapes`, side by side; see `merge_members`.
 
         With `above_fact_keys`, new keys also lie above all keys in the fact, so that a new member
         cannot inherit the orphaned facts of a lost one.
         """
         in_fact = self._first_fact_keys() if above_fact_keys and self.fact.exists() else {}
-
-        def merge(each: Dimension) -> None:
-            merge_dimension(self.dimensions[each], each, sales, order, in_fact.get(each.key))
-
-        side_by_side(self.spark, merge, DIMENSIONS)
+        keys_above = [in_fact.get(each.key) for each in self.shapes]
+        merges = zip(self.dimensions.values(), self.shapes, members, keys_above)
+        side_by_side(self.spark, lambda arguments: merge_members(*arguments), merges)
 
     def _first_fact_keys(self) -> dict[str, int | None]:
         """The fact's greatest keys, looked for only once: later rows get theirs from members."""

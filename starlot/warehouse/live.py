@@ -11,11 +11,12 @@ from starlot.operators.dimensions import with_row_order
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import BIGINT, FACT_KEYS, INT, TEXT, struct_of
+from starlot.sources.partitioned import PartitionedTable
 from starlot.sources.scratch import stage, staging_scope
-from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
-from starlot.star import DIMENSIONS, MEASURES, NATURAL_IDS, SELLERS, Dimension, Star
+from starlot.sources.versioned import VersionedTable
+from starlot.star import DATE, DIMENSIONS, MEASURES, NATURAL_IDS, SELLERS, Dimension, Star
 from starlot.warehouse.bronze import Bronze, LookbackBronze
-from starlot.warehouse.gold import DATE_RANGES, merge_dimension
+from starlot.warehouse.gold import merge_dimension
 from starlot.warehouse.merged_silver import MergedSilver
 
 # Each sum is kept with the number of values in it, so it turns null when the last one is taken out.
@@ -36,9 +37,9 @@ class RunningTotals:
     change counts exactly once however often `catch_up` is called or interrupted.
     """
 
-    def __init__(self, spark: SparkSession, location: str, groups: StructType, ranges: KeyRanges):
+    def __init__(self, spark: SparkSession, location: str, groups: StructType, stored_by: str):
         self.groups = groups.names
-        self.table = RangedTable(spark, location, struct_of(groups, TALLIES), ranges)
+        self.table = PartitionedTable(spark, location, struct_of(groups, TALLIES), stored_by)
 
     def read(self) -> DataFrame:
         """Each group with its `sale_count`, revenue and units."""
@@ -58,8 +59,8 @@ class RunningTotals:
             self.table.publish(self._added_up(differences), silver_version=latest)
             return
         differences = stage(differences)
-        self.table.rewrite_ranges(
-            self.table.ranges.of(differences),
+        self.table.rewrite(
+            self.table.keys_of(differences),
             lambda stored: self._added_up(stored.unionByName(differences)).where("sale_count > 0"),
             silver_version=latest,
         )
@@ -80,13 +81,13 @@ class RunningTotals:
 
 def running_fact(spark: SparkSession, location: str) -> RunningTotals:
     """A fact with one row for each grain that has sales."""
-    return RunningTotals(spark, location, FACT_KEYS, DATE_RANGES)
+    return RunningTotals(spark, location, FACT_KEYS, DATE.key)
 
 
 def monthly_dealer_summary(spark: SparkSession, location: str) -> RunningTotals:
     """A summary for each dealer and month, stored by year."""
     groups = struct_of(dealer_id=TEXT, sale_year=INT, sale_month=INT)
-    return RunningTotals(spark, location, groups, KeyRanges("sale_year", width=1))
+    return RunningTotals(spark, location, groups, "sale_year")
 
 
 class LiveWarehouse:

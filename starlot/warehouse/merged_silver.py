@@ -8,25 +8,28 @@ from pyspark.sql.types import StructType
 
 from starlot.functions.sales import silver_columns
 from starlot.operators.dedupe import latest_per_key
-from starlot.operators.joins import narrowed_to, split_by, union_all
+from starlot.operators.joins import in_ranges_of, lookup, narrowed_to
 from starlot.schemas import BRONZE_SALES, INT, SILVER_SALES, struct_of
-from starlot.sources.versioned import KeyRanges, RangedTable
+from starlot.sizes import estimated_size
+from starlot.sources.folders import read_folders
+from starlot.sources.scratch import stage, staging_scope
+from starlot.sources.versioned import WHOLE_TABLE, VersionedTable
 from starlot.star import VERSION_ORDER
 
-# About 4 GB of Parquet where sale numbers are dense.
-SALES_PER_RANGE = 1 << 27
+# So many change sets are read beside the base before they are folded together.
+MAX_CHANGE_SETS = 24
 
-# The table versions that brought a sale and its current row. A delivered row has null in both.
-LINEAGE = struct_of(inserted_in=INT, changed_in=INT)
-# Null sorts first, so a stored row beats a delivered copy of itself.
-_STORED_WINS_TIES = (*VERSION_ORDER, "changed_in")
+# The table versions that brought a sale and this row of it; `sign` is -1 once the row is replaced.
+LINEAGE = struct_of(inserted_in=INT, changed_in=INT, sign=INT)
+_ROW = ["sale_ref", "changed_in"]
 
 
 class MergedSilver:
     """The newest version of each sale, with all silver columns or only the `columns` named.
 
-    Deliveries may come in any order and any number of times. Each row records when it was written,
-    so the tables built on silver can follow it without reading all of it; see `changes_since`.
+    Deliveries may come in any order and any number of times. The first makes the base. Each later
+    one appends a change set: the rows that won, and the rows that they replace. That is all a merge
+    writes, and it is also what the tables built on silver follow it by; see `changes_since`.
     """
 
     def __init__(
@@ -34,14 +37,14 @@ class MergedSilver:
         spark: SparkSession,
         location: str,
         columns: Iterable[str] = tuple(SILVER_SALES.names),
-        sales_per_range: int = SALES_PER_RANGE,
+        max_change_sets: int = MAX_CHANGE_SETS,
     ):
         kept = {"sale_ref", *VERSION_ORDER, *columns}
         fields = StructType([field for field in SILVER_SALES if field.name in kept])
-        ranges = KeyRanges("sale_ref", sales_per_range)
-        self.table = RangedTable(spark, location, struct_of(fields, LINEAGE), ranges)
+        self.table = VersionedTable(spark, location, struct_of(fields, LINEAGE))
         self.source_columns = [name for name in BRONZE_SALES.names if name in kept]
         self._derived = {name: value for name, value in silver_columns().items() if name in kept}
+        self._max_change_sets = max_change_sets
 
     def read(self) -> DataFrame:
         """The sales with a `merge_action`: 'kept' since the first build, 'updated', 'inserted'."""
@@ -50,48 +53,87 @@ class MergedSilver:
             .when(F.col("changed_in") > 1, "updated")
             .otherwise("kept")
         )
-        return self.table.read().withColumn("merge_action", action).drop(*LINEAGE.names)
+        return self._current().withColumn("merge_action", action).drop(*LINEAGE.names)
 
     def version(self) -> int:
-        """How many merges have changed the table, the first build included."""
+        """The number of the table's state. A merge that changes nothing leaves it as it is."""
         return self.table.version().number
 
+    @staging_scope()
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new sales and apply its corrections. Older versions never win.
 
-        Three columns are enough to find the ranges that change. Only those are read in full and
-        rewritten, so a delivery that comes again writes nothing.
+        Stored rows lie in the order of their sale numbers, so the scans skip those far from the
+        delivery's. A few columns settle which rows win, and only replaced rows are read in full.
         """
-        delivery = delivery.select(*self.source_columns)
+        offers = latest_per_key(delivery.select(*self.source_columns), ["sale_ref"], VERSION_ORDER)
         if not self.table.exists():
-            self.table.publish(self._merged(self.table.read(), delivery))
-        elif ranges := self.table.ranges.of(_news(self.table.read_near(delivery), delivery)):
-            relevant = delivery.where(self.table.ranges.among(ranges))
-            self.table.rewrite_ranges(ranges, lambda stored: self._merged(stored, relevant))
+            self.table.publish(_in_order(self._stamped(offers.withColumn("inserted_in", F.lit(1)))))
+            return
+        offers = stage(offers)
+        stored = self.table.read().where((F.col("sign") > 0) & in_ranges_of(offers, "sale_ref"))
+        winners = stage(_winners(offers, stored))
+        if winners.isEmpty():
+            return
+        replaced = lookup(stored, stage(winners.select(*_ROW).dropna()), _ROW, "left_semi")
+        changes = self._stamped(winners).unionByName(replaced.withColumn("sign", F.lit(-1)))
+        self.table.append(changes.sortWithinPartitions("sale_ref"), _change_set(self.version() + 1))
+        if len(self.table.version().folders) > self._max_change_sets:
+            self._fold_change_sets()
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that entered (`sign` 1) and left (`sign` -1) silver after that version.
 
-        Those that left are read from that version, so keep its folders until they are applied.
+        They are read as the merges wrote them, so keep those folders until they are applied.
         """
-        ranges = self.table.ranges_changed_since(version)
-        entered = self.table.read_ranges(ranges).where(F.col("changed_in") > version)
-        corrected = entered.where(F.col("inserted_in") <= version)
-        left = self.table.read_ranges(ranges, version).join(corrected, "sale_ref", "left_semi")
-        return entered.withColumn("sign", F.lit(1)).unionByName(left.withColumn("sign", F.lit(-1)))
-
-    def _merged(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
-        contested, untouched = split_by(stored, delivery, ["sale_ref"])
-        rivals = union_all([contested.drop(*self._derived), delivery])
-        winners = latest_per_key(
-            rivals, ["sale_ref"], _STORED_WINS_TIES, inserted_in=F.min("inserted_in")
-        )
-        stamped = winners.fillna(self.version() + 1, LINEAGE.names)
-        return untouched.unionByName(stamped.withColumns(self._derived))
-
-
-def _news(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The `sale_ref` of each delivered sale that is new, or newer than the stored one."""
-    rivals = union_all([narrowed_to(stored, delivery, ["sale_ref"]), delivery])
-    versions = rivals.select("sale_ref", *_STORED_WINS_TIES)
-    return latest_per_key(versions, ["sale_ref"], _STORED_WINS_TIES).where(F.isnull("changed_in"))
+        if not version:
+            return self._current()
+        later = range(version + 1, self.version() + 1)
+        folders = (self.table.version(number).folders.get(_change_set(number)) for number in later)
+        return self._read_folders(filter(None, folders))
+
+    def _current(self) -> DataFrame:
+        """The rows that no change set has replaced."""
+        changes = self._read_folders(self._change_folders().values())
+        replaced = changes.where(F.col("sign") < 0).select(*_ROW)
+        entered = self.table.read().where(F.col("sign") > 0)
+        return lookup(entered, replaced, _ROW, "left_anti").select(*entered.columns)
+
+    def _change_folders(self) -> dict[str, str]:
+        folders = self.table.version().folders
+        return {entry: folder for entry, folder in folders.items() if entry != WHOLE_TABLE}
+
+    def _stamped(self, winners: DataFrame) -> DataFrame:
+        version = F.lit(self.version() + 1)
+        lineage = {"inserted_in": F.coalesce("inserted_in", version), "changed_in": version}
+        return winners.withColumns({**lineage, "sign": F.lit(1), **self._derived})
+
+    def _fold_change_sets(self) -> None:
+        """Gather the change sets in one folder, or in a new base once they are half its size."""
+        changes = self._change_folders()
+        base = self._read_folders([self.table.version().folders[WHOLE_TABLE]])
+        rows = self._read_folders(changes.values())
+        if 2 * estimated_size(rows) >= estimated_size(base):
+            self.table.publish(_in_order(self._current()))
+        else:
+            self.table.append(_in_order(rows), "folded", replacing=changes)
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        return read_folders(self.table.spark, list(folders), self.table.schema)
+
+
+def _winners(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered sales that are new or newer than the stored one, with that one's lineage."""
+    versions = stored.select(*_ROW, "inserted_in", F.struct(*VERSION_ORDER).alias("held"))
+    rivals = narrowed_to(versions, offers.select("sale_ref"), ["sale_ref"])
+    held = latest_per_key(rivals, ["sale_ref"], ["changed_in"])
+    wins = F.isnull("held") | (F.struct(*VERSION_ORDER) > F.col("held"))
+    return offers.join(held, "sale_ref", "left").where(wins).drop("held")
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("sale_ref").sortWithinPartitions("sale_ref")
+
+
+def _change_set(version: int) -> str:
+    return f"changes-{version}"

@@ -32,7 +32,11 @@ NAMED_DIMENSIONS = (
     _keyed_by("date", "date_id"),
 )
 IDENTITY_FACT = struct_of(
-    sale_id=BIGINT, **{each.key: BIGINT for each in NAMED_DIMENSIONS}, revenue=MONEY, units_sold=INT
+    sale_id=BIGINT,
+    **{each.key: BIGINT for each in NAMED_DIMENSIONS},
+    revenue=MONEY,
+    units_sold=INT,
+    added_in_load=INT,
 )
 
 
@@ -57,9 +61,15 @@ class NamedStar:
     def load_sales(self, sales: DataFrame, load_no: int) -> None:
         """Fill the dimensions from new sales, and append those that match all four to the fact.
 
-        `sale_id` continues from the greatest one stored, in `sale_ref` order. The primary and
-        foreign keys are checked afterwards, since Parquet tables cannot enforce them.
+        `sale_id` continues from the greatest one stored, in `sale_ref` order. Parquet tables cannot
+        enforce primary and foreign keys, so they are checked before any row is added. A load whose
+        number is in the fact already is skipped.
         """
+        create_namespace(self.spark, self.namespace, self.location)
+        self._create(FACT_TABLE, IDENTITY_FACT)
+        stored = self.table(FACT_TABLE)
+        if not stored.where(F.col("added_in_load") == load_no).isEmpty():
+            return
         names = [each.natural_id for each in NAMED_DIMENSIONS]
         sales = stage(
             sales.withColumn("model_name", model_name()).select("sale_ref", *names, *MEASURES)
@@ -68,16 +78,15 @@ class NamedStar:
         dimensions = {each: self.table(each.table) for each in NAMED_DIMENSIONS}
         matched = swap_ids_for_keys(sales, dimensions, how="inner")
 
-        self._create(FACT_TABLE, IDENTITY_FACT)
-        last_id = greatest_key(self.table(FACT_TABLE), "sale_id")
-        self._insert(FACT_TABLE, number_rows(matched, ["sale_ref"], "sale_id", last_id))
-
-        fact = self.table(FACT_TABLE)
+        numbered = number_rows(matched, ["sale_ref"], "sale_id", greatest_key(stored, "sale_id"))
+        added = numbered.withColumn("added_in_load", F.lit(load_no)).select(*stored.columns)
+        fact = stored.union(added)
         violations = {
             "sale_id is not unique": repeated_keys(fact, ["sale_id"]),
             "a key is in no dimension": broken_foreign_keys(Star(dimensions, fact)),
         }
         side_by_side(self.spark, lambda what: require_none(what, violations[what]), violations)
+        self._insert(FACT_TABLE, added)
 
     @staging_scope()
     def _append_names(self, dimension: Dimension, rows: DataFrame, load_no: int) -> None:

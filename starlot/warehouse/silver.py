@@ -1,5 +1,7 @@
 """Silver rebuilt from the layer before it: as is, cleansed, or typed from the partner feed."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,53 @@ from starlot.functions.sales import sale_date, silver_columns
 from starlot.functions.text import clean_id
 from starlot.operators.cleansing import normalized, with_standard_names
 from starlot.operators.dedupe import current_sales
-from starlot.operators.quality import require_rows_add_up
-from starlot.schemas import BRONZE_SALES
+from starlot.operators.joins import lookup
+from starlot.operators.quality import repeated_keys, require_none, require_rows_add_up
+from starlot.schemas import BRONZE_SALES, SILVER_SALES, TEXT, struct_of
 from starlot.sources.folders import Sifted, overwrite_folder, read_checked, write_sifted
-from starlot.star import MEASURES, NAMES, NATURAL_IDS
+from starlot.star import BRANCH, DATE, DEALER, MEASURES, MODEL, NAMES, NATURAL_IDS, Dimension
 
 FEED_SALE_COLUMNS = ("feed_id", "dealer_id", "product_name", "sale_date", *MEASURES)
 
+_BRANCH_FACTS, _DEALER_FACTS = struct_of(city=TEXT, sales_region=TEXT), struct_of(dealer_type=TEXT)
+ENRICHED_SALES = struct_of(SILVER_SALES, _BRANCH_FACTS, _DEALER_FACTS)
+ENRICHED_DIMENSIONS = (
+    Dimension(BRANCH.name, struct_of(BRANCH.schema, _BRANCH_FACTS)),
+    Dimension(DEALER.name, struct_of(DEALER.schema, _DEALER_FACTS)),
+    MODEL,
+    DATE,
+)
+QUARANTINED_SALES = struct_of(missing_columns=TEXT, raw=BRONZE_SALES)
+
+
+@dataclass(frozen=True)
+class Cleansing:
+    """The cleansing and enrichment of a load, with the master data that it draws on."""
+
+    branch_details: DataFrame
+    dealer_details: DataFrame
+
+    @staticmethod
+    def tidied(sales: DataFrame) -> DataFrame:
+        """The sales with white space evened out in ids and names, and ids in upper case."""
+        return normalized(sales, keep_case=NAMES, upper_case=NATURAL_IDS)
+
+    def judged(self, bronze: DataFrame) -> DataFrame:
+        """The newest version of each sale as one of `ENRICHED_SALES`, with its `missing_columns`.
+
+        A sale that lacks an id or a measure also has its row as delivered, in `raw`.
+        """
+        sales = self.tidied(current_sales(bronze).withColumn("raw", F.struct(*BRONZE_SALES.names)))
+        for key, details in (
+            ("branch_id", self.branch_details.select("branch_id", *_BRANCH_FACTS.names)),
+            ("dealer_id", self.dealer_details.select("dealer_id", *_DEALER_FACTS.names)),
+        ):
+            require_none("the master data lists an id twice", repeated_keys(details, [key]))
+            sales = lookup(sales, details, key, skewed_like=self.tidied(bronze))
+        missing = broken_rule_names(required(*NATURAL_IDS, *MEASURES))
+        judged = sales.withColumns({**silver_columns(), "missing_columns": missing})
+        return judged.withColumn("raw", F.when(F.col("missing_columns") != "", F.col("raw")))
+
 
 def rebuild_silver(spark: SparkSession, bronze_folder: str, silver_folder: str) -> DataFrame:
     """Overwrite silver with every bronze row and its derived columns, and read it back."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starlot.functions.sales import measure_sums
 from starlot.operators.joins import lookup
 from starlot.schemas import FACT_SALES, INT, struct_of
-from starlot.sources.folders import read_folder, replace_partition
+from starlot.sources.partitioned import PartitionedTable
 from starlot.star import DATE, GRAIN
 
 YEAR = "sale_year"
@@ -17,7 +17,7 @@ class YearlyFact:
     """A row's year is that of its date key in `dates`, the date dimension; null if it has none."""
 
     def __init__(self, folder: str, dates: DataFrame):
-        self.folder = folder
+        self.table = PartitionedTable(dates.sparkSession, folder, YEARLY_FACT, YEAR)
         self.dates = dates
         self.years = dates.select(DATE.key, YEAR)
 
@@ -27,19 +27,20 @@ class YearlyFact:
         return lookup(sales, codes, DATE.natural_id, "left_semi")
 
     def create(self, fact: DataFrame) -> None:
-        """Store an existing fact by year. The folder must not exist yet."""
-        lookup(fact, self.years, DATE.key).to(YEARLY_FACT).write.parquet(
-            self.folder, partitionBy=YEAR
-        )
+        """Store an existing fact by year. The table must not exist yet."""
+        if self.table.exists():
+            raise FileExistsError(self.table.location)
+        years = {None, *self.table.keys_of(self.years)}
+        self.table.rewrite(years, lambda _: lookup(fact, self.years, DATE.key))
 
     def refresh(self, year: int, sales: DataFrame) -> None:
         """Replace the year by the totals of those keyed sales that fall in it, even if none do.
 
-        The year is made from the sales alone, so a refresh that fails can simply be run again.
+        The new year is written beside the old one, which stays readable if the refresh fails.
         """
-        totals = lookup(sales, self.years, DATE.key).groupBy(YEAR, *GRAIN).agg(*measure_sums())
-        replace_partition(totals, self.folder, YEAR, year)
+        own = lookup(sales, self.years.where(F.col(YEAR) == year), DATE.key, "inner")
+        self.table.rewrite({year}, lambda _: own.groupBy(YEAR, *GRAIN).agg(*measure_sums()))
 
     def read(self) -> DataFrame:
         """All fact rows, each with its year."""
-        return read_folder(self.years.sparkSession, self.folder, YEARLY_FACT)
+        return self.table.read()

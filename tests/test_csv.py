@@ -81,9 +81,7 @@ def test_an_open_quote_does_not_swallow_the_next_lines(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "week 1+2.csv").write_bytes("\r\n".join(lines).encode())
 
-    landed = land_lines(
-        read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/bronze", f"{tmp_path}/quarantine"
-    )
+    landed = land_lines(read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/bronze")
 
     good = ("week 1+2.csv", 'Acme, "Best" Cars', "Vanto")
     assert bag(landed.accepted, "file_name", "dealer_name", "product_name") == {good: 2}

@@ -1,6 +1,8 @@
 """Merges into the dimensions and the fact."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
@@ -11,15 +13,16 @@ from starlot.errors import ReconciliationError
 from starlot.operators.dimensions import with_row_order
 from starlot.operators.star_join import with_members
 from starlot.schemas import FACT_SALES
-from starlot.sources.inputs import read_stored_star
-from starlot.sources.versioned import RangedTable, VersionedTable
+from starlot.sources.inputs import read_stored_star, stored_star_paths
+from starlot.sources.scratch import stage
+from starlot.sources.versioned import VersionedTable
 from starlot.star import DATE, DEALER, MEASURES, NATURAL_IDS, Star
 from starlot.warehouse.export import export_star
-from starlot.warehouse.gold import DATE_RANGES, GoldStar, add_to_fact, merge_dimension, merge_fact
+from starlot.warehouse.gold import FactTable, GoldStar, add_to_fact, merge_dimension, merge_fact
 from starlot.warehouse.named import NamedStar
 from starlot.warehouse.rekeying import RekeyedStar
 from starlot.warehouse.yearly import YearlyFact
-from tests.support import bag, day, frame, sale, sales
+from tests.support import bag, day, final_plan, frame, sale, sales
 
 DEALERS = st.tuples(
     st.sampled_from([None, "", "D1", "d1", "D2", "É"]), st.sampled_from([None, "", "A", "B"])
@@ -40,8 +43,8 @@ def table_of(spark, folder, schema, rows) -> VersionedTable:
     return table
 
 
-def fact_of(spark, folder, rows) -> RangedTable:
-    table = RangedTable(spark, str(folder), FACT_SALES, DATE_RANGES)
+def fact_of(spark, folder, rows) -> FactTable:
+    table = FactTable(spark, str(folder))
     table.publish(frame(spark, FACT_SALES, rows))
     return table
 
@@ -116,54 +119,84 @@ def test_a_fact_merge_replaces_inserts_removes_and_keeps(spark, tmp_path):
     ("merge", "revenue"), [(merge_fact, 9), (partial(add_to_fact, delivery_id="monday"), 14)]
 )
 def test_a_fact_merge_leaves_the_files_of_other_dates_alone(spark, gold, merge, revenue):
-    others = [(1, 1, 1, date_key, 5, 1) for date_key in (None, 1, 2000)]
+    others = [(1, 1, 1, date_key, 5, 1) for date_key in (None, 1, 1001)]
     gold.fact.publish(frame(spark, FACT_SALES, [*others, (1, 1, 1, 1000, 5, 1)]))
+    gold.fact.lay_out()
     before = set(gold.fact.read().inputFiles())
 
     merge(gold.fact, frame(spark, FACT_SALES, [(1, 1, 1, 1000, 9, None)]))
 
     by_name = spark.table(gold.fact.name)
-    assert bag(by_name, DATE.key, "revenue") == bag([(None, 5), (1, 5), (2000, 5), (1000, revenue)])
+    assert bag(by_name, DATE.key, "revenue") == bag([(None, 5), (1, 5), (1001, 5), (1000, revenue)])
     assert len(before & set(by_name.inputFiles())) == len(others)
 
 
-def test_an_adopted_fact_is_cut_into_ranges_by_its_first_merge(spark, tmp_path, gold):
-    stored = [(1, 1, 1, date_key, 5, 1) for date_key in (1, 1000)]
-    frame(spark, FACT_SALES, stored).write.parquet(f"{tmp_path}/theirs")
-    gold.adopt({"fact_sales": f"{tmp_path}/theirs"})
+def test_one_day_merged_into_a_stored_star_is_all_that_is_written(spark, gold, data_dirs):
+    gold.adopt(stored_star_paths(data_dirs["larger"]))
+    stored = gold.fact.read()
+    date_key = stored.dropna().first()[DATE.key]
 
-    merge_fact(gold.fact, frame(spark, FACT_SALES, [(2, 1, 1, 1, 7, 1)]))
+    merge_fact(gold.fact, frame(spark, FACT_SALES, [(-7, -7, -7, date_key, 9, 2)]))
 
-    assert bag(spark.table(gold.fact.name)) == bag([*stored, (2, 1, 1, 1, 7, 1)])
-    assert len(gold.fact.version().folders) == 2
-    assert bag(spark.read.parquet(f"{tmp_path}/theirs")) == bag(stored)
+    after = gold.fact.read()
+    assert set(stored.inputFiles()) < set(after.inputFiles())
+    written = spark.read.parquet(*set(after.inputFiles()) - set(stored.inputFiles()))
+    assert bag(written.select(DATE.key).distinct()) == {(date_key,): 1}
+    assert bag(spark.table(gold.fact.name)) == bag(stored) + bag([(-7, -7, -7, date_key, 9, 2)])
+    priced = spark.table(gold.fact.priced_name).where("dim_dealer_key = -7")
+    assert priced.first()["revenue_per_unit_sold"] == 4.5
+
+
+def test_a_filter_on_the_named_fact_opens_only_the_folders_of_its_days(spark, gold):
+    gold.fact.publish(frame(spark, FACT_SALES, [(1, 1, 1, key, 5, 1) for key in (None, 7, 2**40)]))
+    gold.fact.lay_out()
+    # Deliberately corrupted, so that opening another day fails the test.
+    for file in gold.fact.read_keys({None, 2**40}).inputFiles():
+        Path(urlparse(file).path).write_text("not Parquet")
+
+    one_day = spark.table(gold.fact.name).where("dim_date_key BETWEEN 5 AND 9")
+
+    assert bag(one_day) == {(1, 1, 1, 7, 5, 1): 1}
+    assert "PartitionFilters: []" not in final_plan(one_day)
 
 
 def test_an_added_delivery_counts_once_even_if_replayed_after_another(spark, tmp_path):
     table = fact_of(spark, tmp_path, [(1, None, 1, 1, 100, None)])
     delivery = frame(spark, FACT_SALES, [(1, None, 1, 1, 10, None)])
     for delivery_id in ("monday", "tuesday", "monday"):
-        reopened = RangedTable(spark, table.location, FACT_SALES, DATE_RANGES)
+        reopened = FactTable(spark, table.location)
         add_to_fact(reopened, delivery, delivery_id)
     assert bag(table.read()) == {(1, None, 1, 1, 120, None): 1}
 
 
-def test_refreshing_a_year_with_no_sales_empties_it_and_touches_no_other_file(spark, tmp_path):
-    def files_of_other_years() -> dict:
-        files = set(tmp_path.rglob("*.parquet")) - set(tmp_path.glob("fact/sale_year=2022/*"))
-        return {file: file.stat().st_mtime_ns for file in files}
-
+@pytest.fixture
+def yearly(spark, tmp_path) -> YearlyFact:
     dates = frame(spark, DATE.schema, [(1, "DT1", 1, 1, 2021), (2, "DT2", 1, 1, 2022)])
     fact = YearlyFact(f"{tmp_path}/fact", dates)
     fact.create(frame(spark, FACT_SALES, [(1, 1, 1, date_key, 5, 1) for date_key in (1, 2, 9)]))
+    return fact
+
+
+def test_refreshing_a_year_with_no_sales_empties_it_and_touches_no_other(spark, tmp_path, yearly):
+    def files_of_other_years() -> dict:
+        files = set(tmp_path.rglob("*.parquet")) - set(tmp_path.glob("fact/*/part=2022/*"))
+        return {file: file.stat().st_mtime_ns for file in files}
+
     before = files_of_other_years()
 
-    fact.refresh(2022, frame(spark, FACT_SALES, [(1, 1, 1, 1, 99, 1)]))
+    yearly.refresh(2022, frame(spark, FACT_SALES, [(1, 1, 1, 1, 99, 1)]))
 
-    assert bag(fact.read(), "sale_year", "revenue") == bag([(2021, 5), (None, 5)])
+    assert bag(yearly.read(), "sale_year", "revenue") == bag([(2021, 5), (None, 5)])
     assert len(before) == 2 and files_of_other_years() == before
 
 
+def test_a_refresh_that_fails_while_writing_leaves_the_stored_year(spark, yearly):
+    before, new_sales = bag(yearly.read()), stage(frame(spark, FACT_SALES, [(1, 1, 1, 2, 99, 1)]))
+    with pytest.raises(Exception, match="is not true"):
+        yearly.refresh(2022, new_sales.where("assert_true(revenue < 0) IS NULL"))
+    assert bag(yearly.read()) == before
+
+
 def test_a_rekeying_that_fails_at_the_fact_publishes_no_dimension(spark, tmp_path, data_dirs):
     star = read_stored_star(spark, data_dirs["awkward"])
     labelled = bag(with_members(star), *NATURAL_IDS, *MEASURES)
@@ -181,12 +214,14 @@ def test_a_rekeying_that_fails_at_the_fact_publishes_no_dimension(spark, tmp_pat
 def test_identities_continue_across_loads_and_constraints_are_checked(spark, tmp_path, prefix):
     star = NamedStar(spark, str(tmp_path), f"{prefix}gold")
     star.load_sales(sales(spark, sale(7), sale(8, model_id="no hyphen")), load_no=1)
-    star.load_sales(sales(spark, sale(3, dealer_name="Abel")), load_no=2)
+    for _ in range(2):
+        star.load_sales(sales(spark, sale(3, dealer_name="Abel")), load_no=2)
     assert bag(star.table("fact_sales"), "sale_id", "dealer_key") == bag([(1, 1), (2, 2)])
 
-    spark.sql(f"INSERT INTO {prefix}gold.fact_sales VALUES (3, 1, 99, 1, 1, 1.00, 1)")
+    spark.sql(f"INSERT INTO {prefix}gold.fact_sales VALUES (3, 1, 99, 1, 1, 1.00, 1, 2)")
     with pytest.raises(ReconciliationError, match="in no dimension.*99"):
-        star.load_sales(sales(spark), load_no=3)
+        star.load_sales(sales(spark, sale(9)), load_no=3)
+    assert star.table("fact_sales").count() == 3
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])

@@ -28,10 +28,10 @@ def in_random_deliveries(spark, count: int):
     return sales(spark, *rows), [sales(spark, *rows[start::count]) for start in range(count)]
 
 
-def test_a_silver_merge_rewrites_only_the_ranges_that_change(spark, tmp_path):
-    silver = MergedSilver(spark, str(tmp_path), sales_per_range=10)
+def test_a_silver_merge_writes_only_the_rows_that_change(spark, tmp_path):
+    silver = MergedSilver(spark, str(tmp_path))
     silver.merge(sales(spark, *(sale(ref, modified_at=day(5)) for ref in (1, 11, 21))))
-    before = silver.table.version().folders
+    before = set(silver.table.read().inputFiles())
     delivery = sales(spark, sale(1, revenue=1), sale(11, revenue=2, modified_at=day(6)), sale(12))
 
     for _ in range(2):
@@ -40,11 +40,32 @@ def test_a_silver_merge_rewrites_only_the_ranges_that_change(spark, tmp_path):
     assert bag(silver.read(), "sale_ref", "revenue", "merge_action") == bag(
         [(1, 100, "kept"), (11, 2, "updated"), (12, 100, "inserted"), (21, 100, "kept")]
     )
-    assert bag(silver.changes_since(1), "sale_ref", "revenue", "sign") == bag(
+    changes = silver.changes_since(1)
+    assert bag(changes, "sale_ref", "revenue", "sign") == bag(
         [(11, 100, -1), (11, 2, 1), (12, 100, 1)]
     )
     assert silver.version() == 2
-    assert silver.table.superseded_folders(keep=1) == [before["1"]]
+    assert set(silver.table.read().inputFiles()) == before | set(changes.inputFiles())
+
+
+@pytest.mark.parametrize(("history", "keeps_base"), [(2, False), (30_000, True)])
+def test_change_sets_are_folded_without_changing_sales_or_totals(
+    spark, tmp_path, history, keeps_base
+):
+    silver = MergedSilver(spark, f"{tmp_path}/silver", max_change_sets=2)
+    summary = monthly_dealer_summary(spark, f"{tmp_path}/summary")
+    silver.merge(sales(spark, *(sale(ref) for ref in range(history))))
+    summary.catch_up(silver)
+    base = set(silver.table.read().inputFiles())
+
+    for number in (2, 3, 4):
+        silver.merge(sales(spark, sale(1, revenue=number, modified_at=day(number))))
+    summary.catch_up(silver)
+
+    assert len(silver.table.version().folders) == 2
+    assert (base < set(silver.table.read().inputFiles())) == keeps_base
+    assert bag(silver.read(), "revenue") == {(100,): history - 1, (4,): 1}
+    assert bag(summary.read(), "sale_count", "revenue") == {(history, 100 * history - 96): 1}
 
 
 def test_totals_catch_up_over_several_merges_at_once(spark, tmp_path):
@@ -72,7 +93,7 @@ def test_a_streamed_warehouse_survives_a_crash_between_its_tables(spark, tmp_pat
         raise OSError("storage is away")
 
     healthy, failing = (LiveWarehouse(spark, f"{tmp_path}/warehouse") for _ in range(2))
-    monkeypatch.setattr(failing.fact.table, "rewrite_ranges", crash)
+    monkeypatch.setattr(failing.fact.table, "rewrite", crash)
     run(healthy, deliveries[0])
     first_keys = bag(healthy.read().dimensions[DEALER], DEALER.key, "dealer_id")
     with pytest.raises(StreamingQueryException, match="storage is away"):
@@ -92,7 +113,26 @@ def test_each_record_passes_once_even_without_the_checkpoint(spark, tmp_path):
     backfill(deliveries[2:], f"{tmp_path}/inbox", partial(job, checkpoint=f"{tmp_path}/new"))
 
     expected = everything.drop("batch_no").distinct()
-    assert bag(spark.read.parquet(f"{tmp_path}/records")) == bag(expected)
+    assert bag(spark.read.parquet(f"{tmp_path}/records").drop(landing.DAY)) == bag(expected)
+
+
+def test_a_late_record_is_compared_only_with_its_own_day(spark, tmp_path):
+    def records(*days: int):
+        return sales(spark, *(sale(n, modified_at=day(n)) for n in days)).drop("batch_no")
+
+    landing.append_unseen(records(*range(1, 10)), str(tmp_path))
+
+    read = landing.stored_on_days_of(records(2, 9, 10), str(tmp_path)).inputFiles()
+
+    assert {file.split("/")[-2][-10:] for file in read} == {"2024-01-02", "2024-01-09"}
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    for ref in range(3):
+        sales(spark, sale(ref)).write.parquet(f"{tmp_path}/inbox", mode="append")
+    arrivals, sizes = watch_folder(spark, f"{tmp_path}/inbox", BRONZE_SALES, max_batch_bytes=1), []
+    drain(merge_each_delivery(arrivals, lambda rows: sizes.append(rows.count()), f"{tmp_path}/c"))
+    assert sizes == [1, 1, 1]
 
 
 def test_csv_files_are_streamed_into_silver_and_quarantine(spark, tmp_path):
@@ -130,5 +170,15 @@ def test_a_replayed_batch_adds_no_sightings_of_unknown_members(spark, tmp_path):
     dealers = {DEALER: frame(spark, DEALER.schema, [(1, "D1", "Acme")])}
     for batch_id in (0, 1, 1):
         delivery = sales(spark, sale(1), sale(2, dealer_id="D9", modified_at=day(5 - batch_id)))
-        monitors.add_unknown_members(delivery, batch_id, dealers, table)
+        monitors.add_unknown_members(delivery, str(batch_id), dealers, table)
     assert bag(table.read()) == {("dealer", "D9", 2, day(4), day(5)): 1}
+
+
+def test_the_first_batch_under_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/unknown", monitors.UNKNOWN_MEMBERS)
+    dealers = {DEALER: frame(spark, DEALER.schema, [])}
+    job = partial(monitors.track_unknown_members, dimensions=dealers, table=table)
+    for dealer in ("D8", "D9"):
+        delivery, folder = sales(spark, sale(1, dealer_id=dealer)), f"{tmp_path}/{dealer}"
+        backfill([delivery], f"{folder}/inbox", partial(job, checkpoint=f"{folder}/state"))
+    assert bag(table.read(), "natural_id") == bag(zip(["D8", "D9"]))

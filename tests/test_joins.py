@@ -1,8 +1,17 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from starlot.operators.facts import join_on_grain
-from starlot.operators.joins import SALTS, is_hot_in, join_null_safe, lookup, narrowed_to, upsert
+from starlot.operators.joins import (
+    in_ranges_of,
+    is_hot_in,
+    join_null_safe,
+    lookup,
+    narrowed_to,
+    upsert,
+)
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.sizes import fits_broadcast
 from starlot.star import DEALER, GRAIN
@@ -26,7 +35,7 @@ def skewed(spark):
     return spark.range(0, 120_000, 1, 8).withColumn("key", key)
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_gives_what_a_plain_join_gives(spark, how, settings):
     rows = frame(spark, "key int, n int", [(1, 1), (1, 1), (1, 2), (2, 3), (None, 4), (9, 5)])
@@ -69,16 +78,33 @@ def test_only_a_table_within_the_size_limit_is_broadcast(spark, skewed):
 
 def test_salting_deals_a_hot_key_out_to_several_tasks(spark, skewed):
     with configured(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "200"}):
-        joined = lookup(skewed, spark.range(5000).toDF("key"), "key")
+        joined = lookup(skewed, spark.range(5000).toDF("key"), "key", skewed_like=skewed)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 40_000 / SALTS * 2.5
+    assert max(sizes) < 40_000 / 8
+
+
+def test_a_table_is_never_copied_whole_to_join_it(spark, skewed):
+    table = spark.range(5000).toDF("key")
+    with configured(spark, AS_IF_LARGE):
+        assert "explode" not in final_plan(lookup(skewed.limit(5), table, "key"))
+        salted = final_plan(lookup(skewed.limit(5), table, "key", skewed_like=skewed))
+    assert re.search(r"explode\(sequence\(0, CASE WHEN .* THEN 255 ELSE 0 END", salted)
+
+
+def test_key_ranges_cover_an_increment_and_skip_its_gaps(spark):
+    increment = frame(spark, "id bigint", zip([None, 5, 7, 90_000]))
+    covered = spark.range(100_000).where(in_ranges_of(increment, "id"))
+    assert bag(covered) == bag(zip([5, 6, 7, 90_000]))
+    extremes = frame(spark, "id bigint", zip([-(2**63), 2**63 - 1]))
+    assert extremes.where(in_ranges_of(extremes, "id")).count() == 2
 
 
-def test_a_hot_partition_is_split_even_between_aggregations_on_its_key(spark, skewed):
+def test_a_hot_key_that_the_probe_missed_is_split_even_between_aggregations(spark, skewed):
     with configured(spark, TINY_SKEW_LIMITS):
         least = skewed.groupBy("key").agg(F.min("id").alias("least"))
         spread = F.max(F.col("id") - F.col("least"))
-        assert "skew=true" in final_plan(lookup(skewed, least, "key").groupBy("key").agg(spread))
+        joined = lookup(skewed, least, "key", skewed_like=skewed.where("key > 0"))
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(spread))
 
 
 def test_a_hot_stored_key_is_split_in_an_upsert(spark, skewed):

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starlot.operators import dimensions
 from starlot.operators.dedupe import current_sales
 from starlot.operators.star_join import with_members
 from starlot.plans import all_jobs
-from starlot.sources.inputs import read_stored_star
-from starlot.star import NATURAL_IDS
+from starlot.sources.inputs import read_sales, read_stored_star
+from starlot.sources.scratch import stage
+from starlot.star import DIMENSIONS, NATURAL_IDS
 from tests.support import AS_IF_LARGE, configured, final_plan, sale, sales
 
 
@@ -53,3 +55,21 @@ def test_copies_of_one_sale_merge_before_the_shuffle(spark):
     copies = sales(spark, sale(1)).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(999))))
     plan = final_plan(current_sales(copies, "revenue"))
     assert "partial_max" in plan.partition("Exchange hashpartitioning(sale_ref")[2]
+
+
+def test_one_scan_gives_the_members_of_all_dimensions(spark, data_dirs, monkeypatch):
+    rows, plans = read_sales(spark, data_dirs["awkward"]), []
+    monkeypatch.setattr(dimensions, "stage", lambda df: plans.append(final_plan(df)) or stage(df))
+
+    members = dimensions.members_in_one_scan(rows, DIMENSIONS)
+
+    assert [plan.count("FileScan") for plan in plans] == [1]
+    for dimension, found in zip(DIMENSIONS, members):
+        assert not set(found.inputFiles()) & set(rows.inputFiles())
+        assert bag(found) == bag(dimensions.members_of(rows, dimension))
+
+
+@pytest.mark.parametrize("name", ["kpi_by_branch", "kpi_by_year", "kpi_location_rollup"])
+def test_a_report_copies_no_dimension_when_none_can_be_broadcast(spark, data_dirs, name):
+    with configured(spark, AS_IF_LARGE):
+        assert "explode" not in final_plan(all_jobs()[name](spark, data_dirs["awkward"]))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from starlot.errors import ConcurrentWriteError, SchemaMismatchError
 from starlot.schemas import BIGINT, INT, TEXT, struct_of
-from starlot.sources import scratch, versioned
+from starlot.sources import partitioned, scratch
 from starlot.sources.catalog import create_namespace
 from starlot.sources.database import embedded_database
 from starlot.sources.folders import query_folders, read_checked
+from starlot.sources.partitioned import PartitionedTable
 from starlot.sources.scratch import stage, staging_scope
-from starlot.sources.versioned import KeyRanges, RangedTable, VersionedTable
+from starlot.sources.versioned import VersionedTable
 from tests.support import bag, configured, final_plan, frame
 
 IDS = struct_of(id=BIGINT)
@@ -63,47 +64,61 @@ def test_adopted_data_is_neither_copied_nor_offered_for_removal(spark, tmp_path)
     assert table.superseded_folders(keep=2) == list(table.version(2).folders.values())
 
 
-def test_only_the_touched_ranges_are_read_and_rewritten(spark, tmp_path):
-    table = RangedTable(spark, str(tmp_path), IDS, KeyRanges("id", width=10))
+@pytest.mark.parametrize("laid_out", [False, True])
+def test_only_the_touched_keys_are_read_and_rewritten(spark, tmp_path, prefix, laid_out):
+    create_namespace(spark, f"{prefix}gold", str(tmp_path))
+    table = PartitionedTable(spark, f"{tmp_path}/it's a table", IDS, "id", f"{prefix}gold.ids")
     table.publish(frame(spark, IDS, zip([None, -1, 1, 11, 12, 25])))
-    before = table.version().folders
-    touched = table.ranges.of(frame(spark, IDS, zip([13, 25, 31])))
-    assert bag(table.read_ranges(touched)) == bag(zip([11, 12, 25]))
+    if laid_out:
+        table.lay_out()
+    earlier_reader, touched = spark.table(table.name), {None, 11, 12, 31}
+    assert bag(table.read_keys(touched)) == bag(zip([None, 11, 12]))
 
-    table.rewrite_ranges(touched, lambda rows: rows.where("id = 11").union(spark.range(31, 32)))
+    table.rewrite(touched, lambda rows: rows.where("id = 11").union(spark.range(31, 32)))
 
-    assert bag(table.read()) == bag(zip([None, -1, 1, 11, 31]))
-    assert table.superseded_folders(keep=1) == sorted([before["1"], before["2"]])
+    assert bag(table.read()) == bag(spark.table(table.name)) == bag(zip([-1, 1, 11, 25, 31]))
+    assert bag(earlier_reader) == bag(zip([None, -1, 1, 11, 12, 25]))
+    assert len(table.superseded_folders(keep=1)) == (4 if laid_out else 0)
     with pytest.raises(ValueError, match="outside"):
-        table.rewrite_ranges({"1"}, lambda rows: spark.range(1))
+        table.rewrite({1}, lambda rows: spark.range(1))
 
 
-def test_a_large_write_makes_few_files_but_still_divides_a_hot_range(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "SMALL_WRITE_BYTES", 0)
-    in_first_range = F.col("id") % 3 == 0
-    ids = F.pmod(F.xxhash64("id"), F.when(in_first_range, 1000).otherwise(20_000)).alias("id")
-    table = RangedTable(spark, str(tmp_path), IDS, KeyRanges("id", width=1000))
+def test_a_large_table_gets_few_files_for_each_key_but_divides_a_hot_one(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(partitioned, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(partitioned, "MAX_FOLDERS", 20)
+    is_hot, is_stray = F.col("id") % 3 == 0, F.col("id") > 119_900
+    key = F.when(is_hot, 0).when(is_stray, F.col("id")).otherwise(F.col("id") % 20)
+    table = PartitionedTable(spark, str(tmp_path), struct_of(IDS, key=BIGINT), "key")
     small_tasks = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
         "spark.sql.shuffle.partitions": "200",
     }
     with configured(spark, small_tasks):
-        table.publish(spark.range(0, 120_000, 1, 16).select(ids))
+        table.publish(spark.range(0, 120_000, 1, 16).withColumn("key", key))
 
     files = Counter(file.parent.name for file in local_files(table.read()))
-    assert files.pop("key_range=0") > 1 and list(files.values()) == [1] * 19
-    assert table.read().count() == 120_000
+    assert files["part=0"] > 1 and [files[f"part={key}"] for key in range(1, 20)] == [1] * 19
+    assert len(files) == 21 and table.read().count() == 120_000
+
+
+def test_a_small_table_is_not_cut_into_hundreds_of_files(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), IDS, "id")
+    table.publish(spark.range(1000))
+    table.rewrite(set(range(500)), lambda rows: rows.where("id % 2 = 0"))
+    assert len(table.version().folders) == 1 and table.read().count() == 750
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
-    table = RangedTable(spark, str(tmp_path), IDS, KeyRanges("id", width=10))
+    table = PartitionedTable(spark, str(tmp_path), IDS, "id")
 
     def overtaken(rows):
         table.publish(spark.range(3))
         return rows
 
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite_ranges({"0"}, overtaken)
+        table.rewrite({0}, overtaken)
     assert table.read().count() == 3
 
 

@@ -1,6 +1,8 @@
 """Whole loads: a worked example, restarts, corrections and safeguards."""
 
+import json
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,13 +11,15 @@ from starlot.errors import LoadModeError, ReconciliationError
 from starlot.operators.quality import require_rows_add_up
 from starlot.operators.star_join import with_members
 from starlot.reports.sales_kpis import yearly_units_by_branch_name
-from starlot.schemas import SALE_FIELDS, SALE_HEADER
+from starlot.schemas import BRANCH_DETAILS, DEALER_DETAILS, PARTNER_FEED, SALE_FIELDS, SALE_HEADER
 from starlot.sources.plain_sales import as_sale_fields
 from starlot.star import DATE, DEALER, GRAIN, MODEL
-from starlot.warehouse import batch
+from starlot.warehouse import accumulating, batch
+from starlot.warehouse.accumulating import AccumulatingWarehouse
 from starlot.warehouse.batch import Step, Warehouse
+from starlot.warehouse.consolidated import ConsolidatedWarehouse
 from starlot.warehouse.live import LiveWarehouse
-from starlot.warehouse.silver import rebuild_cleansed_silver
+from starlot.warehouse.silver import Cleansing, rebuild_cleansed_silver
 from tests.awkward_tables import HEADER
 from tests.support import bag, day, frame, sale, sales
 
@@ -154,6 +158,86 @@ def test_a_load_by_date_code_takes_only_later_days_and_survives_a_crash(spark, r
     assert bag(silver, "extraction", "model_name") == {(1, "M1"): 2, (2, "M1"): 1}
 
 
+def test_a_load_by_date_code_accounts_for_every_row_and_distrusts_a_far_code(spark, reopen, caplog):
+    def sold(code: str | None, sale_day: int, revenue: int) -> dict:
+        return sale(revenue, date_id=code, sale_day=sale_day, revenue=revenue)
+
+    good = [sold("DT01245", 5, 1), sold("DT01246", 6, 2), sold("DT01246", 32, 4)]
+    bad = [sold("DT91246", 6, 8), sold(None, 6, 16), sold("soon", 6, 32)]
+    late, next_day = sold("DT01245", 5, 64), sold("DT01247", 7, 128)
+
+    assert reopen().load_days(sales(spark, *good, *bad)) == (3, 3, 0)
+    assert reopen().load_days(sales(spark, *good, *bad, late, next_day)) == (1, 3, 4)
+
+    assert "at least 1 skipped rows came late" in caplog.text
+    assert bag(reopen().read().fact, "revenue") == bag(zip([1, 6, 128]))
+    assert bag(reopen().day_bronze.quarantined(2), "revenue", "reason") == bag(
+        [(8, "unconfirmed_code"), (16, "unreadable_code"), (32, "unreadable_code")]
+    )
+
+
+def test_a_cleansed_load_unites_variants_and_quarantines_incomplete_sales(spark, reopen, prefix):
+    cleansing = Cleansing(
+        frame(spark, BRANCH_DETAILS, [("B1", "Oslo", "North", None)]),
+        frame(spark, DEALER_DETAILS, [("D1", "fleet", None), ("d2", "flagship", None)]),
+    )
+    first = [sale(1), sale(2, dealer_id="d2"), sale(3, dealer_id="D3", modified_at=day(5))]
+    later = [
+        sale(4, dealer_id=" d1\t", date_id="dt1", dealer_name=" ", modified_at=day(2), batch_no=2),
+        sale(3, dealer_id=" d3", revenue=None, modified_at=day(6), batch_no=2),
+    ]
+    reopen().load(sales(spark, *first), incremental=False, cleansing=cleansing)
+    reopen().load(sales(spark, *later), incremental=True, cleansing=cleansing, is_delivery=True)
+
+    labels = ["dealer_id", "dealer_name", "dealer_type", "city", "revenue"]
+    assert bag(with_members(reopen().read()), *labels) == bag(
+        [("D1", "Acme", "fleet", "Oslo", 200), ("D2", "Acme", None, "Oslo", 100)]
+    )
+    quarantine = spark.table(f"{prefix}silver.quarantined_sales")
+    assert bag(quarantine, "raw.dealer_id", "missing_columns") == {(" d3", "revenue"): 1}
+    with pytest.raises(LoadModeError, match="begun with cleansing"):
+        reopen().load(sales(spark), incremental=True)
+
+
+def test_added_files_accumulate_once_each_and_survive_a_crash(spark, tmp_path, prefix, monkeypatch):
+    def file(name: str, revenue: int, dealer_name: str):
+        # Made up for the test: a header, a good line and a cut-off one.
+        lines = [HEADER, f"B1,D1,Van-M1,{revenue},1,DT1,1,1,2024,North,{dealer_name},Vanto", "B1,"]
+        return frame(spark, "file_name string, line_text string", [(name, x) for x in lines])
+
+    warehouse = AccumulatingWarehouse(spark, str(tmp_path), prefix)
+    warehouse.add_files(file("a.csv", 700, "Acme"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="away"):
+        patch.setattr(accumulating, "add_to_fact", crash)
+        warehouse.add_files(file("b.csv", 50, "Acme Ltd"))
+    AccumulatingWarehouse(spark, str(tmp_path), prefix).add_files(file("a.csv", 700, "Acme"))
+
+    assert bag(spark.table(f"{prefix}gold.fact_sales_priced")) == {(1, 1, 1, 1, 750, 2, 375.0): 1}
+    assert bag(spark.table(f"{prefix}gold.dim_dealer")) == {(1, "D1", "Acme Ltd"): 1}
+    silver = spark.table(f"{prefix}silver.car_sales")
+    assert bag(silver, "run", "revenue", "model_name") == bag([(1, 700, "M1"), (2, 50, "M1")])
+    bad_lines = spark.read.parquet(f"{tmp_path}/bronze/added_sales").where("verdict = 'quarantine'")
+    assert bag(bad_lines, "line_text", "reason") == {("B1,", "field_count"): 2}
+
+
+def test_both_origins_share_members_and_keep_their_unusable_rows_raw(spark, tmp_path, prefix):
+    message = {"dealer_id": " d1", "units_text": "2", "sale_date_text": "01-jan-2024"}
+    good, bad = ({**message, "feed_id": n, "revenue_text": x} for n, x in enumerate(["0.505", "?"]))
+    feed = frame(spark, PARTNER_FEED, [good, good, bad])
+    warehouse = ConsolidatedWarehouse(spark, str(tmp_path), prefix)
+    warehouse.load(sales(spark), feed)
+
+    rows = sales(spark, sale(1), sale(2, dealer_id="A0"), sale(3, sale_month=13))
+    rejected = warehouse.load(rows, feed).rejected
+
+    assert bag(warehouse.read().fact, "origin", DEALER.key, DATE.key, "revenue") == bag(
+        [("database", 1, 1, 100), ("database", 2, 1, 100), ("feed", 1, 1, Decimal("0.51"))]
+    )
+    reasons = dict(rejected.select("origin", "reason").collect())
+    assert reasons == {"database": "sale_date", "feed": "revenue"}
+    assert json.loads(rejected.where("origin = 'feed'").first().raw) == bad
+
+
 def test_a_plain_source_may_differ_in_case_and_width_but_not_lack_a_field(spark):
     source = under_header_names(sales(spark, sale(1)))
     source = source.toDF(*(name.upper() for name in source.columns))
