@@ -52,10 +52,12 @@ def remove_repeats(
     if not 1 <= window <= MAX_DEPTH:
         raise ValueError(f"the window must have 1 to {MAX_DEPTH} bytes")
     doc_id = F.col("doc_id").cast("bigint")
+    # Few texts share an id, so a short hash tells them apart; any number may share a null one.
+    variant = F.when(doc_id.isNull(), F.xxhash64(text_bytes())).otherwise(F.crc32(text_bytes()))
     texts = docs.select(
         doc_id,
         F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc"),
-        F.crc32(text_bytes()).alias("variant"),
+        variant.alias("variant"),
         F.lit(0).cast("bigint").alias("start"),
         text_bytes().alias("text"),
     )
