@@ -22,6 +22,7 @@ judged AS (
            END AS reason
     FROM split
 ),
+good AS (
     SELECT file_name, line_no, line_id,
            fields[1] AS branch_id, fields[2] AS dealer_id, fields[3] AS model_id,
            fields[4]::INT AS revenue, fields[5]::INT AS units_sold, fields[6] AS date_id,

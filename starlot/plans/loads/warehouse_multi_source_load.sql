@@ -16,7 +16,8 @@ typed AS (
     SELECT 'feed', branch_id, dealer_id, model_id,
            CASE WHEN regexp_full_match(
                          written, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d{8}|\d\d-[A-Za-z]{3}-\d{4}')
-                THEN try_strptime(written, ['%Y-%m-%d', '%d/%m/%Y', '%Y%m%d', '%d-%b-%Y'])::DATE END,
+                THEN try_strptime(written, ['%Y-%m-%d', '%d/%m/%Y', '%Y%m%d', '%d-%b-%Y'])::DATE
+           END,
            CASE WHEN regexp_full_match(amount, '-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?')
                 THEN try_cast(replace(amount, ',', '') AS DECIMAL(18, 2)) END,
            CASE WHEN regexp_full_match(units, '-?[0-9]+') THEN try_cast(units AS INT) END

@@ -12,7 +12,7 @@ from starlot.plans import all_jobs
 from starlot.sources.inputs import read_sales, read_stored_star
 from starlot.sources.scratch import stage
 from starlot.star import DIMENSIONS, NATURAL_IDS
-from tests.support import AS_IF_LARGE, configured, final_plan, sale, sales
+from tests.support import AS_IF_LARGE, bag, configured, final_plan, sale, sales
 
 
 def columns_read(plan: str) -> set[str]:

@@ -50,7 +50,11 @@ def rows(spark):
 
 def test_only_members_count_as_active_in_a_year(star):
     assert bag(star_kpis.yearly_kpis(star)) == bag(
-        [(2023, 1, 100, 1, 1, 1, 100), (2024, 4, 800, 7, 2, 2, 800 / 7), (None, 1, 100, 2, 0, 0, 50)]
+        [
+            (2023, 1, 100, 1, 1, 1, 100),
+            (2024, 4, 800, 7, 2, 2, 800 / 7),
+            (None, 1, 100, 2, 0, 0, 50),
+        ]
     )
 
 
@@ -96,7 +100,9 @@ def test_every_breakdown_adds_up_to_the_total(star):
 
 def test_top_models_leave_out_facts_without_a_region(spark, star):
     best = star_kpis.top_models(star, frame(spark, BRANCH_DETAILS, PLACES), places=1)
-    assert bag(best) == bag([("East", 2023, 1, "Van-M1", 100, 1), ("East", 2024, 1, "Van-M2", 200, 4)])
+    assert bag(best) == bag(
+        [("East", 2023, 1, "Van-M1", 100, 1), ("East", 2024, 1, "Van-M2", 200, 4)]
+    )
 
 
 def test_the_key_audit_finds_gaps_and_unused_members(star):
