@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starlot.llm.common.words import Words
 from starlot.llm.inputs import read_table
 from starlot.llm.jobs import toxicity_scores
 from starlot.llm.toxicity.boosting import fit_calibrated_trees, fit_isotonic
 from starlot.llm.toxicity.features import FEATURE_NAMES
+from starlot.llm.toxicity.lexicon import Lexicon
 from starlot.llm.toxicity.model import score_toxicity, train_toxicity_model
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -43,9 +45,10 @@ def test_insults_are_caught_when_disguised_inflected_or_at_the_end_of_a_long_tex
     assert model.score([prose(seed, 80).encode() for seed in range(500, 600)]).max() < 0.5
 
 
-def test_features_of_a_hand_worked_text(model):
+def test_features_of_a_hand_worked_text():
+    terms = np.sort(Words([b"blorgwit klumpf"]).hashes().view(np.int64))
     texts = [b"You bl0rgwit! a b c d e klumpf", b"you"]
-    features = dict(zip(FEATURE_NAMES, model.lexicon.features(texts)[0]))
+    features = dict(zip(FEATURE_NAMES, Lexicon(terms, np.full((3, 2), 3)).features(texts)[0]))
     expected = {
         "word_density_3": 2 / 8,
         "densest_burst": 2,
