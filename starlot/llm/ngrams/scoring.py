@@ -16,8 +16,8 @@ from starlot.llm.common.array_files import map_arrays
 from starlot.llm.common.arrays import list_array, offsets_of, pack, unpack
 from starlot.llm.common.tables import settle
 from starlot.llm.common.tasks import pieces
+from starlot.llm.ngrams.model import LanguageModel
 from starlot.llm.ngrams.routing import Routing, previous_ids
-from starlot.llm.ngrams.training import LanguageModel
 from starlot.llm.ngrams.trie import PROBABILITY_OF_CODE, Smoothing, Trie, build_trie
 from starlot.llm.ngrams.vocabulary import RARE, Vocabulary, ids_and_texts, token_blocks
 from starlot.operators.joins import lookup
@@ -37,7 +37,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     blocks = settle(_encoded_blocks(docs, model))
     answers = settle(_answers(blocks, model))
     scored = _interpolated(blocks, answers, model)
-    corrections = _rare_word_corrections(blocks, model.rare_words)
+    corrections = _rare_word_corrections(blocks, model.rare_words(docs.sparkSession))
     known, gain = (F.coalesce(name, F.lit(0)) for name in ("known", "gain"))
     return scored.join(corrections, ["block", "place"], "left").select(
         "doc_id",
@@ -75,7 +75,7 @@ def _encoded_blocks(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     """For each block and shard, the trie's codes for the block's distinct n-grams there."""
-    routing = model.routing
+    routing, folder = model.routing, model.folder
 
     def ask_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         routes = routing.value
@@ -91,7 +91,7 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer_blocks(questions: pa.Table, files: pa.Table) -> pa.Table:
         routes, codes = routing.value, []
-        trie = Trie(map_arrays(files["file"][0].as_py())) if len(files) else _empty_trie(routes)
+        trie = Trie(map_arrays(f"{folder}/{files['file'][0]}")) if files else _empty_trie(routes)
         for _, packed in pieces(questions["ngrams"]):
             asked = [routes.unpack(each) for each in packed]
             ends = offsets_of([each.shape[1] for each in asked])[1:-1]
@@ -106,7 +106,8 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         .mapInArrow(ask_shards, "block long, shard long, ngrams binary")
         .withColumn("lane", F.pmod(F.hash("block"), lanes))
     )
-    files = model.shard_files.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    files = model.shard_files(blocks.sparkSession).withColumn("lane", every_lane)
     by_shard = questions.groupBy("shard", "lane").cogroup(files.groupBy("shard", "lane"))
     return by_shard.applyInArrow(answer_blocks, "block long, shard long, codes binary")
 

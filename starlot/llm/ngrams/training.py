@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from uuid import uuid4
 
 import numpy as np
@@ -15,10 +14,12 @@ from starlot.llm.common.array_files import write_arrays
 from starlot.llm.common.arrays import pack, run_bounds, unpack
 from starlot.llm.common.tables import settle
 from starlot.llm.common.tasks import pieces
+from starlot.llm.ngrams.model import LanguageModel
 from starlot.llm.ngrams.routing import Routing, id_bits
 from starlot.llm.ngrams.trie import Smoothing, Trie, build_trie
 from starlot.llm.ngrams.vocabulary import FIRST_WORD, count_words, ids_and_texts, token_blocks
-from starlot.sources.scratch import new_workspace
+from starlot.sources.files import StoragePath
+from starlot.sources.scratch import new_workspace, staging_scope
 
 MAX_WORDS = 1 << 19
 SHARD_TOKENS = 1 << 20
@@ -26,49 +27,37 @@ SHARD_TOKENS = 1 << 20
 _WORD_SHARE = 1 / 16
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """A trained model. Its files last until the Spark application ends.
-
-    Three broadcasts have an entry for each frequent word: the `Vocabulary`, the `Routing`, and the
-    weight that each word leaves to the unigram probability of the next. `rare_words` has the
-    `count` of every other `word`, and `shard_files` the `file` of each `shard`.
-    """
-
-    vocabulary: Broadcast
-    routing: Broadcast
-    leftovers: Broadcast
-    rare_words: DataFrame
-    shard_files: DataFrame
-
-
+@staging_scope()
 def train_language_model(
     docs: DataFrame,
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     max_words: int = MAX_WORDS,
     shard_tokens: int = SHARD_TOKENS,
+    folder: str | None = None,
 ) -> LanguageModel:
     """Learn n-grams of `order` tokens from all the texts; none is pruned.
 
     A text's tokens are its words, with A-Z in lower case, and one end token, so a null or empty
     text is that token alone. Repeated rows count each time, and ids may be null. Beyond the
     `max_words` commonest words, or as many as fit a 64-bit n-gram key, words form one class.
+    The model is stored in a new `folder`, by default one that lasts until the application ends.
     """
     if not 2 <= order <= 8 or not 0 <= smoothing.discount < 1 or smoothing.strength <= 0:
         raise ValueError("need an order of 2 to 8, a discount in [0, 1) and a positive strength")
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
+    folder = StoragePath.of(spark, folder or new_workspace(spark) / "model").location
     words, rare_words = count_words(docs, min(max_words, (1 << id_bits(order)) - FIRST_WORD))
     shards = max(math.ceil(words.tokens / shard_tokens), 1)
     spreads = np.ceil(words.counts / (shard_tokens * _WORD_SHARE)).clip(1, shards)
-    vocabulary = context.broadcast(words)
-    routing = context.broadcast(Routing(order, shards, spreads.astype(np.uint32)))
+    vocabulary = spark.sparkContext.broadcast(words)
+    routing = spark.sparkContext.broadcast(Routing(order, shards, spreads.astype(np.uint32)))
 
     counted = _counted_ngrams(docs, vocabulary, routing)
-    built = settle(_build_shards(counted, vocabulary, routing, smoothing))
-    leftovers = smoothing.leftover(_successors(built, len(words.counts)), words.counts)
-    files = built.select("shard", "file")
-    return LanguageModel(vocabulary, routing, context.broadcast(leftovers), rare_words, files)
+    built = settle(_build_shards(counted, vocabulary, routing, smoothing, folder))
+    weights = smoothing.leftover(_successors(built, len(words.counts)), words.counts)
+    leftovers, files = spark.sparkContext.broadcast(weights), built.select("shard", "file")
+    return LanguageModel(folder, vocabulary, routing, leftovers).completed(rare_words, files)
 
 
 def _counted_ngrams(docs: DataFrame, vocabulary: Broadcast, routing: Broadcast) -> DataFrame:
@@ -91,18 +80,17 @@ def _counted_ngrams(docs: DataFrame, vocabulary: Broadcast, routing: Broadcast)
 
 
 def _build_shards(
-    counted: DataFrame, vocabulary: Broadcast, routing: Broadcast, smoothing: Smoothing
+    counted: DataFrame, vocabulary: Broadcast, routing: Broadcast, smoothing: Smoothing, folder: str
 ) -> DataFrame:
     """Write each shard's trie. An attempt that fails leaves a file that nothing refers to."""
-    folder = new_workspace(counted.sparkSession) / "tries"
 
     def build_shard(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         ngrams, counts = _add_up(batches, routing.value)
         arrays = build_trie(ngrams, counts, vocabulary.value.counts, smoothing)
-        file = f"{folder}/{key[0]}-{uuid4().hex}.trie"
-        write_arrays(file, arrays)
+        file = f"tries/{key[0]}-{uuid4().hex}.trie"
+        write_arrays(f"{folder}/{file}", arrays)
         words, successors = Trie(arrays).first_words()
         columns = {"shard": key[0].as_py(), "file": file, "word": words, "successors": successors}
         yield pa.RecordBatch.from_pylist([columns])

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlot.llm.jobs import language_model_scores
+from starlot.llm.ngrams import scoring
+from starlot.llm.ngrams.model import LanguageModel
 from starlot.llm.ngrams.scoring import score_documents
 from starlot.llm.ngrams.training import train_language_model
 from starlot.llm.ngrams.trie import PROBABILITY_OF_CODE, Smoothing, quantise
@@ -75,6 +77,15 @@ def test_words_beyond_the_broadcast_vocabulary_keep_their_exact_counts(spark):
         assert row[1:4] == pytest.approx(expected.row(text)[:3]) and row.score < 0
 
 
+def test_a_stored_model_scores_alike_when_many_tasks_share_a_shard(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(seed, prose(seed, 50, 40)) for seed in range(30)])
+    trained = train_language_model(docs, max_words=20, folder=str(tmp_path))
+    expected = sorted(score_documents(docs, trained).collect())
+    monkeypatch.setattr(scoring, "QUESTIONS_PER_TASK", 100)
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert sorted(score_documents(docs, loaded).collect()) == expected
+
+
 def test_the_smoothing_adds_up_to_one_and_quantising_changes_it_little():
     texts = [prose(seed, 200, 9) for seed in range(20)]
     exact, quantised = DictionaryModel(texts, 3, stored=float), DictionaryModel(texts, 3)
