@@ -15,7 +15,8 @@ from starlot.schemas import BRONZE_SALES
 from starlot.session import build_session
 from starlot.sources.csv_files import read_lines, stream_lines
 from starlot.sources.database import Database
-from starlot.streaming.inbox import MAX_BATCH_BYTES, run_streams, watch_folder
+from starlot.sources.folders import MAX_BATCH_BYTES
+from starlot.streaming.inbox import run_streams, watch_folder
 from starlot.streaming.landing import append_bad_lines, append_good_lines
 from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.accumulating import AccumulatingWarehouse
@@ -169,7 +170,7 @@ def _merge(arguments: Namespace) -> None:
 
 def _follow(arguments: Namespace) -> None:
     """Keep the live tables current from arriving Parquet files."""
-    sales = watch_folder(_session(), arguments.inbox, BRONZE_SALES)
+    sales = watch_folder(_session(), arguments.inbox, BRONZE_SALES, arguments.max_batch_bytes)
     merge, checkpoint = _live_warehouse(arguments).merge, f"{arguments.warehouse}/checkpoints/live"
     run_streams(arguments.every, merge_each_delivery(sales, merge, checkpoint))
 

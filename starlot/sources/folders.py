@@ -12,8 +12,10 @@ from starlot.sources.files import StoragePath
 
 VERDICT, ACCEPTED, QUARANTINE = "verdict", "accepted", "quarantine"
 
+# A larger backlog is worked off in several batches, each of which is committed on its own.
+MAX_BATCH_BYTES = 64 << 30
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
-EVERY_ARRIVING_FILE = {"maxFileAge": "36500d"}
+EVERY_ARRIVING_FILE = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_BATCH_BYTES}
 
 
 class Sifted(NamedTuple):

@@ -70,11 +70,10 @@ class PartitionedTable(VersionedTable):
 
     def publish(self, rows: DataFrame, **notes: Any) -> None:
         super().publish(rows, **notes)
-        if not self._is_small():
-            self.lay_out()
+        self._lay_out_if_large()
 
     def lay_out(self) -> None:
-        """Give the keys in the shared folder their own, as is worth doing after `adopt`."""
+        """Give the keys in the shared folder their own. Writes do this once it is large."""
         base = self.version()
         own, shared = _layout(base)
         rows = self._read([], shared, f"NOT {self._has_key(own)}")
@@ -88,6 +87,7 @@ class PartitionedTable(VersionedTable):
 
     def rewrite(self, keys: Keys, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Replace the rows with these keys by `change` of them, which must have no other keys."""
+        self._lay_out_if_large()
         base, changed = self.version(), change(self.read_keys(keys))
         if len(keys) > FEW_KEYS and self._is_small():
             others = self.read().where(f"NOT {self._has_key(keys)}")
@@ -135,6 +135,12 @@ class PartitionedTable(VersionedTable):
         gathered.write.parquet(folder.location, partitionBy=_PART)
         return {name: (folder / name).location for name in folder.names() if _is_entry(name)}
 
+    def _lay_out_if_large(self) -> None:
+        own, shared = _layout(self.version())
+        size = estimated_size(read_folders(self.spark, shared, self.schema))
+        if size > SMALL_TABLE_BYTES and len(own) < MAX_FOLDERS:
+            self.lay_out()
+
     def _is_small(self) -> bool:
         """Whether the table is small, and has not been given more than a few folders yet."""
         own, _ = _layout(self.version())

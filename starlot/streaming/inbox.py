@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starlot.sources.folders import EVERY_ARRIVING_FILE
-
-# A larger backlog is worked off in several batches, each of which is committed on its own.
-MAX_BATCH_BYTES = 64 << 30
+from starlot.sources.folders import EVERY_ARRIVING_FILE, MAX_BATCH_BYTES
 
 
 def watch_folder(

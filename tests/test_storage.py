@@ -103,6 +103,19 @@ def test_a_large_table_gets_few_files_for_each_key_but_divides_a_hot_one(
     assert len(files) == 21 and table.read().count() == 120_000
 
 
+def test_a_large_adopted_table_is_laid_out_by_its_first_merge_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "SMALL_TABLE_BYTES", 100)
+    spark.range(4).write.parquet(f"{tmp_path}/theirs")
+    table = PartitionedTable(spark, f"{tmp_path}/ours", IDS, "id")
+    table.adopt(f"{tmp_path}/theirs")
+    for key in (0, 1):
+        table.rewrite({key}, lambda rows: rows.union(rows))
+
+    assert (table.version().number, len(table.version().folders)) == (4, 4)
+    assert bag(table.read()) == bag(zip([0, 0, 1, 1, 2, 3]))
+    assert spark.read.parquet(f"{tmp_path}/theirs").count() == 4
+
+
 def test_a_small_table_is_not_cut_into_hundreds_of_files(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), IDS, "id")
     table.publish(spark.range(1000))
