@@ -17,16 +17,17 @@ _POSITION_BITS = 32
 def text_statistics(text: Column) -> Column:
     """A struct of bigint counts over the whole of a text, which must not be null.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`, the code points in all words.
+    - `n_words`, their code points `word_chars`, and `n_doubled_words` that equal the word before.
     - `n_symbols`, `n_capitals` (A-Z), `n_digits` and `n_exclamations`.
     - `n_lines` that hold a word, and `n_dup_lines`, those of them that equal an earlier line.
     - `n_repeat_words`: words inside any run of `REPEAT_WINDOW` words that occurs twice or more.
     """
 
     def counts(words: Column, lines: Column) -> Column:
+        doubled = F.filter(words, lambda word, place: word == F.get(words, place - 1))
         named = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_doubled_words": F.size(doubled),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
@@ -53,7 +54,7 @@ def rule_features(statistics: Column) -> dict[str, Column]:
         "words": statistics["n_words"].cast("double"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "doubled_word_share": ratio("n_doubled_words", "n_words"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
         "symbols_per_word": ratio("n_symbols", "n_words"),
