@@ -184,3 +184,12 @@ def test_a_database_table_is_read_whole_however_it_is_split(spark, connections):
         assert bag(table) == bag(rows)
         plan = final_plan(table.where("id > 5"))
         assert f"numPartitions={connections}" in plan and "GreaterThan(id,5)" in plan
+
+
+def test_a_far_outlier_does_not_send_all_rows_through_one_connection(spark):
+    ids = frame(spark, IDS, zip([*range(1000), 2**62]))
+    with embedded_database(spark) as database:
+        database.create("ids", ids)
+        table = database.read(spark, "ids", split_by="id", connections=4)
+        sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1001 and len(sizes) == 4 and max(sizes) <= 1.5 * 1001 / 4
