@@ -8,7 +8,8 @@
    may still have a partner are then fetched, and compared exactly.
 4. A tile that is too large for a task is dealt into cells in two independent ways, which connects
    a large group of near copies in linear time. Only those of its members that are then still
-   outside its main group are compared with all the others, in a grid of cells.
+   outside its main group are compared with all the others, in a grid of cells, again by their
+   signatures first.
 """
 
 import math
@@ -39,6 +40,7 @@ MIN_WEIGHT = 256
 SCREENED_CELLS = 32
 
 _TILE = ["anchor", "band"]
+_CELL = [*_TILE, "row", "column"]
 _SEAT = ["doc_id", "n_shingles", "host"]
 
 
@@ -68,7 +70,7 @@ class JaccardJoin:
         texts = texts.withColumn("checksum", F.xxhash64("text"))
         self._sets = settle(self._describe_sets(texts))
         candidates = self._in_tiles(self._seat(self._meetings()))
-        self._seats = self._in_tiles(self._screened(candidates))
+        self._seats = self._in_tiles(self._regrouped(candidates))
         seated = self._representatives().join(self._seats, "doc_id", "left_semi")
         needed = settle(seated.select("doc_id", "checksum"))
         self._texts = settle(select_by(texts, needed).select("doc_id", "text").distinct())
@@ -183,30 +185,35 @@ class JaccardJoin:
         needed = tiles.where(F.col("has_host") & (F.col("seats") > 1)).drop("has_host")
         return settle(lookup(seats, needed, _TILE, "inner", skewed_like=seats))
 
-    def _screened(self, seats: DataFrame) -> DataFrame:
+    def _regrouped(self, seats: DataFrame) -> DataFrame:
         """Break tiles up into the groups that their signatures cannot tell apart."""
-        threshold = self._threshold
-
-        def screen_tile(tile: pa.Table) -> pa.Table:
-            signatures = [np.frombuffer(each, np.uint64) for each in tile["signature"].to_pylist()]
-            doc_ids, sizes, hosts = (each.to_numpy() for each in tile.select(_SEAT))
-            groups = SignatureTile(sizes, signatures, doc_ids, hosts, threshold).groups()
-            regrouped = tile.select(["band", *_SEAT]).append_column("anchor", pa.array(groups))
-            return regrouped.filter(np.isin(groups, groups[groups != doc_ids]))
-
         most_seats = self._cell_shingles / MIN_WEIGHT
         fits = (F.col("cells") <= SCREENED_CELLS) & (F.col("seats") <= most_seats)
-        signatures = self._representatives().select("doc_id", "n_shingles", "signature")
-        signed = seats.where(fits).join(signatures, ["doc_id", "n_shingles"])
-        schema = "anchor long, band long, doc_id long, n_shingles long, host boolean"
+        screened = self._screened(seats.where(fits).withColumn("label", F.col("doc_id")), _TILE)
         return (
-            signed.groupBy(*_TILE)
-            .applyInArrow(screen_tile, schema)
-            .union(seats.where(~fits).select(*_TILE, *_SEAT))
+            seats.where(~fits)
+            .select(*_TILE, *_SEAT)
+            .union(screened.select("group", "band", *_SEAT))
             .groupBy(*_TILE, "doc_id", "n_shingles")
             .agg(F.bool_or("host").alias("host"))
         )
 
+    def _screened(self, seats: DataFrame, place: list[str]) -> DataFrame:
+        """The seats that signatures may link to another label in their `place`, by `group`."""
+        threshold = self._threshold
+
+        def screen(tile: pa.Table) -> pa.Table:
+            signatures = [np.frombuffer(each, np.uint64) for each in tile["signature"].to_pylist()]
+            sizes, labels, hosts = (tile[c].to_numpy() for c in ("n_shingles", "label", "host"))
+            groups = SignatureTile(sizes, signatures, labels, hosts, threshold).groups()
+            grouped = tile.drop_columns("signature").append_column("group", pa.array(groups))
+            return grouped.filter(np.isin(groups, groups[groups != labels]))
+
+        signatures = self._representatives().select("doc_id", "n_shingles", "signature")
+        signed = seats.select(*place, *_SEAT, "label").join(signatures, ["doc_id", "n_shingles"])
+        schema = signed.drop("signature").withColumn("group", F.col("label")).schema.toNullable()
+        return signed.groupBy(*place).applyInArrow(screen, schema)
+
     def _roots(self) -> DataFrame:
         """The least id of its component for each linked representative but that one."""
         deals = F.slice(F.lit([0, 1]), 1, F.least("cells", F.lit(2)).cast("int"))
@@ -216,7 +223,8 @@ class JaccardJoin:
         split = self._seats.where(F.col("cells") > 1)
         if split.isEmpty():
             return roots
-        further = settle(self._merges(_grid(self._with_outsiders(split, roots))))
+        grid = settle(self._screened(_grid(self._with_outsiders(split, roots)), _CELL))
+        further = settle(self._merges(grid))
         return roots if further.isEmpty() else connected_groups(roots.union(further))
 
     def _with_outsiders(self, seats: DataFrame, roots: DataFrame) -> DataFrame:
@@ -247,10 +255,9 @@ class JaccardJoin:
             found = np.fromiter(compare(tile), (np.int64, len(names)))
             return pa.table(list(found.T), names)
 
-        cell_key = [*_TILE, "row", "column"]
-        filled = cells.join(self._texts, "doc_id").select(*cell_key, "label", "host", "text")
+        filled = cells.join(self._texts, "doc_id").select(*_CELL, "label", "host", "text")
         schema = ", ".join(f"`{name}` long" for name in names)
-        return filled.groupBy(*cell_key).applyInArrow(compare_cell, schema)
+        return filled.groupBy(*_CELL).applyInArrow(compare_cell, schema)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
