@@ -99,12 +99,16 @@ def add_to_fact(table: FactTable, sales: DataFrame, delivery_id: str) -> None:
     """Add a delivery of new keyed sales onto the fact's totals, unless it was added before.
 
     The delivery's id is saved in the same step as the new totals, so neither a replay nor a crash
-    can count it twice. Only the days of the delivery are summed again.
+    can count it twice. The first delivery also brings a fact that came from elsewhere to one row
+    for each grain. After that, only the days of a delivery are summed again.
     """
     applied = table.version().notes.get("deliveries", [])
     if delivery_id in applied:
         return
     delivery = stage(sales.select(*FACT_SALES.names))
+    if not applied:
+        table.publish(grain_totals(table.read().unionByName(delivery)), deliveries=[delivery_id])
+        return
     table.rewrite(
         table.keys_of(delivery),
         lambda stored: grain_totals(stored.unionByName(delivery)),

@@ -120,7 +120,7 @@ def test_a_fact_merge_replaces_inserts_removes_and_keeps(spark, tmp_path):
 )
 def test_a_fact_merge_leaves_the_files_of_other_dates_alone(spark, gold, merge, revenue):
     others = [(1, 1, 1, date_key, 5, 1) for date_key in (None, 1, 1001)]
-    gold.fact.publish(frame(spark, FACT_SALES, [*others, (1, 1, 1, 1000, 5, 1)]))
+    add_to_fact(gold.fact, frame(spark, FACT_SALES, [*others, (1, 1, 1, 1000, 5, 1)]), "history")
     gold.fact.lay_out()
     before = set(gold.fact.read().inputFiles())
 
@@ -160,6 +160,12 @@ def test_a_filter_on_the_named_fact_opens_only_the_folders_of_its_days(spark, go
     assert "PartitionFilters: []" not in final_plan(one_day)
 
 
+def test_the_first_added_delivery_sums_up_the_repeated_grains_of_all_days(spark, tmp_path):
+    table = fact_of(spark, tmp_path, [(1, 1, 1, 1, 5, 1)] * 2)
+    add_to_fact(table, frame(spark, FACT_SALES, [(1, 1, 1, 2, 7, 1)]), "monday")
+    assert bag(table.read()) == bag([(1, 1, 1, 1, 10, 2), (1, 1, 1, 2, 7, 1)])
+
+
 def test_an_added_delivery_counts_once_even_if_replayed_after_another(spark, tmp_path):
     table = fact_of(spark, tmp_path, [(1, None, 1, 1, 100, None)])
     delivery = frame(spark, FACT_SALES, [(1, None, 1, 1, 10, None)])
