@@ -56,12 +56,19 @@ class CalibratedTrees:
 
 
 def fit_calibrated_trees(features: np.ndarray, labels: np.ndarray) -> CalibratedTrees:
-    """Fit trees on all rows, and the curve on margins from trees that did not see their rows."""
+    """Fit trees on all rows, and the curve on margins from trees that did not see their rows.
+
+    One imagined negative at the highest margin keeps a handful of rows from giving high scores.
+    Without both labels there is nothing to tell apart, and every probability is zero.
+    """
+    if len(np.unique(labels)) < 2:
+        return CalibratedTrees(fit_trees(features, labels), np.zeros(1), np.zeros(1))
     fold_of, margins = np.arange(len(labels)) % CALIBRATION_FOLDS, np.zeros(len(labels))
     for fold in range(CALIBRATION_FOLDS):
         unseen = fold_of == fold
         margins[unseen] = fit_trees(features[~unseen], labels[~unseen]).margin(features[unseen])
-    return CalibratedTrees(fit_trees(features, labels), *fit_isotonic(margins, labels))
+    curve = fit_isotonic(np.append(margins, margins.max()), np.append(labels, 0))
+    return CalibratedTrees(fit_trees(features, labels), *curve)
 
 
 def fit_trees(features: np.ndarray, labels: np.ndarray) -> BoostedTrees:
@@ -78,12 +85,7 @@ def fit_trees(features: np.ndarray, labels: np.ndarray) -> BoostedTrees:
 
 
 def fit_isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The points of the rising curve nearest to the labels, by pooling adjacent violators.
-
-    Without any label the curve is zero.
-    """
-    if not len(scores):
-        return np.zeros(1), np.zeros(1)
+    """The points of the rising curve nearest to the labels, by pooling adjacent violators."""
     levels, level_of = np.unique(scores, return_inverse=True)
     pools: list[tuple[float, float, float, int]] = []
     for level, hits, rows in zip(levels, np.bincount(level_of, labels), np.bincount(level_of)):

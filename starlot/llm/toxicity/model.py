@@ -33,8 +33,8 @@ def train_toxicity_model(
     """Learn the lexicon, the trees and their calibration from the texts alone.
 
     `labels` has `doc_id` and `label`, 1 for toxic. At most `max_training_rows` labelled documents
-    are used; see `labelled_sample` for null and repeated ids. If none of them is toxic, or there
-    are none, the model scores every text 0.
+    are used; see `labelled_sample` for null and repeated ids. Unless there are both toxic and clean
+    ones among them, the model scores every text 0.
     """
     # Copies count once, or every rare word of a much-copied toxic text would look like an insult.
     sample = settle(labelled_sample(docs, labels, max_training_rows).drop("doc_id").distinct())

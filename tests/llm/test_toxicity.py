@@ -69,10 +69,13 @@ def test_odd_rows_get_probabilities_and_keep_their_columns(spark, model):
     assert keeps_clashing_columns(scored) and score_toxicity(docs.limit(0), model).isEmpty()
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0)]])
-def test_without_toxic_examples_nothing_is_toxic(spark, labels):
-    untaught = train_toxicity_model(documents(spark, [(1, "a")]), table(spark, labels, LABELS))
-    assert untaught.score([b"", rude(1).encode()]).tolist() == [0, 0]
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0), ([(1, 0)], 0), ([(1, 1)], 0), ([(1, 0), (2, 1)], 1 / 3)]
+)
+def test_too_few_examples_make_nothing_toxic(spark, labels, score):
+    docs = documents(spark, [(1, "a"), (2, "b")])
+    untaught = train_toxicity_model(docs, table(spark, labels, LABELS))
+    assert untaught.score([b"", rude(1).encode()]) == pytest.approx([score, score])
 
 
 def test_violators_are_pooled():
