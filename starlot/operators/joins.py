@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -21,6 +22,8 @@ SMALL_INCREMENT = 0.1
 KEY_RANGES = 64
 
 _SALT = "_salt"
+# Text, and whatever holds a map or a variant, which Spark refuses to hash.
+_UNSALTED_TYPES = re.compile(r"^(string|binary)$|\bmap<|\bvariant(?=[,>]|$)")
 
 
 def lookup(
@@ -69,7 +72,7 @@ def salted_join(
     salts = F.when(is_hot, HOT_SALTS).otherwise(1)
     # The partition's number sends even exact copies of a row different ways. Text stays out of
     # the hash, so that the optimizer can still drop the names that nothing later reads.
-    numbers = [column for column, kind in rows.dtypes if kind not in ("string", "binary")]
+    numbers = [column for column, kind in rows.dtypes if not _UNSALTED_TYPES.search(kind)]
     scattered = F.hash(*keys, *numbers).cast("bigint") + F.spark_partition_id()
     dealt = rows.withColumn(_SALT, F.pmod(scattered, salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -55,6 +55,13 @@ def test_a_result_does_not_depend_on_which_key_is_taken_for_hot(spark, how, hot_
         assert bag(salted) == bag(join_null_safe(rows, table, ["key"], how))
 
 
+def test_rows_that_cannot_be_hashed_are_salted_too(spark):
+    unhashable = ["named_struct('tags', map(id, id)) AS nested", "parse_json(string(id)) AS loose"]
+    rows, table = spark.range(5000).selectExpr("id % 2 AS key", *unhashable), spark.range(1)
+    with configured(spark, AS_IF_LARGE):
+        assert lookup(rows, table.toDF("key"), "key", "inner", skewed_like=rows).count() == 2500
+
+
 def test_only_keys_with_a_large_share_are_taken_for_hot(skewed):
     rows = skewed.withColumn("key", F.when(F.col("id") % 50 != 1, F.col("key")))
     assert bag(rows.where(is_hot_in(rows, ["key"])).select("key").distinct()) == bag(zip([0, None]))
