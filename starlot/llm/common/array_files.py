@@ -3,8 +3,10 @@
 A file is an uncompressed Arrow IPC file with one row, which has a list column for each array.
 """
 
+import pickle
 from collections.abc import Mapping
 from posixpath import dirname
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -36,3 +38,17 @@ def map_arrays(location: str) -> dict[str, np.ndarray]:
     with storage.open_input_file(path) as source:
         row = pa.ipc.open_file(source).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
+
+
+def write_object(location: str, value: object) -> None:
+    """Pickle an object to a new file, with its numpy arrays laid out so that they can be mapped."""
+    buffers: list[pickle.PickleBuffer] = []
+    rest = pickle.dumps(value, protocol=5, buffer_callback=buffers.append)
+    parts = [rest, *(each.raw() for each in buffers)]
+    write_arrays(location, {str(n): np.frombuffer(part, np.uint8) for n, part in enumerate(parts)})
+
+
+def map_object(location: str) -> Any:
+    """What this application gave to `write_object`, with its arrays as from `map_arrays`."""
+    rest, *buffers = map_arrays(location).values()
+    return pickle.loads(rest, buffers=buffers)

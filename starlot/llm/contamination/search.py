@@ -1,24 +1,28 @@
 """Find the passages of a benchmark in a corpus, in a scan that shuffles no document."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlot.llm.common.array_files import map_object, write_object
 from starlot.llm.common.arrays import distinct, list_array, run_bounds, spread
 from starlot.llm.common.columns import computed_once, text_bytes, working_name
-from starlot.llm.common.tasks import per_text
+from starlot.llm.common.tasks import per_text, pieces, ship_library
 from starlot.llm.common.words import BARE_WORD, Words
 from starlot.llm.contamination.wu_manber import WuManber
 from starlot.operators.ordering import running_total
-from starlot.sources.scratch import stage
+from starlot.sources.scratch import new_workspace
 
 # So much benchmark text makes search tables of about 100 MB.
 MAX_BLOCK_BYTES = 8 << 20
 
+_FOUND = "struct<n_words: long, hit_words: array<long>, item_ids: array<string>>"
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, max_block_bytes: int = MAX_BLOCK_BYTES
@@ -28,21 +32,23 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Words ignore ASCII punctuation and case. Every run of
     `window` words of an item is searched for, and a shorter item as a whole. `hit_words` numbers
     the document's words that lie in an occurrence, from 0, and `item_ids` lists the items found,
-    as sorted strings. A benchmark of more than `max_block_bytes` is searched block by block.
+    as sorted strings.
+
+    The tables for a benchmark of up to `max_block_bytes` are broadcast. A larger one is cut into
+    blocks whose tables lie on shared storage, and a task takes its texts through one block after
+    the other. Either way the documents are read once.
 
     Texts without words, null included, match nothing. Rows of one item id are one item, and an
     item without an id causes hits but is not listed. Each document row is searched on its own.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
-    found, further = working_name("found"), working_name("further")
-    first, *others = _blocks(benchmark, max_block_bytes)
-    spark = docs.sparkSession
-    searched = docs.withColumn(found, computed_once(_search(spark, first, window)))
-    for block in others:
-        # Staging keeps the tables of one block at a time in a task's memory.
-        both = stage(searched).withColumn(further, _search(spark, block, window))
-        searched = both.withColumn(found, _united(F.col(found), F.col(further))).drop(further)
+    found, items = working_name("found"), _sized_items(benchmark)
+    if (items.agg(F.sum("size")).first()[0] or 0) <= max_block_bytes:
+        searched = docs.withColumn(found, computed_once(_search(items, window)))
+    else:
+        by_block = computed_once(_search_blocks(items, window, max_block_bytes))
+        searched = docs.withColumn(found, by_block).withColumn(found, _united(F.col(found)))
     columns = {name: F.col(found)[name] for name in ("n_words", "hit_words", "item_ids")}
     columns["contaminated"] = F.size(columns["hit_words"]) > 0
     return searched.withColumns(columns).drop(found)
@@ -88,28 +94,57 @@ class BenchmarkWindows:
         return pa.record_batch(columns).to_struct_array()
 
 
-def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[DataFrame]:
-    """The items in at least one block; each has at most `max_bytes` before its last item."""
+def _sized_items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
     size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    sized = items.where(F.length("text") > 0).withColumn("size", size)
-    if (sized.agg(F.sum("size")).first()[0] or 0) <= max_bytes:
-        yield sized
-        return
-    totalled, _ = running_total(sized, ["item_id", "text"], "size", "end", "number")
-    block = F.floor((F.col("end") - F.col("size")) / max_bytes)
-    for (number,) in totalled.select(block).distinct().collect():
-        yield totalled.where(block == number)
-
-
-def _search(spark: SparkSession, block: DataFrame, window: int) -> Column:
-    items = block.select("item_id", "text").toArrow().to_pydict()
-    shared = spark.sparkContext.broadcast(BenchmarkWindows(items["item_id"], items["text"], window))
-    result_type = "n_words long, hit_words array<long>, item_ids array<string>"
-    return per_text(spark, lambda texts: shared.value.search(texts), result_type)
-
-
-def _united(found: Column, further: Column) -> Column:
-    for name in ("hit_words", "item_ids"):
-        found = found.withField(name, F.sort_array(F.array_union(found[name], further[name])))
-    return found
+    return items.where(F.length("text") > 0).withColumn("size", size)
+
+
+def _windows_of(items: pa.Table, window: int) -> BenchmarkWindows:
+    return BenchmarkWindows(items["item_id"].to_pylist(), items["text"].to_pylist(), window)
+
+
+def _search(items: DataFrame, window: int) -> Column:
+    """What is found of a few items in each row's text."""
+    spark = items.sparkSession
+    shared = spark.sparkContext.broadcast(_windows_of(items.toArrow(), window))
+    return per_text(spark, lambda texts: shared.value.search(texts), _FOUND)
+
+
+def _search_blocks(items: DataFrame, window: int, max_bytes: int) -> Column:
+    """For each row, a list of what is found of each block of the items in its text."""
+    blocks = _stored_blocks(items, window, max_bytes)
+
+    def search_blocks(texts: pa.Array) -> pa.Array:
+        tables = map(map_object, blocks)
+        found = [windows.search(piece) for windows in tables for _, piece in pieces(texts)]
+        by_text = np.arange(len(blocks) * len(texts)).reshape(len(blocks), -1).T.ravel()
+        offsets = np.arange(len(texts) + 1) * len(blocks)
+        return list_array(offsets, pa.concat_arrays(found).take(by_text))
+
+    return F.arrow_udf(search_blocks, f"array<{_FOUND}>")(text_bytes())
+
+
+def _stored_blocks(items: DataFrame, window: int, max_bytes: int) -> list[str]:
+    """The files of the blocks' tables. A block has at most `max_bytes` before its last item."""
+    ship_library(items.sparkSession)
+    folder = new_workspace(items.sparkSession) / "benchmark"
+
+    def store_block(block: pa.Table) -> pa.Table:
+        # An attempt that fails leaves a file that nothing refers to.
+        location = f"{folder}/{uuid4().hex}.windows"
+        write_object(location, _windows_of(block, window))
+        return pa.table({"location": [location]})
+
+    totalled, _ = running_total(items.distinct(), ["item_id", "text"], "size", "end", "number")
+    blocks = totalled.withColumn("block", F.floor((F.col("end") - F.col("size")) / max_bytes))
+    stored = blocks.groupBy("block").applyInArrow(store_block, "location string")
+    return [row.location for row in stored.collect()]
+
+
+def _united(by_block: Column) -> Column:
+    def all_of(name: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(by_block[name]))).alias(name)
+
+    n_words = by_block[0]["n_words"].alias("n_words")
+    return F.struct(n_words, all_of("hit_words"), all_of("item_ids"))

@@ -51,6 +51,17 @@ def test_hits_equal_a_plain_search(spark, window, max_block_bytes):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_a_benchmark_of_many_blocks_takes_one_scan_and_no_copy_of_the_documents(spark):
+    items = table(spark, [(n, prose(n, 20)) for n in range(12)] * 2, ITEMS)
+    docs = documents(spark, [(1, f"{prose(11, 20)} {prose(0, 20)}"), (2, prose(99, 20))])
+    found = find_contamination(docs, items, max_block_bytes=100)
+    plan = physical_plan(found)
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert set(found.inputFiles()) == set(docs.inputFiles())
+    assert dict(found.select("doc_id", "item_ids").collect()) == {1: ["0", "11"], 2: []}
+    assert find_contamination(documents(spark, []), items, max_block_bytes=100).collect() == []
+
+
 def test_empty_tables_have_no_hits(spark):
     docs, items = documents(spark, [(1, "a b")]), table(spark, [(1, "a")], ITEMS)
     assert find_contamination(docs, items.limit(0)).first()[-4:] == (2, [], [], False)
