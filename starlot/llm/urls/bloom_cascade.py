@@ -22,6 +22,10 @@ MAX_BYTES = 32 << 20
 ERROR_RATE = 1 / 16
 
 
+class CascadeTooLargeError(ValueError):
+    """The listed keys need more bytes than a cascade may have."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """`bits` bits in 64-bit `words`; each key sets `probes` of them."""
@@ -82,7 +86,7 @@ def build_cascade(
 
     The first level is made so selective that it has about as many false positives as listed keys.
     So the universe is scanned twice but never shuffled, and the size of the cascade grows only
-    with its logarithm. Raises ValueError if the list needs more than `max_bytes`.
+    with its logarithm. Raises `CascadeTooLargeError` if the list needs more than `max_bytes`.
     """
     inside = stage(listed.select("key").dropna().distinct())
     outside = universe.select("key").dropna()
@@ -92,7 +96,7 @@ def build_cascade(
         error_rate = min(ERROR_RATE, members / max(others, 1))
         level = BloomFilter.sized_for(members, error_rate, seed=len(levels))
         if sum(each.bits for each in [*levels, level]) > 8 * max_bytes:
-            raise ValueError(f"the listed keys need a cascade of more than {max_bytes} bytes")
+            raise CascadeTooLargeError(f"the listed keys need more than {max_bytes} bytes")
         levels.append(level.filled_with(inside))
         let_through = outside.where(levels[-1].may_hold(F.col("key"))).distinct()
         inside, outside = stage(let_through.join(inside, "key", "left_anti")), inside

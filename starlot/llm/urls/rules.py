@@ -1,4 +1,4 @@
-"""Judge URLs by allow and block rules, with built-in functions and no join against the pages."""
+"""Judge URLs by allow and block rules in Bloom filter cascades, with built-in functions alone."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.llm.common.columns import computed_once, constant_array
-from starlot.llm.urls.bloom_cascade import build_cascade
+from starlot.llm.common.tables import settle
+from starlot.llm.urls.bloom_cascade import MAX_BYTES, CascadeTooLargeError, build_cascade
+from starlot.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
+_ADDRESS = ["host", "path"]
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_cascade_bytes: int = MAX_BYTES
+) -> DataFrame:
     """Add `host`, `path`, `rule` and `verdict` to rows with a `url`.
 
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains, in any case
@@ -24,7 +29,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A rule's null path is the empty one. A rule that is both allowed and blocked is blocked. Rules
     without a host, with a path that does not begin with "/" or with another verdict fit nothing.
+
     The filters are exact for the pages they were built from, so `pages` must not change meanwhile.
+    No page is joined or shuffled, unless the rules need a cascade of over `max_cascade_bytes`. Such
+    a list is too large to send to every task, and joins give the same verdicts instead.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW!r} or {BLOCK!r}")
@@ -33,8 +41,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     located = pages.withColumns({"host": _lower_ascii(host), "path": path})
     usable = _usable(rules)
     candidates = _candidate_keys(usable)
-    listed = build_cascade(usable, located.select(F.explode(candidates).alias("key")))
-    blocked = build_cascade(usable.where(F.col("verdict") == BLOCK), usable)
+    universe = located.select(F.explode(candidates).alias("key"))
+    try:
+        listed = build_cascade(usable, universe, max_cascade_bytes)
+        blocked = build_cascade(usable.where(F.col("verdict") == BLOCK), usable, max_cascade_bytes)
+    except CascadeTooLargeError:
+        return _judged_by_joins(located, usable, candidates, default)
 
     fitting = F.transform(F.filter(candidates, lambda key: listed.holds(key)), _ranked)
     verdict = F.when(F.isnull("rule"), default).when(blocked.holds(F.col("rule")), BLOCK)
@@ -42,6 +54,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     return ruled.withColumn("verdict", verdict.otherwise(ALLOW))
 
 
+def _judged_by_joins(
+    pages: DataFrame, rules: DataFrame, candidates: Column, default: str
+) -> DataFrame:
+    """Find the best rule of each distinct address from narrow rows, then bring it to the pages."""
+    verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+    verdicts = settle(rules.groupBy("key").agg(verdict.alias("verdict")))
+    asked = settle(pages.select(*_ADDRESS).distinct().withColumn("key", F.explode(candidates)))
+    best = settle(
+        lookup(asked, verdicts, "key", "inner", skewed_like=asked)
+        .groupBy(*_ADDRESS)
+        .agg(F.max_by(F.struct("key", "verdict"), _ranked(F.col("key"))).alias("best"))
+    )
+    # Inside a struct, the pages' own columns cannot meet those of the join.
+    rows = pages.select(*_ADDRESS, F.struct("*").alias("row"))
+    ruled = F.col("row").withField("rule", F.col("best.key"))
+    judged = ruled.withField("verdict", F.coalesce("best.verdict", F.lit(default)))
+    joined = lookup(rows, best, _ADDRESS, skewed_like=rows)
+    return joined.select(judged.alias("row")).select("row.*")
+
+
 def _usable(rules: DataFrame) -> DataFrame:
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     return (

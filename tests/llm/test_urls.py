@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlot.llm.jobs import URL_RULES
-from starlot.llm.urls.bloom_cascade import build_cascade
+from starlot.llm.urls.bloom_cascade import MAX_BYTES, build_cascade
 from starlot.llm.urls.rules import judge_urls
 from tests.llm.corpus import (
     keeps_clashing_columns,
@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     tally,
     with_clashing_columns,
 )
+from tests.support import AS_IF_LARGE, configured
 
 RULES = "verdict string, host string, path string"
 LONG_PATH = "/de/" + "x" * 100_000
@@ -44,14 +45,25 @@ def test_the_longest_fitting_rule_decides_without_a_join(spark):
     assert not re.search("Join|Exchange|Python|Arrow", physical_plan(judged))
 
 
-def test_tied_contradictory_and_unusable_rules(spark):
+def test_rules_too_many_for_a_cascade_give_the_same_verdicts_by_joins(spark):
+    pages = with_clashing_columns(table(spark, [case[:1] for case in CASES * 2], "url string"))
+    pages = pages.withColumns({"rule": F.lit(1), "headers": F.create_map(F.lit("a"), "url")})
+    with configured(spark, AS_IF_LARGE):
+        judged = judge_urls(pages, table(spark, URL_RULES, RULES), max_cascade_bytes=0)
+        assert tally(judged.select("url", "host", "path", "rule", "verdict")) == Counter(CASES * 2)
+        assert keeps_clashing_columns(judged)
+        assert not re.search("Broadcast|Python|Arrow", physical_plan(judged))
+
+
+@pytest.mark.parametrize("max_bytes", [MAX_BYTES, 0], ids=["cascade", "joins"])
+def test_tied_contradictory_and_unusable_rules(spark, max_bytes):
     rules = [
         *[("allow", "a.net", "/"), ("block", "net", "/xy")],
         *[("allow", "B.net", None), ("block", "b.net", ""), ("allow", "b.net", "")],
         *[("allow", None, "/"), ("maybe", "c.net", "/"), (None, "c.net", ""), ("allow", "n", "et")],
     ]
-    urls = ["x://a.net/xy", "x://b.net", "x://c.net/"]
-    judged = judge_urls(table(spark, zip(urls), "url string"), table(spark, rules, RULES), "block")
+    pages = table(spark, zip(["x://a.net/xy", "x://b.net", "x://c.net/"]), "url string")
+    judged = judge_urls(pages, table(spark, rules, RULES), "block", max_bytes)
     expected = [("a.net/", "allow"), ("b.net", "block"), (None, "block")]
     assert [row[-2:] for row in sorted(judged.collect())] == expected
 
