@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.llm.common.columns import word_count
+from starlot.llm.common.tables import select_by, settle
 from starlot.operators.joins import join_null_safe, lookup
 from starlot.operators.ordering import number_rows
 from starlot.sources.scratch import stage
 
+# A row that is taken more often than this is written out by several tasks.
+COPIES_PER_PORTION = 1024
+
 # Prefix sums are decimal: with doubles, rounding far into a large source could add a copy.
 _COPIES, _RANK = "decimal(20,12)", "decimal(16,0)"
 
@@ -68,20 +72,21 @@ def mix_documents(
     """The mix itself: each row of `docs`, unchanged, as often as `plan_mix` takes it by words.
 
     The plan is made from three narrow columns, and the texts are shuffled once, to meet it. Equal
-    rows merge before that shuffle and get the copies of all of them.
+    rows merge before that shuffle and get the copies of all of them; if those are very many, they
+    are dealt out to the tasks in portions.
     """
     fingerprint = F.md5(F.to_json(F.struct("*")))
     identity = F.struct(F.col("doc_id").alias("id"), fingerprint.alias("row")).alias("doc_id")
     sized = stage(docs.select(identity, "source", word_count().alias("size")))
     plan = plan_mix(sized, weights, total, max_epochs, seed)
-    taken = plan.where(F.col("copies") > 0).groupBy("doc_id").agg(F.sum("copies").alias("copies"))
-    return (
-        docs.select(identity, F.struct("*").alias("row"))
-        .dropDuplicates(["doc_id"])
-        .join(taken, "doc_id")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    copies = F.col("copies")
+    taken = settle(plan.where(copies > 0).groupBy("doc_id").agg(F.sum(copies).alias("copies")))
+    few, many = taken.where(copies <= COPIES_PER_PORTION), taken.where(copies > COPIES_PER_PORTION)
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    counted = rows.dropDuplicates(["doc_id"]).join(few, "doc_id")
+    if not many.isEmpty():
+        counted = counted.unionByName(_in_portions(rows, many))
+    return counted.select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -91,6 +96,21 @@ def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Dat
     return sources.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
+def _in_portions(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """The taken rows, once for each portion of their `copies`, spread over all tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_PORTION))
+    return (
+        select_by(rows, taken.select("doc_id"))
+        .dropDuplicates(["doc_id"])
+        .join(taken, "doc_id")
+        .withColumn("start", F.explode(starts))
+        .repartition(tasks, "doc_id", "start")
+        .withColumn("copies", F.least(F.col("copies") - F.col("start"), F.lit(COPIES_PER_PORTION)))
+        .drop("start")
+    )
+
+
 def _weighed_sources(numbered: DataFrame, weights: DataFrame) -> DataFrame:
     sources = numbered.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.min("number").alias("first_number")

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starlot.llm.mixing import cyclic_weights, mix_documents, plan_mix
 from tests.llm.corpus import (
@@ -61,6 +62,14 @@ def test_the_mix_repeats_whole_rows(spark):
     assert mixed.columns == docs.columns and keeps_clashing_columns(mixed)
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    docs = documents(spark, [(1, "x y")] * 15_000 + [(2, "z")])
+    mixed = mix_documents(docs, cyclic_weights(docs), total=2 * 30_001)
+    made = mixed.groupBy("doc_id", F.spark_partition_id()).count().collect()
+    copies = {n: [count for doc_id, _, count in made if doc_id == n] for n in (1, 2)}
+    assert sum(copies[1]) == 30_000 and max(copies[1]) < 10_000 and copies[2] == [2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_corpus_without_words_mixes_to_nothing(spark, rows):
     docs = documents(spark, rows)
