@@ -1,6 +1,9 @@
 """Staging, selecting and sampling tables whose rows are too heavy to shuffle without need."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.llm.common.columns import whole_text
@@ -12,15 +15,21 @@ MAX_BROADCAST_KEYS = 500_000
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Stage the rows, and free the shuffle files that led to them now rather than eventually."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go as soon as it ends rather than eventually."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return stage(rows)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Stage the rows, and free the shuffle files that led to them."""
+    with freeing_shuffle_files(rows.sparkSession):
+        return stage(rows)
 
 
 def select_by(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
