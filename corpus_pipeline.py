@@ -4,7 +4,7 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input
 on all that the stage before it kept. All but the last return their input's columns unchanged,
 whatever those are called. No rows in give no rows out.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--progress FOLDER]
 """
 
 import argparse
@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlot.llm.common.tables import settle
+from starlot.llm.common.stages import run_stages
 from starlot.llm.contamination.search import find_contamination
 from starlot.llm.inputs import read_table, stored_size, toxic_labels
 from starlot.llm.jaccard.join import drop_near_duplicates
@@ -83,11 +83,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Take `documents` through all stages, each written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES[:-1]:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, progress: str | None = None
+) -> DataFrame:
+    """Take `documents` through all stages, each written as Parquet and read again by the next.
+
+    A run that failed continues after its last finished stage if it is called with the same
+    `progress` folder again; see `run_stages`. The shards always need a new `folder`.
+    """
+    docs = run_stages(read_table(spark, sf_dir, "documents"), STAGES[:-1], sf_dir, progress)
     return shard(spark, docs, sf_dir, folder)
 
 
@@ -100,5 +104,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--progress", help="a folder from which a failed run can be continued")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    run(build_session(), arguments.data, arguments.output, arguments.progress)
