@@ -44,6 +44,7 @@ def write_shards(
     order: Sequence[Column],
     size: Column,
     tolerance: float = 0.002,
+    scatter: bool = False,
 ) -> DataFrame:
     """Write the rows to a new folder as `shard=0` and so on, and read them back.
 
@@ -53,6 +54,9 @@ def write_shards(
     zero. Rows that tie in `order` stay together unless balance needs them apart and they come from
     different partitions. With few rows some shards stay empty.
 
+    With `scatter`, `order` decides only a row's shard. Each task shuffles the rows that it writes,
+    alike on every run with the same settings, so that repeated rows do not follow one another.
+
     The result adds `shard` and `slot`, which numbers a shard's rows from 0. In the files `slot`
     ascends alike but has gaps, because several tasks write a large shard.
     """
@@ -68,11 +72,16 @@ def write_shards(
         splitters = find_splitters(keys, parts, tolerance)
 
     key = working_name("key")
-    placed = (
+    ordered = (
         rows.withColumn(key, sort_key)
         .repartitionById(parts, _count_up_to(splitters, F.col(key)))
         .sortWithinPartitions(key)
-        .withColumn("shard", F.floor(F.spark_partition_id() / parts_per_shard).cast("int"))
+    )
+    if scatter:
+        drawn = ordered.withColumn(key, F.xxhash64(F.monotonically_increasing_id()))
+        ordered = drawn.sortWithinPartitions(key)
+    placed = (
+        ordered.withColumn("shard", F.floor(F.spark_partition_id() / parts_per_shard).cast("int"))
         .withColumn("slot", F.monotonically_increasing_id())
         .drop(key)
     )

@@ -68,3 +68,18 @@ def test_the_job_lists_every_document_in_balanced_shards(spark, data_dirs):
     sizes = [size for _, size, _ in expected]
     for number in range(40):
         assert abs(sum(row.size for row in shards[number]) - sum(sizes) / 40) <= max(sizes)
+
+
+def test_scattering_parts_repeats_alike_on_every_run(spark, tmp_path):
+    rows = table(spark, [(number,) for number in range(1000) for _ in range(3)], "n long")
+    first, again = (
+        write_shards(given, f"{tmp_path}/{name}", 2, [F.col("n")], F.lit(1), scatter=True)
+        for name, given in [("first", rows), ("again", rows.coalesce(1))]
+    )
+    placed = sorted(first.select("shard", "slot", "n").collect())
+    assert placed == sorted(again.select("shard", "slot", "n").collect())
+    assert sorted(row.n for row in placed) == sorted([*range(1000)] * 3)
+    for shard in (0, 1):
+        slots = [row.slot for row in placed if row.shard == shard]
+        assert slots == list(range(len(slots))) and abs(len(slots) - 1500) <= 3
+    assert sum(one.n == other.n for one, other in zip(placed, placed[1:])) < 50
