@@ -65,13 +65,13 @@ def shard(
 ) -> DataFrame:
     """Shuffle the documents into `SHARDS` shards of equal bytes, adding `shard` and `slot`.
 
-    Every row gets a slot of its own, rows of nulls too. The order depends on id and text alone, so
-    reruns agree and the repeats of a document lie side by side. The files go to a new `folder`, by
-    default one that lasts until the application ends.
+    Every row gets a slot of its own, rows of nulls too. Id and text decide the shard, and the
+    repeats of a document are scattered in it, so that a model does not read them in a row. Reruns
+    agree. The files go to a new `folder`, by default one that lasts until the application ends.
     """
     order = [F.xxhash64("doc_id", "text")]
     folder = folder or new_workspace(spark) / "shards"
-    return write_shards(docs, folder, SHARDS, order, stored_size())
+    return write_shards(docs, folder, SHARDS, order, stored_size(), scatter=True)
 
 
 STAGES = [
