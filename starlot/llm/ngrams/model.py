@@ -1,7 +1,7 @@
 """A trained language model, and the folder that holds it.
 
 - `tries/`: one array file for each shard of the n-grams.
-- `rare_words`: a Parquet table with the `count` of every `word` that has no id of its own.
+- `rare_words`: a Parquet table with `id`, `count` and `leftover` of each `word` not broadcast.
 - `frequent_words`: an array file with all that is broadcast, an entry or less for each id.
 - `shards`: a Parquet table with the `file` of each `shard`. It is written last.
 """
@@ -15,8 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from starlot.llm.common.array_files import map_arrays, write_arrays
+from starlot.llm.common.tables import freeing_shuffle_files
 from starlot.llm.ngrams.routing import Routing
-from starlot.llm.ngrams.vocabulary import Vocabulary
+from starlot.llm.ngrams.vocabulary import IdRuns, Vocabulary
 from starlot.sources.files import StoragePath
 
 
@@ -24,7 +25,8 @@ from starlot.sources.files import StoragePath
 class LanguageModel:
     """The model in `folder`, with its `Vocabulary` and `Routing` broadcast.
 
-    `leftovers` holds the weight that each word leaves to the unigram probability of the next.
+    `leftovers` holds the weight that each frequent word leaves to the unigram probability of the
+    next.
     """
 
     folder: str
@@ -37,20 +39,22 @@ class LanguageModel:
         """A model that was trained into this folder, or copied there."""
         folder = StoragePath.of(spark, folder).location
         arrays = map_arrays(f"{folder}/frequent_words")
-        order, shards, rare_words = arrays["shape"].tolist()
-        vocabulary = Vocabulary(arrays["hashes"], arrays["counts"], rare_words)
-        parts = vocabulary, Routing(order, shards, arrays["spreads"]), arrays["leftovers"]
+        counts, spreads = (IdRuns(arrays["bounds"], arrays[name]) for name in ("counts", "spreads"))
+        vocabulary = Vocabulary(arrays["hashes"], counts)
+        parts = vocabulary, Routing(*arrays["shape"].tolist(), spreads), arrays["leftovers"]
         return cls(folder, *map(spark.sparkContext.broadcast, parts))
 
     def completed(self, rare_words: DataFrame, shard_files: DataFrame) -> LanguageModel:
         """Store all but the tries, which the tasks that built them have written."""
         words, routes = self.vocabulary.value, self.routing.value
-        rare_words.write.parquet(f"{self.folder}/rare_words")
+        with freeing_shuffle_files(rare_words.sparkSession):
+            rare_words.write.parquet(f"{self.folder}/rare_words")
         arrays = {
-            "shape": np.array([routes.order, routes.shards, words.rare_words]),
+            "shape": np.array([routes.order, routes.shards]),
             "hashes": words.hashes,
-            "counts": words.counts,
-            "spreads": routes.spreads,
+            "bounds": words.counts.bounds,
+            "counts": words.counts.values,
+            "spreads": routes.spreads.values,
             "leftovers": self.leftovers.value,
         }
         write_arrays(f"{self.folder}/frequent_words", arrays)

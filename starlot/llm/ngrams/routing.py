@@ -1,4 +1,7 @@
-"""Which shard an n-gram belongs to, and the packed form in which n-grams travel there."""
+"""Which shard an n-gram belongs to, and the packed form in which n-grams travel there.
+
+N-grams are held as one row of ids for each place, so their order does not limit the ids' width.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -7,12 +10,7 @@ import numpy as np
 
 from starlot.llm.common.arrays import mix, offsets_of, pack, run_bounds, unpack
 from starlot.llm.ngrams.trie import NO_WORD
-from starlot.llm.ngrams.vocabulary import START
-
-
-def id_bits(order: int) -> int:
-    """How many bits each word gets when an n-gram is one 64-bit key."""
-    return 64 // order
+from starlot.llm.ngrams.vocabulary import START, UNSEEN, IdRuns
 
 
 @dataclass(frozen=True)
@@ -24,54 +22,78 @@ class Routing:
 
     order: int
     shards: int
-    spreads: np.ndarray
+    spreads: IdRuns
+
+    @property
+    def id_type(self) -> np.dtype:
+        return self.spreads.id_type
 
-    def keys(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each token, the key of the n-gram in which it is the second word."""
+    def ngrams(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each token, the n-gram in which it is the second word."""
         ends = offsets_of(lengths)[1:]
-        keys, following = previous_ids(ids, lengths).astype(np.uint64), ids
-        for _ in range(1, self.order):
-            keys <<= id_bits(self.order)
-            keys |= following
-            following = np.roll(following, -1)
-            following[ends - 1] = NO_WORD
-        return keys
-
-    def ngrams(self, keys: np.ndarray, places: int | None = None) -> np.ndarray:
-        """The ids in the keys, as one row for each place or each of the first `places`."""
-        bits = id_bits(self.order)
-        shifts = range(bits * (self.order - 1), -1, -bits)[:places]
-        return np.array([(keys >> shift & (1 << bits) - 1).astype(np.uint32) for shift in shifts])
-
-    def keys_of(self, ngrams: np.ndarray) -> np.ndarray:
-        keys = np.zeros(ngrams.shape[1], np.uint64)
-        for ids in ngrams:
-            keys = keys << id_bits(self.order) | ids
-        return keys
-
-    def deal(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that gets some of the keys, in ascending order, with their positions."""
-        first, second = self.ngrams(keys, 2)
-        shards = (mix(first) + mix(second) % self.spreads[first]) % self.shards
+        ngrams = np.empty((self.order, len(ids)), self.id_type)
+        ngrams[0], ngrams[1] = preceding(ids, lengths, START), ids
+        for place in range(2, self.order):
+            ngrams[place, :-1] = ngrams[place - 1, 1:]
+            ngrams[place, ends - 1] = NO_WORD
+        # All n-grams that begin with an unseen word have one answer, and would crowd one shard.
+        ngrams[1:, ngrams[0] == UNSEEN] = NO_WORD
+        return ngrams
+
+    def no_ngrams(self) -> np.ndarray:
+        return np.zeros((self.order, 0), self.id_type)
+
+    def deal(self, ngrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard that gets some of the n-grams, in ascending order, with their positions."""
+        first, second = ngrams[:2]
+        shards = (mix(first) + mix(second) % self.spreads.at(first)) % self.shards
         shards = shards.astype(np.min_scalar_type(self.shards))
         by_shard = np.argsort(shards, kind="stable")
         for positions in np.split(by_shard, run_bounds(shards[by_shard])[1:-1]):
             yield int(shards[positions[0]]), positions
 
-    def pack(self, sorted_keys: np.ndarray) -> bytes:
-        ngrams = self.ngrams(sorted_keys)
+    def pack(self, sorted_ngrams: np.ndarray) -> bytes:
+        ngrams = sorted_ngrams.copy()
         ngrams[0, 1:] = np.diff(ngrams[0])
         return pack(ngrams)
 
     def unpack(self, packed: bytes) -> np.ndarray:
-        """The n-grams of the keys that were packed."""
-        ngrams = unpack(packed, np.uint32).reshape(self.order, -1)
+        """The n-grams that were packed."""
+        ngrams = unpack(packed, self.id_type).reshape(self.order, -1)
         ngrams[0] = np.cumsum(ngrams[0])
         return ngrams
 
 
-def previous_ids(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The id before each token of some texts of the given lengths."""
-    previous = np.roll(ids, 1)
-    previous[offsets_of(lengths)[:-1]] = START
+def distinct_ngrams(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and where each of the given ones stands among them.
+
+    They are sorted as 64-bit keys. Where one more id would not fit, the key so far gives way to
+    its rank among the keys, which is short and sorts alike, and if need be so does the id.
+    """
+    keys = ngrams[0].astype(np.uint64)
+    for ids in ngrams[1:]:
+        if _bits(keys) + _bits(ids) > 64:
+            keys = _ranks(keys)
+        if _bits(keys) + _bits(ids) > 64:
+            ids = _ranks(ids)
+        keys <<= _bits(ids)
+        keys |= ids
+    places = _ranks(keys).view(np.int64)
+    examples = np.empty(places.max(initial=-1) + 1, np.int64)
+    examples[places] = np.arange(len(places))
+    return ngrams.take(examples, axis=1), places
+
+
+def preceding(values: np.ndarray, lengths: np.ndarray, at_start: float) -> np.ndarray:
+    """The value of the token before each token of some texts of the given lengths."""
+    previous = np.roll(values, 1)
+    previous[offsets_of(lengths)[:-1]] = at_start
     return previous
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1].view(np.uint64)

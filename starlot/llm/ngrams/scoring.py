@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.llm.common.array_files import map_arrays
-from starlot.llm.common.arrays import list_array, offsets_of, pack, unpack
+from starlot.llm.common.arrays import offsets_of, pack, unpack
 from starlot.llm.common.tables import settle
 from starlot.llm.common.tasks import pieces
+from starlot.llm.ngrams.encoding import encoded_blocks, tokens_of
 from starlot.llm.ngrams.model import LanguageModel
-from starlot.llm.ngrams.routing import Routing, previous_ids
+from starlot.llm.ngrams.routing import Routing, distinct_ngrams, preceding
 from starlot.llm.ngrams.trie import PROBABILITY_OF_CODE, Smoothing, Trie, build_trie
-from starlot.llm.ngrams.vocabulary import RARE, Vocabulary, ids_and_texts, token_blocks
-from starlot.operators.joins import lookup
+from starlot.llm.ngrams.vocabulary import START, UNSEEN, Vocabulary
 
 # If a shard is asked about more tokens than this, several tasks share its questions.
 QUESTIONS_PER_TASK = 1 << 24
@@ -34,43 +34,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     one end token. Ids are only passed through, so they may repeat or be null. A model that has
     seen nothing scores every text 0.
     """
-    blocks = settle(_encoded_blocks(docs, model))
-    answers = settle(_answers(blocks, model))
-    scored = _interpolated(blocks, answers, model)
-    corrections = _rare_word_corrections(blocks, model.rare_words(docs.sparkSession))
-    known, gain = (F.coalesce(name, F.lit(0)) for name in ("known", "gain"))
-    return scored.join(corrections, ["block", "place"], "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + known).alias("n_known"),
-        (F.col("base_score") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"),
-    )
-
-
-def _encoded_blocks(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row for each block: its documents, their word ids, and where rare words stand."""
-    vocabulary = model.vocabulary
-
-    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in token_blocks(batches):
-            ids = vocabulary.value.ids_of(block.hashes)
-            rare = np.flatnonzero(ids == RARE)
-            lists = {
-                "doc_ids": block.doc_ids,
-                "lengths": block.lengths,
-                "word": block.hashes[rare],
-                "place": np.cumsum(block.lengths).searchsorted(rare, side="right"),
-            }
-            columns = {name: list_array([0, len(each)], each) for name, each in lists.items()}
-            yield pa.record_batch({"tokens": [len(ids)], "ids": [pack(ids)], **columns})
-
-    schema = (
-        "tokens long, ids binary, doc_ids array<long>, lengths array<long>,"
-        " word array<long>, place array<long>"
-    )
-    encoded = ids_and_texts(docs).mapInArrow(encode_blocks, schema)
-    return encoded.withColumn("block", F.monotonically_increasing_id())
+    rare_words = model.rare_words(docs.sparkSession).select("word", "id", "leftover")
+    blocks = encoded_blocks(docs, model.vocabulary, rare_words)
+    return _interpolated(blocks, settle(_answers(blocks, model)), model)
 
 
 def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -81,11 +47,12 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         routes = routing.value
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
-                keys, _ = np.unique(routes.keys(*_tokens_of(batch, row)), return_counts=True)
+                ids, lengths = tokens_of(batch, row, routes.id_type)
+                asked, _ = distinct_ngrams(routes.ngrams(ids, lengths))
                 yield pa.RecordBatch.from_pylist(
                     [
-                        {"block": block, "shard": shard, "ngrams": routes.pack(keys[own])}
-                        for shard, own in routes.deal(keys)
+                        {"block": block, "shard": shard, "ngrams": routes.pack(asked.take(own, 1))}
+                        for shard, own in routes.deal(asked)
                     ]
                 )
 
@@ -113,32 +80,30 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _interpolated(blocks: DataFrame, answers: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each document's totals, with every rare word taken as unseen."""
+    """Each document's totals."""
     vocabulary, routing, leftovers = model.vocabulary, model.routing, model.leftovers
 
     def score_block(block: pa.Table, answered: pa.Table) -> pa.Table:
-        ids, lengths = _tokens_of(block, 0)
+        words = vocabulary.value
+        ids, lengths = tokens_of(block, 0, words.id_type)
         codes = _codes_by_token(routing.value, ids, lengths, answered)
-        context_weights = leftovers.value[previous_ids(ids, lengths)]
-        base, smoothed = _probabilities(vocabulary.value, ids, context_weights, codes)
+        weights = leftovers.value[np.where(ids < words.first_rare, ids, UNSEEN)]
+        weights[ids >= words.first_rare] = block["leftover"][0].values.to_numpy()
+        context_weights = preceding(weights, lengths, leftovers.value[START])
+        base, smoothed = _probabilities(words, ids, context_weights, codes)
         starts = offsets_of(lengths)[:-1]
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], len(lengths)),
-                "place": np.arange(len(lengths)),
                 "doc_id": block["doc_ids"][0].values,
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat(ids != RARE, starts, dtype=np.int64),
+                "n_known": np.add.reduceat(ids != UNSEEN, starts, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10(base), starts),
                 "score": np.add.reduceat(np.log10(smoothed), starts),
             }
         )
 
-    schema = (
-        "block long, place long, doc_id long, n_tokens long, n_known long,"
-        " base_score double, score double"
-    )
-    by_block = blocks.select("block", "doc_ids", "lengths", "ids").groupBy("block")
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    by_block = blocks.drop("tokens").groupBy("block")
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
 
 
@@ -146,46 +111,27 @@ def _codes_by_token(
     routes: Routing, ids: np.ndarray, lengths: np.ndarray, answers: pa.Table
 ) -> np.ndarray:
     """Undo the dealing and the removal of repeats that the block's questions went through."""
-    keys, key_of_token = np.unique(routes.keys(ids, lengths), return_inverse=True)
+    ngrams, ngram_of_token = distinct_ngrams(routes.ngrams(ids, lengths))
     packed = answers.sort_by("shard")["codes"].to_pylist()
-    codes = np.empty((2 * routes.order - 3, len(keys)), np.uint8)
-    for (_, own), answer in zip(routes.deal(keys), packed, strict=True):
+    codes = np.empty((2 * routes.order - 3, ngrams.shape[1]), np.uint8)
+    for (_, own), answer in zip(routes.deal(ngrams), packed, strict=True):
         codes[:, own] = unpack(answer, np.uint8).reshape(len(codes), -1)
-    return codes[:, key_of_token]
+    return codes[:, ngram_of_token]
 
 
 def _probabilities(
     words: Vocabulary, ids: np.ndarray, context_weights: np.ndarray, codes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each token's probability alone, and interpolated with ever longer contexts."""
-    is_rare = ids == RARE
-    alone = np.where(is_rare, 1, words.counts[ids] + 1) / words.smoothed_tokens
-    class_size = np.where(is_rare, words.smoothed_rare_tokens, 1)
-    smoothed = PROBABILITY_OF_CODE[codes[0]] + context_weights * alone * class_size
+    alone = (words.counts.at(ids) + 1) / words.smoothed_tokens
+    smoothed = PROBABILITY_OF_CODE[codes[0]] + context_weights * alone
     # The codes for a token's longer contexts came with earlier tokens. Those at the end of a text
     # say "unseen", so they leave the first tokens of the next text as they are.
     for lag, (leftover, probability) in enumerate(zip(codes[1::2], codes[2::2]), 1):
         smoothed[lag:] *= PROBABILITY_OF_CODE[leftover[:-lag]]
         smoothed[lag:] += PROBABILITY_OF_CODE[probability[:-lag]]
-    return alone, smoothed / class_size
-
-
-def _rare_word_corrections(blocks: DataFrame, rare_words: DataFrame) -> DataFrame:
-    """What each document gains from the true counts of its rare words."""
-    uses = blocks.select("block", F.inline(F.arrays_zip("word", "place")))
-    # Decimals add up to the same sum in any order.
-    gain = F.log10(F.col("count") + 1).cast("decimal(18,15)")
-    return (
-        lookup(uses, rare_words, "word", "inner", skewed_like=uses)
-        .groupBy("block", "place")
-        .agg(F.count("*").alias("known"), F.sum(gain).cast("double").alias("gain"))
-    )
-
-
-def _tokens_of(blocks: pa.Table | pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
-    return unpack(blocks["ids"][row].as_py(), np.uint32), blocks["lengths"][row].values.to_numpy()
+    return alone, smoothed
 
 
 def _empty_trie(routes: Routing) -> Trie:
-    nothing = np.zeros(0, np.int64)
-    return Trie(build_trie(routes.ngrams(nothing), nothing, nothing, Smoothing()))
+    return Trie(build_trie(routes.no_ngrams(), np.zeros(0, np.int64), np.zeros_like, Smoothing()))

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.llm.common.array_files import write_arrays
-from starlot.llm.common.arrays import pack, run_bounds, unpack
+from starlot.llm.common.arrays import pack, unpack
 from starlot.llm.common.tables import settle
 from starlot.llm.common.tasks import pieces
+from starlot.llm.ngrams.encoding import encoded_blocks, tokens_of
 from starlot.llm.ngrams.model import LanguageModel
-from starlot.llm.ngrams.routing import Routing, id_bits
+from starlot.llm.ngrams.routing import Routing, distinct_ngrams
 from starlot.llm.ngrams.trie import Smoothing, Trie, build_trie
-from starlot.llm.ngrams.vocabulary import FIRST_WORD, count_words, ids_and_texts, token_blocks
+from starlot.llm.ngrams.vocabulary import IdRuns, Vocabulary, count_words
 from starlot.sources.files import StoragePath
 from starlot.sources.scratch import new_workspace, staging_scope
 
@@ -39,44 +40,51 @@ def train_language_model(
     """Learn n-grams of `order` tokens from all the texts; none is pruned.
 
     A text's tokens are its words, with A-Z in lower case, and one end token, so a null or empty
-    text is that token alone. Repeated rows count each time, and ids may be null. Beyond the
-    `max_words` commonest words, or as many as fit a 64-bit n-gram key, words form one class.
+    text is that token alone. Repeated rows count each time, and ids may be null. At most
+    `max_words` words are broadcast and the others joined, which has no bearing on any score.
     The model is stored in a new `folder`, by default one that lasts until the application ends.
     """
     if not 2 <= order <= 8 or not 0 <= smoothing.discount < 1 or smoothing.strength <= 0:
         raise ValueError("need an order of 2 to 8, a discount in [0, 1) and a positive strength")
     spark = docs.sparkSession
     folder = StoragePath.of(spark, folder or new_workspace(spark) / "model").location
-    words, rare_words = count_words(docs, min(max_words, (1 << id_bits(order)) - FIRST_WORD))
+    words, rare_words = count_words(docs, max_words)
     shards = max(math.ceil(words.tokens / shard_tokens), 1)
-    spreads = np.ceil(words.counts / (shard_tokens * _WORD_SHARE)).clip(1, shards)
-    vocabulary = spark.sparkContext.broadcast(words)
-    routing = spark.sparkContext.broadcast(Routing(order, shards, spreads.astype(np.uint32)))
+    spreads = np.ceil(words.counts.values / (shard_tokens * _WORD_SHARE)).clip(1, shards)
+    routes = Routing(order, shards, IdRuns(words.counts.bounds, spreads.astype(np.uint32)))
+    vocabulary, routing = map(spark.sparkContext.broadcast, (words, routes))
 
-    counted = _counted_ngrams(docs, vocabulary, routing)
+    blocks = encoded_blocks(docs, vocabulary, rare_words.select("word", "id"))
+    counted = _counted_ngrams(blocks, routing)
     built = settle(_build_shards(counted, vocabulary, routing, smoothing, folder))
-    weights = smoothing.leftover(_successors(built, len(words.counts)), words.counts)
+    weights, rare_words = _leftovers(built, words, rare_words, smoothing)
     leftovers, files = spark.sparkContext.broadcast(weights), built.select("shard", "file")
     return LanguageModel(folder, vocabulary, routing, leftovers).completed(rare_words, files)
 
 
-def _counted_ngrams(docs: DataFrame, vocabulary: Broadcast, routing: Broadcast) -> DataFrame:
+def _counted_ngrams(blocks: DataFrame, routing: Broadcast) -> DataFrame:
     """The distinct n-grams of each block of documents with their counts, packed by shard."""
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         routes = routing.value
-        for block in token_blocks(batches):
-            keys = routes.keys(vocabulary.value.ids_of(block.hashes), block.lengths)
-            keys, counts = np.unique(keys, return_counts=True)
-            counts = counts.astype(np.uint32)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"shard": shard, "ngrams": routes.pack(keys[own]), "counts": pack(counts[own])}
-                    for shard, own in routes.deal(keys)
-                ]
-            )
-
-    return ids_and_texts(docs).mapInArrow(count_ngrams, "shard long, ngrams binary, counts binary")
+        for batch in batches:
+            for row in range(len(batch)):
+                ids, lengths = tokens_of(batch, row, routes.id_type)
+                ngrams, places = distinct_ngrams(routes.ngrams(ids, lengths))
+                counts = np.bincount(places).astype(np.uint32)
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {
+                            "shard": shard,
+                            "ngrams": routes.pack(ngrams.take(own, axis=1)),
+                            "counts": pack(counts[own]),
+                        }
+                        for shard, own in routes.deal(ngrams)
+                    ]
+                )
+
+    schema = "shard long, ngrams binary, counts binary"
+    return blocks.select("ids", "lengths").mapInArrow(count_ngrams, schema)
 
 
 def _build_shards(
@@ -88,7 +96,7 @@ def _build_shards(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         ngrams, counts = _add_up(batches, routing.value)
-        arrays = build_trie(ngrams, counts, vocabulary.value.counts, smoothing)
+        arrays = build_trie(ngrams, counts, vocabulary.value.counts.at, smoothing)
         file = f"tries/{key[0]}-{uuid4().hex}.trie"
         write_arrays(f"{folder}/{file}", arrays)
         words, successors = Trie(arrays).first_words()
@@ -101,20 +109,28 @@ def _build_shards(
 
 def _add_up(batches: Iterator[pa.RecordBatch], routes: Routing) -> tuple[np.ndarray, np.ndarray]:
     """Merge the blocks' counts as they arrive, so memory holds each n-gram about once."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    ngrams, counts = routes.no_ngrams(), np.zeros(0, np.int64)
     for batch in batches:
         for rows, packed in pieces(batch["ngrams"]):
-            keys = np.concatenate([keys, *(routes.keys_of(routes.unpack(each)) for each in packed)])
+            ngrams, places = distinct_ngrams(np.hstack([ngrams, *map(routes.unpack, packed)]))
             arrived = (unpack(each, np.uint32) for each in batch["counts"][rows].to_pylist())
-            order = np.argsort(keys, kind="stable")
-            keys, counts = keys[order], np.concatenate([counts, *arrived])[order]
-            starts = run_bounds(keys)[:-1]
-            keys, counts = keys[starts], np.add.reduceat(counts, starts)
-    return routes.ngrams(keys), counts
+            summands = np.concatenate([counts, *arrived])
+            counts = np.zeros(ngrams.shape[1], np.int64)
+            np.add.at(counts, places, summands)
+    return ngrams, counts
 
 
-def _successors(built: DataFrame, ids: int) -> np.ndarray:
-    """How many different words follow each id, over all shards."""
+def _leftovers(
+    built: DataFrame, words: Vocabulary, rare_words: DataFrame, smoothing: Smoothing
+) -> tuple[np.ndarray, DataFrame]:
+    """What each word leaves to unigrams: by id if it is frequent, else as the column `leftover`."""
     per_shard = built.select(F.inline(F.arrays_zip("word", "successors")))
-    words, totals = per_shard.groupBy("word").sum("successors").toArrow()
-    return np.bincount(words.to_numpy(), totals.to_numpy(), ids)
+    totals = per_shard.groupBy(F.col("word").alias("id")).agg(F.sum("successors").alias("total"))
+    is_frequent = F.col("id") < words.first_rare
+    ids, successors = (each.to_numpy() for each in totals.where(is_frequent).toArrow())
+    counts = words.counts.at(np.arange(words.first_rare))
+    weights = smoothing.leftover(np.bincount(ids, successors, len(counts)), counts)
+    # Nothing follows the end token, which need not be among the frequent words.
+    leftover = smoothing.leftover(F.coalesce("total", F.lit(0)), F.col("count"))
+    rare_words = rare_words.join(totals.where(~is_frequent), "id", "left")
+    return weights, rare_words.select("word", "id", "count", leftover.alias("leftover"))

@@ -9,7 +9,7 @@ Smoothing is interpolated absolute discounting. A node holds two one-byte codes:
 probability of its word after its context, and, as a context, the weight it leaves to shorter ones.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +46,10 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 
 
 def build_trie(
-    ngrams: np.ndarray, counts: np.ndarray, word_counts: np.ndarray, smoothing: Smoothing
+    ngrams: np.ndarray,
+    counts: np.ndarray,
+    word_counts: Callable[[np.ndarray], np.ndarray],
+    smoothing: Smoothing,
 ) -> dict[str, np.ndarray]:
     """The arrays of a trie for distinct, sorted n-grams, given as one row of ids for each place.
 
@@ -65,7 +68,7 @@ def build_trie(
         if level > 0:
             successors = np.diff(pointers)
             if level == 1:
-                totals = word_counts[parent_words]
+                totals = word_counts(parent_words)
             else:
                 totals = np.diff(offsets_of(node_counts)[pointers])
                 arrays[f"leftover{level}"] = quantise(smoothing.leftover(successors, totals))

@@ -1,7 +1,7 @@
-"""Count every word of a corpus, and give the frequent ones small ids.
+"""Count every word of a corpus, and give each an id of its own, the commonest first.
 
-Only the frequent words are broadcast, so the size of that table is bounded. All other words share
-one id in n-grams and keep their exact counts in a stored table, which scoring joins.
+Only the frequent words are broadcast, so the size of that table is bounded. The ids of all other
+words are in a stored table, which training and scoring join.
 """
 
 from collections.abc import Iterator
@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.llm.common.arrays import offsets_of
 from starlot.llm.common.columns import text_bytes
 from starlot.llm.common.tables import settle
 from starlot.llm.common.tasks import pieces, ship_library
 from starlot.llm.common.words import Words
+from starlot.operators.ordering import number_rows
 
-# The ids of the context before a text's first word, of all rare words, and of the commonest word.
-START, RARE, FIRST_WORD = 1, 2, 3
+# The ids of the context before a text's first word, of unseen words, and of the commonest word.
+START, UNSEEN, FIRST_WORD = 1, 2, 3
 # What stands for a word's hash in the token that ends every text.
 END_HASH = 0
 BLOCK_TOKENS = 1 << 20
@@ -35,31 +37,56 @@ class TokenBlock(NamedTuple):
     hashes: np.ndarray
 
 
+class IdRuns(NamedTuple):
+    """A number for every id: `values[i]` for the ids from `bounds[i]` up to `bounds[i + 1]`."""
+
+    bounds: np.ndarray
+    values: np.ndarray
+
+    @property
+    def id_type(self) -> np.dtype:
+        """An unsigned type that holds all the ids."""
+        return np.promote_types(np.uint32, np.min_scalar_type(int(self.bounds[-1])))
+
+    def at(self, ids: np.ndarray) -> np.ndarray:
+        return self.values[self.bounds.searchsorted(ids.astype(np.int64), side="right") - 1]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent words' hashes in the order of their ids, and each id's count in training."""
+    """The frequent words' hashes in the order of their ids, and every id's count in training."""
 
     hashes: np.ndarray
-    counts: np.ndarray
-    rare_words: int
+    counts: IdRuns
+
+    @property
+    def id_type(self) -> np.dtype:
+        return self.counts.id_type
+
+    @property
+    def first_rare(self) -> int:
+        """The first id after those of the frequent words."""
+        return FIRST_WORD + len(self.hashes)
 
     @property
     def tokens(self) -> int:
-        return int(self.counts[RARE:].sum())
+        return int((np.diff(self.counts.bounds) * self.counts.values)[FIRST_WORD:].sum())
 
     @property
     def smoothed_tokens(self) -> int:
         """The tokens of training, one more of each word, and one for any unseen word."""
-        return self.tokens + len(self.hashes) + self.rare_words + 1
+        return self.tokens + int(self.counts.bounds[-1]) - FIRST_WORD + 1
 
-    @property
-    def smoothed_rare_tokens(self) -> int:
-        """How many of `smoothed_tokens` have the id of rare words."""
-        return int(self.counts[RARE]) + self.rare_words + 1
+    def draft_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An id for each hash, and the distinct hashes that are not those of frequent words.
 
-    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
+        Until they are looked up, these have the ids from `first_rare` on.
+        """
         ranks = self._index.get_indexer(hashes)
-        return np.where(ranks < 0, RARE, ranks + FIRST_WORD).astype(np.uint32)
+        is_other = ranks < 0
+        others, slots = np.unique(hashes[is_other], return_inverse=True)
+        ranks[is_other] = len(self.hashes) + slots
+        return (ranks + FIRST_WORD).astype(self.id_type), others
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -95,7 +122,7 @@ def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[TokenBlock]:
 
 
 def count_words(docs: DataFrame, max_words: int) -> tuple[Vocabulary, DataFrame]:
-    """A vocabulary of at most `max_words` words, and the `word` and `count` of all the others."""
+    """A vocabulary of at most `max_words` hashes, and `word`, `count` and `id` of the others."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in token_blocks(batches):
@@ -112,7 +139,10 @@ def count_words(docs: DataFrame, max_words: int) -> tuple[Vocabulary, DataFrame]
     frequent = words.where(is_frequent).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
-    id_counts = np.append(np.zeros(FIRST_WORD, np.int64), frequent["count"].to_numpy())
-    id_counts[[START, RARE]] = docs.count(), (counts * sizes)[is_rare].sum()
-    vocabulary = Vocabulary(frequent["word"].to_numpy(), id_counts, int(sizes[is_rare].sum()))
-    return vocabulary, words.where(~is_frequent)
+    # Each id below the first word's is a run of its own, and so are all words of one count.
+    bounds = offsets_of(np.append(np.ones(FIRST_WORD, np.int64), sizes))
+    run_counts = np.append(np.zeros(FIRST_WORD, np.int64), counts)
+    run_counts[START] = docs.count()
+    vocabulary = Vocabulary(frequent["word"].to_numpy(), IdRuns(bounds, run_counts))
+    rare, by_count = words.where(~is_frequent), [F.desc("count"), "word"]
+    return vocabulary, number_rows(rare, by_count, "id", after=vocabulary.first_rare - 1)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starlot.llm.jobs import language_model_scores
 from starlot.llm.ngrams import scoring
 from starlot.llm.ngrams.model import LanguageModel
+from starlot.llm.ngrams.routing import Routing, distinct_ngrams
 from starlot.llm.ngrams.scoring import score_documents
 from starlot.llm.ngrams.training import train_language_model
-from starlot.llm.ngrams.trie import PROBABILITY_OF_CODE, Smoothing, quantise
+from starlot.llm.ngrams.trie import PROBABILITY_OF_CODE, Smoothing, Trie, build_trie, quantise
+from starlot.llm.ngrams.vocabulary import FIRST_WORD, IdRuns
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
 START, END = "<text start>", "<text end>"
@@ -77,6 +79,37 @@ def test_words_beyond_the_broadcast_vocabulary_keep_their_exact_counts(spark):
         assert row[1:4] == pytest.approx(expected.row(text)[:3]) and row.score < 0
 
 
+@pytest.mark.parametrize(("order", "max_words"), [(2, 6), (3, 0), (3, 6), (8, 1000)])
+def test_scores_are_exact_however_few_words_are_broadcast_or_fit_a_key(spark, order, max_words):
+    training = [*ODD_TEXTS, *(prose(seed, 50, 400) for seed in range(30)), *["a b c"] * 40]
+    texts = [*training, prose(99, 200, 800)]
+    learned = documents(spark, enumerate(training))
+    model = train_language_model(learned, order, max_words=max_words, shard_tokens=500)
+    assert len(model.vocabulary.value.hashes) <= max_words
+    scored = sorted(score_documents(documents(spark, enumerate(texts)), model).collect())
+    expected = DictionaryModel(training, order)
+    for row, text in zip(scored, texts, strict=True):
+        assert row[1:] == pytest.approx(expected.row(text))
+
+
+@pytest.mark.parametrize(("order", "bits"), [(3, 22), (8, 31), (3, 40), (2, 63)])
+def test_ngrams_of_wide_ids_stay_apart(order, bits):
+    chance = np.random.default_rng(bits)
+    routes = Routing(order, 1, IdRuns(np.array([0, 1 << bits], np.uint64), np.ones(1, np.uint32)))
+    ids = chance.integers(FIRST_WORD, 1 << bits, 9, routes.id_type)
+    given = routes.ngrams(chance.choice(ids, 500), np.array([200, 1, 299]))
+    ngrams, places = distinct_ngrams(given)
+    assert list(zip(*ngrams.tolist())) == sorted(set(zip(*given.tolist())))
+    assert np.array_equal(routes.unpack(routes.pack(ngrams))[:, places], given)
+
+
+def test_a_trie_tells_apart_ids_that_differ_only_beyond_32_bits():
+    trained = np.array([[5], [6 + (1 << 32)]], np.uint64)
+    trie = Trie(build_trie(trained, np.ones(1, np.int64), np.ones_like, Smoothing()))
+    seen, unseen = PROBABILITY_OF_CODE[trie.codes(np.hstack([trained, trained % (1 << 32)]))[0]]
+    assert seen > unseen == 0
+
+
 def test_a_stored_model_scores_alike_when_many_tasks_share_a_shard(spark, tmp_path, monkeypatch):
     docs = documents(spark, [(seed, prose(seed, 50, 40)) for seed in range(30)])
     trained = train_language_model(docs, max_words=20, folder=str(tmp_path))
