@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlot.operators.joins import sieve
 from starlot.schemas import TEXT
 from starlot.star import VERSION_ORDER
 
@@ -32,6 +33,24 @@ def current_sales(sales: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(sales.select(*needed), ["sale_ref"], VERSION_ORDER).select(*wanted)
 
 
+def current_stored_sales(sales: DataFrame) -> DataFrame:
+    """`current_sales` of rows that can be read again; see `where_keys_repeat`."""
+    return where_keys_repeat(sales, ["sale_ref"], current_sales)
+
+
+def where_keys_repeat(
+    rows: DataFrame, keys: Sequence[str], thin_out: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`thin_out` of the rows, which must treat each key apart and leave a key's only row as it is.
+
+    Just the keys are shuffled to find those that repeat, and the rows of most others stay where
+    they are. The rows are read three times, so they must be stored ones that do not change.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    rivals, alone = sieve(rows, counts.where(F.col("_rows") > 1), keys)
+    return alone.unionByName(thin_out(rivals))
+
+
 def version_counts(sales: DataFrame) -> DataFrame:
     """Each sale's `version_count`: at how many different times its source wrote it.
 

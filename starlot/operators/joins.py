@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ PROBE_SHARE = 0.01
 SMALL_INCREMENT = 0.1
 # An increment's keys are covered by at most so many ranges in a filter.
 KEY_RANGES = 64
+# A sieve is broadcast as at most 2**20 rows of two numbers, however many keys it stands for.
+SIEVE_SLOT_BITS = 20
 
 _SALT = "_salt"
 # Text, and whatever holds a map or a variant, which Spark refuses to hash.
@@ -54,6 +57,40 @@ def lookup(
     return salted_join(rows, table, keys, how, is_hot_in(skewed_like, keys), null_safe)
 
 
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left_semi", "left_anti"],
+    *,
+    skewed_like: DataFrame | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """A semi or anti `lookup` for stored rows of which few match: the others are not shuffled."""
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how, null_safe=null_safe)
+    candidates, unmatched = sieve(rows, table, keys)
+    joined = lookup(candidates, table, keys, how, skewed_like=skewed_like, null_safe=null_safe)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
+
+
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in the table, and those whose keys are not, without a shuffle.
+
+    Null equals null. The keys are summed up in a Bloom filter of bounded size, so the more there
+    are, the more rows get into the first part needlessly. Each part reads both inputs, which must
+    not change in between.
+    """
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    slot = F.shiftrightunsigned(fingerprint, 64 - SIEVE_SLOT_BITS)
+    places = (F.shiftright(fingerprint, skip).bitwiseAND(63).cast("int") for skip in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    slots = F.broadcast(table.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(slots, passes, "left_semi"), rows.join(slots, passes, "left_anti")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

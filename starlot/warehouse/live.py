@@ -122,7 +122,10 @@ class LiveWarehouse:
         bronze.advance_marks()
 
     def merge(self, delivery: DataFrame) -> None:
-        """Merge a delivery into silver, then the dimensions, then the fact. Safe to repeat."""
+        """Merge a delivery into silver, then the dimensions, then the fact. Safe to repeat.
+
+        The delivery must not change while it is read; see `MergedSilver.merge`.
+        """
         self.silver.merge(delivery)
         self.fact.catch_up(self.silver, self._give_keys)
 

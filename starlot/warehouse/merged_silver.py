@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.functions.sales import silver_columns
-from starlot.operators.dedupe import latest_per_key
-from starlot.operators.joins import in_ranges_of, lookup, narrowed_to
+from starlot.operators.dedupe import current_sales, current_stored_sales
+from starlot.operators.joins import in_ranges_of, narrowed_to, sieve, sparse_lookup, union_all
 from starlot.schemas import BRONZE_SALES, INT, SILVER_SALES, struct_of
 from starlot.sizes import estimated_size
 from starlot.sources.folders import read_folders
@@ -63,21 +63,25 @@ class MergedSilver:
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new sales and apply its corrections. Older versions never win.
 
-        Stored rows lie in the order of their sale numbers, so the scans skip those far from the
-        delivery's. A few columns settle which rows win, and only replaced rows are read in full.
+        A few columns settle which rows win, and a new sale that comes in one row is written without
+        a shuffle. The base and the folded change sets lie in the order of their sale numbers, so
+        the scans skip rows far from the delivery's. The delivery is read several times: land or
+        `stage` one that could change meanwhile. A stream's batch does not.
         """
-        offers = latest_per_key(delivery.select(*self.source_columns), ["sale_ref"], VERSION_ORDER)
+        delivery = delivery.select(*self.source_columns)
         if not self.table.exists():
-            self.table.publish(_in_order(self._stamped(offers.withColumn("inserted_in", F.lit(1)))))
+            first = current_stored_sales(delivery).withColumn("inserted_in", F.lit(1))
+            self.table.publish(_in_order(self._stamped(first)))
             return
-        offers = stage(offers)
-        stored = self.table.read().where((F.col("sign") > 0) & in_ranges_of(offers, "sale_ref"))
-        winners = stage(_winners(offers, stored))
-        if winners.isEmpty():
+        stored = self.table.read().where((F.col("sign") > 0) & in_ranges_of(delivery, "sale_ref"))
+        outcomes = stage(_outcomes(delivery, stored))
+        won = outcomes.where("wins")
+        if won.isEmpty():
             return
-        replaced = lookup(stored, stage(winners.select(*_ROW).dropna()), _ROW, "left_semi")
-        changes = self._stamped(winners).unionByName(replaced.withColumn("sign", F.lit(-1)))
-        self.table.append(changes.sortWithinPartitions("sale_ref"), _change_set(self.version() + 1))
+        replaced = sparse_lookup(stored, won.select(*_ROW).dropna(), _ROW, "left_semi")
+        entered = self._stamped(_winners(delivery, outcomes))
+        changes = entered.unionByName(replaced.withColumn("sign", F.lit(-1)))
+        self.table.append(changes, _change_set(self.version() + 1))
         if len(self.table.version().folders) > self._max_change_sets:
             self._fold_change_sets()
 
@@ -97,7 +101,7 @@ class MergedSilver:
         changes = self._read_folders(self._change_folders().values())
         replaced = changes.where(F.col("sign") < 0).select(*_ROW)
         entered = self.table.read().where(F.col("sign") > 0)
-        return lookup(entered, replaced, _ROW, "left_anti").select(*entered.columns)
+        return sparse_lookup(entered, replaced, _ROW, "left_anti").select(*entered.columns)
 
     def _change_folders(self) -> dict[str, str]:
         folders = self.table.version().folders
@@ -122,13 +126,30 @@ class MergedSilver:
         return read_folders(self.table.spark, list(folders), self.table.schema)
 
 
-def _winners(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered sales that are new or newer than the stored one, with that one's lineage."""
-    versions = stored.select(*_ROW, "inserted_in", F.struct(*VERSION_ORDER).alias("held"))
-    rivals = narrowed_to(versions, offers.select("sale_ref"), ["sale_ref"])
-    held = latest_per_key(rivals, ["sale_ref"], ["changed_in"])
-    wins = F.isnull("held") | (F.struct(*VERSION_ORDER) > F.col("held"))
-    return offers.join(held, "sale_ref", "left").where(wins).drop("held")
+def _outcomes(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each delivered sale's number of `offers`, its stored lineage, and whether an offer `wins`."""
+    version = F.struct(*VERSION_ORDER).alias("version")
+    offered = delivery.select("sale_ref", version)
+    held = stored.select("sale_ref", F.struct("changed_in", "inserted_in", version).alias("held"))
+    rivals = narrowed_to(held, offered.select("sale_ref"), ["sale_ref"])
+    newest = [F.max(name).alias(name) for name in ("version", "held")]
+    wins = F.isnull("held") | (F.col("version") > F.col("held.version"))
+    return (
+        union_all([offered, rivals])
+        .groupBy("sale_ref")
+        .agg(F.count("version").alias("offers"), *newest)
+        .where(F.col("offers") > 0)
+        .select("sale_ref", "offers", "held.changed_in", "held.inserted_in", wins.alias("wins"))
+    )
+
+
+def _winners(delivery: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The delivered sales that are new or newer than the stored one, with that one's lineage."""
+    disputed = outcomes.where((F.col("offers") > 1) | F.isnotnull("changed_in"))
+    rivals, undisputed = sieve(delivery, disputed, ["sale_ref"])
+    judged = current_sales(rivals).join(disputed, "sale_ref", "left")
+    winners = judged.where(F.isnull("wins") | F.col("wins")).drop("offers", "wins")
+    return union_all([undisputed, winners])
 
 
 def _in_order(rows: DataFrame) -> DataFrame:
