@@ -87,7 +87,6 @@ class PartitionedTable(VersionedTable):
 
     def rewrite(self, keys: Keys, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Replace the rows with these keys by `change` of them, which must have no other keys."""
-        self._lay_out_if_large()
         base, changed = self.version(), change(self.read_keys(keys))
         if len(keys) > FEW_KEYS and self._is_small():
             others = self.read().where(f"NOT {self._has_key(keys)}")
@@ -98,6 +97,8 @@ class PartitionedTable(VersionedTable):
         if not written.keys() <= replaced.keys():
             raise ValueError("the changed rows fall outside the keys being rewritten")
         self._commit(base, base.folders | replaced | written, notes)
+        # Only now, so that the keys that have just got their folders are not written twice.
+        self._lay_out_if_large()
 
     def register(self) -> None:
         if not (self.name and self.exists()):

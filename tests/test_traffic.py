@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from starlot.operators import joins
 from starlot.operators.dedupe import current_sales, current_stored_sales
+from starlot.sources import partitioned
+from starlot.warehouse.batch import Step, Warehouse
 from starlot.warehouse.merged_silver import MergedSilver
 from tests.support import AS_IF_LARGE, bag, configured, day, frame, sale, sales
 
@@ -84,3 +86,27 @@ def test_a_sparse_lookup_gives_what_a_lookup_gives(spark, how, null_safe):
     with configured(spark, AS_IF_LARGE):
         found = joins.sparse_lookup(rows, table, ["key"], how, null_safe=null_safe)
         assert bag(found) == bag(joins.lookup(rows, table, ["key"], how, null_safe=null_safe))
+
+
+def test_a_silver_rebuild_shuffles_only_repeated_sales(
+    spark, tmp_path, prefix, whole_sales_shuffled
+):
+    warehouse = Warehouse(spark, str(tmp_path), prefix)
+    warehouse.load(sales(spark, *FIRST, *LATER), incremental=False, stop_after=Step.SILVER)
+
+    assert bag(warehouse.silver.read(), "revenue") == REVENUES
+    assert sum(whole_sales_shuffled) < FEW
+
+
+def test_the_first_rewrite_of_a_large_table_writes_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "SMALL_TABLE_BYTES", 100)
+    rows = frame(spark, "day int, n int", [(1, 1), (2, 2), (None, 3)])
+    rows.write.parquet(f"{tmp_path}/adopted")
+    for name, days in {"some": {1, None}, "all": {1, 2, None}}.items():
+        table = partitioned.PartitionedTable(spark, f"{tmp_path}/{name}", rows.schema, "day")
+        table.adopt(f"{tmp_path}/adopted")
+
+        table.rewrite(days, lambda stored: stored)
+
+        written = spark.read.parquet(*map(str, (tmp_path / name).rglob("*.parquet")))
+        assert bag(written) == bag(table.read()) == bag(rows)
