@@ -1,12 +1,17 @@
 """Loads must not shuffle, sort or write whole rows more often than their results require."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starlot.operators import joins
 from starlot.operators.dedupe import current_sales, current_stored_sales
 from starlot.sources import partitioned
+from starlot.streaming.inbox import backfill
+from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.batch import Step, Warehouse
+from starlot.warehouse.live import LiveWarehouse
 from starlot.warehouse.merged_silver import MergedSilver
 from tests.support import AS_IF_LARGE, bag, configured, day, frame, sale, sales
 
@@ -110,3 +115,15 @@ def test_the_first_rewrite_of_a_large_table_writes_each_row_once(spark, tmp_path
 
         written = spark.read.parquet(*map(str, (tmp_path / name).rglob("*.parquet")))
         assert bag(written) == bag(table.read()) == bag(rows)
+
+
+def test_a_streamed_delivery_shuffles_only_disputed_sales(spark, tmp_path, whole_sales_shuffled):
+    warehouse = LiveWarehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.silver.merge(sales(spark, *FIRST))
+    whole_sales_shuffled.clear()
+
+    job = partial(merge_each_delivery, merge=warehouse.merge, checkpoint=f"{tmp_path}/state")
+    backfill([sales(spark, *LATER)], f"{tmp_path}/inbox", job)
+
+    assert bag(warehouse.fact.read(), "sale_count", "revenue") == {(600, 59_721): 1}
+    assert sum(whole_sales_shuffled) < FEW
