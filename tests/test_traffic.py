@@ -11,6 +11,7 @@ from starlot.sources import partitioned
 from starlot.streaming.inbox import backfill
 from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.batch import Step, Warehouse
+from starlot.warehouse.bronze import USUAL_LOOKBACK, LookbackBronze
 from starlot.warehouse.live import LiveWarehouse
 from starlot.warehouse.merged_silver import MergedSilver
 from tests.support import AS_IF_LARGE, bag, configured, day, frame, sale, sales
@@ -127,3 +128,13 @@ def test_a_streamed_delivery_shuffles_only_disputed_sales(spark, tmp_path, whole
 
     assert bag(warehouse.fact.read(), "sale_count", "revenue") == {(600, 59_721): 1}
     assert sum(whole_sales_shuffled) < FEW
+
+
+def test_a_lookback_shuffles_only_sales_seen_twice(spark, tmp_path, whole_sales_shuffled):
+    bronze = LookbackBronze(spark, str(tmp_path), USUAL_LOOKBACK)
+    bronze.ingest(sales(spark, *FIRST[:3]))
+
+    landed = bronze.ingest(sales(spark, *FIRST[:4], *LATER, LATER[0] | {"batch_no": 3}))
+
+    assert bag(landed) == bag(sales(spark, FIRST[3], *LATER))
+    assert sum(whole_sales_shuffled) < FEW
