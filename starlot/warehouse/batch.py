@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starlot.errors import LoadModeError, ReconciliationError
 from starlot.functions.sales import measure_sums, silver_columns
-from starlot.operators.dedupe import current_sales, current_stored_sales
+from starlot.operators.dedupe import current_stored_sales
 from starlot.operators.dimensions import members_in_one_scan
 from starlot.operators.facts import grain_changes
 from starlot.operators.joins import lookup, union_all
@@ -26,12 +26,11 @@ from starlot.sources.folders import (
     overwrite_folder,
     read_checked,
     sifted_folder,
-    write_sifted,
 )
 from starlot.sources.plain_sales import as_sale_fields
 from starlot.sources.scratch import stage, staging_scope
 from starlot.sources.versioned import VersionedTable
-from starlot.star import DATE, DATE_ORDER, DIMENSIONS, GRAIN, MEASURES, NATURAL_IDS, Star
+from starlot.star import DATE, DATE_ORDER, DIMENSIONS, GRAIN, MEASURES, NATURAL_IDS, ROW_ORDER, Star
 from starlot.warehouse.bronze import Bronze, land_lines
 from starlot.warehouse.day_bronze import DayBronze, RowCounts
 from starlot.warehouse.gold import GoldStar, apply_to_fact, compare_with_fact, merge_fact
@@ -220,10 +219,14 @@ class Warehouse:
             sales = current_stored_sales(bronze)
             self.silver.publish(sales.withColumns(silver_columns()), bronze_run=run)
             return
-        folder = self.silver.next_folder()
-        write_sifted(cleansing.judged(bronze), "missing_columns", folder)
-        self.quarantine.adopt(sifted_folder(self.spark, folder, QUARANTINE))
-        self.silver.adopt(sifted_folder(self.spark, folder, ACCEPTED), bronze_run=run)
+        judged, folder = cleansing.judged(bronze), self.silver.next_folder()
+        accepted, aside = (sifted_folder(self.spark, folder, to) for to in (ACCEPTED, QUARANTINE))
+        # Two writes, because one partitioned write would have each task sort all its sales.
+        is_complete = F.col("missing_columns") == ""
+        overwrite_folder(judged.where(~is_complete).select(*QUARANTINED_SALES.names), aside)
+        overwrite_folder(judged.where(is_complete).select(*ENRICHED_SALES.names), accepted)
+        self.quarantine.adopt(aside)
+        self.silver.adopt(accepted, bronze_run=run)
 
     def _agreed_version(self) -> int | None:
         """The version of silver against which the fact was last checked, if it ever was."""
@@ -264,7 +267,7 @@ class Warehouse:
 
     def _check_nothing_is_lost(self) -> None:
         accounted = union_all([self.gold.fact.read(), self.quarantine.read().select("raw.*")])
-        current = current_sales(self.bronze.read(), *MEASURES)
+        current = current_stored_sales(self.bronze.read().select(*ROW_ORDER, *MEASURES))
         expected, found = side_by_side(self.spark, _totals, [current, accounted])
         if found != expected:
             raise ReconciliationError(f"the sales have {expected}, gold and quarantine {found}")

@@ -11,7 +11,7 @@ from starlot.functions.rules import broken_rule_names, required
 from starlot.functions.sales import sale_date, silver_columns
 from starlot.functions.text import clean_id
 from starlot.operators.cleansing import normalized, with_standard_names
-from starlot.operators.dedupe import current_sales
+from starlot.operators.dedupe import current_sales, current_stored_sales
 from starlot.operators.joins import lookup
 from starlot.operators.quality import repeated_keys, require_none, require_rows_add_up
 from starlot.schemas import BRONZE_SALES, SILVER_SALES, TEXT, struct_of
@@ -48,16 +48,20 @@ class Cleansing:
 
         A sale that lacks an id or a measure also has its row as delivered, in `raw`.
         """
-        sales = self.tidied(current_sales(bronze).withColumn("raw", F.struct(*BRONZE_SALES.names)))
+        delivered = current_stored_sales(bronze).withColumn("raw", F.struct(*BRONZE_SALES.names))
+        # Before the joins, so that they do not carry a second copy of each complete sale.
+        sales = (
+            self.tidied(delivered)
+            .withColumn("missing_columns", broken_rule_names(required(*NATURAL_IDS, *MEASURES)))
+            .withColumn("raw", F.when(F.col("missing_columns") != "", F.col("raw")))
+        )
         for key, details in (
             ("branch_id", self.branch_details.select("branch_id", *_BRANCH_FACTS.names)),
             ("dealer_id", self.dealer_details.select("dealer_id", *_DEALER_FACTS.names)),
         ):
             require_none("the master data lists an id twice", repeated_keys(details, [key]))
             sales = lookup(sales, details, key, skewed_like=self.tidied(bronze))
-        missing = broken_rule_names(required(*NATURAL_IDS, *MEASURES))
-        judged = sales.withColumns({**silver_columns(), "missing_columns": missing})
-        return judged.withColumn("raw", F.when(F.col("missing_columns") != "", F.col("raw")))
+        return sales.withColumns(silver_columns())
 
 
 def rebuild_silver(spark: SparkSession, bronze_folder: str, silver_folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from starlot.operators import joins
 from starlot.operators.dedupe import current_sales, current_stored_sales
+from starlot.schemas import BRANCH_DETAILS, DEALER_DETAILS
 from starlot.sources import partitioned
 from starlot.streaming.inbox import backfill
 from starlot.streaming.merging import merge_each_delivery
@@ -14,6 +15,7 @@ from starlot.warehouse.batch import Step, Warehouse
 from starlot.warehouse.bronze import USUAL_LOOKBACK, LookbackBronze
 from starlot.warehouse.live import LiveWarehouse
 from starlot.warehouse.merged_silver import MergedSilver
+from starlot.warehouse.silver import Cleansing
 from tests.support import AS_IF_LARGE, bag, configured, day, frame, sale, sales
 
 FIRST = [sale(ref) for ref in range(0, 600, 2)]
@@ -138,3 +140,19 @@ def test_a_lookback_shuffles_only_sales_seen_twice(spark, tmp_path, whole_sales_
 
     assert bag(landed) == bag(sales(spark, FIRST[3], *LATER))
     assert sum(whole_sales_shuffled) < FEW
+
+
+def test_cleansing_shuffles_only_repeated_sales(spark, tmp_path, prefix, whole_sales_shuffled):
+    cleansing = Cleansing(
+        frame(spark, BRANCH_DETAILS, [{"branch_id": "B1", "city": "Lund"}]),
+        frame(spark, DEALER_DETAILS, [{"dealer_id": "D1"}]),
+    )
+    warehouse = Warehouse(spark, str(tmp_path), prefix)
+    source = sales(spark, *FIRST, *LATER, sale(-1, dealer_id=" "))
+
+    warehouse.load(source, incremental=False, cleansing=cleansing, stop_after=Step.SILVER)
+
+    assert bag(warehouse.silver.read().where("city = 'Lund'"), "revenue") == REVENUES
+    assert bag(warehouse.quarantine.read(), "raw.sale_ref", "raw.dealer_id") == {(-1, " "): 1}
+    assert sum(whole_sales_shuffled) < FEW
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
