@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import measure_sums
-from starlot.operators.joins import lookup, union_all
+from starlot.operators.joins import lookup, sparse_lookup, union_all
 from starlot.operators.ordering import number_rows
 from starlot.star import BRANCH, DATE, DEALER, GRAIN, MEASURES, MODEL
 
@@ -71,7 +71,8 @@ def apply_grain_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         *GRAIN, F.col("new_revenue").alias("revenue"), F.col("new_units").alias("units_sold")
     )
     replaced = changes.where(change_kind != "insert").select(*GRAIN)
-    return join_on_grain(stored, replaced, "left_anti").unionByName(written)
+    kept = sparse_lookup(stored, replaced, GRAIN, "left_anti", skewed_like=stored, null_safe=True)
+    return kept.unionByName(written)
 
 
 def number_facts(fact: DataFrame, tie_breaker: Column) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from starlot.operators import joins
 from starlot.operators.dedupe import current_sales, current_stored_sales
-from starlot.schemas import BRANCH_DETAILS, DEALER_DETAILS
+from starlot.operators.facts import apply_grain_changes, compare_grains, grain_changes
+from starlot.schemas import BRANCH_DETAILS, DEALER_DETAILS, FACT_SALES
 from starlot.sources import partitioned
+from starlot.sources.scratch import stage
 from starlot.streaming.inbox import backfill
 from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.batch import Step, Warehouse
@@ -156,3 +158,14 @@ def test_cleansing_shuffles_only_repeated_sales(spark, tmp_path, prefix, whole_s
     assert bag(warehouse.quarantine.read(), "raw.sale_ref", "raw.dealer_id") == {(-1, " "): 1}
     assert sum(whole_sales_shuffled) < FEW
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_fact_rows_that_stay_as_they_are_bypass_the_shuffle(spark):
+    untouched = [(branch, 1, 1, 1, 100, 1) for branch in range(300)]
+    stored = frame(spark, FACT_SALES, [*untouched, (None, 1, 1, 1, 100, 1)])
+    due = [(None, 1, 1, 1, 7, 1), (1, 2, 1, 1, 8, 1)]
+    changes = stage(grain_changes(compare_grains(stored, frame(spark, FACT_SALES, due))))
+    with configured(spark, AS_IF_LARGE):
+        merged = apply_grain_changes(stored, changes)
+        assert bag(merged) == bag([*untouched, *due])
+        assert rows_shuffled(merged, "revenue") < FEW
