@@ -1,11 +1,12 @@
 """Dimension members and their Type 1 merge, with dense and reproducible surrogate keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starlot.functions.dates import utc_literal
 from starlot.functions.sales import date_parts, model_parts, per_dimension, sale_date
 from starlot.operators.dedupe import latest_per_key
 from starlot.operators.ordering import number_rows
@@ -13,6 +14,10 @@ from starlot.schemas import BRONZE_SALES
 from starlot.sources.scratch import stage
 from starlot.star import DATE, MODEL, ROW_ORDER, Dimension
 
+# So many low bits of `batch_no` and `sale_ref` fit into a decimal beside the time of a row.
+_BATCH_BITS, _REF_BITS = 14, 48
+_RANKS_PER_MICROSECOND = 1 << (_BATCH_BITS + _REF_BITS)
+
 
 def with_row_order(dimension: Dimension) -> Dimension:
     """A seller dimension that also stores which sales row each name came from.
@@ -55,18 +60,31 @@ def members_in_one_scan(
     def date_vote(each: Dimension) -> Column:
         return F.struct(*DATE.attributes) if each == DATE else F.lit(None)
 
-    def offer(each: Dimension) -> Column:
-        if each in (MODEL, DATE):
-            return F.lit(None)
-        counts = F.isnotnull(each.name_column) if keep_names else F.lit(True)
-        texts = F.array(*each.attributes)
-        return F.struct(counts.alias("counts"), *ROW_ORDER, texts.alias("texts"))
+    def for_sellers(make: Callable[[Dimension], Column]) -> Callable[[Dimension], Column]:
+        return lambda each: F.lit(None) if each in (MODEL, DATE) else make(each)
 
-    tallies = stage(
-        sales.select(per_dimension(dimensions, date=date_vote, offer=offer))
+    offers = per_dimension(
+        dimensions,
+        date=date_vote,
+        counts=for_sellers(lambda each: F.isnotnull(each.name_column) | (not keep_names)),
+        texts=for_sellers(lambda each: F.array(*each.attributes)),
+        band=for_sellers(lambda _: F.col("_band")),
+        rank=for_sellers(lambda _: F.col("_rank")),
+    )
+    # Equal offers merge in a hash table. Only the different ones are then sorted.
+    different = (
+        sales.withColumns(_packed_row_order())
+        .select(offers)
         .where(F.isnotnull("natural_id"))
-        .groupBy(F.hash("natural_id").alias("lead"), "dimension", "natural_id", "date")
-        .agg(F.max("offer")["texts"].alias("texts"), F.count("*").alias("row_count"))
+        .groupBy("dimension", "natural_id", "date", "counts", "texts", "band")
+        .agg(F.max("rank").alias("rank"), F.count("date").alias("row_count"))
+    )
+    latest = F.max(F.struct("counts", *_unpacked_row_order("band", "rank"), "texts"))
+    lead = F.hash("natural_id").alias("lead")
+    tallies = stage(
+        different.groupBy(lead, "dimension", "natural_id", "date").agg(
+            latest["texts"].alias("texts"), F.sum("row_count").alias("row_count")
+        )
     )
 
     def members(each: Dimension) -> DataFrame:
@@ -80,6 +98,35 @@ def members_in_one_scan(
     return [members(each).select(each.natural_id, *each.attributes) for each in dimensions]
 
 
+def _packed_row_order() -> dict[str, Column]:
+    """A number, `_rank`, that follows `ROW_ORDER` among the rows of one `_band`.
+
+    Spark finds the greatest number by hashing, but must sort all rows for the greatest struct. The
+    band holds what the number has no room for: the nulls, and high bits in which few rows differ.
+    """
+
+    def low_bits(column: str, bits: int) -> Column:
+        return F.coalesce(column, F.lit(0)).cast("bigint").bitwiseAND((1 << bits) - 1)
+
+    seconds = (F.col("modified_at") - utc_literal("1970-01-01")).cast("decimal(19, 6)")
+    time = F.coalesce(seconds * 1_000_000, F.lit(0)).cast("decimal(19, 0)")
+    batch, ref = low_bits("batch_no", _BATCH_BITS), low_bits("sale_ref", _REF_BITS)
+    band = F.struct(
+        F.isnotnull("modified_at").alias("timed"),
+        F.shiftright("batch_no", _BATCH_BITS).alias("batch"),
+        F.shiftright("sale_ref", _REF_BITS).alias("ref"),
+    )
+    rank = time * _RANKS_PER_MICROSECOND + (F.shiftleft(batch, _REF_BITS) + ref)
+    return {"_band": band, "_rank": rank}
+
+
+def _unpacked_row_order(band: str, rank: str) -> list[Column]:
+    """Columns that follow `ROW_ORDER` among the rows of all bands."""
+    high, low = F.col(band), F.pmod(rank, _RANKS_PER_MICROSECOND).cast("bigint")
+    time, batch = F.col(rank) - low, F.shiftright(low, _REF_BITS)
+    return [high["timed"], time, high["batch"], batch, high["ref"], low]
+
+
 def calendar_by_majority(sales: DataFrame) -> DataFrame:
     """For each date code, the real date on most of its rows (the earliest if several tie).
 

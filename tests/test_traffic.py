@@ -1,16 +1,19 @@
 """Loads must not shuffle, sort or write whole rows more often than their results require."""
 
+from datetime import datetime
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from starlot.operators import joins
+from starlot.operators import dimensions, joins
 from starlot.operators.dedupe import current_sales, current_stored_sales
 from starlot.operators.facts import apply_grain_changes, compare_grains, grain_changes
 from starlot.schemas import BRANCH_DETAILS, DEALER_DETAILS, FACT_SALES
 from starlot.sources import partitioned
 from starlot.sources.scratch import stage
+from starlot.star import DEALER, DIMENSIONS, ROW_ORDER
 from starlot.streaming.inbox import backfill
 from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.batch import Step, Warehouse
@@ -18,7 +21,7 @@ from starlot.warehouse.bronze import USUAL_LOOKBACK, LookbackBronze
 from starlot.warehouse.live import LiveWarehouse
 from starlot.warehouse.merged_silver import MergedSilver
 from starlot.warehouse.silver import Cleansing
-from tests.support import AS_IF_LARGE, bag, configured, day, frame, sale, sales
+from tests.support import AS_IF_LARGE, bag, configured, day, final_plan, frame, sale, sales
 
 FIRST = [sale(ref) for ref in range(0, 600, 2)]
 CORRECTIONS = [sale(ref, revenue=7, modified_at=day(3), batch_no=2) for ref in (10, 11, 500)]
@@ -169,3 +172,32 @@ def test_fact_rows_that_stay_as_they_are_bypass_the_shuffle(spark):
         merged = apply_grain_changes(stored, changes)
         assert bag(merged) == bag([*untouched, *due])
         assert rows_shuffled(merged, "revenue") < FEW
+
+
+def test_members_are_found_without_sorting_the_sales(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(dimensions, "stage", lambda df: plans.append(final_plan(df)) or stage(df))
+
+    dimensions.members_in_one_scan(sales(spark, *FIRST), DIMENSIONS)
+
+    before_any_shuffle = plans[0].rpartition("Exchange")[2]
+    assert "HashAggregate" in before_any_shuffle and "Sort" not in before_any_shuffle
+
+
+def test_the_latest_name_wins_at_the_extremes_of_the_row_order(spark):
+    # The two times in March lie in and just after an hour that the session's zone skips.
+    times = [None, datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1)]
+    times += [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3), datetime.max]
+    batches = [None, -1, 0, 2**14 - 1, 2**14]
+    refs = [None, -(2**63), -1, 0, 2**48 - 1, 2**48, 2**63 - 1]
+    places = list(product(times, batches, refs))
+    pairs = [pair for step in (1, 2, 5, 6, 8, 27, 34) for pair in zip(places, places[step:])]
+    rows = [
+        sale(0, dealer_id=f"D{number}", dealer_name=name) | dict(zip(ROW_ORDER, place))
+        for number, pair in enumerate(pairs)
+        for name, place in zip(["older", "newer"], pair)
+    ]
+
+    _, dealers, *_ = dimensions.members_in_one_scan(sales(spark, *rows), DIMENSIONS)
+
+    assert bag(dealers, DEALER.name_column) == {("newer",): len(pairs)}
