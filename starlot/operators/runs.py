@@ -1,5 +1,6 @@
 """Unbroken runs of one value in each key's history, however long that history is."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 from starlot.operators.joins import lookup
 from starlot.operators.ordering import number_rows, running_total, with_neighbour
+from starlot.sources.scratch import stage
+
+# About so many rows of the history are sorted by one task, however long it is.
+ROWS_PER_TASK = 250_000
 
 
 def value_runs(rows: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
@@ -48,8 +53,11 @@ def _pieces_of_runs(rows: DataFrame, key: str, value: str, order: Sequence[str])
     """
     # Keys need to be together but not in order, and a leading hash makes both sorts quicker.
     history = [F.hash(key), key, *order]
+    # Staged, the rows are computed once for the count, the range bounds and the sort.
+    rows = stage(rows.select(*dict.fromkeys([key, value, *order])))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        rows.repartitionByRange(*history)
+        rows.repartitionByRange(max(math.ceil(rows.count() / ROWS_PER_TASK), cores), *history)
         .sortWithinPartitions(*history)
         .select(key, value, order[0], F.monotonically_increasing_id().alias("_place"))
         .sortWithinPartitions(F.hash(key, value), key, value, "_place")

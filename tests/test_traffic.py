@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from starlot.operators import dimensions, joins
+from starlot.operators import dimensions, joins, runs
 from starlot.operators.dedupe import current_sales, current_stored_sales
 from starlot.operators.facts import apply_grain_changes, compare_grains, grain_changes
 from starlot.schemas import BRANCH_DETAILS, DEALER_DETAILS, FACT_SALES
@@ -201,3 +201,13 @@ def test_the_latest_name_wins_at_the_extremes_of_the_row_order(spark):
     _, dealers, *_ = dimensions.members_in_one_scan(sales(spark, *rows), DIMENSIONS)
 
     assert bag(dealers, DEALER.name_column) == {("newer",): len(pairs)}
+
+
+def test_a_longer_history_is_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runs, "ROWS_PER_TASK", 500, raising=False)
+    history = spark.range(20_000).selectExpr("id < 0 AS key", "id < 0 AS name", "id AS time")
+
+    pieces = runs._pieces_of_runs(history, "key", "name", ["time"])
+
+    sizes = [piece["_rows"] for piece in pieces.collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1000
