@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import measure_sums, with_unit_price
-from starlot.operators.dedupe import current_sales
+from starlot.operators.dedupe import current_stored_sales
 from starlot.operators.facts import join_on_grain
 from starlot.operators.joins import union_all
 from starlot.operators.star_join import with_members
@@ -161,7 +161,7 @@ def warehouse_csv_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = new_workspace(spark)
     warehouse = AccumulatingWarehouse(spark, workspace.root, workspace.prefix)
-    warehouse.add_sales(current_sales(read_sales(spark, data_dir)), delivery="history")
+    warehouse.add_sales(current_stored_sales(read_sales(spark, data_dir)), delivery="history")
     lines = read_input(spark, data_dir, "sales_file_lines")
     is_first = F.col("file_name") == F.lit(lines.agg(F.min("file_name")).first()[0])
     for delivered in (is_first, ~is_first, is_first):

@@ -105,10 +105,11 @@ def add_to_fact(table: FactTable, sales: DataFrame, delivery_id: str) -> None:
     applied = table.version().notes.get("deliveries", [])
     if delivery_id in applied:
         return
-    delivery = stage(sales.select(*FACT_SALES.names))
+    delivery = sales.select(*FACT_SALES.names)
     if not applied:
         table.publish(grain_totals(table.read().unionByName(delivery)), deliveries=[delivery_id])
         return
+    delivery = stage(delivery)
     table.rewrite(
         table.keys_of(delivery),
         lambda stored: grain_totals(stored.unionByName(delivery)),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from starlot.operators import dimensions, joins, runs
 from starlot.operators.dedupe import current_sales, current_stored_sales
 from starlot.operators.facts import apply_grain_changes, compare_grains, grain_changes
+from starlot.plans.loads.jobs import warehouse_csv_accumulate
 from starlot.schemas import BRANCH_DETAILS, DEALER_DETAILS, FACT_SALES
 from starlot.sources import partitioned
 from starlot.sources.scratch import stage
@@ -21,7 +22,17 @@ from starlot.warehouse.bronze import USUAL_LOOKBACK, LookbackBronze
 from starlot.warehouse.live import LiveWarehouse
 from starlot.warehouse.merged_silver import MergedSilver
 from starlot.warehouse.silver import Cleansing
-from tests.support import AS_IF_LARGE, bag, configured, day, final_plan, frame, sale, sales
+from tests.support import (
+    AS_IF_LARGE,
+    bag,
+    configured,
+    day,
+    final_plan,
+    frame,
+    sale,
+    sales,
+    write_tables,
+)
 
 FIRST = [sale(ref) for ref in range(0, 600, 2)]
 CORRECTIONS = [sale(ref, revenue=7, modified_at=day(3), batch_no=2) for ref in (10, 11, 500)]
@@ -211,3 +222,10 @@ def test_a_longer_history_is_sorted_by_more_tasks(spark, monkeypatch):
 
     sizes = [piece["_rows"] for piece in pieces.collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 1000
+
+
+def test_an_added_history_shuffles_only_repeated_sales(spark, tmp_path, whole_sales_shuffled):
+    data_dir = write_tables(tmp_path, {"car_sales": [*FIRST, *LATER], "sales_file_lines": []})
+
+    assert bag(warehouse_csv_accumulate(spark, data_dir), "revenue") == {(59_721,): 1}
+    assert sum(whole_sales_shuffled) < FEW
