@@ -2,7 +2,7 @@
 
 The result is that of one suffix array over the whole corpus (Lee et al., "Deduplicating Training
 Data Makes Language Models Better", 2022), but no task needs the others' text: `passages` brings
-equal windows together, and each shard of passages gets a suffix array of its own.
+equal windows together, and each part of a shard of passages gets a suffix array of its own.
 """
 
 import math
@@ -19,12 +19,14 @@ from starlot.llm.common.tables import select_by, settle
 from starlot.llm.common.tasks import map_texts
 from starlot.llm.substrings.induced_sort import MAX_DEPTH
 from starlot.llm.substrings.passages import PLACE, repeatable_passages
-from starlot.llm.substrings.shards import repeated_spans
+from starlot.llm.substrings.shards import repeated_spans_by_part
 from starlot.llm.substrings.spill import Spill
 from starlot.operators.joins import lookup, union_all
 from starlot.sources.scratch import new_workspace
 
 SHARD_BYTES = 8 << 20
+# A task sorts its groups in parts of about this size, so only a larger group needs the disk.
+PART_BYTES = 1 << 19
 # How many suffix tuples each queue or tape of a task keeps in memory.
 MEMORY_TUPLES = 1 << 20
 
@@ -104,11 +106,13 @@ def _sort_shards(
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with Spill(folder, memory_tuples) as spill:
-            yield from repeated_spans(batches, window, spill)
+            yield from repeated_spans_by_part(batches, window, spill)
 
-    shards = passages.repartition(max(math.ceil(size / shard_bytes), cores), "group")
+    tasks = max(math.ceil(size / shard_bytes), cores)
+    part = F.pmod(F.xxhash64("group"), math.ceil(size / tasks / PART_BYTES))
+    shards = passages.repartition(tasks, "group").withColumn("part", part)
     schema = "doc long, variant long, start long, end long"
-    return shards.sortWithinPartitions(*PLACE).mapInArrow(sort_shard, schema)
+    return shards.sortWithinPartitions("part", *PLACE).mapInArrow(sort_shard, schema)
 
 
 def _cut_spans(rows: pa.RecordBatch, texts: list[bytes]) -> dict[str, pa.Array]:

@@ -19,13 +19,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from starlot.llm.common.arrays import eight_byte_view, run_bounds
+from starlot.llm.common.arrays import run_bounds
 from starlot.llm.substrings.spill import ExternalQueue, Spill
 
 _PREFIX_BITS = 15
 MAX_DEPTH = (1 << _PREFIX_BITS) - 1
-# Bytes are compared eight at a time, so a text is followed by so many that are not part of it.
-PADDING = 8
+# Bytes are compared 32 at a time, so a text is followed by so many that are not part of it.
+PADDING = 32
 
 _FALLING, _RISING = 0, 1
 
@@ -89,7 +89,7 @@ class _Level:
         last = np.array([(self._length - 1) << _PREFIX_BITS])
         ascending = self._scan(_FALLING, itertools.chain([last], valleys), text)
         falling = spill.backwards(
-            each[self._kinds[each >> _PREFIX_BITS] & 1 == _FALLING]
+            each[self._kinds.take(each >> _PREFIX_BITS) & 1 == _FALLING]
             for each in spill.gathered(ascending)
         )
         return spill.gathered(self._scan(_RISING, _turned(falling) if text else falling, text))
@@ -109,7 +109,7 @@ class _Level:
             push(kinds[suffixes >> _PREFIX_BITS], suffixes)
         for suffixes in queue.drain():
             before = (suffixes >> _PREFIX_BITS) - 1
-            kinds_before = kinds[before]
+            kinds_before = kinds.take(before)
             inducers = ((kinds_before & 1 == induced) & (before >= 0)).nonzero()[0]
             of_kinds, pushed = kinds_before[inducers], before[inducers] << _PREFIX_BITS
             if prefixes:
@@ -137,7 +137,7 @@ class _Level:
             yield chunk.start + np.flatnonzero(self._valley_flags(chunk))
 
     def _is_valley(self, positions: np.ndarray) -> np.ndarray:
-        return self._kinds[positions] & 1 > self._kinds[positions - 1] & 1
+        return self._kinds.take(positions) & 1 > self._kinds.take(positions - 1) & 1
 
     def _name_stretches(self) -> tuple[np.ndarray, int]:
         """Number the different stretches from 1, greatest first, at half their valley's position.
@@ -172,17 +172,19 @@ class _Text:
 
     def __init__(self, padded: np.ndarray, depth: int):
         self.length, self.depth = len(padded) - PADDING, depth
-        self._eights = eight_byte_view(padded)
+        self._blocks = np.ndarray(self.length + 1, f"V{PADDING}", padded, strides=(1,))
 
     def common_prefix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         limit = np.minimum(self.length - np.maximum(left, right), self.depth)
         shared, open_pairs, done = np.zeros(len(left), np.int64), np.arange(len(left)), 0
         while len(open_pairs):
-            unlike = self._eights[left[open_pairs] + done] ^ self._eights[right[open_pairs] + done]
-            equal_bytes = np.bitwise_count(~unlike & (unlike - 1)) >> 3
-            shared[open_pairs] += equal_bytes
-            done += 8
-            open_pairs = open_pairs[(equal_bytes == 8) & (limit[open_pairs] > done)]
+            ours, theirs = (self._blocks[side[open_pairs] + done] for side in (left, right))
+            unlike = (ours.view(np.uint8) != theirs.view(np.uint8)).reshape(-1, PADDING)
+            first_unlike = unlike.argmax(axis=1)
+            is_equal = (first_unlike == 0) & ~unlike[:, 0]
+            shared[open_pairs] = done + first_unlike + PADDING * is_equal
+            done += PADDING
+            open_pairs = open_pairs[is_equal & (limit[open_pairs] > done)]
         return np.minimum(shared, limit)
 
     def with_prefixes(self, ordered: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -208,7 +210,7 @@ class _InducedPrefixes:
     def mend_seams(self, suffixes: np.ndarray) -> None:
         """Set the prefix of each kind's first suffix, which no push could know."""
         chain = np.append(self._previous, suffixes >> _PREFIX_BITS)
-        seams = run_bounds(self._kinds[chain])[1:-1]
+        seams = run_bounds(self._kinds.take(chain))[1:-1]
         shared = self._text.common_prefix(chain[seams], chain[seams - 1])
         suffixes[seams - 1] = chain[seams] << _PREFIX_BITS | shared
         self._previous = chain[-1]
@@ -235,15 +237,30 @@ class _InducedPrefixes:
 
 def _sorted_in_memory(symbols: np.ndarray) -> np.ndarray:
     """The end of the recursion: a short text's suffix array, by ranking ever longer prefixes."""
-    ranks, reach = symbols.astype(np.int64) + 1, 1
-    while True:
-        pairs = ranks * (len(ranks) + 1)
-        pairs[:-reach] += ranks[reach:]
-        order = pairs.argsort()
-        bounds = run_bounds(pairs[order])
-        if len(bounds) > len(ranks):
-            return order
-        ranks[order], reach = np.arange(1, len(bounds)).repeat(np.diff(bounds)), 2 * reach
+    length = len(symbols)
+    ranks, reach = np.zeros(length + 1, np.int64), 1
+    # Only suffixes that still tie with another are sorted again, among the places that they hold.
+    order, places, keys = np.arange(length), np.arange(length), symbols.astype(np.int64)
+    while len(places):
+        keys, tied = _sorted_by(keys, order[places])
+        bounds = run_bounds(keys)
+        sizes = np.diff(bounds)
+        new_ranks = (places[bounds[:-1]] + 1).repeat(sizes)
+        order[places], ranks[tied] = tied, new_ranks
+        still = np.flatnonzero((sizes > 1).repeat(sizes))
+        keys = new_ranks[still] * (length + 1) + ranks[tied[still] + reach]
+        places, reach = places[still], 2 * reach
+    return order
+
+
+def _sorted_by(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of the keys. Pairs that fit one number sort several times faster as one."""
+    bits = int(items.max()).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        order = keys.argsort()
+        return keys[order], items[order]
+    pairs = np.sort(keys << bits | items)
+    return pairs >> bits, pairs & ((1 << bits) - 1)
 
 
 def _turned(reversed_tuples: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

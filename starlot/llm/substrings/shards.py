@@ -1,11 +1,12 @@
-"""Find the repeated windows among the passages of one shard, from its suffix array."""
+"""Find the repeated windows among the passages of one shard, from suffix arrays."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from starlot.llm.common.arrays import offsets_of, spread, true_spans
+from starlot.llm.common.arrays import offsets_of, run_bounds, spread, true_spans
 from starlot.llm.common.tasks import pieces
 from starlot.llm.substrings.induced_sort import PADDING, sorted_suffixes
 from starlot.llm.substrings.passages import PLACE
@@ -17,6 +18,19 @@ _NO_WINDOW, _FIRST, _REPEATED = 0, 1, 2
 _NOWHERE = np.iinfo(np.int64).max
 
 
+def repeated_spans_by_part(
+    passages: Iterable[pa.RecordBatch], window: int, spill: Spill
+) -> Iterator[pa.RecordBatch]:
+    """`repeated_spans` of each `part` in turn. Different parts must have no window in common."""
+    stretches = (
+        batch[first:end]
+        for batch in passages
+        for first, end in pairwise(run_bounds(batch["part"].to_numpy()).tolist())
+    )
+    for _, part in groupby(stretches, lambda stretch: stretch["part"][0].as_py()):
+        yield from repeated_spans(part, window, spill)
+
+
 def repeated_spans(
     passages: Iterable[pa.RecordBatch], window: int, spill: Spill
 ) -> Iterator[pa.RecordBatch]:
@@ -44,10 +58,15 @@ def _lay_out(
     for batch in passages:
         for rows, texts in pieces(batch["text"], spill.capacity):
             lengths = np.array([len(each) for each in texts])
-            positions = size + offsets_of(lengths + 1)[:-1]
-            joined = _SEPARATOR.join([*texts, b""])
+            doc, variant, start = (batch[name][rows].to_numpy() for name in PLACE)
+            # Passages that overlap in their document share those bytes here too.
+            shared = np.append(start[:-1] + lengths[:-1] - start[1:], 0).clip(0)
+            shared[run_bounds(doc, variant)[1:] - 1] = 0
+            own = [each[:-n] if n else each + _SEPARATOR for each, n in zip(texts, shared.tolist())]
+            positions = size + offsets_of([len(each) for each in own])[:-1]
+            joined = b"".join(own)
             joined += _SEPARATOR * (-len(joined) % 8)
-            table = [*(batch[name][rows].to_numpy() for name in PLACE), positions, lengths]
+            table = [doc, variant, start, positions, lengths]
             stored.append((spill.store(np.frombuffer(joined, np.int64)), spill.store(table)))
             size += len(joined)
 

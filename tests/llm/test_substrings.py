@@ -7,12 +7,14 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starlot.llm.inputs import read_table
 from starlot.llm.jobs import substring_dedup
+from starlot.llm.substrings import dedup, shards
 from starlot.llm.substrings.anchors import find_anchors
 from starlot.llm.substrings.dedup import remove_repeats
 from starlot.llm.substrings.induced_sort import PADDING, sorted_suffixes
@@ -89,6 +91,30 @@ def test_removal_equals_a_set_of_all_windows(spark, options):
     assert found == list(plain_removal(texts, options["window"]))
 
 
+def test_parts_are_sorted_apart_and_overlapping_bytes_once(tmp_path, monkeypatch):
+    sizes, text = [], b"abcdefghijklmnopqrsabcd"
+
+    def measured_sort(padded, *arguments):
+        sizes.append(len(padded) - PADDING)
+        return sorted_suffixes(padded, *arguments)
+
+    monkeypatch.setattr(shards, "sorted_suffixes", measured_sort)
+    rows = [(0, 1, 0, 0, text[:13]), (0, 1, 0, 10, text[10:]), (1, 2, 0, 5, b"zzzzz")]
+    batch = pa.record_batch([*map(pa.array, zip(*rows))], ["part", *shards.PLACE, "text"])
+    with Spill(str(tmp_path), 1000) as spill:
+        spans = pa.Table.from_batches(shards.repeated_spans_by_part([batch], 4, spill))
+    assert [tuple(span.values()) for span in spans.to_pylist()] == [(1, 0, 19, 23), (2, 0, 6, 10)]
+    assert sizes == [24, 8]
+
+
+def test_removal_is_the_same_when_shards_have_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "PART_BYTES", 500)
+    texts = [edited(prose(seed % 20, 150), seed % 3, seed) for seed in range(60)]
+    rows = sorted(remove_repeats(documents(spark, enumerate(texts))).collect())
+    found = [([tuple(span) for span in row.removed], bytes(row.kept)) for row in rows]
+    assert found == list(plain_removal(texts, 100))
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     text = prose(1, 60)
     docs = with_clashing_columns(documents(spark, [(None, text), (5, text), (5, text), (6, text)]))
