@@ -80,7 +80,7 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 def pack(values: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, which makes their unused high bytes free."""
     planes = np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
 def unpack(packed: bytes, dtype: type) -> np.ndarray:

@@ -12,6 +12,9 @@ from starlot.llm.common.arrays import mix, offsets_of, pack, run_bounds, unpack
 from starlot.llm.ngrams.trie import NO_WORD
 from starlot.llm.ngrams.vocabulary import START, UNSEEN, IdRuns
 
+# So many bytes of packed n-grams are merged at once: all that a shard of the usual size gets.
+MERGE_BYTES = 6 << 20
+
 
 @dataclass(frozen=True)
 class Routing:
@@ -65,23 +68,14 @@ class Routing:
 
 
 def distinct_ngrams(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in order, and where each of the given ones stands among them.
-
-    They are sorted as 64-bit keys. Where one more id would not fit, the key so far gives way to
-    its rank among the keys, which is short and sorts alike, and if need be so does the id.
-    """
-    keys = ngrams[0].astype(np.uint64)
-    for ids in ngrams[1:]:
-        if _bits(keys) + _bits(ids) > 64:
-            keys = _ranks(keys)
-        if _bits(keys) + _bits(ids) > 64:
-            ids = _ranks(ids)
-        keys <<= _bits(ids)
-        keys |= ids
-    places = _ranks(keys).view(np.int64)
-    examples = np.empty(places.max(initial=-1) + 1, np.int64)
-    examples[places] = np.arange(len(places))
-    return ngrams.take(examples, axis=1), places
+    """The distinct n-grams in order, and where each of the given ones stands among them."""
+    order = _sorting_order(ngrams)
+    ordered = ngrams.take(order, axis=1)
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
+    places = np.empty_like(order)
+    places[order] = is_new.cumsum() - 1
+    return ordered.compress(is_new, axis=1), places
 
 
 def preceding(values: np.ndarray, lengths: np.ndarray, at_start: float) -> np.ndarray:
@@ -91,9 +85,32 @@ def preceding(values: np.ndarray, lengths: np.ndarray, at_start: float) -> np.nd
     return previous
 
 
-def _bits(values: np.ndarray) -> int:
-    return int(values.max(initial=0)).bit_length()
+def _sorting_order(ngrams: np.ndarray) -> np.ndarray:
+    """The positions of the n-grams in ascending order, by a radix sort with very wide digits.
 
-
-def _ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1].view(np.uint64)
+    A digit shares one 64-bit number with its position. That keeps each pass stable, and numpy
+    sorts plain numbers several times faster than it finds their order.
+    """
+    positions = np.arange(ngrams.shape[1], dtype=np.uint64)
+    position_bits, order = len(positions).bit_length(), positions.view(np.int64)
+    for digits in _digits(ngrams, 64 - position_bits):
+        keys = digits.take(order)
+        keys <<= position_bits
+        keys |= positions
+        keys.sort()
+        keys &= (1 << position_bits) - 1
+        order = order.take(keys.view(np.int64))
+    return order
+
+
+def _digits(ngrams: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Read each n-gram as one long number, and cut it into digits of `width` bits, lowest first."""
+    bounds = offsets_of([int(ids.max(initial=0)).bit_length() for ids in ngrams[::-1]]).tolist()
+    for low in range(0, bounds[-1], width):
+        digits = np.zeros(ngrams.shape[1], np.uint64)
+        for ids, start, end in zip(ngrams[::-1], bounds, bounds[1:]):
+            if start < low + width and end > low:
+                shift = np.left_shift if start > low else np.right_shift
+                digits |= shift(ids, abs(start - low), dtype=np.uint64)
+        digits &= (1 << width) - 1
+        yield digits

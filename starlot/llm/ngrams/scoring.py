@@ -18,12 +18,14 @@ from starlot.llm.common.tables import settle
 from starlot.llm.common.tasks import pieces
 from starlot.llm.ngrams.encoding import encoded_blocks, tokens_of
 from starlot.llm.ngrams.model import LanguageModel
-from starlot.llm.ngrams.routing import Routing, distinct_ngrams, preceding
+from starlot.llm.ngrams.routing import MERGE_BYTES, Routing, distinct_ngrams, preceding
 from starlot.llm.ngrams.trie import PROBABILITY_OF_CODE, Smoothing, Trie, build_trie
 from starlot.llm.ngrams.vocabulary import START, UNSEEN, Vocabulary
 
 # If a shard is asked about more tokens than this, several tasks share its questions.
 QUESTIONS_PER_TASK = 1 << 24
+# The arrays of a search for so many n-grams fit a processor's cache.
+SEARCH_NGRAMS = 1 << 16
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -59,10 +61,10 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     def answer_blocks(questions: pa.Table, files: pa.Table) -> pa.Table:
         routes, codes = routing.value, []
         trie = Trie(map_arrays(f"{folder}/{files['file'][0]}")) if files else _empty_trie(routes)
-        for _, packed in pieces(questions["ngrams"]):
+        for _, packed in pieces(questions["ngrams"], MERGE_BYTES):
             asked = [routes.unpack(each) for each in packed]
             ends = offsets_of([each.shape[1] for each in asked])[1:-1]
-            codes += map(pack, np.split(trie.codes(np.hstack(asked)), ends, axis=1))
+            codes += map(pack, np.split(_looked_up(trie, np.hstack(asked)), ends, axis=1))
         addresses = questions.select(["block", "shard"])
         return addresses.append_column("codes", pa.array(codes, pa.binary()))
 
@@ -79,6 +81,13 @@ def _answers(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     return by_shard.applyInArrow(answer_blocks, "block long, shard long, codes binary")
 
 
+def _looked_up(trie: Trie, ngrams: np.ndarray) -> np.ndarray:
+    """`Trie.codes`, with one search for each distinct n-gram and in the order of the trie."""
+    different, places = distinct_ngrams(ngrams)
+    parts = np.array_split(different, different.shape[1] // SEARCH_NGRAMS + 1, axis=1)
+    return np.hstack([trie.codes(part) for part in parts]).take(places, axis=1)
+
+
 def _interpolated(blocks: DataFrame, answers: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's totals."""
     vocabulary, routing, leftovers = model.vocabulary, model.routing, model.leftovers
@@ -116,7 +125,7 @@ def _codes_by_token(
     codes = np.empty((2 * routes.order - 3, ngrams.shape[1]), np.uint8)
     for (_, own), answer in zip(routes.deal(ngrams), packed, strict=True):
         codes[:, own] = unpack(answer, np.uint8).reshape(len(codes), -1)
-    return codes[:, ngram_of_token]
+    return codes.take(ngram_of_token, axis=1)
 
 
 def _probabilities(

@@ -16,7 +16,7 @@ from starlot.llm.common.tables import settle
 from starlot.llm.common.tasks import pieces
 from starlot.llm.ngrams.encoding import encoded_blocks, tokens_of
 from starlot.llm.ngrams.model import LanguageModel
-from starlot.llm.ngrams.routing import Routing, distinct_ngrams
+from starlot.llm.ngrams.routing import MERGE_BYTES, Routing, distinct_ngrams
 from starlot.llm.ngrams.trie import Smoothing, Trie, build_trie
 from starlot.llm.ngrams.vocabulary import IdRuns, Vocabulary, count_words
 from starlot.sources.files import StoragePath
@@ -111,7 +111,7 @@ def _add_up(batches: Iterator[pa.RecordBatch], routes: Routing) -> tuple[np.ndar
     """Merge the blocks' counts as they arrive, so memory holds each n-gram about once."""
     ngrams, counts = routes.no_ngrams(), np.zeros(0, np.int64)
     for batch in batches:
-        for rows, packed in pieces(batch["ngrams"]):
+        for rows, packed in pieces(batch["ngrams"], MERGE_BYTES):
             ngrams, places = distinct_ngrams(np.hstack([ngrams, *map(routes.unpack, packed)]))
             arrived = (unpack(each, np.uint32) for each in batch["counts"][rows].to_pylist())
             summands = np.concatenate([counts, *arrived])

@@ -95,6 +95,7 @@ class Trie:
 
         The first row is the probability of the second word. Two rows follow for each further
         word: what its context leaves over, and its probability. An unseen context leaves all.
+        Neighbours that begin alike share the search for that beginning, so sorted input is fastest.
         """
         asked = np.arange(ngrams.shape[1])
         nodes, rows = np.zeros(len(asked), np.int64), []
@@ -107,7 +108,10 @@ class Trie:
         for level, words in enumerate(ngrams):
             if level > 1:
                 rows.append(read(f"leftover{level}", _ONE))
-            children, found = self._children(level, nodes, words[asked])
+            words = words[asked]
+            runs = run_bounds(nodes, words)
+            searched = self._children(level, nodes[runs[:-1]], words[runs[:-1]])
+            children, found = (each.repeat(np.diff(runs)) for each in searched)
             asked, nodes = asked[found], children[found]
             if level > 0:
                 rows.append(read(f"probability{level}", _ZERO))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starlot.llm.common.elias_fano import EliasFano
 from starlot.llm.jobs import language_model_scores
 from starlot.llm.ngrams import scoring
 from starlot.llm.ngrams.model import LanguageModel
@@ -110,6 +111,27 @@ def test_a_trie_tells_apart_ids_that_differ_only_beyond_32_bits():
     assert seen > unseen == 0
 
 
+def test_ngrams_that_begin_alike_share_their_searches(monkeypatch):
+    given = np.random.default_rng(0).integers(FIRST_WORD, FIRST_WORD + 5, (3, 5000), np.uint32)
+    ngrams, places = distinct_ngrams(given)
+    word_counts = np.bincount(given[0]).take
+    trie = Trie(build_trie(ngrams, np.bincount(places), word_counts, Smoothing()))
+    one_by_one = np.hstack([trie.codes(ngram[:, None]) for ngram in ngrams.T])
+    searches, search = [], EliasFano.successor
+
+    def counted_search(sequence, targets):
+        searches.append(len(targets))
+        return search(sequence, targets)
+
+    monkeypatch.setattr(EliasFano, "successor", counted_search)
+    assert np.array_equal(trie.codes(ngrams), one_by_one)
+    assert searches == [5, 25, 125]
+    assert np.array_equal(scoring._looked_up(trie, given), one_by_one[:, places])
+    assert searches == [5, 25, 125] * 2
+    monkeypatch.setattr(scoring, "SEARCH_NGRAMS", 7)
+    assert np.array_equal(scoring._looked_up(trie, given), one_by_one[:, places])
+
+
 def test_a_stored_model_scores_alike_when_many_tasks_share_a_shard(spark, tmp_path, monkeypatch):
     docs = documents(spark, [(seed, prose(seed, 50, 40)) for seed in range(30)])
     trained = train_language_model(docs, max_words=20, folder=str(tmp_path))
