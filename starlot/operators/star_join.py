@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from starlot.operators.dedupe import current_sales
 from starlot.operators.joins import lookup
-from starlot.sizes import estimated_size
+from starlot.sizes import estimated_size, fits_broadcast
+from starlot.sources.scratch import stage
 from starlot.star import MEASURES, NATURAL_IDS, Dimension, Star
 
+# Ids and keys compress better than names, so they may take just this share of their estimated size.
+_LEAST_KEY_SHARE = 1 / 3
+
 
 def swap_ids_for_keys(
     sales: DataFrame,
@@ -28,7 +32,7 @@ def swap_ids_for_keys(
     for dimension, members in sorted(dimensions.items(), key=lambda item: estimated_size(item[1])):
         natural_id = dimension.natural_id
         keys = members.groupBy(natural_id).agg(F.min(dimension.key).alias(dimension.key))
-        sales = lookup(sales, keys, natural_id, how, skewed_like=probed).drop(natural_id)
+        sales = lookup(sales, _weighed(keys), natural_id, how, skewed_like=probed).drop(natural_id)
     return sales
 
 
@@ -46,3 +50,18 @@ def with_members(star: Star) -> DataFrame:
     for dimension, members in star.dimensions.items():
         rows = lookup(rows, members, dimension.key, skewed_like=star.fact)
     return rows
+
+
+def with_natural_ids(star: Star) -> DataFrame:
+    """`with_members` for the ids alone, which can be broadcast where whole members cannot."""
+    ids = {
+        dimension: _weighed(members.select(dimension.key, dimension.natural_id))
+        for dimension, members in star.dimensions.items()
+    }
+    return with_members(Star(ids, star.fact))
+
+
+def _weighed(keys: DataFrame) -> DataFrame:
+    """Ids and their keys, staged if their true size may allow a broadcast after all."""
+    is_in_doubt = not fits_broadcast(keys) and fits_broadcast(keys, _LEAST_KEY_SHARE)
+    return stage(keys) if is_in_doubt else keys

@@ -7,7 +7,7 @@ from starlot.functions.sales import measure_sums, with_unit_price
 from starlot.operators.dedupe import current_stored_sales
 from starlot.operators.facts import join_on_grain
 from starlot.operators.joins import union_all
-from starlot.operators.star_join import with_members
+from starlot.operators.star_join import with_members, with_natural_ids
 from starlot.operators.watermarks import rows_up_to_marks
 from starlot.sources.csv_files import restore_files
 from starlot.sources.inputs import read_deliveries, read_input, read_sales, stored_star_paths
@@ -66,7 +66,7 @@ def warehouse_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     initial, _ = read_deliveries(spark, data_dir)
     warehouse.load(initial, incremental=False)
     warehouse.load(read_sales(spark, data_dir), incremental=True)
-    return with_members(warehouse.read()).select(*NATURAL_IDS, *GRAIN, *MEASURES)
+    return with_natural_ids(warehouse.read()).select(*NATURAL_IDS, *GRAIN, *MEASURES)
 
 
 def warehouse_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def warehouse_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     initial, _ = read_deliveries(spark, data_dir)
     warehouse.load(initial)
     warehouse.load(read_sales(spark, data_dir), lookback=USUAL_LOOKBACK)
-    return with_members(warehouse.read()).select(*NATURAL_IDS, *MEASURES)
+    return with_natural_ids(warehouse.read()).select(*NATURAL_IDS, *MEASURES)
 
 
 def warehouse_date_code_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starlot.functions.sales import with_unit_price
 from starlot.operators.dimensions import greatest_key, with_row_order
 from starlot.operators.quality import control_totals
-from starlot.operators.star_join import with_members
+from starlot.operators.star_join import with_natural_ids
 from starlot.schemas import BRONZE_SALES, SALE_FIELDS, SILVER_ADDITIONS, struct_of
 from starlot.sources.folders import read_folder
 from starlot.sources.inputs import input_path, read_deliveries, read_input, read_stored_dimensions
@@ -95,7 +95,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = LiveWarehouse(spark, new_workspace(spark).root)
     _merge_and_replay(spark, data_dir, warehouse.merge)
-    return with_members(warehouse.read()).select(*NATURAL_IDS, *MEASURES)
+    return with_natural_ids(warehouse.read()).select(*NATURAL_IDS, *MEASURES)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ def estimated_size(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(table: DataFrame, share: float = 1) -> bool:
+    """Whether a share of its estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = table._jdf.sparkSession().sessionState().conf()
-    return estimated_size(table) <= settings.autoBroadcastJoinThreshold()
+    return estimated_size(table) * share <= settings.autoBroadcastJoinThreshold()

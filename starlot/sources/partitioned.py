@@ -72,6 +72,18 @@ class PartitionedTable(VersionedTable):
         super().publish(rows, **notes)
         self._lay_out_if_large()
 
+    def publish_gathered(self, rows: DataFrame, like: DataFrame, **notes: Any) -> None:
+        """`publish` rows that are already partitioned by the key, without shuffling them again.
+
+        `like` are stored rows with the same keys and of about the same size.
+        """
+        is_large = estimated_size(like) > SMALL_TABLE_BYTES
+        if is_large and like.select(self.key).distinct().count() < MAX_FOLDERS:
+            base = self.version()
+            self._commit(base, self._write_by_key(rows, base, gathered=True), notes)
+        else:
+            self.publish(rows, **notes)
+
     def lay_out(self) -> None:
         """Give the keys in the shared folder their own. Writes do this once it is large."""
         base = self.version()
@@ -85,15 +97,25 @@ class PartitionedTable(VersionedTable):
             folders[WHOLE_TABLE] = self._write(rows.where(~moves), base)
         self._commit(base, folders, {})
 
-    def rewrite(self, keys: Keys, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Replace the rows with these keys by `change` of them, which must have no other keys."""
+    def rewrite(
+        self,
+        keys: Keys,
+        change: Callable[[DataFrame], DataFrame],
+        *,
+        gathered: bool = False,
+        **notes: Any,
+    ) -> None:
+        """Replace the rows with these keys by `change` of them, which must have no other keys.
+
+        Pass `gathered` if the changed rows are already partitioned by the key, to save a shuffle.
+        """
         base, changed = self.version(), change(self.read_keys(keys))
         if len(keys) > FEW_KEYS and self._is_small():
             others = self.read().where(f"NOT {self._has_key(keys)}")
             self.publish(others.unionByName(changed), **notes)
             return
         replaced = dict.fromkeys(map(_entry, keys), _EMPTIED)
-        written = self._write_by_key(changed, base) if keys else {}
+        written = self._write_by_key(changed, base, gathered) if keys else {}
         if not written.keys() <= replaced.keys():
             raise ValueError("the changed rows fall outside the keys being rewritten")
         self._commit(base, base.folders | replaced | written, notes)
@@ -129,11 +151,15 @@ class PartitionedTable(VersionedTable):
             return read_folders(self.spark, filled, self.schema).union(rows)
         return rows
 
-    def _write_by_key(self, rows: DataFrame, base: Version) -> dict[str, str]:
+    def _write_by_key(
+        self, rows: DataFrame, base: Version, gathered: bool = False
+    ) -> dict[str, str]:
         folder = self._new_folder(base)
-        # Unlike `repartition`, this still divides a large key among several tasks.
-        gathered = rows.to(self.schema).withColumn(_PART, F.col(self.key)).hint("rebalance", _PART)
-        gathered.write.parquet(folder.location, partitionBy=_PART)
+        rows = rows.to(self.schema).withColumn(_PART, F.col(self.key))
+        if not gathered:
+            # Unlike `repartition`, this still divides a large key among several tasks.
+            rows = rows.hint("rebalance", _PART)
+        rows.write.parquet(folder.location, partitionBy=_PART)
         return {name: (folder / name).location for name in folder.names() if _is_entry(name)}
 
     def _lay_out_if_large(self) -> None:

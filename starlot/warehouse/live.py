@@ -1,5 +1,6 @@
 """Tables that follow a merged silver by its changes, and a whole warehouse made of them."""
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.operators.dimensions import with_row_order
+from starlot.operators.joins import is_hot_in
 from starlot.operators.star_join import swap_ids_for_keys
 from starlot.parallel import side_by_side
 from starlot.schemas import BIGINT, FACT_KEYS, INT, TEXT, struct_of
@@ -27,6 +29,8 @@ TALLIES = struct_of(
     revenue_values=BIGINT,
     units_sold_values=BIGINT,
 )
+# A task can add up and write so many fact rows without spilling.
+ROWS_PER_TASK = 1_000_000
 
 
 class RunningTotals:
@@ -55,14 +59,18 @@ class RunningTotals:
         if included == latest:
             return
         differences = self._signed(prepare(silver.changes_since(included)))
-        if included == 0:
-            self.table.publish(self._added_up(differences), silver_version=latest)
-            return
+        save = self._add if included else self._start
+        save(differences, silver_version=latest)
+
+    def _start(self, differences: DataFrame, **notes: int) -> None:
+        self.table.publish(self._added_up(differences), **notes)
+
+    def _add(self, differences: DataFrame, **notes: int) -> None:
         differences = stage(differences)
         self.table.rewrite(
             self.table.keys_of(differences),
             lambda stored: self._added_up(stored.unionByName(differences)).where("sale_count > 0"),
-            silver_version=latest,
+            **notes,
         )
 
     def _signed(self, changes: DataFrame) -> DataFrame:
@@ -79,9 +87,46 @@ class RunningTotals:
         return tallies.groupBy(*self.groups).agg(*sums)
 
 
+class _RunningFact(RunningTotals):
+    """Totals for each grain, stored by day.
+
+    There are nearly as many grains as sales, so adding up first would hardly shrink the shuffle
+    that brings a day's rows together. One shuffle into ranges of days serves both instead.
+    """
+
+    def _start(self, differences: DataFrame, **notes: int) -> None:
+        differences = stage(differences)
+        totals = self._added_up_by_day(self._thinned(differences))
+        self.table.publish_gathered(totals, like=differences, **notes)
+
+    def _add(self, differences: DataFrame, **notes: int) -> None:
+        differences = stage(differences)
+        self.table.rewrite(
+            self.table.keys_of(differences),
+            lambda stored: self._added_up_by_day(stored.unionByName(self._thinned(differences))),
+            gathered=True,
+            **notes,
+        )
+
+    def _thinned(self, tallies: DataFrame) -> DataFrame:
+        """Stored tallies with one row for each hot grain, which would else crowd one task."""
+        is_hot = is_hot_in(tallies, self.groups)
+        return tallies.where(~is_hot).unionByName(self._added_up(tallies.where(is_hot)))
+
+    def _added_up_by_day(self, tallies: DataFrame) -> DataFrame:
+        # The further keys divide a large day among several tasks.
+        order = list(dict.fromkeys([self.table.key, *self.groups]))
+        tasks = math.ceil(tallies.count() / ROWS_PER_TASK)
+        if tasks > int(tallies.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            ranges = tallies.repartitionByRange(tasks, *order)
+        else:
+            ranges = tallies.repartitionByRange(*order)
+        return self._added_up(ranges).where("sale_count > 0")
+
+
 def running_fact(spark: SparkSession, location: str) -> RunningTotals:
     """A fact with one row for each grain that has sales."""
-    return RunningTotals(spark, location, FACT_KEYS, DATE.key)
+    return _RunningFact(spark, location, FACT_KEYS, DATE.key)
 
 
 def monthly_dealer_summary(spark: SparkSession, location: str) -> RunningTotals:

@@ -64,14 +64,14 @@ class MergedSilver:
         """Insert the delivery's new sales and apply its corrections. Older versions never win.
 
         A few columns settle which rows win, and a new sale that comes in one row is written without
-        a shuffle. The base and the folded change sets lie in the order of their sale numbers, so
+        a shuffle. Each file of the base and of folded change sets is ordered by sale number, so
         the scans skip rows far from the delivery's. The delivery is read several times: land or
         `stage` one that could change meanwhile. A stream's batch does not.
         """
         delivery = delivery.select(*self.source_columns)
         if not self.table.exists():
             first = current_stored_sales(delivery).withColumn("inserted_in", F.lit(1))
-            self.table.publish(_in_order(self._stamped(first)))
+            self.table.publish(self._stamped(first).sortWithinPartitions("sale_ref"))
             return
         stored = self.table.read().where((F.col("sign") > 0) & in_ranges_of(delivery, "sale_ref"))
         outcomes = stage(_outcomes(delivery, stored))

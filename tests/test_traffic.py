@@ -7,19 +7,20 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from starlot.operators import dimensions, joins, runs
+from starlot.operators import dimensions, joins, runs, star_join
 from starlot.operators.dedupe import current_sales, current_stored_sales
 from starlot.operators.facts import apply_grain_changes, compare_grains, grain_changes
 from starlot.plans.loads.jobs import warehouse_csv_accumulate
 from starlot.schemas import BRANCH_DETAILS, DEALER_DETAILS, FACT_SALES
+from starlot.sizes import estimated_size
 from starlot.sources import partitioned
 from starlot.sources.scratch import stage
-from starlot.star import DEALER, DIMENSIONS, ROW_ORDER
+from starlot.star import DEALER, DIMENSIONS, GRAIN, ROW_ORDER, Star
 from starlot.streaming.inbox import backfill
 from starlot.streaming.merging import merge_each_delivery
 from starlot.warehouse.batch import Step, Warehouse
 from starlot.warehouse.bronze import USUAL_LOOKBACK, LookbackBronze
-from starlot.warehouse.live import LiveWarehouse
+from starlot.warehouse.live import LiveWarehouse, running_fact
 from starlot.warehouse.merged_silver import MergedSilver
 from starlot.warehouse.silver import Cleansing
 from tests.support import (
@@ -229,3 +230,56 @@ def test_an_added_history_shuffles_only_repeated_sales(spark, tmp_path, whole_sa
 
     assert bag(warehouse_csv_accumulate(spark, data_dir), "revenue") == {(59_721,): 1}
     assert sum(whole_sales_shuffled) < FEW
+
+
+def test_the_first_silver_merge_shuffles_only_repeated_sales(spark, tmp_path, whole_sales_shuffled):
+    silver = MergedSilver(spark, str(tmp_path))
+
+    silver.merge(sales(spark, *FIRST, *LATER))
+
+    assert bag(silver.read(), "revenue") == REVENUES
+    assert sum(whole_sales_shuffled) < FEW
+
+
+@pytest.mark.parametrize("sales_of_hot_grain", [0, 10_000])
+def test_a_large_running_fact_shuffles_each_grain_once(
+    spark, tmp_path, monkeypatch, sales_of_hot_grain
+):
+    counts, write = [], DataFrameWriter.parquet
+
+    def counted_write(writer, *arguments, **options):
+        if "sale_count" in writer._df.columns:
+            counts.append(rows_shuffled(writer._df, GRAIN[0]))
+        write(writer, *arguments, **options)
+
+    def keyed(changes: DataFrame) -> DataFrame:
+        keys = ["greatest(sale_ref, -1)", "1L", "bigint(NULL)", "greatest(sale_ref, -1) % 3"]
+        return changes.selectExpr("*", *map("{} AS {}".format, keys, GRAIN))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    monkeypatch.setattr(partitioned, "SMALL_TABLE_BYTES", 0)
+    silver, fact = MergedSilver(spark, f"{tmp_path}/silver"), running_fact(spark, f"{tmp_path}/f")
+    hot = [sale(-1 - number, revenue=0) for number in range(sales_of_hot_grain)]
+    for delivery, grains in ([*FIRST, *hot], 300), (LATER, 600):
+        counts.clear()
+        silver.merge(sales(spark, *delivery))
+        fact.catch_up(silver, keyed)
+        assert sum(counts) < grains + FEW
+
+    assert bag(fact.read(), "revenue") == REVENUES | ({(0,): 1} if hot else {})
+    assert fact.table.version().number == 2 and "part=2" in fact.table.version().folders
+
+
+def test_long_names_do_not_keep_ids_and_keys_from_being_broadcast(spark):
+    members = spark.range(0, 5000, 1, 1).selectExpr("id", "'D' || id", "sha1(string(id))")
+    dealers = {DEALER: stage(members.toDF(*DEALER.schema.names))}
+    sold = stage(sales(spark, *FIRST).select("dealer_id", "revenue"))
+    limit = str(estimated_size(dealers[DEALER]) // 3)
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        keyed = star_join.swap_ids_for_keys(sold, dealers)
+        assert rows_shuffled(keyed, "revenue") == 0
+        labelled = star_join.with_natural_ids(Star(dealers, keyed))
+        assert rows_shuffled(labelled, "revenue") == 0
+
+    assert bag(labelled, DEALER.key, "dealer_id", "revenue") == {(1, "D1", 100): len(FIRST)}
