@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -51,6 +52,18 @@ def pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[s
     return ((rows, column[rows].to_pylist()) for rows in row_slices(column, piece_bytes))
 
 
+def batches_by(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with one value of an integer column: that value, and the rows in batches."""
+    stretches = (
+        batch[first:end]
+        for batch in batches
+        for first, end in pairwise(run_bounds(batch[key].to_numpy()).tolist())
+    )
+    return groupby(stretches, lambda stretch: stretch[key][0].as_py())
+
+
 def per_text(
     spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], result_type: str
 ) -> Column:

@@ -8,87 +8,200 @@ A passage is a row of `doc`, `variant`, `start` and `text`: bytes of the documen
 two name. It stands for all windows that fit in it, and no window is in two passages.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlot.llm.common.arrays import run_bounds
+from starlot.llm.common.arrays import index_in, list_array, offsets_of, run_bounds, spread
+from starlot.llm.common.columns import text_bytes
 from starlot.llm.common.tables import settle
-from starlot.llm.common.tasks import map_texts
+from starlot.llm.common.tasks import batches_by, map_texts, pieces, ship_library
 from starlot.llm.substrings.anchors import find_anchors
-from starlot.operators.joins import salted_join
 
 PLACE = ["doc", "variant", "start"]
 PASSAGE_WINDOWS = 512
-# An anchor is hot if it has this share of the uses of all repeated anchors.
-HOT_SHARE = 0.001
+# A block of passages, and a bucket of fingerprints, has about so many anchors at most.
+BLOCK_ANCHORS = 1 << 19
+BLOCKS_PER_TASK = 4
+
+_PLACE_SCHEMA = "doc long, variant long, start long"
 
 
 def repeatable_passages(passages: DataFrame, window: int, gram: int) -> DataFrame:
-    """The parts of the passages whose anchors of `gram` bytes occur twice, each with a `group`."""
-    anchors = _anchors(passages, window, gram)
-    # The first place is the least document and, roughly, the stretch of it that has the anchor.
-    stretch = F.floor((F.col("start") + F.col("first")) / PASSAGE_WINDOWS)
-    first_place = F.min(F.shiftleft("doc", 20) + F.pmod(stretch, 1 << 20)).alias("group")
-    counted = anchors.groupBy("fingerprint").agg(first_place, F.sum("uses").alias("uses"))
-    repeated = settle(counted.where(F.col("uses") > 1))
-
-    all_uses = repeated.agg(F.sum("uses")).first()[0] or 0
-    hot = repeated.where(F.col("uses") > HOT_SHARE * all_uses).select("fingerprint").collect()
-    is_hot = F.col("fingerprint").isin([row.fingerprint for row in hot])
-    grouped = salted_join(
-        anchors.drop("uses"), repeated.drop("uses"), ["fingerprint"], "inner", is_hot
+    """The parts of the passages whose anchors of `gram` bytes occur twice, each with a `group`.
+
+    Anchors are too many to shuffle as a row each, so they travel in arrays. Each block of passages
+    sends its fingerprints to their buckets, and gets back the groups of those that repeat. A block
+    sends a fingerprint once however often it has it, so a common phrase crowds no bucket.
+    """
+    anchors = settle(_anchors(passages, window, gram))
+    blocks = (anchors.agg(F.sum("anchors")).first()[0] or 0) / BLOCK_ANCHORS
+    cores = passages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(blocks / BLOCKS_PER_TASK), cores)
+
+    repeated = (
+        _tallies_by_bucket(anchors, tasks * BLOCKS_PER_TASK)
+        .repartition(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_repeated_anchors, "block long, fingerprints array<long>, groups array<long>")
+    )
+    schema = f"{_PLACE_SCHEMA}, runs array<struct<first: long, end: long, group: long>>"
+    wanted = (
+        anchors.select("block", *PLACE, "fingerprints", "windows")
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .cogroup(repeated.repartition(tasks, "block").groupBy("block"))
+        .applyInArrow(_repeatable_runs, schema)
     )
-    runs = F.sort_array(F.collect_set(F.struct("first", "windows", "group"))).alias("runs")
-    wanted = settle(grouped.groupBy(*PLACE).agg(runs))
+    wanted = settle(wanted.dropDuplicates(PLACE))
     return _cut(passages.select(*PLACE, "text").join(wanted, PLACE), window)
 
 
 def _anchors(passages: DataFrame, window: int, gram: int) -> DataFrame:
-    def list_anchors(rows: pa.RecordBatch, texts: list[bytes]) -> dict[str, pa.Array]:
-        found = find_anchors(texts, window, gram)
-        return {
-            **{name: rows[name].take(found.text) for name in PLACE},
-            "first": found.start,
-            "windows": found.end - found.start,
-            "fingerprint": found.fingerprint,
-            "uses": found.uses,
-        }
-
-    names = [*PLACE, "first", "windows", "fingerprint", "uses"]
-    schema = ", ".join(f"{name} long" for name in names)
-    return map_texts(passages.select(*PLACE, "text"), list_anchors, schema)
+    """Each passage's anchors and its `block`. Blocks follow the order of rows, so stage them."""
+    ship_library(passages.sparkSession)
+    block_anchors = BLOCK_ANCHORS
+
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
+        for batch in batches:
+            for rows, texts in pieces(batch["text"]):
+                found = find_anchors(texts, window, gram)
+                offsets = found.text.searchsorted(np.arange(len(texts) + 1))
+                columns = {
+                    **{name: batch[name][rows] for name in PLACE},
+                    "block": (so_far + offsets[:-1]) // block_anchors,
+                    "anchors": np.diff(offsets),
+                    "fingerprints": list_array(offsets, found.fingerprint),
+                    "windows": list_array(offsets, (found.end - found.start).astype(np.int32)),
+                    "repeats": list_array(offsets, found.uses > 1),
+                }
+                yield pa.record_batch(columns)
+                so_far += offsets[-1]
+
+    schema = (
+        f"{_PLACE_SCHEMA}, block long, anchors long,"
+        " fingerprints array<long>, windows array<int>, repeats array<boolean>"
+    )
+    listed = passages.select(*PLACE, text_bytes().alias("text")).mapInArrow(list_anchors, schema)
+    first_block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
+    return listed.withColumn("block", first_block + F.col("block"))
+
+
+def _tallies_by_bucket(anchors: DataFrame, buckets: int) -> DataFrame:
+    """Each block's `_tally`, cut into a row for each bucket that it has fingerprints for."""
+
+    def tally_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, parts in batches_by(batches, "block"):
+            block = pa.Table.from_batches(parts)
+            rows, firsts, _ = _anchored_windows(block)
+            # A place is the document and, roughly, the stretch of it that has the anchor.
+            stretches = (block["start"].to_numpy()[rows] + firsts) // PASSAGE_WINDOWS
+            places = (block["doc"].to_numpy()[rows] << 20) + stretches % (1 << 20)
+            tally = _tally(_flat(block["fingerprints"]), places, _flat(block["repeats"]))
+            bucket = (tally["fingerprints"] >> 32) * buckets >> 32
+            bounds = run_bounds(bucket)
+            keys = {"block": np.full(len(bounds) - 1, number), "bucket": bucket[bounds[:-1]]}
+            yield pa.record_batch(keys | {name: list_array(bounds, tally[name]) for name in tally})
+
+    schema = (
+        "block long, bucket long,"
+        " fingerprints array<long>, places array<long>, repeats array<boolean>"
+    )
+    return anchors.mapInArrow(tally_blocks, schema)
+
+
+def _tally(
+    fingerprints: np.ndarray, places: np.ndarray, repeats: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The distinct fingerprints in order, with the first place of each and whether it repeats."""
+    order = fingerprints.argsort()
+    ordered = fingerprints[order]
+    bounds = run_bounds(ordered)
+    heads = bounds[:-1]
+    return {
+        "fingerprints": ordered[heads],
+        "places": np.minimum.reduceat(places[order], heads),
+        "repeats": repeats[order[heads]] | (np.diff(bounds) > 1),
+    }
+
+
+def _repeated_anchors(bucket: pa.Table) -> pa.Table:
+    """Of each block's fingerprints, those that repeat in the corpus, with their groups."""
+    fingerprints = _flat(bucket["fingerprints"])
+    tally = _tally(fingerprints, _flat(bucket["places"]), _flat(bucket["repeats"]))
+    repeated, groups = (tally[name][tally["repeats"]] for name in ("fingerprints", "places"))
+    index = index_in(repeated, fingerprints)
+    found = np.flatnonzero(index >= 0)
+    offsets = found.searchsorted(_list_offsets(bucket["fingerprints"]))
+    columns = {
+        "block": bucket["block"],
+        "fingerprints": list_array(offsets, fingerprints[found]),
+        "groups": list_array(offsets, groups[index[found]]),
+    }
+    return pa.table(columns).filter(np.diff(offsets) > 0)
+
+
+def _repeatable_runs(block: pa.Table, repeated: pa.Table) -> pa.Table:
+    """The passages of a block that have repeated anchors, with the `runs` of those windows."""
+    fingerprints = _flat(repeated["fingerprints"])
+    order = fingerprints.argsort()
+    index = index_in(fingerprints[order], _flat(block["fingerprints"]))
+    found = np.flatnonzero(index >= 0)
+    groups = _flat(repeated["groups"])[order[index[found]]]
+    rows, *runs = _joined_runs(*(each[found] for each in _anchored_windows(block)), groups)
+    bounds = run_bounds(rows)
+    runs = list_array(bounds, pa.StructArray.from_arrays(runs, ["first", "end", "group"]))
+    return block.select(PLACE).take(rows[bounds[:-1]]).append_column("runs", runs)
+
+
+def _anchored_windows(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor: its passage's row, and the first and the end of its windows in there."""
+    offsets, edges = _list_offsets(block["windows"]), offsets_of(_flat(block["windows"]))
+    rows = np.repeat(np.arange(len(block)), np.diff(offsets))
+    shifts = edges[offsets[:-1]][rows]
+    return rows, edges[:-1] - shifts, edges[1:] - shifts
+
+
+def _joined_runs(
+    rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray, groups: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Join adjoining runs of one group, up to `PASSAGE_WINDOWS`: row, first, end and group."""
+    skipped = ends - np.cumsum(ends - firsts)
+    bounds = run_bounds(rows, groups, skipped)
+    heads, ends = bounds[:-1], ends[bounds[1:] - 1]
+    counts = (ends - firsts[heads] - 1) // PASSAGE_WINDOWS + 1
+    heads, ends = heads.repeat(counts), ends.repeat(counts)
+    starts = firsts[heads] + spread(0, counts) * PASSAGE_WINDOWS
+    return rows[heads], starts, np.minimum(starts + PASSAGE_WINDOWS, ends), groups[heads]
 
 
 def _cut(passages: DataFrame, window: int) -> DataFrame:
     """Cut out of each passage the windows of its `runs`."""
 
     def cut_passages(rows: pa.RecordBatch, texts: list[bytes]) -> dict[str, pa.Array]:
-        cuts = np.fromiter(_joined_runs(rows["runs"]), (np.int64, 4))
-        row, first, _, group = cuts.T
-        parts = [texts[r][a : b + window - 1] for r, a, b, _ in cuts.tolist()]
+        row = np.repeat(np.arange(len(rows)), rows["runs"].value_lengths().to_numpy())
+        first, end, group = (each.to_numpy() for each in rows["runs"].flatten().flatten())
+        cuts = zip(row.tolist(), first.tolist(), (end + window - 1).tolist())
         return {
             "doc": rows["doc"].take(row),
             "variant": rows["variant"].take(row),
             "start": rows["start"].to_numpy()[row] + first,
             "group": group,
-            "text": pa.array(parts, pa.binary()),
+            "text": pa.array([texts[r][a:b] for r, a, b in cuts], pa.binary()),
         }
 
-    schema = "doc long, variant long, start long, group long, text binary"
-    return map_texts(passages, cut_passages, schema)
+    return map_texts(passages, cut_passages, f"{_PLACE_SCHEMA}, group long, text binary")
 
 
-def _joined_runs(runs: pa.ListArray) -> Iterator[tuple[int, int, int, int]]:
-    """Join adjoining runs of one group, up to `PASSAGE_WINDOWS`: row, first, end and group."""
-    rows = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
-    firsts, windows, groups = (each.to_numpy() for each in runs.flatten().flatten())
-    skipped = firsts + windows - np.cumsum(windows)
-    bounds = run_bounds(rows, groups, skipped)
-    heads, ends = bounds[:-1], (firsts + windows)[bounds[1:] - 1]
-    for row, first, end, group in zip(rows[heads], firsts[heads], ends, groups[heads]):
-        for start in range(first, end, PASSAGE_WINDOWS):
-            yield row, start, min(start + PASSAGE_WINDOWS, end), group
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _list_offsets(lists: pa.ChunkedArray) -> np.ndarray:
+    return offsets_of(pc.list_value_length(lists).to_numpy())

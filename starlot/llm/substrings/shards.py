@@ -1,13 +1,12 @@
 """Find the repeated windows among the passages of one shard, from suffix arrays."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from starlot.llm.common.arrays import offsets_of, run_bounds, spread, true_spans
-from starlot.llm.common.tasks import pieces
+from starlot.llm.common.tasks import batches_by, pieces
 from starlot.llm.substrings.induced_sort import PADDING, sorted_suffixes
 from starlot.llm.substrings.passages import PLACE
 from starlot.llm.substrings.spill import Spill
@@ -22,12 +21,7 @@ def repeated_spans_by_part(
     passages: Iterable[pa.RecordBatch], window: int, spill: Spill
 ) -> Iterator[pa.RecordBatch]:
     """`repeated_spans` of each `part` in turn. Different parts must have no window in common."""
-    stretches = (
-        batch[first:end]
-        for batch in passages
-        for first, end in pairwise(run_bounds(batch["part"].to_numpy()).tolist())
-    )
-    for _, part in groupby(stretches, lambda stretch: stretch["part"][0].as_py()):
+    for _, part in batches_by(passages, "part"):
         yield from repeated_spans(part, window, spill)
 
 

@@ -14,12 +14,14 @@ from hypothesis import strategies as st
 
 from starlot.llm.inputs import read_table
 from starlot.llm.jobs import substring_dedup
-from starlot.llm.substrings import dedup, shards
+from starlot.llm.substrings import dedup, passages, shards
 from starlot.llm.substrings.anchors import find_anchors
 from starlot.llm.substrings.dedup import remove_repeats
 from starlot.llm.substrings.induced_sort import PADDING, sorted_suffixes
 from starlot.llm.substrings.spill import Spill
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, tally, with_clashing_columns
+from tests.support import configured
+from tests.test_traffic import executed_steps
 
 # Pieces that repeat make the recursion go deep.
 repetitive_bytes = st.lists(
@@ -115,6 +117,37 @@ def test_removal_is_the_same_when_shards_have_many_parts(spark, monkeypatch):
     assert found == list(plain_removal(texts, 100))
 
 
+def test_anchors_are_not_shuffled_as_a_row_each(spark, monkeypatch):
+    shuffled, settle = [], passages.settle
+
+    def measured_settle(rows):
+        exchanges = [step for step in executed_steps(rows) if step.nodeName() == "Exchange"]
+        shuffled.extend(step.metrics().apply("shuffleRecordsWritten").value() for step in exchanges)
+        return settle(rows)
+
+    monkeypatch.setattr(passages, "settle", measured_settle)
+    texts = [f"{prose(seed, 5000)} {prose(0, 100)}" for seed in range(30)]
+    rows = sorted(remove_repeats(documents(spark, enumerate(texts))).collect())
+    assert [bytes(row.kept) for row in rows] == [kept for _, kept in plain_removal(texts, 100)]
+    anchors = len(find_anchors([text.encode() for text in texts], 100, 50).text)
+    assert 0 < sum(shuffled) < anchors / 10
+
+
+def test_removal_is_the_same_when_anchors_fill_many_blocks_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_ANCHORS", 100)
+    texts = [
+        *(f"{edited(prose(seed % 20, 150), seed % 3, seed)} {prose(99, 30)}" for seed in range(60)),
+        *(prose(seed, 700) for seed in (100, 101, 102, 100)),
+        *ODD_TEXTS,
+    ]
+    docs = documents(spark, [*enumerate(texts), (3, texts[3])])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        rows = sorted(remove_repeats(docs).collect())
+    found = [([tuple(span) for span in row.removed], bytes(row.kept)) for row in rows]
+    expected = list(plain_removal(texts, 100))
+    assert found == [*expected[:4], *expected[3:]]
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     text = prose(1, 60)
     docs = with_clashing_columns(documents(spark, [(None, text), (5, text), (5, text), (6, text)]))
